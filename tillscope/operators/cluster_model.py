@@ -1,0 +1,110 @@
+"""A segmentation that can be applied to any customers: a scaling and numbered centres."""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillscope.functions.numbers import squared_distance
+from tillscope.functions.sql import array, double, lookup, named, string
+from tillscope.operators.personas import ACTIONS, Portrait, portray
+from tillscope.operators.scaling import Scaling
+from tillscope.schemas import METRICS, SCALED_METRICS, require_columns
+
+# Centres become part of the query plan, so a table of them is checked against this.
+MAX_CENTRES = 5_000
+
+# The position, from 0, of the first smallest element of the array column `distances`.
+NEAREST_POSITION = "int(array_position(distances, array_min(distances))) - 1"
+
+
+@dataclass(frozen=True)
+class ClusterModel:
+    """Applying a model is a projection: it needs no shuffle and works on streams too."""
+
+    scaling: Scaling
+    centres: Mapping[int, Sequence[float]]
+
+    def __post_init__(self) -> None:
+        if not all(math.isfinite(value) for centre in self.centres.values() for value in centre):
+            raise ValueError("Every coordinate of a cluster centre must be finite")
+        in_order = {cluster: tuple(map(float, self.centres[cluster])) for cluster in sorted(self.centres)}
+        object.__setattr__(self, "centres", in_order)
+
+    @cached_property
+    def portraits(self) -> dict[int, Portrait]:
+        """Each cluster's type, z-scores, traits and persona."""
+        return dict(zip(self.centres, portray(list(self.centres.values()))))
+
+    @cached_property
+    def original_centres(self) -> dict[int, tuple[float, ...]]:
+        """The centres in days, invoices and money."""
+        return {cluster: self.scaling.to_original(centre) for cluster, centre in self.centres.items()}
+
+    @property
+    def distances(self) -> str:
+        """An expression: the squared distances from the scaled columns to the centres, in order."""
+        return array(squared_distance(SCALED_METRICS, centre) for centre in self.centres.values())
+
+    def locate(self, customers: DataFrame) -> DataFrame:
+        """Add the nearest `Cluster`, a tie taking the lowest, and the `squared_distance` to it."""
+        require_columns(customers, METRICS)
+        return (
+            self.scaling.transform(customers)
+            .selectExpr("*", f"{self.distances} AS distances")
+            .selectExpr(
+                "*",
+                f"{array(map(str, self.centres))}[{NEAREST_POSITION}] AS Cluster",
+                "array_min(distances) AS squared_distance",
+            )
+            .drop("distances", *SCALED_METRICS)
+        )
+
+    def attach_profile(self, located: DataFrame) -> DataFrame:
+        """Add the type of each row's Cluster and its centre in original units."""
+        types = {cluster: string(portrait.cluster_type) for cluster, portrait in self.portraits.items()}
+        profile = {"Cluster_Type": lookup("Cluster", types)}
+        for axis, metric in enumerate(METRICS):
+            values = {cluster: double(centre[axis]) for cluster, centre in self.original_centres.items()}
+            profile[f"Cluster_Avg_{metric}"] = lookup("Cluster", values)
+        return located.select("*", *named(**profile))
+
+    def assign(self, customers: DataFrame) -> DataFrame:
+        """Every input column as it is, then the cluster, its type and its centre."""
+        return self.attach_profile(self.locate(customers).drop("squared_distance"))
+
+    def recommend_actions(self, customers: DataFrame) -> DataFrame:
+        """Each customer's cluster, its persona and the action for it; null without a persona."""
+        personas = {cluster: portrait.persona for cluster, portrait in self.portraits.items()}
+        return self.locate(customers).select(
+            "CustomerID",
+            "Cluster",
+            *named(
+                persona=lookup("Cluster", {cluster: string(name) for cluster, name in personas.items()}),
+                action=lookup("Cluster", {cluster: string(ACTIONS.get(name)) for cluster, name in personas.items()}),
+            ),
+        )
+
+
+def supplied_models(centres: DataFrame, scaling: Scaling) -> dict[str, ClusterModel]:
+    """One model per `centre_set` of a table of hand-set centres."""
+    rows = centres.select("centre_set", "cluster_no", *SCALED_METRICS).take(MAX_CENTRES + 1)
+    if len(rows) > MAX_CENTRES:
+        raise ValueError(f"At most {MAX_CENTRES} centres can be applied at once; select fewer sets")
+    sets: dict[str, dict[int, Sequence[float]]] = {}
+    for name, cluster, *centre in rows:
+        if cluster in sets.setdefault(name, {}):
+            raise ValueError(f"The centre set {name!r} has two centres numbered {cluster}")
+        sets[name][cluster] = centre
+    return {name: ClusterModel(scaling, numbered) for name, numbered in sets.items()}
+
+
+def supplied_model(centres: DataFrame, centre_set: str, scaling: Scaling) -> ClusterModel:
+    """The model of one named set, which must exist."""
+    models = supplied_models(centres.where(F.col("centre_set") == centre_set), scaling)
+    if not models:
+        raise ValueError(f"There is no centre set {centre_set!r}")
+    return models[centre_set]

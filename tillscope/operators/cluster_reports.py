@@ -1,0 +1,180 @@
+"""Descriptions of a segmentation: sizes, means, spread and how well the clusters separate."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillscope.functions.numbers import percentage, squared_distance
+from tillscope.functions.sql import array, double, named, string
+from tillscope.operators.cluster_model import NEAREST_POSITION, ClusterModel
+from tillscope.operators.quantiles import grouped_quantiles
+from tillscope.operators.rfm import metric_statistics
+from tillscope.operators.scoring import metric_values
+from tillscope.runtime.frames import small_table
+from tillscope.schemas import METRICS, SCALED_METRICS, Schema, ddl
+
+Z_SCORES = ("z_recency", "z_frequency", "z_monetary")
+TRAITS = ("recency_trait", "frequency_trait", "spend_trait")
+
+_CENTRE_FACTS: Schema = {
+    "centre_set": "string",
+    "position": "int",
+    "Cluster": "int",
+    **dict.fromkeys((*SCALED_METRICS, *METRICS, *Z_SCORES), "double"),
+    **dict.fromkeys((*TRAITS, "Cluster_Type", "persona"), "string"),
+}
+
+
+def cluster_summary(clustered: DataFrame) -> DataFrame:
+    """Per cluster: its number of customers (as CustomerID) and the means of their own metrics."""
+    means = {metric: metric_statistics(metric)["mean"] for metric in METRICS}
+    return clustered.groupBy("Cluster", "Cluster_Type").agg(*named(CustomerID="count(*)", **means))
+
+
+def segment_distribution(clustered: DataFrame) -> DataFrame:
+    """Customers and their share per cluster type, of which there are six at most."""
+    types = clustered.groupBy("Cluster_Type").agg(*named(customer_count="count(*)"))
+    return (
+        types.agg(*named(types="collect_list(struct(Cluster_Type, customer_count))", total="sum(customer_count)"))
+        .selectExpr("inline(types)", "total")
+        .selectExpr("Cluster_Type", "customer_count", f"{percentage('customer_count', 'total')} AS percentage")
+    )
+
+
+def describe_clusters(customers: DataFrame, models: Mapping[str, ClusterModel]) -> DataFrame:
+    """One row per centre of each named model, empty ones included, from a single scan.
+
+    It has the centre in both units, its type, z-scores, traits and persona, and the size,
+    percentage and inertia of its members. The models must share their scaling.
+    """
+    facts = []
+    for name, model in models.items():
+        for position, (cluster, portrait) in enumerate(model.portraits.items()):
+            place = (*model.centres[cluster], *model.original_centres[cluster], *portrait.z_scores)
+            facts.append((name, position, cluster, *place, *portrait.traits, portrait.cluster_type, portrait.persona))
+    members = (
+        _memberships(customers, models)
+        .groupBy("centre_set", "position")
+        .agg(*named(size="count(*)", inertia="sum(array_min(distances))"))
+    )
+    return (
+        small_table(customers.sparkSession, facts, ddl(_CENTRE_FACTS))
+        .join(F.broadcast(members), ["centre_set", "position"], "left")
+        .fillna(0, ["size", "inertia"])
+        .selectExpr("*", f"{percentage('size', 'sum(size) OVER (PARTITION BY centre_set)')} AS percentage")
+        .drop("position")
+    )
+
+
+def silhouettes(customers: DataFrame, models: Mapping[str, ClusterModel]) -> DataFrame:
+    """The mean silhouette of each model under squared Euclidean distance, over all customers.
+
+    No pairs are needed: the mean squared distance from a point to a cluster's members is its
+    squared distance to their mean plus their variance. So two scans give the exact value.
+    """
+    spread = " + ".join(f"var_pop({name})" for name in SCALED_METRICS)
+    moments = (
+        _memberships(customers, models)
+        .groupBy("centre_set", "position")
+        .agg(*named(size="count(*)", mean=array(f"avg({name})" for name in SCALED_METRICS), spread=spread))
+    )
+    used = {(row.centre_set, row.position): row for row in moments.collect()}
+
+    def figures(name: str) -> list[str]:
+        clusters = [used.get((name, position)) for position in range(len(models[name].centres))]
+        reach = array(
+            f"{squared_distance(SCALED_METRICS, cluster.mean)} + {double(cluster.spread)}" if cluster else double(None)
+            for cluster in clusters
+        )
+        sizes = array(double(cluster.size if cluster else 0) for cluster in clusters)
+        return [f"{reach} AS reach", f"{sizes} AS sizes", f"{sum(map(bool, clusters))} AS clusters_used"]
+
+    rivals = "concat(slice(reach, 1, position), slice(reach, position + 2, size(reach)))"
+    pulls = _memberships(customers, models, {name: figures(name) for name in models}).selectExpr(
+        "centre_set",
+        "clusters_used",
+        "reach[position] * try_divide(sizes[position], sizes[position] - 1) AS own",
+        f"array_min({rivals}) AS other",
+    )
+    silhouette = "coalesce(try_divide(other - own, greatest(own, other)), 0)"
+    return pulls.groupBy("centre_set", "clusters_used").agg(
+        *named(silhouette=f"IF(clusters_used > 1, avg({silhouette}), NULL)")
+    )
+
+
+def heatmap_cells(customers: DataFrame, model: ClusterModel) -> DataFrame:
+    """Per cluster and metric: the centre's value and the quartiles of the members' own values."""
+    spreads = grouped_quantiles(
+        metric_values(model.locate(customers), "Cluster").withColumnRenamed("metric", "feature"),
+        ["Cluster", "feature"],
+        "value",
+        {"member_q1": 0.25, "member_median": 0.5, "member_q3": 0.75},
+    )
+    cells = small_table(
+        customers.sparkSession,
+        [(cluster, *cell) for cluster, centre in model.original_centres.items() for cell in zip(METRICS, centre)],
+        "Cluster int, feature string, value double",
+    )
+    return (
+        cells.join(F.broadcast(spreads), ["Cluster", "feature"], "left")
+        .fillna(0, "value_count")
+        .withColumnRenamed("value_count", "member_count")
+    )
+
+
+def feature_importance(customers: DataFrame, model: ClusterModel) -> DataFrame:
+    """Per imputed metric, the share of its variance that lies between the clusters."""
+    clusters = (
+        metric_values(model.locate(model.scaling.impute(customers)), "Cluster")
+        .groupBy(*named(feature="metric"), "Cluster")
+        .agg(*named(size="count(*)", mean="avg(value)", spread="var_pop(value)", low="min(value)", high="max(value)"))
+    )
+    overall = "sum(size * mean) OVER (PARTITION BY feature) / sum(size) OVER (PARTITION BY feature)"
+    variances = (
+        clusters.selectExpr("*", f"mean - {overall} AS deviation")
+        .groupBy("feature")
+        .agg(
+            *named(
+                inside="sum(size * spread) / sum(size)",
+                among="IF(min(low) = max(high), 0, sum(size * deviation * deviation) / sum(size))",
+            )
+        )
+    )
+    return variances.selectExpr(
+        "feature",
+        "inside + among AS total_variance",
+        "among AS between_variance",
+        "try_divide(among, inside + among) AS importance",
+    )
+
+
+def score_crosstab(scored_and_clustered: DataFrame) -> DataFrame:
+    """Customers per cluster and score code, as shares of the cluster and of the code."""
+    cells = (
+        scored_and_clustered.groupBy("Cluster", "Cluster_Type", "RFM_Score")
+        .agg(*named(score_code="coalesce(string(RFM_Score), 'unscored')", customer_count="count(*)"))
+        .drop("RFM_Score")
+    )
+    shares = {
+        f"percentage_of_{name}": percentage("customer_count", f"sum(customer_count) OVER (PARTITION BY {column})")
+        for name, column in (("cluster", "Cluster"), ("code", "score_code"))
+    }
+    return cells.select("*", *named(**shares))
+
+
+def _memberships(
+    customers: DataFrame, models: Mapping[str, ClusterModel], extra_columns: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
+    """One row per customer and model: the `distances` to its centres and the nearest one's `position`."""
+    scalings = {model.scaling for model in models.values()}
+    if len(scalings) != 1:
+        raise ValueError("Comparing models needs at least one, and the same scaling in all of them")
+
+    def columns(name: str) -> str:
+        own = [f"{string(name)} AS centre_set", f"{models[name].distances} AS distances"]
+        return f"struct({', '.join([*own, *(extra_columns[name] if extra_columns else [])])})"
+
+    scaled = scalings.pop().transform(customers)
+    per_model = scaled.selectExpr(*SCALED_METRICS, f"inline({array(map(columns, models))})")
+    return per_model.selectExpr("*", f"{NEAREST_POSITION} AS position")

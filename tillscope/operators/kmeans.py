@@ -1,0 +1,268 @@
+"""Euclidean k-means over all customers, for many values of k, starts and groups at once.
+
+An elbow search needs about a hundred fits. Run one by one, as MLlib does, that is thousands of
+passes over the customers. Here all fits share a handful:
+
+1. One pass condenses each group to a bounded grid of weighted centroids, in which every
+   customer counts (after Capo, Perez and Lozano, 2017).
+2. The random starts compete on that grid, one task per group and k.
+3. The winners take Lloyd steps on the customers themselves, all in the same passes, until they
+   are settled. The sizes and inertias that are reported come from the last of these passes.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import groupby, islice
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tillscope.functions import centroids
+from tillscope.functions.centroids import Tally
+from tillscope.functions.numbers import squared_distance
+from tillscope.functions.sql import array, named
+from tillscope.runtime.frames import arrow_schema, small_table
+from tillscope.runtime.scratch import cached, materialize
+from tillscope.runtime.skew import task_count
+from tillscope.schemas import SCALED_METRICS
+
+GRID_CELLS = 4096
+# The centres that travel with one pass: a few megabytes at most.
+MAX_MODELS_PER_PASS = 20_000
+# No task merges more than about this many grids of a group, or holds more new points than a chunk.
+MERGE_FAN_IN = 64
+_CHUNK_ROWS = 250_000
+_GRID_TOLERANCE = 1e-6
+
+CLUSTER_ROW = f"Cluster int, {', '.join(f'{name} double' for name in SCALED_METRICS)}, size bigint, inertia double"
+
+ModelKey = tuple[Hashable, int]
+
+
+@dataclass(frozen=True)
+class KMeansSettings:
+    """A fit is settled when one more step would lower its inertia by at most `tolerance` of it."""
+
+    starts: int = 10
+    seed: int = 42
+    max_iterations: int = 300
+    tolerance: float = 5e-4
+
+
+class Fit(NamedTuple):
+    """Centres in scaled units, with the number and squared distances of the points nearest each."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    inertias: np.ndarray
+
+    @property
+    def inertia(self) -> float:
+        return float(self.inertias.sum())
+
+    def rows(self) -> list[tuple]:
+        """One CLUSTER_ROW per centre, numbered by position."""
+        clusters = zip(self.centres.tolist(), self.sizes.tolist(), self.inertias.tolist())
+        return [(index, *centre, int(size), inertia) for index, (centre, size, inertia) in enumerate(clusters)]
+
+
+def as_points(scaled: DataFrame, group: str = "0", weight: str = "1") -> DataFrame:
+    """The input of the functions below: a non-null group, a whole-number weight and the coordinates."""
+    return scaled.selectExpr(f"{group} AS group", f"double({weight}) AS weight", *SCALED_METRICS)
+
+
+def fit(points: DataFrame, ks: Iterable[int], settings: KMeansSettings = KMeansSettings()) -> dict[ModelKey, Fit]:
+    """The best fit per (group, k), for a handful of groups. See `fit_per_group` for many."""
+    proposals = _propose(_condense(points), ks, settings).collect()
+    fits = dict(_as_fits(proposals))
+    starts = {(row.group, row.k): fits[row.group, row.k].centres for row in proposals if not row.exact}
+    return fits | _settle(points, starts, settings)
+
+
+def fit_per_group(points: DataFrame, k: int, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
+    """One row per group and cluster, for any number of groups of any size.
+
+    A group whose grid holds each distinct point is finished after the starts and never leaves
+    the executors. The larger ones are settled in passes of a bounded number of groups.
+    """
+    proposals = materialize(_propose(_condense(points), [k], settings), "centres")
+    clusters = proposals.where("exact").selectExpr("group", "inline(clusters)")
+    unsettled = _as_fits(proposals.where("NOT exact").hint("rebalance").toLocalIterator())
+    while starts := {key: proposal.centres for key, proposal in islice(unsettled, MAX_MODELS_PER_PASS)}:
+        fits = _settle(points, starts, settings)
+        rows = [(group, *row) for (group, _), found in fits.items() for row in found.rows()]
+        clusters = clusters.union(small_table(points.sparkSession, rows, f"{_group_field(points)}, {CLUSTER_ROW}"))
+    return clusters
+
+
+def refine(
+    scaled: DataFrame, centres: Sequence[Sequence[float]], max_iterations: int = 300, tolerance: float = 1e-4
+) -> tuple[Fit, int]:
+    """Lloyd steps from given centres, which keep their order; also the number of steps taken.
+
+    It stops after the first step whose squared movements add up to at most `tolerance` times the
+    mean variance of the coordinates. A centre without members stays where it is.
+    """
+    position = np.array(centres, dtype=float)
+    key = (0, len(position))
+    with cached(as_points(scaled)) as points:
+        variances = points.selectExpr(*(f"var_pop({name})" for name in SCALED_METRICS)).first()
+        members = _tally(points, {key: position})[key]
+        steps, movement = 0, math.inf
+        while steps < max_iterations and movement > tolerance * np.mean(variances):
+            position, movement, steps = position + members.shifts, (members.shifts**2).sum(), steps + 1
+            members = _tally(points, {key: position})[key]
+    return Fit(position, members.sizes, members.inertias), steps
+
+
+def grouped_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Hashable, pa.Table]]:
+    """Inside a task: its rows in bounded chunks, each split by group."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= _CHUNK_ROWS:
+            yield from _split_by_group(pa.Table.from_batches(held))
+            held, rows = [], 0
+    if rows:
+        yield from _split_by_group(pa.Table.from_batches(held))
+
+
+def coordinates(table: pa.Table) -> np.ndarray:
+    """Inside a task: the points of a chunk as a (dimensions, n) array."""
+    return np.array([table[name].to_numpy() for name in SCALED_METRICS])
+
+
+def _split_by_group(table: pa.Table) -> Iterator[tuple[Hashable, pa.Table]]:
+    table = table.combine_chunks()
+    groups = table["group"].chunk(0).dictionary_encode()
+    codes = groups.indices.to_numpy()
+    members = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
+    return ((group, table.take(rows)) for group, rows in zip(groups.dictionary.to_pylist(), members))
+
+
+def _group_field(points: DataFrame) -> str:
+    return f"group {dict(points.dtypes)['group']}"
+
+
+def _merge_cells(cells: pa.Table) -> pa.Table:
+    """Condense the points or grid cells of one group into a single grid."""
+    level = int(cells["level"].to_numpy().min())
+    merged, weights, level = centroids.condense(coordinates(cells), cells["weight"].to_numpy(), level, GRID_CELLS)
+    group = pa.repeat(cells["group"][0], len(weights))
+    return pa.table([group, weights, *merged, np.full(len(weights), level, np.int32)], schema=cells.schema)
+
+
+def _condense(points: DataFrame) -> DataFrame:
+    """A bounded number of grids per group: one from each partition, then merged as a tree."""
+
+    def condense_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grids: dict[Hashable, pa.Table] = {}
+        for group, chunk in grouped_chunks(batches):
+            grids[group] = _merge_cells(pa.concat_tables([grids[group], chunk]) if group in grids else chunk)
+        if grids:
+            yield from pa.concat_tables(grids.values()).combine_chunks().to_batches(_CHUNK_ROWS)
+
+    cells = points.selectExpr("*", f"{centroids.EXACT} AS level")
+    partitions = grids_per_group = cells.rdd.getNumPartitions()
+    cells = cells.mapInArrow(condense_partition, cells.schema)
+    while grids_per_group > MERGE_FAN_IN:
+        grids_per_group = math.ceil(grids_per_group / MERGE_FAN_IN)
+        sharded = cells.selectExpr("*", f"pmod(spark_partition_id(), {grids_per_group}) AS shard")
+        regrouped = sharded.repartition(partitions, "group", "shard").drop("shard")
+        cells = regrouped.mapInArrow(condense_partition, cells.schema)
+    return cells
+
+
+def _without_noise(centres: np.ndarray) -> np.ndarray:
+    """Drop the last bits, which depend on the order of summation, so that reruns agree exactly."""
+    mantissas, exponents = np.frexp(centres)
+    return np.ldexp(np.rint(np.ldexp(mantissas, 32)), exponents - 32)
+
+
+def _best_start(grid: pa.Table, k: int, settings: KMeansSettings) -> np.ndarray:
+    points, weights = coordinates(grid), grid["weight"].to_numpy()
+    random = np.random.default_rng(settings.seed)
+    starts = (centroids.seed_centres(points, weights, k, random) for _ in range(settings.starts))
+    outcomes = (centroids.descend(points, weights, start, settings.max_iterations, _GRID_TOLERANCE) for start in starts)
+    return min(outcomes, key=lambda outcome: outcome[0])[1]
+
+
+def _propose(cells: DataFrame, ks: Iterable[int], settings: KMeansSettings) -> DataFrame:
+    """Per group and k: the best start's clusters in coordinate order, and whether the grid was `exact`."""
+    cluster_list = pa.list_(pa.struct(arrow_schema(CLUSTER_ROW)))
+
+    def propose(rows: pa.Table) -> pa.Table:
+        grid = _merge_cells(rows.drop_columns("k"))
+        exact = grid["level"][0].as_py() == centroids.EXACT
+        centres = _best_start(grid, rows["k"][0].as_py(), settings)
+        centres = np.array(sorted((centres if exact else _without_noise(centres)).tolist()))
+        members = centroids.tally(coordinates(grid), grid["weight"].to_numpy(), centres)
+        clusters = pa.array([Fit(centres, members.sizes, members.inertias).rows()], cluster_list)
+        return pa.table({"group": rows["group"][:1], "k": rows["k"][:1], "exact": [exact], "clusters": clusters})
+
+    return (
+        cells.selectExpr("*", f"explode({array(map(str, ks))}) AS k")
+        .repartition(task_count(cells.sparkSession), "group", "k")
+        .groupBy("group", "k")
+        .applyInArrow(propose, f"{_group_field(cells)}, k int, exact boolean, clusters array<struct<{CLUSTER_ROW}>>")
+    )
+
+
+def _as_fits(proposals: Iterable[Row]) -> Iterator[tuple[ModelKey, Fit]]:
+    for row in proposals:
+        clusters = np.array(row.clusters, dtype=float)
+        yield (row.group, row.k), Fit(clusters[:, 1:-2], clusters[:, -2], clusters[:, -1])
+
+
+def _tally(points: DataFrame, models: Mapping[ModelKey, np.ndarray]) -> dict[ModelKey, Tally]:
+    """One pass that assigns every point under each model of its group. Only sums are shuffled."""
+    keys = list(models)
+    by_group = defaultdict(list)
+    for number, (group, k) in enumerate(keys):
+        by_group[group].append((number, models[group, k]))
+    names = ["model", "cluster", "size", "inertia", *SCALED_METRICS]
+
+    def tally_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, chunk in grouped_chunks(batches):
+            chunk_points, weights = coordinates(chunk), chunk["weight"].to_numpy()
+            for number, centres in by_group[group]:
+                sizes, offsets, inertias = centroids.tally(chunk_points, weights, centres)
+                clusters = np.arange(len(centres), dtype=float)
+                yield pa.record_batch([np.full_like(clusters, number), clusters, sizes, inertias, *offsets.T], names)
+
+    partial = points.mapInArrow(tally_partition, ", ".join(f"{name} double" for name in names))
+    totals = partial.groupBy("model", "cluster").agg(*named(**{name: f"sum({name})" for name in names[2:]}))
+    tallies = {}
+    for number, rows in groupby(sorted(totals.collect()), key=lambda row: int(row.model)):
+        sums = np.array(list(rows))
+        tallies[keys[number]] = Tally(sizes=sums[:, 2], inertias=sums[:, 3], offsets=sums[:, 4:])
+    return tallies
+
+
+def _settle(points: DataFrame, starts: Mapping[ModelKey, np.ndarray], settings: KMeansSettings) -> dict[ModelKey, Fit]:
+    fits: dict[ModelKey, Fit] = {}
+    moving = dict(starts)
+    for _ in range(settings.max_iterations):
+        if not moving:
+            break
+        for (group, k), members in _tally(points, moving).items():
+            centres = moving.pop((group, k))
+            fits[group, k] = Fit(centres, members.sizes, members.inertias)
+            moved = _without_noise(centres + members.shifts)
+            if not members.sizes.all():
+                moved[members.sizes.argmin()] = _loneliest_point(points, group, moved)
+            if not members.is_settled(settings.tolerance) and (moved != centres).any():
+                moving[group, k] = moved
+    return fits
+
+
+def _loneliest_point(points: DataFrame, group: Hashable, centres: np.ndarray) -> Row:
+    gap = f"array_min({array(squared_distance(SCALED_METRICS, centre) for centre in centres)})"
+    members = points.where(F.col("group") == group).select(*SCALED_METRICS)
+    return members.orderBy(F.expr(gap).desc(), *SCALED_METRICS).first()

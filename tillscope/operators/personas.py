@@ -1,0 +1,95 @@
+"""What a cluster means for marketing, judged by where its centre lies among the other centres."""
+
+import math
+from collections.abc import Sequence
+from fractions import Fraction
+from typing import NamedTuple
+
+ZScore = float | None
+Band = tuple[float, float] | None
+
+# Open ranges of z-scores. ANY also accepts a metric on which the centres don't differ.
+ANY = None
+LOW, BELOW_MEAN = (-math.inf, -0.5), (-math.inf, 0.0)
+HIGH, ABOVE_MEAN = (0.5, math.inf), (0.0, math.inf)
+
+# Names with the bands of recency, frequency and monetary value that earn them; the first match wins.
+CLUSTER_TYPES = (
+    ("Best Customers", BELOW_MEAN, ABOVE_MEAN, ABOVE_MEAN),
+    ("Lost Customers", ABOVE_MEAN, BELOW_MEAN, ANY),
+    ("Big Spenders", BELOW_MEAN, ANY, ABOVE_MEAN),
+    ("Loyal Customers", ANY, ABOVE_MEAN, ANY),
+    ("New Customers", BELOW_MEAN, ANY, ANY),
+    ("Average Customers", ANY, ANY, ANY),
+)
+PERSONAS = (
+    ("Best Customers", LOW, HIGH, HIGH),
+    ("Loyal Customers", BELOW_MEAN, ABOVE_MEAN, ABOVE_MEAN),
+    ("Big Spenders", LOW, BELOW_MEAN, ABOVE_MEAN),
+    ("Lost Valuable Customers", HIGH, ABOVE_MEAN, ABOVE_MEAN),
+    ("Lost Customers", HIGH, BELOW_MEAN, BELOW_MEAN),
+    ("New/Low-Value Customers", BELOW_MEAN, BELOW_MEAN, BELOW_MEAN),
+)
+
+# The marketing action recommended for each persona.
+ACTIONS = {
+    "Best Customers": "Reward and engage with loyalty programs",
+    "Loyal Customers": "Reward and engage with loyalty programs",
+    "Big Spenders": "Encourage more frequent visits with personalized offers",
+    "Lost Valuable Customers": "Re-engagement campaign with special incentives",
+    "Lost Customers": "Survey to understand churn reasons",
+    "New/Low-Value Customers": "Nurture with entry-level promotions",
+}
+
+# The words for a recency, a frequency and a monetary value that stand out.
+_TRAITS = (
+    (("recent", LOW), ("less recent", HIGH)),
+    (("low", LOW), ("high", HIGH)),
+    (("low", LOW), ("high", HIGH)),
+)
+
+
+class Portrait(NamedTuple):
+    """A centre's z-scores and what follows from them. Type and persona can disagree."""
+
+    z_scores: tuple[ZScore, ...]
+
+    @property
+    def cluster_type(self) -> str:
+        return _first_name(CLUSTER_TYPES, self.z_scores)
+
+    @property
+    def persona(self) -> str | None:
+        return _first_name(PERSONAS, self.z_scores)
+
+    @property
+    def traits(self) -> tuple[str | None, ...]:
+        return tuple(_first_name(words, [z_score]) for words, z_score in zip(_TRAITS, self.z_scores, strict=True))
+
+
+def portray(centres: Sequence[Sequence[float]]) -> list[Portrait]:
+    """One portrait per centre. Every centre weighs the same, whatever its number of members."""
+    per_metric = [_z_scores(values) for values in zip(*centres)]
+    return [Portrait(z_scores) for z_scores in zip(*per_metric)]
+
+
+def _z_scores(values: Sequence[float]) -> list[ZScore]:
+    """Deviations over the sample standard deviation; None without any spread.
+
+    The sums are exact fractions of the values as written, so that a centre on the mean, such as
+    0.2 between 0.1 and 0.3, isn't pushed to one side by rounding.
+    """
+    exact = [Fraction(repr(float(value))) for value in values]
+    mean = sum(exact) / len(exact)
+    deviations = [value - mean for value in exact]
+    squares = sum(deviation**2 for deviation in deviations)
+    if not squares:
+        return [None] * len(values)
+    return [math.copysign(math.sqrt(deviation**2 * (len(values) - 1) / squares), deviation) for deviation in deviations]
+
+
+def _first_name(rules: Sequence[tuple], z_scores: Sequence[ZScore]) -> str | None:
+    def holds(band: Band, z_score: ZScore) -> bool:
+        return band is ANY or (z_score is not None and band[0] < z_score < band[1])
+
+    return next((name for name, *bands in rules if all(map(holds, bands, z_scores))), None)

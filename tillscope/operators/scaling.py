@@ -1,0 +1,94 @@
+"""Clustering features: gaps filled with the median, then (value - median) / IQR.
+
+MLlib's RobustScaler isn't used because its quartiles are approximate and it zeroes a metric
+whose IQR is 0, which a heavily tied Frequency often has.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tillscope.functions.numbers import finite
+from tillscope.functions.sql import double, named
+from tillscope.operators.quantiles import OrderStatistics, interpolate, neighbours, order_statistics
+from tillscope.schemas import METRICS, SCALED_METRICS, require_columns
+
+_QUARTILES = (0.25, 0.5, 0.75)
+
+
+@dataclass(frozen=True)
+class MetricScale:
+    """One metric's fill value, and the median and IQR of the metric once it is filled."""
+
+    metric: str
+    fill: float
+    median: float
+    iqr: float
+
+    @property
+    def imputed(self) -> str:
+        return f"coalesce(double({finite(self.metric)}), {double(self.fill)})"
+
+    @property
+    def scaled(self) -> str:
+        """Written so that Spark sees it is never null, which spares every distance a check."""
+        value = f"({finite(self.metric)} - {double(self.median)}) / {double(self.iqr)}"
+        return f"coalesce({value}, {double((self.fill - self.median) / self.iqr)})"
+
+
+@dataclass(frozen=True)
+class Scaling:
+    """The frozen figures that turn recency, frequency and monetary value into scaled units."""
+
+    scales: tuple[MetricScale, ...]
+
+    def impute(self, customers: DataFrame) -> DataFrame:
+        """CustomerID and the three metrics, with null, NaN and infinities filled."""
+        return customers.select("CustomerID", *named(**{scale.metric: scale.imputed for scale in self.scales}))
+
+    def transform(self, customers: DataFrame) -> DataFrame:
+        """Add the three scaled columns. The metrics themselves stay as they are."""
+        scaled = (f"{scale.scaled} AS {name}" for scale, name in zip(self.scales, SCALED_METRICS, strict=True))
+        return customers.selectExpr("*", *scaled)
+
+    def to_original(self, point: Sequence[float]) -> tuple[float, ...]:
+        """A point in scaled units as days, invoices and money."""
+        return tuple(value * scale.iqr + scale.median for value, scale in zip(point, self.scales, strict=True))
+
+
+def fit_scaling(customers: DataFrame) -> Scaling:
+    """Learn the scaling from exact quantiles. A metric without any finite value is an error.
+
+    Filled values all equal the median and so form one block in the middle of the sorted column.
+    The quartiles after filling thus follow from ranks before it, without further passes.
+    """
+    require_columns(customers, ["CustomerID", *METRICS])
+
+    def wanted_ranks(count: int, gaps: int) -> set[int]:
+        filled_ranks = (rank for p in _QUARTILES for rank in neighbours(p, count + gaps))
+        return {*neighbours(0.5, count), *(_rank_before_filling(rank, count, gaps) for rank in filled_ranks)} - {None}
+
+    statistics = order_statistics(customers, {metric: finite(metric) for metric in METRICS}, wanted_ranks)
+    return Scaling(tuple(_scale_of(metric, found) for metric, found in statistics.items()))
+
+
+def _rank_before_filling(rank: int, count: int, gaps: int) -> int | None:
+    """None if the rank belongs to a filled value."""
+    block_start = (count + 1) // 2
+    if rank < block_start:
+        return rank
+    return None if rank < block_start + gaps else rank - gaps
+
+
+def _scale_of(metric: str, found: OrderStatistics) -> MetricScale:
+    if not found.count:
+        raise ValueError(f"{metric} has no finite value to scale by")
+    fill = found.quantile(0.5)
+
+    def value_at(rank: int) -> float:
+        source = _rank_before_filling(rank, found.count, found.nulls)
+        return fill if source is None else found.values[source]
+
+    q1, median, q3 = (interpolate(p, found.count + found.nulls, value_at) for p in _QUARTILES)
+    return MetricScale(metric, fill, median, (q3 - q1) or 1.0)
