@@ -60,11 +60,14 @@ def fixed_point(value: str, decimals: int) -> str:
     """A double as text with a fixed number of decimals, without exponent or digit grouping.
 
     Rounding looks at the exact binary value, so 2.675 gives 2.67 and 0.125 gives 0.12, which
-    `format_number` does and `format_string` doesn't. NaN gives null.
+    `format_number` does and `format_string` doesn't. It stops after about 16 digits, though, so
+    longer numbers in the range of a bigint are put together as decimals. NaN gives null.
     """
     pattern = "0." + "0" * decimals if decimals else "0"
+    exact = f"CAST(bigint({value}) AS DECIMAL(19, 0)) + CAST({value} % 1 AS DECIMAL(11, 10))"
     return first_match(
         [
+            (f"abs({value}) >= 1e13 AND abs({value}) < 9e18", f"string(bround({exact}, {decimals}))"),
             (is_finite(value), f"format_number({value}, '{pattern}')"),
             (f"{value} = {_INFINITY}", "'inf'"),
             (f"{value} = -{_INFINITY}", "'-inf'"),

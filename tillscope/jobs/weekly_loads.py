@@ -120,6 +120,7 @@ class InvoiceStore:
         ledger = self.ledger()
         if not ledger:
             raise FileNotFoundError(f"The store at {self.folder} has no history yet")
+        feed = schemas.conform(feed, {"batch_no": "int", **schemas.INVOICE_LINE})
         merged = {(entry.batch_no, entry.rows_received) for entry in ledger}
         pending = dict(enumerate(sorted(set(feed.groupBy("batch_no").count().collect()) - merged), start=len(ledger)))
         if not pending:

@@ -45,9 +45,9 @@ class Screening:
 
     def clean(self) -> DataFrame:
         """The same table as `cleaning.clean_transactions`."""
-        kept = self.verdicts.where("reason IS NULL").selectExpr(*schemas.INVOICE_LINE)
-        lines = cleaning.add_calendar(cleaning.standardize(cleaning.add_invoice_totals(kept)))
-        return lines.selectExpr(*cleaning.CLEAN_COLUMNS)
+        kept = self.verdicts.where("reason IS NULL").withColumn("InvoiceDate", F.expr("parsed_date"))
+        lines = cleaning.add_invoice_totals(kept.selectExpr(*schemas.INVOICE_LINE))
+        return cleaning.add_calendar(cleaning.enrich(lines)).selectExpr(*cleaning.CLEAN_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """One row per removed raw line, with its raw values (NaN as null) and the reason."""
@@ -87,12 +87,13 @@ def _distinct_lines(raw: DataFrame) -> DataFrame:
         [
             (f"NOT {cleaning.is_complete(schemas.INVOICE_LINE)}", "'missing'"),
             (cleaning.IS_CANCELLED, "'cancelled'"),
-            (f"{parse_invoice_date('InvoiceDate')} IS NULL", "'bad_date'"),
+            ("parsed_date IS NULL", "'bad_date'"),
             (f"NOT {cleaning.IS_POSITIVE}", "'non_positive'"),
         ]
     )
     distinct = count_copies(schemas.conform(raw, schemas.INVOICE_LINE), cluster_by="InvoiceNo")
-    return distinct.selectExpr("*", f"{reason} AS reason")
+    dated = distinct.selectExpr("*", f"{parse_invoice_date('InvoiceDate')} AS parsed_date")
+    return dated.selectExpr("*", f"{reason} AS reason")
 
 
 def _with_outlier_reasons(verdicts: DataFrame) -> DataFrame:

@@ -108,9 +108,9 @@ def add_invoice_totals(lines: DataFrame) -> DataFrame:
     return attach(lines, totals, ["InvoiceNo"])
 
 
-def standardize(lines: DataFrame) -> DataFrame:
-    """Apply every conversion that needs only the line itself. No line is dropped."""
-    return add_category(add_line_amount(normalize_country(normalize_ids(parse_dates(lines)))))
+def enrich(lines: DataFrame) -> DataFrame:
+    """Normalize the customer and the country, and add the line's amount and category."""
+    return add_category(add_line_amount(normalize_country(normalize_ids(lines))))
 
 
 def valid_lines(raw: DataFrame, exempt: str = "false") -> DataFrame:
@@ -120,21 +120,27 @@ def valid_lines(raw: DataFrame, exempt: str = "false") -> DataFrame:
     Rows that meet the condition `exempt` are never dropped.
     """
     plausible = raw.where(f"{exempt} OR {_is_plausible_sale()} AND {is_finite('UnitPrice')}")
-    return standardize(plausible).where(f"{exempt} OR InvoiceDate IS NOT NULL")
+    return enrich(parse_dates(plausible)).where(f"{exempt} OR InvoiceDate IS NOT NULL")
 
 
 def unfenced_lines(raw: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
-    """The standardized lines that reach the outlier fences, stored once for the passes to come.
+    """The enriched lines that reach the outlier fences, stored once for the passes to come.
 
     The date and the fenced columns are always there; name the others that you need in `columns`.
     """
-    lines = standardize(drop_duplicates(schemas.conform(raw, schemas.INVOICE_LINE).where(_is_plausible_sale())))
+    lines = enrich(_distinct_sales(raw))
     wanted = {*columns, "InvoiceDate", *OUTLIER_REASONS}
     stored = materialize(lines.selectExpr(*(name for name in LINE_COLUMNS if name in wanted)), "lines")
     # Any earlier, this filter would be pushed below the shuffle and parse every date twice.
     return stored.where("InvoiceDate IS NOT NULL")
 
 
+def unfenced_price_points(raw: DataFrame) -> DataFrame:
+    """The `price_points` of those lines, for when only the fences are wanted. No line is stored."""
+    points = price_points(_distinct_sales(raw), weight="int(InvoiceDate IS NOT NULL)")
+    return materialize(points.where("lines > 0"), "price-points")
+
+
 def apply_fences(lines: DataFrame) -> DataFrame:
     """Drop the outliers in quantity, then in price, then in line amount."""
     return lines.where(within(exact_fences(price_points(lines))))
@@ -150,6 +156,10 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     return add_invoice_totals(clean_lines(raw)).selectExpr(*CLEAN_COLUMNS)
 
 
+def _distinct_sales(raw: DataFrame) -> DataFrame:
+    return parse_dates(drop_duplicates(schemas.conform(raw, schemas.INVOICE_LINE).where(_is_plausible_sale())))
+
+
 def _is_plausible_sale() -> str:
     """These rules treat all copies of a line alike, so they may run before any shuffle."""
     return all_of([is_complete(schemas.INVOICE_LINE), f"NOT {IS_CANCELLED}", IS_POSITIVE])

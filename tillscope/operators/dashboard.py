@@ -51,17 +51,17 @@ OVERVIEW_SCHEMA: Schema = {
 def overview(lines: DataFrame) -> DataFrame:
     """One nested row: totals, and one record per country, month, weekday and hour, in key order."""
 
-    def listed(section: DataFrame, name: str) -> DataFrame:
-        return section.selectExpr(f"sort_array(collect_list(struct(*))) AS {name}")
+    def records(breakdown: str) -> str:
+        fields = ", ".join(f"{value} AS {name}" for name, value in sales.PERIOD_COLUMNS[breakdown].items())
+        return f"sort_array(collect_list(IF(breakdown = {string(breakdown)}, struct({fields}), NULL))) AS {breakdown}"
 
-    sections = sales.side_by_side(
+    breakdowns = list(sales.PERIOD_COLUMNS)
+    time_analysis = f"struct({', '.join(map(records, breakdowns))}) AS time_analysis"
+    return sales.side_by_side(
         sales.sales_summary(lines).selectExpr("struct(*) AS sales_summary"),
-        listed(sales.sales_by_country(lines), "country_data"),
-        listed(sales.sales_by_month(lines), "monthly"),
-        listed(sales.sales_by_weekday(lines), "daily"),
-        listed(sales.sales_by_hour(lines), "hourly"),
+        sales.sales_by_country(lines).selectExpr("sort_array(collect_list(struct(*))) AS country_data"),
+        sales.sales_by_period(lines, breakdowns).selectExpr(time_analysis),
     )
-    return sections.selectExpr("sales_summary", "country_data", "struct(monthly, daily, hourly) AS time_analysis")
 
 
 def rfm_data(scores: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillscope.functions import centroids
 from tillscope.functions.centroids import Tally
 from tillscope.functions.numbers import squared_distance
-from tillscope.functions.sql import array, named
+from tillscope.functions.sql import array
 from tillscope.runtime.frames import arrow_schema, small_table
 from tillscope.runtime.scratch import cached, materialize
 from tillscope.runtime.skew import task_count
@@ -34,10 +34,12 @@ from tillscope.schemas import SCALED_METRICS
 GRID_CELLS = 4096
 # The centres that travel with one pass: a few megabytes at most.
 MAX_MODELS_PER_PASS = 20_000
+# The tasks' sums are fetched as they are up to this many, and added up by a shuffle beyond.
+MAX_FETCHED_SUMS = 20_000
 # No task merges more than about this many grids of a group, or holds more new points than a chunk.
 MERGE_FAN_IN = 64
 _CHUNK_ROWS = 250_000
-_GRID_TOLERANCE = 1e-6
+_GRID_TOLERANCE = 2e-5
 
 CLUSTER_ROW = f"Cluster int, {', '.join(f'{name} double' for name in SCALED_METRICS)}, size bigint, inertia double"
 
@@ -76,12 +78,12 @@ def as_points(scaled: DataFrame, group: str = "0", weight: str = "1") -> DataFra
     return scaled.selectExpr(f"{group} AS group", f"double({weight}) AS weight", *SCALED_METRICS)
 
 
-def fit(points: DataFrame, ks: Iterable[int], settings: KMeansSettings = KMeansSettings()) -> dict[ModelKey, Fit]:
+def fit(points: DataFrame, ks: Sequence[int], settings: KMeansSettings = KMeansSettings()) -> dict[ModelKey, Fit]:
     """The best fit per (group, k), for a handful of groups. See `fit_per_group` for many."""
-    proposals = _propose(_condense(points), ks, settings).collect()
+    proposals = _propose(points, ks, settings).collect()
     fits = dict(_as_fits(proposals))
     starts = {(row.group, row.k): fits[row.group, row.k].centres for row in proposals if not row.exact}
-    return fits | _settle(points, starts, settings)
+    return fits | settle(points, starts, settings)
 
 
 def fit_per_group(points: DataFrame, k: int, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
@@ -90,16 +92,34 @@ def fit_per_group(points: DataFrame, k: int, settings: KMeansSettings = KMeansSe
     A group whose grid holds each distinct point is finished after the starts and never leaves
     the executors. The larger ones are settled in passes of a bounded number of groups.
     """
-    proposals = materialize(_propose(_condense(points), [k], settings), "centres")
+    proposals = materialize(_propose(points, [k], settings), "centres")
     clusters = proposals.where("exact").selectExpr("group", "inline(clusters)")
     unsettled = _as_fits(proposals.where("NOT exact").hint("rebalance").toLocalIterator())
     while starts := {key: proposal.centres for key, proposal in islice(unsettled, MAX_MODELS_PER_PASS)}:
-        fits = _settle(points, starts, settings)
+        fits = settle(points, starts, settings)
         rows = [(group, *row) for (group, _), found in fits.items() for row in found.rows()]
         clusters = clusters.union(small_table(points.sparkSession, rows, f"{_group_field(points)}, {CLUSTER_ROW}"))
     return clusters
 
 
+def settle(points: DataFrame, starts: Mapping[ModelKey, np.ndarray], settings: KMeansSettings) -> dict[ModelKey, Fit]:
+    """Take Lloyd steps on the points, for all models in the same passes, until each is settled."""
+    fits: dict[ModelKey, Fit] = {}
+    moving = dict(starts)
+    for _ in range(settings.max_iterations):
+        if not moving:
+            break
+        for (group, k), members in _tally(points, moving).items():
+            centres = moving.pop((group, k))
+            fits[group, k] = Fit(centres, members.sizes, members.inertias)
+            moved = _without_noise(centres + members.shifts)
+            if not members.sizes.all():
+                moved[members.sizes.argmin()] = _loneliest_point(points, group, moved)
+            if not members.is_settled(settings.tolerance) and (moved != centres).any():
+                moving[group, k] = moved
+    return fits
+
+
 def refine(
     scaled: DataFrame, centres: Sequence[Sequence[float]], max_iterations: int = 300, tolerance: float = 1e-4
 ) -> tuple[Fit, int]:
@@ -158,8 +178,8 @@ def _merge_cells(cells: pa.Table) -> pa.Table:
     return pa.table([group, weights, *merged, np.full(len(weights), level, np.int32)], schema=cells.schema)
 
 
-def _condense(points: DataFrame) -> DataFrame:
-    """A bounded number of grids per group: one from each partition, then merged as a tree."""
+def _condense(points: DataFrame, max_grids: int) -> DataFrame:
+    """At most `max_grids` grids per group: one from each partition, then merged as a tree."""
 
     def condense_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grids: dict[Hashable, pa.Table] = {}
@@ -171,7 +191,7 @@ def _condense(points: DataFrame) -> DataFrame:
     cells = points.selectExpr("*", f"{centroids.EXACT} AS level")
     partitions = grids_per_group = cells.rdd.getNumPartitions()
     cells = cells.mapInArrow(condense_partition, cells.schema)
-    while grids_per_group > MERGE_FAN_IN:
+    while grids_per_group > max_grids:
         grids_per_group = math.ceil(grids_per_group / MERGE_FAN_IN)
         sharded = cells.selectExpr("*", f"pmod(spark_partition_id(), {grids_per_group}) AS shard")
         regrouped = sharded.repartition(partitions, "group", "shard").drop("shard")
@@ -193,7 +213,7 @@ def _best_start(grid: pa.Table, k: int, settings: KMeansSettings) -> np.ndarray:
     return min(outcomes, key=lambda outcome: outcome[0])[1]
 
 
-def _propose(cells: DataFrame, ks: Iterable[int], settings: KMeansSettings) -> DataFrame:
+def _propose(points: DataFrame, ks: Sequence[int], settings: KMeansSettings) -> DataFrame:
     """Per group and k: the best start's clusters in coordinate order, and whether the grid was `exact`."""
     cluster_list = pa.list_(pa.struct(arrow_schema(CLUSTER_ROW)))
 
@@ -206,6 +226,8 @@ def _propose(cells: DataFrame, ks: Iterable[int], settings: KMeansSettings) -> D
         clusters = pa.array([Fit(centres, members.sizes, members.inertias).rows()], cluster_list)
         return pa.table({"group": rows["group"][:1], "k": rows["k"][:1], "exact": [exact], "clusters": clusters})
 
+    # The task for a single k can do the last merge itself; several would each repeat it.
+    cells = _condense(points, max_grids=MERGE_FAN_IN if len(ks) == 1 else 1)
     return (
         cells.selectExpr("*", f"explode({array(map(str, ks))}) AS k")
         .repartition(task_count(cells.sparkSession), "group", "k")
@@ -221,45 +243,35 @@ def _as_fits(proposals: Iterable[Row]) -> Iterator[tuple[ModelKey, Fit]]:
 
 
 def _tally(points: DataFrame, models: Mapping[ModelKey, np.ndarray]) -> dict[ModelKey, Tally]:
-    """One pass that assigns every point under each model of its group. Only sums are shuffled."""
-    keys = list(models)
+    """One pass that assigns every point under each model of its group, and sums per cluster."""
+    bounds = list(accumulate(map(len, models.values()), initial=0))
     by_group = defaultdict(list)
-    for number, (group, k) in enumerate(keys):
-        by_group[group].append((number, models[group, k]))
-    names = ["model", "cluster", "size", "inertia", *SCALED_METRICS]
+    for ((group, _), centres), first_cluster in zip(models.items(), bounds):
+        by_group[group].append((first_cluster, centres))
+    figures = ["size", "inertia", *SCALED_METRICS]
 
     def tally_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(int)
         for group, chunk in grouped_chunks(batches):
             chunk_points, weights = coordinates(chunk), chunk["weight"].to_numpy()
-            for number, centres in by_group[group]:
+            for first_cluster, centres in by_group[group]:
                 sizes, offsets, inertias = centroids.tally(chunk_points, weights, centres)
-                clusters = np.arange(len(centres), dtype=float)
-                yield pa.record_batch([np.full_like(clusters, number), clusters, sizes, inertias, *offsets.T], names)
-
-    partial = points.mapInArrow(tally_partition, ", ".join(f"{name} double" for name in names))
-    totals = partial.groupBy("model", "cluster").agg(*named(**{name: f"sum({name})" for name in names[2:]}))
-    tallies = {}
-    for number, rows in groupby(sorted(totals.collect()), key=lambda row: int(row.model)):
-        sums = np.array(list(rows))
-        tallies[keys[number]] = Tally(sizes=sums[:, 2], inertias=sums[:, 3], offsets=sums[:, 4:])
-    return tallies
-
-
-def _settle(points: DataFrame, starts: Mapping[ModelKey, np.ndarray], settings: KMeansSettings) -> dict[ModelKey, Fit]:
-    fits: dict[ModelKey, Fit] = {}
-    moving = dict(starts)
-    for _ in range(settings.max_iterations):
-        if not moving:
-            break
-        for (group, k), members in _tally(points, moving).items():
-            centres = moving.pop((group, k))
-            fits[group, k] = Fit(centres, members.sizes, members.inertias)
-            moved = _without_noise(centres + members.shifts)
-            if not members.sizes.all():
-                moved[members.sizes.argmin()] = _loneliest_point(points, group, moved)
-            if not members.is_settled(settings.tolerance) and (moved != centres).any():
-                moving[group, k] = moved
-    return fits
+                sums[first_cluster] += np.vstack([sizes, inertias, offsets.T])
+        for first_cluster, columns in sums.items():
+            yield pa.record_batch([first_cluster + np.arange(columns.shape[1]), *columns], ["cluster", *figures])
+
+    tasks = task_count(points.sparkSession)
+    schema = ", ".join(["cluster bigint", *(f"{name} double" for name in figures)])
+    partial_sums = points.coalesce(tasks).mapInArrow(tally_partition, schema)
+    if tasks * bounds[-1] > MAX_FETCHED_SUMS:
+        partial_sums = partial_sums.groupBy("cluster").sum(*figures)
+    totals = np.zeros((bounds[-1], len(figures)))
+    for cluster, *values in partial_sums.collect():
+        totals[cluster] += values
+    return {
+        key: Tally(sizes=part[:, 0], inertias=part[:, 1], offsets=part[:, 2:])
+        for key, part in zip(models, np.split(totals, bounds[1:-1]))
+    }
 
 
 def _loneliest_point(points: DataFrame, group: Hashable, centres: np.ndarray) -> Row:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillscope.functions.numbers import is_finite, percentage
+from tillscope.functions.numbers import is_finite, is_missing, percentage
 from tillscope.functions.sql import all_of, array, double, first_match, named, string
 from tillscope.operators.quantiles import exact_quantiles, grouped_quantiles, interpolate
 from tillscope.runtime.skew import attach
@@ -75,8 +75,9 @@ def outlier_reason(fences: Sequence[Fence], otherwise: str | None = None) -> str
 
 
 def drop_outliers(table: DataFrame, column: str) -> DataFrame:
-    """Keep the rows within the exact fences of any one numeric column."""
-    return table.where(within([Fence(column, *_exact_quartiles(table, "1")(column, []))]))
+    """Keep the rows that have a value within the exact fences of any one numeric column."""
+    present = table.where(f"NOT {is_missing(column, dict(table.dtypes)[column])}")
+    return present.where(within([Fence(column, *_exact_quartiles(present, "1")(column, []))]))
 
 
 def price_points(lines: DataFrame, weight: str = "1") -> DataFrame:

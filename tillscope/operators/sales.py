@@ -10,16 +10,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import day_name, iso_month
-from tillscope.functions.sql import named, string
+from tillscope.functions.sql import array, named, string
 
 SALES_INPUT = ("InvoiceNo", "StockCode", "CustomerID", "Country")
 DRILLDOWN_DIMENSIONS = ("Country", "sales_month", "ProductCategory")
 ALL = "All"
 
-_MEASURES = {
-    "Number_of_Records": "count(*)",
-    "Sales": "sum(TotalAmount)",
-    "Unique_Customers": "count(DISTINCT CustomerID)",
+_LINES_AND_SALES = {"Number_of_Records": "lines", "Sales": "amount"}
+# The columns of each breakdown by time, as expressions over the rows of `sales_by_period`.
+PERIOD_COLUMNS = {
+    "monthly": {
+        "Year": "year(date_from_unix_date(period))",
+        "Month": "month(date_from_unix_date(period))",
+        **_LINES_AND_SALES,
+        "Unique_Customers": "visits",
+        "Distinct_Customers": "customers",
+    },
+    "daily": {"DayOfWeek": "period", **_LINES_AND_SALES, "Unique_Customers": "customers", "DayName": day_name("period")},
+    "hourly": {"Hour": "period", **_LINES_AND_SALES, "Unique_Customers": "customers"},
+}
+_PERIOD_NUMBERS = {
+    "monthly": "unix_date(trunc(InvoiceDate, 'month'))",
+    "daily": "weekday(InvoiceDate)",
+    "hourly": "hour(InvoiceDate)",
 }
 
 
@@ -65,30 +78,36 @@ def sales_by_country(lines: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_month(lines: DataFrame) -> DataFrame:
-    """Lines, sales and customers per month.
+def sales_by_period(lines: DataFrame, breakdowns: Sequence[str]) -> DataFrame:
+    """Lines, amount, visits and customers per `breakdown` and `period`, all from one scan.
 
-    Unique_Customers counts a customer once per purchase time, Distinct_Customers once per month.
+    A visit is one customer's purchase at one time.
     """
     visits = lines.groupBy("InvoiceDate", "CustomerID").agg(*named(lines="count(*)", amount="sum(TotalAmount)"))
-    return visits.groupBy(*named(Year="year(InvoiceDate)", Month="month(InvoiceDate)")).agg(
-        *named(
-            Number_of_Records="sum(lines)",
-            Sales="sum(amount)",
-            Unique_Customers="count(*)",
-            Distinct_Customers="count(DISTINCT CustomerID)",
-        )
+    periods = array(f"struct({string(name)} AS breakdown, {_PERIOD_NUMBERS[name]} AS period)" for name in breakdowns)
+    return (
+        visits.selectExpr("*", f"inline({periods})")
+        .groupBy("breakdown", "period")
+        .agg(*named(lines="sum(lines)", amount="sum(amount)", visits="count(*)", customers="count(DISTINCT CustomerID)"))
     )
 
 
+def sales_by_month(lines: DataFrame) -> DataFrame:
+    """Lines, sales and customers per month that has any.
+
+    Unique_Customers counts a customer once per visit, Distinct_Customers once per month.
+    """
+    return sales_by_period(lines, ["monthly"]).select(*named(**PERIOD_COLUMNS["monthly"]))
+
+
 def sales_by_weekday(lines: DataFrame) -> DataFrame:
-    """Lines, sales and customers per day of the week that has any."""
-    return lines.groupBy("DayOfWeek").agg(*named(**_MEASURES, DayName=day_name("DayOfWeek")))
+    """Lines, sales and distinct customers per day of the week that has any."""
+    return sales_by_period(lines, ["daily"]).select(*named(**PERIOD_COLUMNS["daily"]))
 
 
 def sales_by_hour(lines: DataFrame) -> DataFrame:
-    """Lines, sales and customers per hour of the day that has any."""
-    return lines.groupBy("Hour").agg(*named(**_MEASURES))
+    """Lines, sales and distinct customers per hour of the day that has any."""
+    return sales_by_period(lines, ["hourly"]).select(*named(**PERIOD_COLUMNS["hourly"]))
 
 
 def with_subtotals(table: DataFrame, dimensions: Sequence[str]) -> DataFrame:

@@ -15,8 +15,8 @@ _FENCE_FIGURES = ("q1", "q3", "lower_fence", "upper_fence")
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles and fences that cleaning applies in turn, to 6 decimals."""
-    lines = _unfenced(spark, data_dir, [])
-    report = outliers.fence_report(lines, outliers.exact_fences(outliers.price_points(lines)))
+    points = cleaning.unfenced_price_points(tables.invoice_lines(spark, data_dir))
+    report = outliers.fence_report(points, outliers.exact_fences(points), weight="lines")
     return report.withColumns({name: F.expr(round_half_even(name, 6)) for name in _FENCE_FIGURES})
 
 

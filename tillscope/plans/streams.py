@@ -10,11 +10,12 @@ from tillscope.plans.defaults import FEED_AS_OF
 from tillscope.plans.exports import SCAN_TRANSACTIONS_CSV_SQL
 from tillscope.plans.outliers import FENCES_SQL, OUTLIER_REASON_SQL
 from tillscope.plans.sales import COUNTRY_MEASURES_SQL, MEASURES_SQL
-from tillscope.runtime.scratch import scratch_folder, scratch_scope
+from tillscope.runtime.scratch import scratch_folder
 from tillscope.schemas import METRICS
 from tillscope.sources import deliveries, json_reports, tables
 from tillscope.streaming import baskets, clusters, lines, sales
-from tillscope.streaming.replay import DEFAULT_WAVES, catch_up, in_waves, replay
+from tillscope.streaming.queries import run_to_end
+from tillscope.streaming.replay import DEFAULT_WAVES, in_waves, replay
 
 
 def stream_invoice_files(spark: SparkSession, data_dir: str, waves: int = DEFAULT_WAVES) -> DataFrame:
@@ -22,15 +23,13 @@ def stream_invoice_files(spark: SparkSession, data_dir: str, waves: int = DEFAUL
     watched_dir, output_dir = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
     for wave in in_waves(tables.invoice_files(spark, data_dir), "file_id", waves):
         deliveries.unpack_deliveries(wave, watched_dir)
-        catch_up(lines.ingest_exports(spark, watched_dir, output_dir))
+        run_to_end(lines.ingest_exports(spark, watched_dir, output_dir))
     return lines.read_ingested(spark, output_dir)
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """The feed's valid lines, flagged by the outlier fences of the history."""
-    with scratch_scope(spark):
-        history = cleaning.unfenced_lines(tables.invoice_lines(spark, data_dir), columns=[])
-        fences = outliers.exact_fences(outliers.price_points(history))
+    fences = outliers.exact_fences(cleaning.unfenced_price_points(tables.invoice_lines(spark, data_dir)))
     output_dir = scratch_folder(spark, "stream")
     replay(_feed_waves(spark, data_dir, waves), lambda feed: lines.flag_outliers(feed, fences, output_dir))
     return lines.read_flagged(spark, output_dir)

@@ -14,6 +14,8 @@ MAX_BROADCAST_HASHES = 2_000_000
 
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 100
+# However a table below this size is skewed, one task gets through all of it in seconds.
+MIN_PROBED_BYTES = 8 << 20
 
 
 def task_count(spark: SparkSession) -> int:
@@ -33,7 +35,9 @@ def hot_key_condition(table: DataFrame, keys: Sequence[str]) -> str | None:
     A key is hot if it alone would fill a quarter of an average task, so there are at most four
     per task. Sizes are estimated from a probe, which only decides the route that a row takes.
     """
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < MIN_PROBED_BYTES:
+        return None
+    key_hash = _hash_of(keys)
     most = 4 * task_count(table.sparkSession)
     probe = table.selectExpr(f"{key_hash} AS key_hash").sample(_PROBE_FRACTION, seed=0)
     hits = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).take(most + 1))
@@ -53,8 +57,7 @@ def count_copies(table: DataFrame, cluster_by: str) -> DataFrame:
     def counted(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*(F.expr(quoted(name)) for name in table.columns)).agg(*named(copies="count(*)"))
 
-    # A table that one task reads whole cannot yield a larger task, however it is skewed.
-    hot = hot_key_condition(table, [cluster_by]) if table.rdd.getNumPartitions() > 2 else None
+    hot = hot_key_condition(table, [cluster_by])
     if hot is None:
         return counted(table.repartition(cluster_by))
     return counted(table.where(f"NOT {hot}").repartition(cluster_by)).union(counted(table.where(hot)))
@@ -97,7 +100,11 @@ def candidates(stored: DataFrame, probe: DataFrame, columns: Sequence[str]) -> D
     the exact comparison that follows. A probe that is counted as small is broadcast, and the
     stored table, however large, is then only scanned. `probe` is read twice.
     """
-    key_hash = f"xxhash64({', '.join(map(quoted, columns))}) AS key_hash"
+    key_hash = f"{_hash_of(columns)} AS key_hash"
     wanted = probe.selectExpr(key_hash)
     wanted = F.broadcast(wanted) if probe.count() <= MAX_BROADCAST_HASHES else wanted.distinct()
     return stored.selectExpr("*", key_hash).join(wanted, "key_hash", "left_semi").drop("key_hash")
+
+
+def _hash_of(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, columns))})"

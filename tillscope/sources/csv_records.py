@@ -1,7 +1,6 @@
 """Inside a task: turn the bytes of a Latin-1 CSV export, or of a range of it, into an Arrow table."""
 
 import csv
-import io
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -38,8 +37,8 @@ MISSING_TOKENS = (
 MAX_RECORD_BYTES = 1 << 20
 
 _FIELD = rb'(?:"[^"]*")*[^,\r\n]*'
-_REST_OF_RECORD = rb"(?:," + _FIELD + rb")*(?:\r\n|\r|\n|\Z)"
-_FIRST_RECORD = re.compile(rb"[\r\n]*(" + _FIELD + _REST_OF_RECORD + rb")")
+_REST_OF_RECORD = rb"(?:," + _FIELD + rb")*(?:[\r\n]|\Z)"
+_RECORD = re.compile(_FIELD + _REST_OF_RECORD)
 # An odd run of quotes after an ordinary character always leaves the reader outside quotes.
 _CLOSING_QUOTE_TO_RECORD_END = re.compile(rb'"(?<=[^",\r\n]")(?:"")*(?!")[^,\r\n]*' + _REST_OF_RECORD)
 
@@ -54,7 +53,7 @@ class Records(NamedTuple):
 
 def header_record(content: bytes) -> bytes:
     """The first record with its line break; empty if there are only blank lines."""
-    return _FIRST_RECORD.match(content).group(1)
+    return _RECORD.match(content.lstrip(b"\r\n")).group()
 
 
 def split_records(content: bytes) -> Records:
@@ -89,22 +88,26 @@ def read_range(file: pa.NativeFile, start: int, end: int) -> bytes:
 
 
 def _record_boundary(file: pa.NativeFile, offset: int) -> int:
-    """A position soon after `offset` at which a record starts, found without reading what precedes.
+    """A position soon after `offset` at which a record starts.
 
-    A line break may lie inside a quoted field, so the search first looks for a quote that can
-    only be a closing one. Failing that, a line break followed by paired quotes is outside them.
+    A line break may lie inside a quoted field. The bytes after the offset nearly always tell;
+    where they don't, the records are followed from the nearest earlier place that does.
     """
+    earlier = offset
+    while (known := _evident_boundary(file, earlier)) is None:
+        earlier = max(0, earlier - 2 * MAX_RECORD_BYTES)
+    if earlier == offset:
+        return known
+    ends = (known + record.end() for record in _RECORD.finditer(file.read_at(offset + MAX_RECORD_BYTES - known, known)))
+    return next(end for end in ends if end > offset)
+
+
+def _evident_boundary(file: pa.NativeFile, offset: int) -> int | None:
     if offset == 0 or offset >= file.size():
         return min(offset, file.size())
     ahead = file.read_at(2 * MAX_RECORD_BYTES, offset)
-    if anchor := _CLOSING_QUOTE_TO_RECORD_END.search(ahead):
-        if anchor.start() < MAX_RECORD_BYTES:
-            return offset + anchor.end()
-        ahead = ahead[: anchor.start() + 1]
-    position, quotes_ahead = offset, ahead.count(b'"')
-    for line in io.BytesIO(ahead.replace(b"\r", b"\n")):
-        position += len(line)
-        quotes_ahead -= line.count(b'"')
-        if quotes_ahead % 2 == 0:
-            break
-    return position
+    anchor = _CLOSING_QUOTE_TO_RECORD_END.search(ahead)
+    if anchor and anchor.start() < MAX_RECORD_BYTES:
+        return offset + anchor.end()
+    nothing_closes = b'"' not in ahead[:MAX_RECORD_BYTES].replace(b'""', b"")
+    return offset + _RECORD.match(ahead).end() if nothing_closes else None

@@ -1,6 +1,6 @@
 """How the streaming jobs read their input, keep their state and start."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -48,6 +48,17 @@ def upsert_into(stream: DataFrame, table: KeyedTable, trigger: Trigger) -> Strea
     return start(table.spark, stream.writeStream.outputMode("update").foreachBatch(table.upsert), table.path, trigger)
 
 
+def run_to_end(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=5)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the user hasn't made. A query copies them when it starts."""

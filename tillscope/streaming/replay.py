@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.functions.sql import all_of, array, double
 from tillscope.runtime.scratch import scratch_folder
+from tillscope.streaming.queries import run_to_end
 
 DEFAULT_WAVES = 2
 
@@ -28,16 +29,6 @@ def in_waves(table: DataFrame, order: str, waves: int = DEFAULT_WAVES) -> list[D
     ]
 
 
-def catch_up(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until the queries have processed what is there. If one fails, stop the others."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def replay(waves: Sequence[DataFrame], job: Callable[[DataFrame], Sequence[StreamingQuery]]) -> None:
     """Let `job`, which starts queries on a stream, take each wave as one micro-batch."""
     spark = waves[0].sparkSession
@@ -45,4 +36,4 @@ def replay(waves: Sequence[DataFrame], job: Callable[[DataFrame], Sequence[Strea
     stream = spark.readStream.schema(waves[0].schema).parquet(landing)
     for wave in waves:
         wave.write.parquet(landing, mode="append")
-        catch_up(job(stream))
+        run_to_end(job(stream))
