@@ -48,6 +48,11 @@ def iso_month(moment: str) -> str:
     return f"left({iso_date(moment)}, 7)"
 
 
+def month_start(moment: str) -> str:
+    """The first day of the calendar month, which is cheaper to group by than its text."""
+    return f"trunc({moment}, 'month')"
+
+
 def clock_seconds(moment: str) -> str:
     """Whole seconds on the wall clock since the start of 1970."""
     return f"bigint({moment} - {_EPOCH})"

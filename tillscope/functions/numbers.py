@@ -1,8 +1,8 @@
 """Missing values, order-independent money sums, rounding and number formats."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 
-from tillscope.functions.sql import double, first_match
+from tillscope.functions.sql import array, double, first_match
 
 _INFINITY = "CAST('inf' AS DOUBLE)"
 
@@ -10,6 +10,9 @@ _INFINITY = "CAST('inf' AS DOUBLE)"
 _MONEY = "DECIMAL(28, 6)"
 _LARGEST_MONEY = "1e21"
 
+# More spelled-out distances than this make a generated method too long for the JVM to compile.
+MAX_UNROLLED_POINTS = 28
+
 
 def is_missing(value: str, data_type: str) -> str:
     """True for null and, in floating-point columns, for NaN."""
@@ -75,7 +78,13 @@ def fixed_point(value: str, decimals: int) -> str:
     )
 
 
-def squared_distance(coordinates: Sequence[str], point: Sequence[float]) -> str:
-    """The squared Euclidean distance from a row's coordinates to a fixed point."""
-    offsets = [f"({column} - {double(value)})" for column, value in zip(coordinates, point, strict=True)]
-    return "(" + " + ".join(f"{offset} * {offset}" for offset in offsets) + ")"
+def squared_distances(coordinates: Sequence[str], points: Collection[Sequence[float]]) -> str:
+    """An array of the squared Euclidean distances from a row's coordinates to fixed points."""
+
+    def distance(point: Iterable[str]) -> str:
+        return " + ".join(f"pow({column} - {value}, 2D)" for column, value in zip(coordinates, point, strict=True))
+
+    if len(points) <= MAX_UNROLLED_POINTS:
+        return array(distance(map(double, point)) for point in points)
+    each_point = distance(f"point[{axis}]" for axis in range(len(coordinates)))
+    return f"transform({array(array(map(double, point)) for point in points)}, point -> {each_point})"

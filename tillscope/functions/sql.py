@@ -1,5 +1,6 @@
 """Helpers for writing Spark SQL expressions safely."""
 
+import math
 import re
 from collections.abc import Iterable, Mapping
 from datetime import datetime
@@ -20,7 +21,9 @@ def quoted(name: str) -> str:
 
 def double(value: float | None) -> str:
     """A double literal with every bit of `value`, infinities included."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
+    if value is None:
+        return "CAST(NULL AS DOUBLE)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
 
 
 def string(value: str | None) -> str:

@@ -14,6 +14,7 @@ DEFAULT_CATEGORY_RULES = (
     ("XMAS", "Seasonal"),
 )
 FALLBACK_CATEGORY = "Others"
+DEFAULT_CATEGORIES = (*dict.fromkeys(category for _, category in DEFAULT_CATEGORY_RULES), FALLBACK_CATEGORY)
 
 
 def strip_white_space(text: str) -> str:

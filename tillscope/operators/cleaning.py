@@ -13,7 +13,7 @@ from tillscope import schemas
 from tillscope.functions import dates, text
 from tillscope.functions.numbers import is_finite, is_missing
 from tillscope.functions.sql import all_of, named, quoted
-from tillscope.operators.outliers import OUTLIER_REASONS, exact_fences, price_points, within
+from tillscope.operators.outliers import exact_fences, price_points, within
 from tillscope.runtime.skew import attach, count_copies
 from tillscope.runtime.scratch import materialize
 
@@ -129,10 +129,10 @@ def unfenced_lines(raw: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> Dat
     The date and the fenced columns are always there; name the others that you need in `columns`.
     """
     lines = enrich(_distinct_sales(raw))
-    wanted = {*columns, "InvoiceDate", *OUTLIER_REASONS}
+    wanted = {*columns, "InvoiceDate", "Quantity", "UnitPrice"} - {"TotalAmount"}
     stored = materialize(lines.selectExpr(*(name for name in LINE_COLUMNS if name in wanted)), "lines")
     # Any earlier, this filter would be pushed below the shuffle and parse every date twice.
-    return stored.where("InvoiceDate IS NOT NULL")
+    return add_line_amount(stored.where("InvoiceDate IS NOT NULL"))
 
 
 def unfenced_price_points(raw: DataFrame) -> DataFrame:
@@ -157,9 +157,9 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 
 
 def _distinct_sales(raw: DataFrame) -> DataFrame:
-    return parse_dates(drop_duplicates(schemas.conform(raw, schemas.INVOICE_LINE).where(_is_plausible_sale())))
+    return parse_dates(drop_duplicates(schemas.conform(raw, schemas.INVOICE_LINE)).where(_is_plausible_sale()))
 
 
 def _is_plausible_sale() -> str:
-    """These rules treat all copies of a line alike, so they may run before any shuffle."""
+    """These rules treat all copies of a line alike, so Spark applies them before any shuffle."""
     return all_of([is_complete(schemas.INVOICE_LINE), f"NOT {IS_CANCELLED}", IS_POSITIVE])

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.numbers import squared_distance
+from tillscope.functions.numbers import squared_distances
 from tillscope.functions.sql import array, double, lookup, named, string
 from tillscope.operators.personas import ACTIONS, Portrait, portray
 from tillscope.operators.scaling import Scaling
@@ -17,8 +17,9 @@ from tillscope.schemas import METRICS, SCALED_METRICS, require_columns
 # Centres become part of the query plan, so a table of them is checked against this.
 MAX_CENTRES = 5_000
 
-# The position, from 0, of the first smallest element of the array column `distances`.
-NEAREST_POSITION = "int(array_position(distances, array_min(distances))) - 1"
+# The position, from 0, of the first smallest element of the array column `distances`. It is
+# visibly never null: otherwise a join on it would add a null check that repeats all the arithmetic.
+NEAREST_POSITION = "coalesce(int(array_position(distances, array_min(distances))) - 1, 0)"
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class ClusterModel:
     @property
     def distances(self) -> str:
         """An expression: the squared distances from the scaled columns to the centres, in order."""
-        return array(squared_distance(SCALED_METRICS, centre) for centre in self.centres.values())
+        return squared_distances(SCALED_METRICS, self.centres.values())
 
     def locate(self, customers: DataFrame) -> DataFrame:
         """Add the nearest `Cluster`, a tie taking the lowest, and the `squared_distance` to it."""
@@ -57,7 +58,7 @@ class ClusterModel:
             .selectExpr("*", f"{self.distances} AS distances")
             .selectExpr(
                 "*",
-                f"{array(map(str, self.centres))}[{NEAREST_POSITION}] AS Cluster",
+                f"coalesce({array(map(str, self.centres))}[{NEAREST_POSITION}], 0) AS Cluster",
                 "array_min(distances) AS squared_distance",
             )
             .drop("distances", *SCALED_METRICS)

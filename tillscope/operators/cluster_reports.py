@@ -1,12 +1,13 @@
 """Descriptions of a segmentation: sizes, means, spread and how well the clusters separate."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.numbers import percentage, squared_distance
-from tillscope.functions.sql import array, double, named, string
+from tillscope.functions.numbers import percentage, squared_distances
+from tillscope.functions.sql import array, double, lookup, named, string
 from tillscope.operators.cluster_model import NEAREST_POSITION, ClusterModel
 from tillscope.operators.quantiles import grouped_quantiles
 from tillscope.operators.rfm import metric_statistics
@@ -43,10 +44,10 @@ def segment_distribution(clustered: DataFrame) -> DataFrame:
 
 
 def describe_clusters(customers: DataFrame, models: Mapping[str, ClusterModel]) -> DataFrame:
-    """One row per centre of each named model, empty ones included, from a single scan.
+    """One row per centre of each named model, empty ones included.
 
     It has the centre in both units, its type, z-scores, traits and persona, and the size,
-    percentage and inertia of its members. The models must share their scaling.
+    percentage and inertia of its members.
     """
     facts = []
     for name, model in models.items():
@@ -71,7 +72,7 @@ def silhouettes(customers: DataFrame, models: Mapping[str, ClusterModel]) -> Dat
     """The mean silhouette of each model under squared Euclidean distance, over all customers.
 
     No pairs are needed: the mean squared distance from a point to a cluster's members is its
-    squared distance to their mean plus their variance. So two scans give the exact value.
+    squared distance to their mean plus their variance. So two passes give the exact value.
     """
     spread = " + ".join(f"var_pop({name})" for name in SCALED_METRICS)
     moments = (
@@ -79,24 +80,27 @@ def silhouettes(customers: DataFrame, models: Mapping[str, ClusterModel]) -> Dat
         .groupBy("centre_set", "position")
         .agg(*named(size="count(*)", mean=array(f"avg({name})" for name in SCALED_METRICS), spread=spread))
     )
-    used = {(row.centre_set, row.position): row for row in moments.collect()}
-
-    def figures(name: str) -> list[str]:
-        clusters = [used.get((name, position)) for position in range(len(models[name].centres))]
-        reach = array(
-            f"{squared_distance(SCALED_METRICS, cluster.mean)} + {double(cluster.spread)}" if cluster else double(None)
-            for cluster in clusters
+    used = sorted(moments.collect())
+
+    def pulls_in(name: str) -> DataFrame:
+        """Per customer, the mean distance to the fellow members and to the nearest other cluster."""
+        clusters = [row for row in used if row.centre_set == name]
+        reach = [f"to_means[{index}] + {double(cluster.spread)}" for index, cluster in enumerate(clusters)]
+        without_self = [double(cluster.size / (cluster.size - 1) if cluster.size > 1 else None) for cluster in clusters]
+        rivals = array(f"IF(home = {index}, NULL, {distance})" for index, distance in enumerate(reach))
+        placed = _memberships(customers, {name: models[name]}).selectExpr(
+            "centre_set",
+            f"{squared_distances(SCALED_METRICS, [cluster.mean for cluster in clusters])} AS to_means",
+            f"{lookup('position', {cluster.position: str(index) for index, cluster in enumerate(clusters)})} AS home",
         )
-        sizes = array(double(cluster.size if cluster else 0) for cluster in clusters)
-        return [f"{reach} AS reach", f"{sizes} AS sizes", f"{sum(map(bool, clusters))} AS clusters_used"]
-
-    rivals = "concat(slice(reach, 1, position), slice(reach, position + 2, size(reach)))"
-    pulls = _memberships(customers, models, {name: figures(name) for name in models}).selectExpr(
-        "centre_set",
-        "clusters_used",
-        "reach[position] * try_divide(sizes[position], sizes[position] - 1) AS own",
-        f"array_min({rivals}) AS other",
-    )
+        return placed.selectExpr(
+            "centre_set",
+            f"{len(clusters)} AS clusters_used",
+            f"{array(reach)}[home] * {array(without_self)}[home] AS own",
+            f"array_min({rivals}) AS other",
+        )
+
+    pulls = reduce(DataFrame.union, map(pulls_in, models))
     silhouette = "coalesce(try_divide(other - own, greatest(own, other)), 0)"
     return pulls.groupBy("centre_set", "clusters_used").agg(
         *named(silhouette=f"IF(clusters_used > 1, avg({silhouette}), NULL)")
@@ -163,18 +167,13 @@ def score_crosstab(scored_and_clustered: DataFrame) -> DataFrame:
     return cells.select("*", *named(**shares))
 
 
-def _memberships(
-    customers: DataFrame, models: Mapping[str, ClusterModel], extra_columns: Mapping[str, Sequence[str]] | None = None
-) -> DataFrame:
+def _memberships(customers: DataFrame, models: Mapping[str, ClusterModel]) -> DataFrame:
     """One row per customer and model: the `distances` to its centres and the nearest one's `position`."""
-    scalings = {model.scaling for model in models.values()}
-    if len(scalings) != 1:
-        raise ValueError("Comparing models needs at least one, and the same scaling in all of them")
+    if not models:
+        raise ValueError("There are no cluster centres to describe")
 
-    def columns(name: str) -> str:
-        own = [f"{string(name)} AS centre_set", f"{models[name].distances} AS distances"]
-        return f"struct({', '.join([*own, *(extra_columns[name] if extra_columns else [])])})"
+    def under(name: str, model: ClusterModel) -> DataFrame:
+        measured = model.scaling.transform(customers).selectExpr(*SCALED_METRICS, f"{model.distances} AS distances")
+        return measured.selectExpr("*", f"{string(name)} AS centre_set", f"{NEAREST_POSITION} AS position")
 
-    scaled = scalings.pop().transform(customers)
-    per_model = scaled.selectExpr(*SCALED_METRICS, f"inline({array(map(columns, models))})")
-    return per_model.selectExpr("*", f"{NEAREST_POSITION} AS position")
+    return reduce(DataFrame.union, map(under, models, models.values()))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions import centroids
 from tillscope.functions.centroids import Tally
-from tillscope.functions.numbers import squared_distance
+from tillscope.functions.numbers import squared_distances
 from tillscope.functions.sql import array
 from tillscope.runtime.frames import arrow_schema, small_table
 from tillscope.runtime.scratch import cached, materialize
@@ -275,6 +275,6 @@ def _tally(points: DataFrame, models: Mapping[ModelKey, np.ndarray]) -> dict[Mod
 
 
 def _loneliest_point(points: DataFrame, group: Hashable, centres: np.ndarray) -> Row:
-    gap = f"array_min({array(squared_distance(SCALED_METRICS, centre) for centre in centres)})"
+    gap = f"array_min({squared_distances(SCALED_METRICS, centres)})"
     members = points.where(F.col("group") == group).select(*SCALED_METRICS)
     return members.orderBy(F.expr(gap).desc(), *SCALED_METRICS).first()

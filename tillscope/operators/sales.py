@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.dates import day_name, iso_month
+from tillscope.functions.dates import day_name, iso_month, month_start
 from tillscope.functions.sql import array, named, string
+from tillscope.functions.text import DEFAULT_CATEGORIES
 
 SALES_INPUT = ("InvoiceNo", "StockCode", "CustomerID", "Country")
 DRILLDOWN_DIMENSIONS = ("Country", "sales_month", "ProductCategory")
@@ -30,7 +31,7 @@ PERIOD_COLUMNS = {
     "hourly": {"Hour": "period", **_LINES_AND_SALES, "Unique_Customers": "customers"},
 }
 _PERIOD_NUMBERS = {
-    "monthly": "unix_date(trunc(InvoiceDate, 'month'))",
+    "monthly": f"unix_date({month_start('InvoiceDate')})",
     "daily": "weekday(InvoiceDate)",
     "hourly": "hour(InvoiceDate)",
 }
@@ -118,34 +119,50 @@ def with_subtotals(table: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 
 def sales_drilldown(lines: DataFrame) -> DataFrame:
-    """The measures for every combination of country, month and category, with all subtotals.
-
-    Lines are first reduced to one row per cell and customer, and one per cell and invoice, so
-    the cube multiplies those rather than the lines.
-    """
-    cell = ["Country", *named(month="trunc(InvoiceDate, 'month')"), "ProductCategory"]
-    by_customer = lines.groupBy(*cell, *named(member="CustomerID")).agg(
+    """The measures for every combination of country, month and category, with all subtotals."""
+    cells = lines.groupBy("Country", *named(month=month_start("InvoiceDate")), "ProductCategory").agg(
         *named(lines="count(*)", amount="sum(TotalAmount)", weekend="sum(IF(Weekend = 1, TotalAmount, 0))")
     )
-    by_invoice = lines.select(*cell, *named(member="InvoiceNo")).distinct()
-    members = (
-        by_customer.selectExpr("*", "true AS is_customer")
-        .unionByName(by_invoice.selectExpr("*", "false AS is_customer"), allowMissingColumns=True)
-        .selectExpr("*", f"{iso_month('month')} AS sales_month")
+    sums = with_subtotals(cells.selectExpr("*", f"{iso_month('month')} AS sales_month"), DRILLDOWN_DIMENSIONS)
+    return (
+        sums.unionByName(_distinct_members(lines), allowMissingColumns=True)
+        .groupBy(*DRILLDOWN_DIMENSIONS)
+        .agg(
+            *named(
+                Number_of_Records="sum(lines)",
+                Sales="sum(amount)",
+                Unique_Customers="sum(customers)",
+                Invoices="sum(invoices)",
+                Weekend_Sales="sum(weekend)",
+            )
+        )
+    )
+
+
+def _distinct_members(lines: DataFrame) -> DataFrame:
+    """Counts of customers and invoices that add up to the distinct counts of each drilldown cell.
+
+    The few categories that a member bought from travel as bits of one number. So the subtotals
+    multiply one row per invoice by four, rather than every line by eight.
+    """
+    names = array(map(string, DEFAULT_CATEGORIES))
+    invoices = lines.groupBy("Country", *named(month=month_start("InvoiceDate")), "CustomerID", "InvoiceNo").agg(
+        *named(bought=f"bit_or(shiftleft(1, array_position({names}, ProductCategory) - 1))")
     )
-    distinct = (
-        with_subtotals(members, DRILLDOWN_DIMENSIONS)
-        .groupBy(*DRILLDOWN_DIMENSIONS, "is_customer", "member")
-        .agg(*named(lines="sum(lines)", amount="sum(amount)", weekend="sum(weekend)"))
+    members = invoices.selectExpr(
+        "Country",
+        f"{iso_month('month')} AS sales_month",
+        "bought",
+        "stack(2, true, CustomerID, false, InvoiceNo) AS (is_customer, member)",
     )
-    return distinct.groupBy(*DRILLDOWN_DIMENSIONS).agg(
-        *named(
-            Number_of_Records="sum(lines)",
-            Sales="sum(amount)",
-            Unique_Customers="count_if(is_customer)",
-            Invoices="count_if(NOT is_customer)",
-            Weekend_Sales="sum(weekend)",
-        )
+    categories = f"array_append(filter({names}, (name, bit) -> getbit(bought, bit) = 1), {string(ALL)})"
+    return (
+        with_subtotals(members, ["Country", "sales_month"])
+        .groupBy("Country", "sales_month", "is_customer", "member")
+        .agg(*named(bought="bit_or(bought)"))
+        .groupBy("Country", "sales_month", "bought")
+        .agg(*named(customers="count_if(is_customer)", invoices="count_if(NOT is_customer)"))
+        .selectExpr("* EXCEPT (bought)", f"explode({categories}) AS ProductCategory")
     )
 
 
@@ -154,7 +171,7 @@ def sales_by_customer_group(lines: DataFrame, groups: DataFrame, group: str) ->
 
     The join sees one row per customer, month and category, so no customer can dominate it.
     """
-    purchases = lines.groupBy("CustomerID", *named(month="trunc(InvoiceDate, 'month')"), "ProductCategory").agg(
+    purchases = lines.groupBy("CustomerID", *named(month=month_start("InvoiceDate")), "ProductCategory").agg(
         *named(lines="count(*)", amount="sum(TotalAmount)")
     )
     return (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillscope.functions.dates import iso_month
+from tillscope.functions.dates import iso_month, month_start
 from tillscope.functions.sql import named
 from tillscope.operators.sales import with_subtotals
 
@@ -16,7 +16,7 @@ def sales_sketches(lines: DataFrame) -> DataFrame:
     """Per country and month: lines, sales, and a HyperLogLog sketch of each counted column."""
     # A sketch ignores empty text, so every value gets a leading character.
     sketches = {name: f"hll_sketch_agg(concat(':', {column}), {_PRECISION})" for name, column in _COUNTED.items()}
-    cells = lines.groupBy("Country", *named(month="trunc(InvoiceDate, 'month')")).agg(
+    cells = lines.groupBy("Country", *named(month=month_start("InvoiceDate"))).agg(
         *named(Number_of_Records="count(*)", Sales="sum(TotalAmount)", **sketches)
     )
     return cells.selectExpr("*", f"{iso_month('month')} AS sales_month").drop("month")

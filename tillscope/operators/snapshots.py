@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from tillscope.functions.dates import iso_month, whole_days_between
+from tillscope.functions.dates import iso_month, month_start, whole_days_between
 from tillscope.functions.numbers import as_money, percentage
 from tillscope.functions.sql import array, named, string, timestamp
 from tillscope.operators.scoring import score, score_within
@@ -23,7 +23,7 @@ def monthly_standings(lines: DataFrame) -> DataFrame:
     A row holds from `month` until `next_month`. An invoice counts in the first month in which
     it has a line. The windows see one row per month, however many lines a customer has.
     """
-    invoices = lines.groupBy("CustomerID", "InvoiceNo", *named(month="trunc(InvoiceDate, 'month')")).agg(
+    invoices = lines.groupBy("CustomerID", "InvoiceNo", *named(month=month_start("InvoiceDate"))).agg(
         *named(amount=f"sum({as_money('TotalAmount')})", latest="max(InvoiceDate)")
     )
     months = (

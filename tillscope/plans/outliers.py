@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.numbers import round_half_even
 from tillscope.operators import cleaning, outliers
+from tillscope.operators.cleaning import LINE_COLUMNS
 from tillscope.plans import sql_fragments as sql
 from tillscope.sources import tables
 
@@ -28,12 +29,12 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_filter(spark: SparkSession, data_dir: str, column: str = "Quantity") -> DataFrame:
     """The lines within the fences of a single column."""
-    return outliers.drop_outliers(_unfenced(spark, data_dir, cleaning.LINE_COLUMNS), column)
+    return outliers.drop_outliers(_unfenced(spark, data_dir, LINE_COLUMNS), column).selectExpr(*LINE_COLUMNS)
 
 
 def iqr_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines within the fences of quantity, price and amount in turn."""
-    return cleaning.apply_fences(_unfenced(spark, data_dir, cleaning.LINE_COLUMNS))
+    return cleaning.apply_fences(_unfenced(spark, data_dir, LINE_COLUMNS)).selectExpr(*LINE_COLUMNS)
 
 
 def product_price_fences(spark: SparkSession, data_dir: str) -> DataFrame:

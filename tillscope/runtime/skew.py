@@ -53,9 +53,12 @@ def count_copies(table: DataFrame, cluster_by: str) -> DataFrame:
     which achieves nothing on nearly unique rows, and keeps related rows together for whatever
     aggregates them next. Rows of hot keys are pre-aggregated and spread by all their columns.
     """
+    # As one struct the columns bypass Spark's small first-level hash map, which only pays for few keys.
+    others = ", ".join(quoted(name) for name in table.columns if name.lower() != cluster_by.lower())
 
     def counted(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*(F.expr(quoted(name)) for name in table.columns)).agg(*named(copies="count(*)"))
+        copies = rows.groupBy(cluster_by, *named(others=f"struct({others})")).agg(*named(copies="count(*)"))
+        return copies.selectExpr(cluster_by, "others.*", "copies").selectExpr(*map(quoted, table.columns), "copies")
 
     hot = hot_key_condition(table, [cluster_by])
     if hot is None:
