@@ -7,10 +7,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import cleaning
+from tillscope.operators.scaling import MetricScale, Scaling
 from tillscope.runtime.frames import small_table
-from tillscope.schemas import FEED_MESSAGE, INVOICE_LINE, Schema, ddl
+from tillscope.schemas import FEED_MESSAGE, INVOICE_LINE, METRICS, Schema, ddl
 
 HEADER = ",".join(INVOICE_LINE)
+UNSCALED = Scaling(tuple(MetricScale(metric, 0.0, 0.0, 1.0) for metric in METRICS))
 
 
 def line(**changes: Any) -> dict[str, Any]:

@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import column, line, raw_lines, rows, sold
 from tests.comparison import assert_same_rows
-from tillscope.jobs.cleaning import run_cleaning_job
+from tillscope.jobs.cleaning import QUARANTINE, read_clean_lines, read_quarantine, run_cleaning_job
 from tillscope.operators import audit, cleaning, outliers
 from tillscope.plans.outliers import approx_iqr_fences
 from tillscope.runtime.frames import small_table
@@ -71,22 +71,22 @@ def test_a_row_counts_at_the_first_step_that_drops_it(spark):
 
 def test_the_job_accounts_for_every_line_and_replaces_earlier_tables(spark, small_dir, tmp_path):
     raw = tables.invoice_lines(spark, small_dir)
-    clean_path, quarantine_path = str(tmp_path / "clean"), str(tmp_path / "quarantine")
-    removed = run_cleaning_job(raw, clean_path, quarantine_path)
-    assert_same_rows(spark.read.parquet(clean_path), cleaning.clean_transactions(raw.repartition(5)))
-    assert dict(spark.read.parquet(quarantine_path).groupBy("reason").count().collect()) == removed
-    assert sum(removed.values()) + spark.read.parquet(clean_path).count() == raw.count()
+    removed = run_cleaning_job(raw, str(tmp_path))
+    clean = read_clean_lines(spark, str(tmp_path))
+    assert_same_rows(clean, cleaning.clean_transactions(raw.repartition(5)))
+    assert dict(read_quarantine(spark, str(tmp_path)).groupBy("reason").count().collect()) == removed
+    assert sum(removed.values()) + clean.count() == raw.count()
 
-    run_cleaning_job(raw_lines(spark, line(), line(InvoiceNo="C1")), quarantine_path=quarantine_path)
+    run_cleaning_job(raw_lines(spark, line(), line(InvoiceNo="C1")), str(tmp_path), [QUARANTINE])
     assert [folder.name for folder in (tmp_path / "quarantine").glob("reason=*")] == ["reason=cancelled"]
 
 
 def test_strict_cleaning_stops_on_an_unreadable_date_before_writing(spark, tmp_path):
     with pytest.raises(audit.UnreadableDateError, match="2024-03-07"):
-        run_cleaning_job(raw_lines(spark, line(InvoiceDate="2024-03-07")), str(tmp_path / "clean"), strict=True)
-    assert not (tmp_path / "clean").exists()
+        run_cleaning_job(raw_lines(spark, line(InvoiceDate="2024-03-07")), str(tmp_path), strict=True)
+    assert not any(tmp_path.iterdir())
     cancelled = raw_lines(spark, line(InvoiceNo="C1", InvoiceDate="2024-03-07"))
-    assert run_cleaning_job(cancelled, strict=True)["cancelled"] == 1
+    assert run_cleaning_job(cancelled, str(tmp_path), strict=True)["cancelled"] == 1
 
 
 def test_every_absent_column_is_named(spark):

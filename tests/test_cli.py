@@ -24,8 +24,8 @@ def test_scoring_and_then_clustering(spark, exports, tmp_path):
 
 def test_cleaning_and_then_backfilling(spark, exports, tmp_path):
     assert main(["clean", exports, str(tmp_path)]) == 0
-    assert main(["backfill", f"{tmp_path}/clean_lines", f"{tmp_path}/history"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/history").count() == 6
+    assert main(["backfill", f"{tmp_path}/clean_lines", str(tmp_path)]) == 0
+    assert spark.read.parquet(f"{tmp_path}/score_history").count() == 6
 
 
 def test_feed_commands(spark, tmp_path):

@@ -6,18 +6,16 @@ import numpy as np
 import pytest
 
 from tests import kmeans_laws as laws
-from tests.builders import column, metrics, rows
+from tests.builders import UNSCALED, column, metrics, rows
 from tillscope.operators import cluster_reports
 from tillscope.operators.cluster_model import ClusterModel, supplied_model
 from tillscope.operators.personas import Portrait, portray
-from tillscope.operators.scaling import MetricScale, Scaling, fit_scaling
+from tillscope.operators.scaling import MetricScale, fit_scaling
 from tillscope.plans.clusters import cluster_silhouette
 from tillscope.runtime.frames import small_table
-from tillscope.schemas import METRICS, SCALED_METRICS, MissingColumnsError
+from tillscope.schemas import SCALED_METRICS, MissingColumnsError
 from tillscope.sources import json_reports, tables
 
-UNSCALED = Scaling(tuple(MetricScale(metric, 0.0, 0.0, 1.0) for metric in METRICS))
-
 
 def test_scaling_by_hand(spark):
     customers = metrics(spark, zip([1, 2, 3, 4, 5, 20], [1, 1, 1, 1, 1, 9], [1, 3, math.inf, None, math.nan, None]))
@@ -86,8 +84,8 @@ def test_unusable_centres_are_an_error(spark, centres, complaint):
 
 def test_a_model_is_loaded_exactly_as_it_was_saved(spark, tmp_path):
     model = ClusterModel(UNSCALED, {3: (0.1 + 0.2, -1e-300, 1 / 3), 10: (0, 0, 0)})
-    json_reports.save_model(spark, model, f"{tmp_path}/model.json")
-    assert json_reports.load_model(spark, f"{tmp_path}/model.json") == model
+    json_reports.save_model(spark, model, str(tmp_path))
+    assert json_reports.load_model(spark, str(tmp_path)) == model
 
 
 def test_a_constant_metric_has_no_importance(spark):

@@ -38,7 +38,8 @@ def test_ranges_of_any_size_yield_every_record_once(records, line_end, quoting,
     read, malformed = [], 0
     with mock.patch.object(csv_records, "MAX_RECORD_BYTES", lookahead):
         for start in range(0, len(content), range_bytes):
-            part = csv_records.split_records(csv_records.read_range(pa.BufferReader(content), start, start + range_bytes))
+            piece = csv_records.read_range(pa.BufferReader(content), start, start + range_bytes)
+            part = csv_records.split_records(piece)
             assert part.header == ["x", "y", "z"]
             read += [list(record.values()) for record in part.table.to_pylist()]
             malformed += len(part.malformed)
@@ -65,7 +66,7 @@ def test_each_file_is_bound_by_its_own_header_and_the_rest_is_set_aside(spark, t
     for name, content in files.items():
         (folder / name).write_bytes(content.encode("latin-1"))
 
-    lines = load_exports(spark, str(folder), str(tmp_path / "rejects"))
+    lines = load_exports(spark, str(folder), str(tmp_path))
     assert rows(lines.drop("source_file")) == [
         ("1", "A", '7" CAFÉ, X', None, "d", None, "007", None),
         ("2", "B", '7" pan\\', -2, "d", 0.001, "1.0", " Lorsk"),
@@ -94,8 +95,7 @@ def test_published_text_comes_back_unchanged(spark, tmp_path):
     texts = ["", None, " ", " padded\t", '"', '""', 'a"b', '"a"', "a,b", "\\", 'end\\"', "a\nb", "a\r\nb", "a\rb", "\n"]
     texts += ["#comment", "NA", "null", "São Verím \N{SNOWMAN}", "007"]
     table = small_table(spark, [(first, last) for first in texts for last in texts], "first string, last string")
-    customer_csv.write_customers(table, str(tmp_path))
-    assert_same_rows(customer_csv.read_csv(spark, str(tmp_path)), table)
+    assert_same_rows(customer_csv.read_csv(spark, customer_csv.write_customers(table, str(tmp_path))), table)
 
 
 def test_a_customer_file_from_a_spreadsheet_is_read_by_its_header(spark, tmp_path):

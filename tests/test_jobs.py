@@ -105,7 +105,7 @@ def test_the_list_of_a_segment_that_is_now_empty_disappears(spark, tmp_path, ses
         [(1, "Top / 10%", 1, 1, 1, 4, 1, 4), (2, "", 2, 2, 1, 4, 1, 4)],
         "rule_no bigint, segment_name string, r_min int, r_max int, f_min int, f_max int, m_min int, m_max int",
     )
-    scores = small_table(spark, [("a", 111, 1.0), ("b", 222, 1.0)], "CustomerID string, RFM_Score bigint, Monetary double")
+    scores = small_table(spark, [("a", 111, 1), ("b", 222, 1)], "CustomerID string, RFM_Score bigint, Monetary double")
     assert rows(publish_audiences(scores, rules, str(tmp_path)), "segment_name") == [("",), ("Top / 10%",)]
     assert rows(publish_audiences(scores, rules.limit(0), str(tmp_path)), "segment_name") == [("Unassigned",)] * 2
     assert [folder.name for folder in tmp_path.glob("segment=*")] == ["segment=Unassigned"]

@@ -38,7 +38,8 @@ def test_weights_nulls_and_infinities(spark):
 
 def test_groups_that_span_slices_and_groups_that_share_one(spark, session_settings):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    groups = {"dominant": COLUMNS["long_tail"][:9000], "tied": COLUMNS["tied"][:500], "single": [4.0], None: [1, 2, 3, 10]}
+    groups = {"dominant": COLUMNS["long_tail"][:9000], "tied": COLUMNS["tied"][:500]}
+    groups |= {"single": [4.0], None: [1, 2, 3, 10]}
     rows = [(name, float(value)) for name, values in groups.items() for value in values] + [("empty", None)]
     table = small_table(spark, rows, "name string, amount double")
     result = grouped_quantiles(table, ["name"], "amount", {f"p{no}": p for no, p in enumerate(PROBABILITIES)})

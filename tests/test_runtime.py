@@ -18,7 +18,8 @@ ROWS = 90_000
 def skewed(spark, monkeypatch, session_settings):
     """A third of the rows are copies of one row, and another third share a second key."""
     monkeypatch.setattr(skew, "MIN_PROBED_BYTES", 0)
-    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     key = "CASE id % 3 WHEN 0 THEN 'copies' WHEN 1 THEN 'large' ELSE string(id DIV 30) END AS key"
     return spark.range(ROWS).selectExpr(key, "IF(id % 3 = 0, 0, id) AS value")
 

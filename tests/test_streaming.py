@@ -6,13 +6,11 @@ import numpy as np
 import pytest
 
 from tests import kmeans_laws as laws
-from tests.builders import HEADER, column, feed, message, metrics, rows
+from tests.builders import HEADER, UNSCALED, column, feed, message, metrics, rows
 from tillscope.operators.cluster_model import ClusterModel
 from tillscope.operators.outliers import Fence
-from tillscope.operators.scaling import MetricScale, Scaling
 from tillscope.plans.streams import stream_kmeans_update
-from tillscope.schemas import FEED_MESSAGE, METRICS, SCALED_METRICS
-from tillscope.sources.json_reports import save_model
+from tillscope.schemas import FEED_MESSAGE, SCALED_METRICS
 from tillscope.streaming import baskets, clusters, lines, sales
 from tillscope.streaming.queries import run_to_end, watch_parquet
 from tillscope.streaming.replay import in_waves, replay
@@ -44,10 +42,11 @@ def test_a_micro_batch_that_is_repeated_after_a_crash_counts_once(spark, tmp_pat
 
 def test_hourly_sales_set_late_rows_aside_and_outlast_a_misdated_line(spark, tmp_path):
     limit = SOLD_AT + timedelta(hours=48)
+    too_late = limit + timedelta(seconds=1)
     waves = [
         feed(spark, message(SOLD_AT), message(SOLD_AT, InvoiceDate="1/1/2030 0:00")),
         feed(spark, message(SOLD_AT + timedelta(hours=1), CustomerID="2")),
-        feed(spark, message(limit), message(limit, StockCode="B"), message(limit + timedelta(seconds=1), StockCode="C")),
+        feed(spark, message(limit), message(limit, StockCode="B"), message(too_late, StockCode="C")),
     ]
     started = []
 
@@ -101,11 +100,18 @@ def test_a_file_delivered_again_adds_no_line_and_rejects_are_kept(spark, tmp_pat
     assert problems == ["malformed_record", "malformed_record", "missing_columns"]
 
 
+def test_a_restart_keeps_the_frozen_model(spark, tmp_path):
+    models = iter([ClusterModel(UNSCALED, {0: (0, 0, 0)}), ClusterModel(UNSCALED, {1: (9, 9, 9)})])
+    waves = [metrics(spark, [(3, 4, 0)]), metrics(spark, [(None, 0, 1)])]
+    replay(waves, lambda stream: clusters.assign_arrivals(stream, next(models), str(tmp_path)))
+    assignments = clusters.read_assignments(spark, str(tmp_path))
+    assert rows(assignments, "Cluster", "distance", "imputed") == [(0, 1, True), (0, 5, False)]
+
+
 def test_centres_follow_new_customers_and_forget_old_ones(spark, tmp_path):
-    unscaled = Scaling(tuple(MetricScale(metric, 0.0, 0.0, 1.0) for metric in METRICS))
-    save_model(spark, ClusterModel(unscaled, {0: (0, 0, 0), 5: (100, 0, 0)}), f"{tmp_path}/model.json")
+    model = ClusterModel(UNSCALED, {0: (0, 0, 0), 5: (100, 0, 0)})
     waves = [metrics(spark, [(2, 0, 0), (4, 0, 0)]), metrics(spark, [(9, 0, 0), (9, 0, 0)])]
-    replay(waves, lambda stream: clusters.follow_customers(stream, f"{tmp_path}/model.json", str(tmp_path), half_life=2))
+    replay(waves, lambda stream: clusters.follow_customers(stream, model, str(tmp_path), half_life=2))
     assert rows(clusters.read_centres(spark, str(tmp_path)), "Cluster", "Recency", "weight", "customers_seen") == [
         (0, 7, 3, 4),
         (5, 100, 0, 0),

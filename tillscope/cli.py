@@ -34,7 +34,7 @@ _LIVE_TABLES = {
 
 _OPTIONS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "the time that recency is measured from (default: now)"},
-    "--rejects": {"help": "where to keep unusable files and malformed records"},
+    "--rejects": {"metavar": "FOLDER", "help": "where to list unusable files and malformed records"},
     "--k": {"type": int, "help": "the number of clusters (default: chosen from the elbow curve)"},
     "--rule": {"choices": get_args(ElbowRule), "default": "flattest", "help": "how the elbow curve picks k"},
     "--strict": {"action": "store_true", "help": "stop on an unreadable date instead of dropping the line"},
@@ -62,8 +62,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """From invoice CSV to the clean line table, the quarantine and the rejects."""
-    raw = load_exports(spark, args.input, f"{args.output}/rejects")
-    run_cleaning_job(raw, f"{args.output}/clean_lines", f"{args.output}/quarantine", args.strict)
+    run_cleaning_job(load_exports(spark, args.input, args.output), args.output, strict=args.strict)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from tillscope.operators.segments import apply_rules
 
 
-def publish_audiences(scores: DataFrame, rules: DataFrame, path: str) -> DataFrame:
-    """Write one `segment=<name>` folder per segment and return the table.
+def publish_audiences(scores: DataFrame, rules: DataFrame, output_dir: str) -> DataFrame:
+    """Write one `audiences/segment=<name>` folder per segment and return the table.
 
     The whole table is replaced, so the list of a segment that is now empty disappears.
     """
+    path = f"{output_dir}/audiences"
     audiences = apply_rules(scores, rules).select("CustomerID", "RFM_Score", "Monetary", "rule_no", "segment_name")
     # A folder name can't hold every text, such as the empty one, so the name also stays a column.
     writer = audiences.selectExpr("*", "segment_name AS segment").hint("rebalance", "segment").write

@@ -12,6 +12,7 @@ from tillscope.schemas import CUSTOMER_SEGMENTS, METRICS, SCORES, Schema, ddl
 
 log = logging.getLogger(__name__)
 
+HISTORY = "score_history"
 HISTORY_SCHEMA: Schema = {
     "snapshot_month": "string",
     **{name: CUSTOMER_SEGMENTS[name] for name in ("CustomerID", *METRICS, *SCORES)},
@@ -19,7 +20,7 @@ HISTORY_SCHEMA: Schema = {
 
 
 def backfill_scores(
-    lines: DataFrame, path: str, restate: Collection[str] = (), months_per_commit: int = 36
+    lines: DataFrame, output_dir: str, restate: Collection[str] = (), months_per_commit: int = 36
 ) -> list[str]:
     """Write the snapshots (yyyy-MM) that are missing or named in `restate`, and return them.
 
@@ -27,6 +28,7 @@ def backfill_scores(
     committed, so a stop costs at most the `months_per_commit` that were being scored together.
     """
     spark = lines.sparkSession
+    path = f"{output_dir}/{HISTORY}"
     record = f"{path}/_finished_months.json"
     finished = set(read_document(spark, record) or []) - set(restate)
     write_document(spark, record, sorted(finished))
@@ -47,6 +49,6 @@ def backfill_scores(
     return pending
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
+def read_history(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored snapshots."""
-    return spark.read.schema(ddl(HISTORY_SCHEMA)).parquet(path).selectExpr(*HISTORY_SCHEMA)
+    return spark.read.schema(ddl(HISTORY_SCHEMA)).parquet(f"{output_dir}/{HISTORY}").selectExpr(*HISTORY_SCHEMA)

@@ -1,20 +1,26 @@
 """Store the clean line table for later jobs, and the removed lines for review."""
 
 import logging
+from collections.abc import Collection
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators.audit import Screening
 from tillscope.runtime.concurrency import concurrently
 from tillscope.runtime.scratch import scratch_scope
+from tillscope.schemas import INVOICE_LINE, ddl
 
 log = logging.getLogger(__name__)
 
+CLEAN_LINES = "clean_lines"
+QUARANTINE = "quarantine"
+
 
 def run_cleaning_job(
-    raw: DataFrame, clean_path: str | None = None, quarantine_path: str | None = None, strict: bool = False
+    raw: DataFrame, output_dir: str, outputs: Collection[str] = (CLEAN_LINES, QUARANTINE), strict: bool = False
 ) -> dict[str, int]:
-    """Write the tables whose paths are given, replacing earlier ones; return the rows each rule removed.
+    """Write the named tables, replacing earlier ones, and return the rows that each rule removed.
 
     With `strict`, an unreadable date stops the run before anything is written.
     """
@@ -23,17 +29,25 @@ def run_cleaning_job(
         screening = Screening.of(raw)
         if strict:
             screening.require_readable_dates()
+        writers = {
+            CLEAN_LINES: lambda: screening.clean().write,
+            QUARANTINE: lambda: screening.quarantine().write.partitionBy("reason"),
+        }
 
-        def write_clean() -> None:
-            if clean_path:
-                screening.clean().write.parquet(clean_path, mode="overwrite")
-
-        def write_quarantine() -> None:
-            if quarantine_path:
-                writer = screening.quarantine().write.option("partitionOverwriteMode", "static")
-                writer.parquet(quarantine_path, mode="overwrite", partitionBy="reason")
+        def write(name: str) -> None:
+            writers[name]().option("partitionOverwriteMode", "static").parquet(f"{output_dir}/{name}", mode="overwrite")
 
-        steps, *_ = concurrently(spark, lambda: screening.audit().collect(), write_clean, write_quarantine)
+        steps, *_ = concurrently(spark, screening.audit().collect, *(partial(write, name) for name in outputs))
     for step in steps:
         log.info("Cleaning step %s removed %d of %d rows", step.step, step.rows_removed, step.rows_in)
     return {step.step: step.rows_removed for step in steps}
+
+
+def read_clean_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stored clean table."""
+    return spark.read.parquet(f"{output_dir}/{CLEAN_LINES}")
+
+
+def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stored quarantine, which may have no rows at all."""
+    return spark.read.schema(ddl({**INVOICE_LINE, "reason": "string"})).parquet(f"{output_dir}/{QUARANTINE}")

@@ -11,13 +11,16 @@ from tillscope.sources import invoice_csv
 log = logging.getLogger(__name__)
 
 
-def load_exports(spark: SparkSession, input_path: str, rejects_path: str | None = None) -> DataFrame:
-    """Parse the CSV once and return its lines; what can't be read is counted and set aside."""
+def load_exports(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
+    """Parse the CSV once and return its lines.
+
+    What can't be read is counted in the log and, given an `output_dir`, kept there as `rejects`.
+    """
     problems = Observation()
     counts = named(records="count_if(problem = 'malformed_record')", files="count_if(problem != 'malformed_record')")
     scan = materialize(invoice_csv.scan_exports(spark, input_path).observe(problems, *counts), "exports")
     if any(problems.get.values()):
         log.warning("Set aside %(files)d unusable files and %(records)d malformed records", problems.get)
-    if rejects_path:
-        invoice_csv.rejected(scan).write.parquet(rejects_path, mode="overwrite")
+    if output_dir:
+        invoice_csv.rejected(scan).write.parquet(f"{output_dir}/rejects", mode="overwrite")
     return invoice_csv.accepted(scan)

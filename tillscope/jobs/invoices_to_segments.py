@@ -9,6 +9,7 @@ from tillscope.jobs import rfm, segmentation
 from tillscope.jobs.status import JobStatus
 from tillscope.operators.segmentation import ElbowRule
 from tillscope.runtime.filesystem import fingerprint, require_path
+from tillscope.sources.customer_csv import SEGMENTS
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,7 @@ def run_invoices_to_segments(
 
     clustering_inputs = {"scoring_run": scoring.finished_run(scoring_inputs), "k": k, "rule": rule}
     if not JobStatus(spark, output_dir, segmentation.JOB_NAME).finished_run(clustering_inputs):
-        segmentation.run_segmentation_job(spark, f"{output_dir}/{rfm.SEGMENTS}", output_dir, k, rule, clustering_inputs)
+        segmentation.run_segmentation_job(spark, f"{output_dir}/{SEGMENTS}", output_dir, k, rule, clustering_inputs)
         ran.append(segmentation.JOB_NAME)
     log.info("Stages run: %s", ", ".join(ran) or "none, the outputs are up to date")
     return ran

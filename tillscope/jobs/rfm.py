@@ -19,9 +19,6 @@ from tillscope.sources import customer_csv, json_reports
 log = logging.getLogger(__name__)
 
 JOB_NAME = "rfm"
-SEGMENTS = "customer_segments"
-DASHBOARD = "dashboard_data"
-QUALITY_REPORT = "data_quality_report.json"
 
 
 def run_rfm_job(
@@ -29,12 +26,12 @@ def run_rfm_job(
     input_path: str,
     output_dir: str,
     as_of: datetime | None = None,
-    rejects_path: str | None = None,
+    rejects_dir: str | None = None,
     provenance: Mapping[str, Any] | None = None,
 ) -> None:
     """Read, clean, score and publish. `as_of` defaults to now; an absent input is an error."""
     with scratch_scope(spark):
-        lines = cleaning.clean_lines(load_exports(spark, input_path, rejects_path), sales.SALES_INPUT)
+        lines = cleaning.clean_lines(load_exports(spark, input_path, rejects_dir), sales.SALES_INPUT)
         publish_results(lines, output_dir, as_of or datetime.now(), provenance)
 
 
@@ -59,9 +56,9 @@ def publish_results(
         with JobStatus(spark, output_dir, JOB_NAME).publishing({"as_of": as_of.isoformat(), **(provenance or {})}):
             concurrently(
                 spark,
-                lambda: customer_csv.write_customers(scores, f"{output_dir}/{SEGMENTS}"),
-                lambda: json_reports.write_dashboard(overview, dashboard.rfm_data(scores), f"{output_dir}/{DASHBOARD}"),
-                lambda: json_reports.write_quality_report(spark, report, f"{output_dir}/{QUALITY_REPORT}"),
+                lambda: customer_csv.write_customers(scores, output_dir),
+                lambda: json_reports.write_dashboard(overview, dashboard.rfm_data(scores), output_dir),
+                lambda: json_reports.write_quality_report(spark, report, output_dir),
             )
     log.info("Published %d customers to %s", report.summary_stats.customer_count, output_dir)
     log.info("Metrics: %s", report.summary_stats.rfm_summary)
@@ -73,7 +70,7 @@ def restate_results(lines: DataFrame, output_dir: str, as_of: datetime) -> None:
     publish_results(lines.where(f"InvoiceDate <= {timestamp(as_of)}"), output_dir, as_of)
 
 
-def publish_dashboard(lines: DataFrame, folder: str, as_of: datetime) -> None:
+def publish_dashboard(lines: DataFrame, output_dir: str, as_of: datetime) -> None:
     """Replace only the dashboard data, for refreshes between full publications."""
     spark = lines.sparkSession
     with scratch_scope(spark):
@@ -82,12 +79,12 @@ def publish_dashboard(lines: DataFrame, folder: str, as_of: datetime) -> None:
             lambda: dashboard.overview(lines).first(),
             lambda: rfm.score_features(customers.purchase_features(lines), as_of),
         )
-        json_reports.write_dashboard(overview, dashboard.rfm_data(scores), folder)
+        json_reports.write_dashboard(overview, dashboard.rfm_data(scores), output_dir)
 
 
 def read_segments(spark: SparkSession, output_dir: str) -> DataFrame:
     """The published customer scores, typed."""
-    return customer_csv.read_csv(spark, f"{output_dir}/{SEGMENTS}", CUSTOMER_SEGMENTS)
+    return customer_csv.read_csv(spark, f"{output_dir}/{customer_csv.SEGMENTS}", CUSTOMER_SEGMENTS)
 
 
 def _log_findings(report: Row) -> None:

@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Row, SparkSession
 
 from tillscope import schemas
 from tillscope.jobs.status import JobStatus
@@ -13,7 +13,6 @@ from tillscope.operators.cluster_reports import cluster_summary
 from tillscope.operators.personas import ACTIONS
 from tillscope.operators.segmentation import ElbowRule, Segmentation, fit_segmentation
 from tillscope.runtime.concurrency import concurrently
-from tillscope.runtime.frames import small_table
 from tillscope.runtime.scratch import materialize, scratch_scope
 from tillscope.runtime.skew import use_all_cores
 from tillscope.sources import customer_csv, json_reports
@@ -21,9 +20,6 @@ from tillscope.sources import customer_csv, json_reports
 log = logging.getLogger(__name__)
 
 JOB_NAME = "segmentation"
-CLUSTERS = "customer_clusters"
-SUMMARY = "cluster_summary"
-MODEL = "cluster_model.json"
 
 
 def run_segmentation_job(
@@ -42,24 +38,16 @@ def run_segmentation_job(
         segmentation = fit_segmentation(customers, k, rule=rule)
         clustered = segmentation.model.assign(customers)
         with JobStatus(spark, output_dir, JOB_NAME).publishing({"k": k, "rule": rule, **(provenance or {})}):
-            summary, *_ = concurrently(
+            summary_path, *_ = concurrently(
                 spark,
-                lambda: write_summary(clustered, f"{output_dir}/{SUMMARY}"),
-                lambda: customer_csv.write_csv(clustered, f"{output_dir}/{CLUSTERS}"),
-                lambda: json_reports.save_model(spark, segmentation.model, f"{output_dir}/{MODEL}"),
+                lambda: customer_csv.write_cluster_summary(cluster_summary(clustered), output_dir),
+                lambda: customer_csv.write_clusters(clustered, output_dir),
+                lambda: json_reports.save_model(spark, segmentation.model, output_dir),
             )
-    _report(segmentation, summary)
+    _report(segmentation, customer_csv.read_csv(spark, summary_path, schemas.CLUSTER_SUMMARY).collect())
     return segmentation
 
 
-def write_summary(clustered: DataFrame, path: str) -> list[Row]:
-    """Write the cluster summary as one CSV file in cluster order, and return its k rows."""
-    rows = sorted(cluster_summary(clustered).collect())
-    table = small_table(clustered.sparkSession, rows, schemas.ddl(schemas.CLUSTER_SUMMARY))
-    customer_csv.write_csv(table.coalesce(1), path)
-    return rows
-
-
 def _report(segmentation: Segmentation, summary: Sequence[Row]) -> None:
     for k, inertia in segmentation.inertias.items():
         log.info("Inertia with k = %d: %.2f", k, inertia)

@@ -132,7 +132,7 @@ def quality_report(customers: DataFrame, required: Schema = SCORED_CUSTOMER) ->
         "validation_results": f"struct({missing_columns}, {type_issues}, {nulls})",
         "summary_stats": f"struct({summaries}, count(*))",
     }
-    return customers.selectExpr(*(f"CAST({sections[name]} AS {kind}) AS {name}" for name, kind in REPORT_SCHEMA.items()))
+    return customers.agg(*named(**{name: f"CAST({sections[name]} AS {kind})" for name, kind in REPORT_SCHEMA.items()}))
 
 
 def report_entries(report: DataFrame) -> DataFrame:

@@ -123,7 +123,8 @@ def _zoom(values: DataFrame, brackets: Sequence[_Bracket]) -> dict[int, list[Row
     lows = array(double(bracket.low) for bracket in brackets)
     widths = array(double(bracket.high - bracket.low) for bracket in brackets)
     inside = values.selectExpr(f"{owner} AS bracket", "value", "weight").where("bracket IS NOT NULL")
-    return _histograms(inside, "bracket", [f"floor((value - {lows}[bracket]) / {widths}[bracket] * {_BUCKETS_PER_ZOOM})"])
+    bucket = f"floor((value - {lows}[bracket]) / {widths}[bracket] * {_BUCKETS_PER_ZOOM})"
+    return _histograms(inside, "bracket", [bucket])
 
 
 def _narrow(bracket: _Bracket, buckets: Sequence[Row], found: OrderStatistics) -> list[_Bracket]:

@@ -27,7 +27,12 @@ PERIOD_COLUMNS = {
         "Unique_Customers": "visits",
         "Distinct_Customers": "customers",
     },
-    "daily": {"DayOfWeek": "period", **_LINES_AND_SALES, "Unique_Customers": "customers", "DayName": day_name("period")},
+    "daily": {
+        "DayOfWeek": "period",
+        **_LINES_AND_SALES,
+        "Unique_Customers": "customers",
+        "DayName": day_name("period"),
+    },
     "hourly": {"Hour": "period", **_LINES_AND_SALES, "Unique_Customers": "customers"},
 }
 _PERIOD_NUMBERS = {
@@ -86,10 +91,9 @@ def sales_by_period(lines: DataFrame, breakdowns: Sequence[str]) -> DataFrame:
     """
     visits = lines.groupBy("InvoiceDate", "CustomerID").agg(*named(lines="count(*)", amount="sum(TotalAmount)"))
     periods = array(f"struct({string(name)} AS breakdown, {_PERIOD_NUMBERS[name]} AS period)" for name in breakdowns)
-    return (
-        visits.selectExpr("*", f"inline({periods})")
-        .groupBy("breakdown", "period")
-        .agg(*named(lines="sum(lines)", amount="sum(amount)", visits="count(*)", customers="count(DISTINCT CustomerID)"))
+    by_period = visits.selectExpr("*", f"inline({periods})").groupBy("breakdown", "period")
+    return by_period.agg(
+        *named(lines="sum(lines)", amount="sum(amount)", visits="count(*)", customers="count(DISTINCT CustomerID)")
     )
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from tillscope.functions.numbers import finite, is_finite
 from tillscope.functions.sql import all_of, double, named, string
 from tillscope.operators.quantiles import OrderStatistics, exact_quantiles, grouped_quantiles
+from tillscope.runtime.frames import small_table
 from tillscope.runtime.skew import attach
 from tillscope.schemas import METRICS, SCORES, require_columns
-from tillscope.runtime.frames import small_table
 
 Method = Literal["adaptive", "quartile", "equal_width"]
 
@@ -135,4 +135,5 @@ def _add_scores(
         bin_no = _bin(metric, quantiles[metric], method)
         small_values_are_good = metric == "Recency"
         scores[name] = bin_no if small_values_are_good != higher_is_better else f"5 - {bin_no}"
-    return customers.select("*", *named(**scores)).selectExpr("*", "100 * R_score + 10 * F_score + M_score AS RFM_Score")
+    scored = customers.drop(*SCORES).select("*", *named(**scores))
+    return scored.selectExpr("*", "100 * R_score + 10 * F_score + M_score AS RFM_Score")

@@ -4,5 +4,5 @@ Queries that publish something do so in a scratch folder and return what they wr
 `tillscope.jobs` and `tillscope.streaming` to publish to a folder of your own.
 
 Where SQL can state a query's result, the constant `<QUERY>_SQL` beside it does so in DuckDB's
-dialect, written independently of the Spark code. The tests compare the two.
+dialect, by the plainest route rather than the scalable one. The tests compare the two.
 """

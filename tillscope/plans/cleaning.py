@@ -2,28 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.jobs.cleaning import run_cleaning_job
+from tillscope.jobs.cleaning import CLEAN_LINES, QUARANTINE, read_clean_lines, read_quarantine, run_cleaning_job
 from tillscope.operators import audit
 from tillscope.operators.cleaning import CLEAN_COLUMNS
 from tillscope.plans import sql_fragments as sql
 from tillscope.plans.outliers import FENCES_SQL, OUTLIER_REASON_SQL
 from tillscope.runtime.scratch import scratch_folder
-from tillscope.schemas import INVOICE_LINE, ddl
 from tillscope.sources import tables
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The clean, enriched line table, as written for later jobs."""
-    path = f"{scratch_folder(spark, 'cleaning')}/clean_lines"
-    run_cleaning_job(tables.invoice_lines(spark, data_dir), clean_path=path, strict=strict)
-    return spark.read.parquet(path)
+    output_dir = scratch_folder(spark, "cleaning")
+    run_cleaning_job(tables.invoice_lines(spark, data_dir), output_dir, [CLEAN_LINES], strict)
+    return read_clean_lines(spark, output_dir)
 
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that cleaning removes, with the reason, as written for review."""
-    path = f"{scratch_folder(spark, 'cleaning')}/quarantine"
-    run_cleaning_job(tables.invoice_lines(spark, data_dir), quarantine_path=path)
-    return spark.read.schema(ddl({**INVOICE_LINE, "reason": "string"})).parquet(path)
+    output_dir = scratch_folder(spark, "cleaning")
+    run_cleaning_job(tables.invoice_lines(spark, data_dir), output_dir, [QUARANTINE])
+    return read_quarantine(spark, output_dir)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.functions.numbers import finite
-from tillscope.jobs.segmentation import CLUSTERS, SUMMARY, write_summary
 from tillscope.operators import cleaning, cluster_reports, customers, rfm, sales, scoring
 from tillscope.operators.cluster_model import ClusterModel, supplied_model, supplied_models
 from tillscope.operators.cluster_reports import TRAITS, Z_SCORES
@@ -27,7 +26,8 @@ def standard_model(metrics: DataFrame, data_dir: str) -> ClusterModel:
 
 def cluster_view(clustered: DataFrame) -> DataFrame:
     """The customer, their own metrics (null where not finite) and the five cluster columns."""
-    return clustered.selectExpr("CustomerID", *(f"{finite(metric)} AS {metric}" for metric in METRICS), *CLUSTER_COLUMNS)
+    own_metrics = (f"{finite(metric)} AS {metric}" for metric in METRICS)
+    return clustered.selectExpr("CustomerID", *own_metrics, *CLUSTER_COLUMNS)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,15 +153,14 @@ def _clustered_buyers(lines: DataFrame, data_dir: str) -> DataFrame:
 
 
 def _export(clustered: DataFrame) -> str:
-    path = f"{scratch_folder(clustered.sparkSession, 'clusters')}/{CLUSTERS}"
-    customer_csv.write_csv(clustered, path)
-    return path
+    return customer_csv.write_clusters(clustered, scratch_folder(clustered.sparkSession, "clusters"))
 
 
 def _published_summary(clustered: DataFrame) -> DataFrame:
-    path = f"{scratch_folder(clustered.sparkSession, 'clusters')}/{SUMMARY}"
-    write_summary(clustered, path)
-    return customer_csv.read_csv(clustered.sparkSession, path, CLUSTER_SUMMARY)
+    spark = clustered.sparkSession
+    summary = cluster_reports.cluster_summary(clustered)
+    path = customer_csv.write_cluster_summary(summary, scratch_folder(spark, "summary"))
+    return customer_csv.read_csv(spark, path, CLUSTER_SUMMARY)
 
 
 def _customers_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, ClusterModel]]:

@@ -18,14 +18,12 @@ def unpacked_exports(spark: SparkSession, data_dir: str) -> str:
 
 def exported_customers(spark: SparkSession, data_dir: str) -> str:
     """Write the customer table as formatted CSV, and return its path."""
-    path = f"{scratch_folder(spark, 'export')}/customers"
-    customer_csv.write_customers(tables.customer_metrics(spark, data_dir), path)
-    return path
+    return customer_csv.write_customers(tables.customer_metrics(spark, data_dir), scratch_folder(spark, "export"))
 
 
 def scan_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed raw lines of all delivered CSV files, with the file that each came from."""
-    lines = load_exports(spark, unpacked_exports(spark, data_dir), f"{scratch_folder(spark, 'review')}/rejects")
+    lines = load_exports(spark, unpacked_exports(spark, data_dir), scratch_folder(spark, "unreadable"))
     return lines.selectExpr(f"{deliveries.delivery_id('source_file')} AS file_id", *INVOICE_LINE)
 
 

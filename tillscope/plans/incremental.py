@@ -46,9 +46,10 @@ def rfm_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of every customer's scores at each month's end."""
-    path = f"{scratch_folder(spark, 'backfill')}/score_history"
-    backfill.backfill_scores(cleaning.clean_lines(tables.invoice_lines(spark, data_dir), snapshots.SNAPSHOT_INPUT), path)
-    return backfill.read_history(spark, path)
+    output_dir = scratch_folder(spark, "backfill")
+    lines = cleaning.clean_lines(tables.invoice_lines(spark, data_dir), snapshots.SNAPSHOT_INPUT)
+    backfill.backfill_scores(lines, output_dir)
+    return backfill.read_history(spark, output_dir)
 
 
 def _caught_up_store(spark: SparkSession, data_dir: str, *derived: DerivedTable) -> InvoiceStore:
@@ -80,7 +81,8 @@ JOIN (SELECT CustomerID, max(batch_no) AS last_batch FROM stored GROUP BY Custom
 REFRESH_MONTHLY_SALES_SQL = f"""
 SELECT {MONTHLY_MEASURES_SQL}, max(batch_no) AS last_batch FROM ({sql.valid(_FIRST_SEEN_SQL)}) GROUP BY ALL"""
 
-_RESCORED_SQL = sql.scored_customers(sql.clean(f"{RAW_LINES_SQL} UNION ALL {sql.raw_lines('invoice_feed')}"), FEED_AS_OF)
+_ALL_LINES_SQL = f"{RAW_LINES_SQL} UNION ALL {sql.raw_lines('invoice_feed')}"
+_RESCORED_SQL = sql.scored_customers(sql.clean(_ALL_LINES_SQL), FEED_AS_OF)
 
 RFM_REFRESH_CHANGES_SQL = f"""
 SELECT CustomerID, earlier.RFM_Score AS old_score, later.RFM_Score AS new_score,

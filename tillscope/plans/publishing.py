@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.functions.sql import named
 from tillscope.jobs import rfm as scoring_job
 from tillscope.jobs.invoices_to_segments import run_invoices_to_segments
-from tillscope.jobs.segmentation import CLUSTERS, run_segmentation_job
+from tillscope.jobs.segmentation import run_segmentation_job
 from tillscope.operators import cleaning, sales
 from tillscope.operators.dashboard import figures
 from tillscope.plans import sales as sales_plans
@@ -16,7 +16,7 @@ from tillscope.plans.defaults import CLUSTER_COUNT, HISTORY_AS_OF, RESTATED_AS_O
 from tillscope.plans.exports import SCAN_TRANSACTIONS_CSV_SQL, exported_customers, unpacked_exports
 from tillscope.plans.rfm import RFM_DASHBOARD_ROWS_SQL
 from tillscope.runtime.scratch import scratch_folder
-from tillscope.schemas import CLUSTER_COLUMNS, CUSTOMER_METRICS, CUSTOMER_SEGMENTS, METRICS, SCORES
+from tillscope.schemas import CLUSTER_COLUMNS, CUSTOMER_METRICS, CUSTOMER_SEGMENTS, METRICS, SCORES, Schema
 from tillscope.sources import customer_csv, json_reports, tables
 
 
@@ -31,14 +31,14 @@ def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the customer CSV to published clusters, with k chosen by the elbow rule."""
     output_dir = scratch_folder(spark, "results")
     run_segmentation_job(spark, exported_customers(spark, data_dir), output_dir)
-    return cluster_view(customer_csv.read_csv(spark, f"{output_dir}/{CLUSTERS}", {**CUSTOMER_METRICS, **CLUSTER_COLUMNS}))
+    return cluster_view(_read_clusters(spark, output_dir, CUSTOMER_METRICS))
 
 
 def invoices_to_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both jobs in a row, from the delivered CSV files to clustered customers."""
     output_dir = scratch_folder(spark, "results")
     run_invoices_to_segments(spark, unpacked_exports(spark, data_dir), output_dir, HISTORY_AS_OF, CLUSTER_COUNT)
-    clustered = customer_csv.read_csv(spark, f"{output_dir}/{CLUSTERS}", {**CUSTOMER_SEGMENTS, **CLUSTER_COLUMNS})
+    clustered = _read_clusters(spark, output_dir, CUSTOMER_SEGMENTS)
     return clustered.selectExpr("CustomerID", *METRICS, "RFM_Score", *CLUSTER_COLUMNS)
 
 
@@ -53,10 +53,10 @@ def publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure of the published dashboard JSON."""
-    folder = f"{scratch_folder(spark, 'results')}/{scoring_job.DASHBOARD}"
+    output_dir = scratch_folder(spark, "results")
     lines = cleaning.clean_lines(tables.invoice_lines(spark, data_dir), sales.SALES_INPUT)
-    scoring_job.publish_dashboard(lines, folder, HISTORY_AS_OF)
-    return figures(*json_reports.read_dashboard(spark, folder))
+    scoring_job.publish_dashboard(lines, output_dir, HISTORY_AS_OF)
+    return figures(*json_reports.read_dashboard(spark, output_dir))
 
 
 def sink_dashboard_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,10 @@ def sink_dashboard_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.agg(*named(items="count(DISTINCT item)", figures="count(*)", sales=sales_total))
 
 
+def _read_clusters(spark: SparkSession, output_dir: str, customers: Schema) -> DataFrame:
+    return customer_csv.read_csv(spark, f"{output_dir}/{customer_csv.CLUSTERS}", {**customers, **CLUSTER_COLUMNS})
+
+
 def _as_published_sql(customers: str) -> str:
     money = ", ".join(f"printf('%.2f', {name})::DOUBLE AS {name}" for name in customer_csv.MONEY_COLUMNS)
     return f"SELECT * REPLACE ({money}) FROM ({customers})"

@@ -47,9 +47,9 @@ def sink_quality_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published_entries(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
-    path = f"{scratch_folder(spark, 'quality')}/data_quality_report.json"
-    json_reports.write_quality_report(spark, quality.quality_report(table).first(), path)
-    return quality.report_entries(json_reports.read_quality_report(spark, path))
+    output_dir = scratch_folder(spark, "quality")
+    json_reports.write_quality_report(spark, quality.quality_report(table).first(), output_dir)
+    return quality.report_entries(json_reports.read_quality_report(spark, output_dir))
 
 
 _MISSING_SQL = {name: f"({name} IS NULL)" for name in INVOICE_LINE} | {"UnitPrice": "coalesce(isnan(UnitPrice), true)"}
@@ -106,7 +106,8 @@ def _report_sql(table: str, columns: Iterable[str]) -> str:
         )
     }
     summary = "".join(
-        f" UNION ALL SELECT 'rfm_summary', '{item}', {value}, NULL, NULL FROM checked" for item, value in statistics.items()
+        f" UNION ALL SELECT 'rfm_summary', '{item}', {value}, NULL, NULL FROM checked"
+        for item, value in statistics.items()
     )
     return f"""
     WITH checked AS ({table}), checks AS ({_validation_sql("checked", columns)})

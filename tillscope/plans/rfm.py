@@ -33,8 +33,8 @@ def rfm_scores_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer scored against the others in their main country."""
     lines = cleaning.clean_lines(tables.invoice_lines(spark, data_dir), customers.PURCHASE_INPUT)
     metrics = rfm.rfm_metrics(customers.purchase_features(lines), HISTORY_AS_OF)
-    scored = scoring.score_within(materialize(metrics.select("CustomerID", "Country", *METRICS), "customers"), "Country")
-    return scored.select("CustomerID", "Country", *METRICS, *SCORES)
+    metrics = materialize(metrics.select("CustomerID", "Country", *METRICS), "customers")
+    return scoring.score_within(metrics, "Country").select(*metrics.columns, *SCORES)
 
 
 def rfm_from_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's segment by the shop's own rules, as written to the audience lists."""
     rules = tables.read_table(spark, data_dir, "segment_rules")
-    return publish_audiences(rfm_scores(spark, data_dir), rules, f"{scratch_folder(spark, 'campaigns')}/audiences")
+    return publish_audiences(rfm_scores(spark, data_dir), rules, scratch_folder(spark, "campaigns"))
 
 
 def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:

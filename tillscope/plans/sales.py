@@ -16,7 +16,8 @@ def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the invoices' mean line amounts, beside the mean invoice total."""
-    return sales.order_values(_lines(spark, data_dir, "InvoiceNo")).select("average_order_value", "average_invoice_total")
+    values = sales.order_values(_lines(spark, data_dir, "InvoiceNo"))
+    return values.select("average_order_value", "average_invoice_total")
 
 
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return cleaning.clean_lines(tables.invoice_lines(spark, data_dir), columns)
 
 
-MEASURES_SQL = "count(*) AS Number_of_Records, sum(TotalAmount) AS Sales, count(DISTINCT CustomerID) AS Unique_Customers"
+MEASURES_SQL = """count(*) AS Number_of_Records, sum(TotalAmount) AS Sales,
+    count(DISTINCT CustomerID) AS Unique_Customers"""
 COUNTRY_MEASURES_SQL = """Country AS country, count(*) AS transaction_count,
     count(DISTINCT CustomerID) AS customer_count, sum(TotalAmount) AS total_sales"""
 MONTHLY_MEASURES_SQL = """year(InvoiceDate)::INT AS Year, month(InvoiceDate)::INT AS Month,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.functions.dates import clock_seconds
 from tillscope.operators import cleaning, outliers
+from tillscope.operators.cluster_model import ClusterModel
 from tillscope.plans import sql_fragments as sql
 from tillscope.plans.clusters import MEMBERS_SQL, standard_model
 from tillscope.plans.defaults import FEED_AS_OF
@@ -12,7 +13,7 @@ from tillscope.plans.outliers import FENCES_SQL, OUTLIER_REASON_SQL
 from tillscope.plans.sales import COUNTRY_MEASURES_SQL, MEASURES_SQL
 from tillscope.runtime.scratch import scratch_folder
 from tillscope.schemas import METRICS
-from tillscope.sources import deliveries, json_reports, tables
+from tillscope.sources import deliveries, tables
 from tillscope.streaming import baskets, clusters, lines, sales
 from tillscope.streaming.queries import run_to_end
 from tillscope.streaming.replay import DEFAULT_WAVES, in_waves, replay
@@ -66,16 +67,16 @@ def stream_invoice_baskets(spark: SparkSession, data_dir: str, waves: int = DEFA
 def stream_assign_clusters(spark: SparkSession, data_dir: str, waves: int = DEFAULT_WAVES) -> DataFrame:
     """Each arriving customer's cluster under the frozen standard model."""
     output_dir = scratch_folder(spark, "stream")
-    model_path, arrivals = _frozen_model_and_waves(spark, data_dir, output_dir, waves)
-    replay(arrivals, lambda customers: clusters.assign_arrivals(customers, model_path, output_dir))
+    model, arrivals = _model_and_waves(spark, data_dir, waves)
+    replay(arrivals, lambda customers: clusters.assign_arrivals(customers, model, output_dir))
     return clusters.read_assignments(spark, output_dir)
 
 
 def stream_kmeans_update(spark: SparkSession, data_dir: str, waves: int = 3, half_life: float = 50_000) -> DataFrame:
     """The standard centres after following the arriving customers, older ones fading."""
     output_dir = scratch_folder(spark, "stream")
-    model_path, arrivals = _frozen_model_and_waves(spark, data_dir, output_dir, waves)
-    replay(arrivals, lambda customers: clusters.follow_customers(customers, model_path, output_dir, half_life))
+    model, arrivals = _model_and_waves(spark, data_dir, waves)
+    replay(arrivals, lambda customers: clusters.follow_customers(customers, model, output_dir, half_life))
     return clusters.read_centres(spark, output_dir)
 
 
@@ -83,13 +84,9 @@ def _feed_waves(spark: SparkSession, data_dir: str, waves: int) -> list[DataFram
     return in_waves(tables.invoice_feed(spark, data_dir), clock_seconds("received_at"), waves)
 
 
-def _frozen_model_and_waves(
-    spark: SparkSession, data_dir: str, output_dir: str, waves: int
-) -> tuple[str, list[DataFrame]]:
+def _model_and_waves(spark: SparkSession, data_dir: str, waves: int) -> tuple[ClusterModel, list[DataFrame]]:
     metrics = tables.customer_metrics(spark, data_dir).selectExpr("CustomerID", *METRICS)
-    model_path = f"{output_dir}/cluster_model.json"
-    json_reports.save_model(spark, standard_model(metrics, data_dir), model_path)
-    return model_path, in_waves(metrics, "hash(CustomerID)", waves)
+    return standard_model(metrics, data_dir), in_waves(metrics, "hash(CustomerID)", waves)
 
 
 _VALID_FEED_SQL = sql.valid(sql.raw_lines("invoice_feed"))

@@ -20,7 +20,15 @@ MIN_PROBED_BYTES = 8 << 20
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when its cost isn't reflected in its size in bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    context = spark.sparkContext
+    # Spark's default of 200 is meant for clusters; on one machine it only adds overhead.
+    fallback = "1" if context.master.startswith("local") else "200"
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", fallback)))
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which for files is their size on disk."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def use_all_cores(table: DataFrame) -> DataFrame:
@@ -35,7 +43,7 @@ def hot_key_condition(table: DataFrame, keys: Sequence[str]) -> str | None:
     A key is hot if it alone would fill a quarter of an average task, so there are at most four
     per task. Sizes are estimated from a probe, which only decides the route that a row takes.
     """
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < MIN_PROBED_BYTES:
+    if estimated_bytes(table) < MIN_PROBED_BYTES:
         return None
     key_hash = _hash_of(keys)
     most = 4 * task_count(table.sparkSession)

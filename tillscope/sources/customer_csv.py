@@ -7,6 +7,11 @@ from tillscope.functions.sql import quoted
 from tillscope.runtime.filesystem import require_path
 from tillscope.schemas import Schema
 
+# The names of the exports within an output folder. Each is a folder of CSV parts.
+SEGMENTS = "customer_segments"
+CLUSTERS = "customer_clusters"
+SUMMARY = "cluster_summary"
+
 # These columns are published with two decimals, all other numbers with none.
 MONEY_COLUMNS = ("Monetary", "Avg_Transaction_Value")
 
@@ -27,14 +32,19 @@ def format_numbers(customers: DataFrame) -> DataFrame:
     return customers.selectExpr(*(f"{text(name, kind)} AS {quoted(name)}" for name, kind in customers.dtypes))
 
 
-def write_csv(table: DataFrame, path: str) -> None:
-    """Write a table as a folder of CSV parts, replacing an earlier export."""
-    table.write.csv(path, mode="overwrite", lineSep="\n", **_DIALECT)
+def write_customers(customers: DataFrame, output_dir: str) -> str:
+    """Export a customer table with its numbers in the published format, and return the path."""
+    return _replace(format_numbers(customers), output_dir, SEGMENTS)
+
+
+def write_clusters(clustered: DataFrame, output_dir: str) -> str:
+    """Export customers with their cluster columns, unrounded, and return the path."""
+    return _replace(clustered, output_dir, CLUSTERS)
 
 
-def write_customers(customers: DataFrame, path: str) -> None:
-    """Write a customer table with its numbers in the published format."""
-    write_csv(format_numbers(customers), path)
+def write_cluster_summary(summary: DataFrame, output_dir: str) -> str:
+    """Export the k rows of a cluster summary as one file in cluster order, and return the path."""
+    return _replace(summary.coalesce(1).sortWithinPartitions("Cluster"), output_dir, SUMMARY)
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
@@ -56,3 +66,9 @@ def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> Da
         return f"{value} AS {name}"
 
     return table.selectExpr(*map(typed, table.columns))
+
+
+def _replace(table: DataFrame, output_dir: str, name: str) -> str:
+    path = f"{output_dir}/{name}"
+    table.write.csv(path, mode="overwrite", lineSep="\n", **_DIALECT)
+    return path

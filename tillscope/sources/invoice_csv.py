@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.runtime.filesystem import require_path
-from tillscope.runtime.skew import task_count
+from tillscope.runtime.skew import estimated_bytes, task_count
 from tillscope.runtime.task_files import open_store
 from tillscope.schemas import INVOICE_LINE, ddl
 from tillscope.sources.csv_records import read_range, split_records
@@ -20,6 +20,7 @@ from tillscope.sources.csv_records import read_range, split_records
 RANGE_BYTES = 8 << 20
 REJECT_COLUMNS = ("source_file", "problem", "rejected_text")
 
+_BYTES_PER_TASK = 512 << 20
 _FIELDS = (*REJECT_COLUMNS, *INVOICE_LINE)
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _NUMBER_PATTERNS = {
@@ -31,13 +32,14 @@ _NUMBER_PATTERNS = {
 def scan_exports(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Everything in a CSV file or a folder of them: typed lines, and rejects with a `problem`."""
     require_path(spark, path)
-    return _parse(spark.read.format("binaryFile").load(path), range_bytes)
+    files = spark.read.format("binaryFile").load(path)
+    return _parse(files, range_bytes, tasks=max(task_count(spark), estimated_bytes(files) // _BYTES_PER_TASK))
 
 
 def watch_exports(spark: SparkSession, folder: str, max_files_per_trigger: int = 10_000) -> DataFrame:
     """As `scan_exports`, for the files that land in a folder. Files must appear complete."""
     files = spark.readStream.format("binaryFile").schema(_LISTING).option("maxFilesPerTrigger", max_files_per_trigger)
-    return _parse(files.load(folder), RANGE_BYTES)
+    return _parse(files.load(folder), RANGE_BYTES, task_count(spark))
 
 
 def accepted(scan: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def header_status(header: Sequence[str]) -> tuple[str, list[str]]:
     return ("missing_columns" if missing else "ok"), missing
 
 
-def _parse(files: DataFrame, range_bytes: int) -> DataFrame:
+def _parse(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
     def parse_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, start in zip(batch["path"].to_pylist(), batch["start"].to_pylist()):
@@ -66,8 +68,7 @@ def _parse(files: DataFrame, range_bytes: int) -> DataFrame:
                     yield from part.to_batches()
 
     ranges = files.selectExpr("path", f"explode(sequence(0L, greatest(length - 1, 0), {range_bytes})) AS start")
-    dealt_out = ranges.repartition(task_count(files.sparkSession))
-    fields = dealt_out.mapInArrow(parse_ranges, ddl(dict.fromkeys(_FIELDS, "string")))
+    fields = ranges.repartition(tasks).mapInArrow(parse_ranges, ddl(dict.fromkeys(_FIELDS, "string")))
     # A cast alone would also accept padded text and spellings such as '1d'.
     return fields.withColumns(
         {

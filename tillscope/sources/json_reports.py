@@ -11,40 +11,46 @@ from tillscope.operators.scaling import MetricScale, Scaling
 from tillscope.runtime.filesystem import read_document, require_path, write_document
 from tillscope.schemas import ddl
 
+# The names of the reports within an output folder.
+OVERVIEW = "dashboard_data/overview.json"
+RFM_DATA = "dashboard_data/rfm_data"
+QUALITY_REPORT = "data_quality_report.json"
+MODEL = "cluster_model.json"
 
-def write_dashboard(overview: Row, rfm_data: DataFrame, folder: str) -> None:
-    """Write `overview.json` and, beside it, the customers as the JSON Lines data set `rfm_data`."""
-    rfm_data.write.json(f"{folder}/rfm_data", mode="overwrite", ignoreNullFields=False)
-    write_document(rfm_data.sparkSession, f"{folder}/overview.json", overview.asDict(recursive=True))
 
+def write_dashboard(overview: Row, rfm_data: DataFrame, output_dir: str) -> None:
+    """Write the overview as one nested document, and the customers as JSON Lines beside it."""
+    rfm_data.write.json(f"{output_dir}/{RFM_DATA}", mode="overwrite", ignoreNullFields=False)
+    write_document(rfm_data.sparkSession, f"{output_dir}/{OVERVIEW}", overview.asDict(recursive=True))
 
-def read_dashboard(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+
+def read_dashboard(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """The overview and the customers of a published dashboard."""
     return (
-        spark.read.json(f"{folder}/overview.json", ddl(OVERVIEW_SCHEMA), multiLine=True, mode="FAILFAST"),
-        spark.read.json(f"{folder}/rfm_data", ddl(RFM_DATA_SCHEMA), mode="FAILFAST"),
+        spark.read.json(f"{output_dir}/{OVERVIEW}", ddl(OVERVIEW_SCHEMA), multiLine=True, mode="FAILFAST"),
+        spark.read.json(f"{output_dir}/{RFM_DATA}", ddl(RFM_DATA_SCHEMA), mode="FAILFAST"),
     )
 
 
-def write_quality_report(spark: SparkSession, report: Row, path: str) -> None:
+def write_quality_report(spark: SparkSession, report: Row, output_dir: str) -> None:
     """Write a quality report as one nested document."""
-    write_document(spark, path, report.asDict(recursive=True))
+    write_document(spark, f"{output_dir}/{QUALITY_REPORT}", report.asDict(recursive=True))
 
 
-def read_quality_report(spark: SparkSession, path: str) -> DataFrame:
+def read_quality_report(spark: SparkSession, output_dir: str) -> DataFrame:
     """A published quality report as one nested row."""
-    return spark.read.json(path, ddl(REPORT_SCHEMA), multiLine=True, mode="FAILFAST")
+    return spark.read.json(f"{output_dir}/{QUALITY_REPORT}", ddl(REPORT_SCHEMA), multiLine=True, mode="FAILFAST")
 
 
-def save_model(spark: SparkSession, model: ClusterModel, path: str) -> None:
+def save_model(spark: SparkSession, model: ClusterModel, model_dir: str) -> None:
     """Save the centres together with the fill values, medians and IQRs that they depend on."""
     scales = [asdict(scale) for scale in model.scaling.scales]
-    write_document(spark, path, {"scaling": scales, "centres": model.centres})
+    write_document(spark, f"{model_dir}/{MODEL}", {"scaling": scales, "centres": model.centres})
 
 
-def load_model(spark: SparkSession, path: str) -> ClusterModel:
+def load_model(spark: SparkSession, model_dir: str) -> ClusterModel:
     """A saved model, equal in every bit to the one that was saved."""
-    require_path(spark, path)
-    document = read_document(spark, path)
+    require_path(spark, f"{model_dir}/{MODEL}")
+    document = read_document(spark, f"{model_dir}/{MODEL}")
     scaling = Scaling(tuple(MetricScale(**scale) for scale in document["scaling"]))
     return ClusterModel(scaling, {int(cluster): centre for cluster, centre in document["centres"].items()})

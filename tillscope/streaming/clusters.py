@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillscope.functions.numbers import finite
 from tillscope.functions.sql import array, named
 from tillscope.operators.cluster_model import ClusterModel
+from tillscope.runtime.filesystem import exists
 from tillscope.runtime.frames import small_table
 from tillscope.schemas import METRICS, SCALED_METRICS, Schema, ddl
-from tillscope.sources.json_reports import load_model
+from tillscope.sources.json_reports import MODEL, load_model, save_model
 from tillscope.sources.keyed_table import KeyedTable
 from tillscope.streaming.queries import UNTIL_CAUGHT_UP, Trigger, append_to, start
 
@@ -43,10 +44,13 @@ class _MovingCentre(NamedTuple):
 
 
 def assign_arrivals(
-    customers: DataFrame, model_path: str, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    customers: DataFrame, model: ClusterModel, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
-    """Append each record's cluster under a saved model, and its distance from the centre."""
-    model = load_model(customers.sparkSession, model_path)
+    """Append each record's cluster and its distance from the centre.
+
+    The first start freezes `model` in `output_dir`, and every restart uses that copy.
+    """
+    model = _frozen(customers.sparkSession, model, output_dir)
     imputed = " OR ".join(f"{finite(metric)} IS NULL" for metric in METRICS)
     assignments = model.attach_profile(model.locate(customers)).selectExpr(
         "CustomerID", "Cluster", "Cluster_Type", "sqrt(squared_distance) AS distance", f"{imputed} AS imputed"
@@ -60,16 +64,16 @@ def read_assignments(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def follow_customers(
-    customers: DataFrame, model_path: str, output_dir: str, half_life: float, trigger: Trigger = UNTIL_CAUGHT_UP
+    customers: DataFrame, model: ClusterModel, output_dir: str, half_life: float, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
-    """Let a saved model's centres drift towards the records that arrive.
+    """Let a model's centres drift towards the records that arrive.
 
     Each centre is the weighted mean of its members so far, and a member's weight halves with
     every `half_life` records in later micro-batches. The scaling stays frozen. A micro-batch starts
     from the centres that the one before it stored, so repeating it after a stop changes nothing.
     """
     spark = customers.sparkSession
-    initial = load_model(spark, model_path)
+    initial = _frozen(spark, model, output_dir)
     table = _centre_table(spark, output_dir)
 
     def centres_before(batch_id: int) -> dict[int, _MovingCentre]:
@@ -107,5 +111,11 @@ def read_centres(spark: SparkSession, output_dir: str) -> DataFrame:
     return _centre_table(spark, output_dir).read()
 
 
+def _frozen(spark: SparkSession, model: ClusterModel, output_dir: str) -> ClusterModel:
+    if not exists(spark, f"{output_dir}/{MODEL}"):
+        save_model(spark, model, output_dir)
+    return load_model(spark, output_dir)
+
+
 def _centre_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/centres", ["Cluster"])

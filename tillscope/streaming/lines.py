@@ -1,6 +1,7 @@
 """Streams that append each valid invoice line to a table exactly once."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.operators.cleaning import valid_lines
 from tillscope.operators.outliers import Fence, outlier_reason
+from tillscope.runtime.filesystem import exists, read_document, write_document
 from tillscope.schemas import INVOICE_LINE, Schema, ddl
 from tillscope.sources.invoice_csv import REJECT_COLUMNS, watch_exports
 from tillscope.streaming.once import digest, each_once, identified_lines
@@ -44,7 +46,14 @@ def read_rejected(spark: SparkSession, output_dir: str) -> DataFrame:
 def flag_outliers(
     feed: DataFrame, fences: Sequence[Fence], output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
-    """Append the feed's valid lines to a table, partitioned by their `status` under frozen fences."""
+    """Append the feed's valid lines to a table, partitioned by their `status` under the fences.
+
+    The first start freezes `fences` in `output_dir`, and every restart uses that copy.
+    """
+    spark, path = feed.sparkSession, f"{output_dir}/fences.json"
+    if not exists(spark, path):
+        write_document(spark, path, [asdict(fence) for fence in fences])
+    fences = [Fence(**fence) for fence in read_document(spark, path)]
     lines = each_once(identified_lines(feed).selectExpr("line_id", *_VALID_LINE))
     flagged = lines.selectExpr("*", f"{outlier_reason(fences, otherwise='kept')} AS status")
     return [append_to(flagged, f"{output_dir}/lines", trigger, "status")]

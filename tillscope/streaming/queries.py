@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillscope.runtime.skew import task_count
 from tillscope.schemas import Schema, ddl
 from tillscope.sources.keyed_table import KeyedTable
 
@@ -33,7 +34,7 @@ def watch_parquet(spark: SparkSession, folder: str, schema: Schema, max_bytes_pe
 
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, trigger: Trigger) -> StreamingQuery:
     """Start or resume the query that writes `output`, with its checkpoint beside that."""
-    with _defaults(spark, _STREAM_DEFAULTS):
+    with _defaults(spark, {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
         return writer.option("checkpointLocation", f"{output}_checkpoint").trigger(**trigger).start()
 
 

@@ -56,7 +56,8 @@ def track_customers(feed: DataFrame, output_dir: str, trigger: Trigger = UNTIL_C
 def read_customer_metrics(spark: SparkSession, output_dir: str, as_of: datetime) -> DataFrame:
     """The tracked customers. Recency changes without any line arriving, so it is added here."""
     recency = f"{whole_days_between('LastPurchaseDate', timestamp(as_of))} AS Recency"
-    return _customer_table(spark, output_dir).read().selectExpr("CustomerID", recency, "Frequency", *_PER_CUSTOMER.totals)
+    tracked = _customer_table(spark, output_dir).read()
+    return tracked.selectExpr("CustomerID", recency, "Frequency", *_PER_CUSTOMER.totals)
 
 
 def track_countries(feed: DataFrame, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
