@@ -47,6 +47,11 @@ def test_ranges_of_any_size_yield_every_record_once(records, line_end, quoting,
     assert malformed == sum(len(record) not in (0, 3) for record in records)
 
 
+def test_a_file_that_is_not_csv_at_all_just_lacks_the_columns():
+    header, _, _ = csv_records.split_records(b"\0\xff" * 200_000)
+    assert invoice_csv.header_status(header)[0] == "missing_columns"
+
+
 def test_splitting_files_changes_nothing(spark, small_dir, tmp_path):
     deliveries.unpack_deliveries(tables.invoice_files(spark, small_dir), str(tmp_path))
     whole = invoice_csv.scan_exports(spark, str(tmp_path))

@@ -38,7 +38,7 @@ def test_a_rerun_repairs_a_stopped_publication_and_spares_other_files(spark, tmp
     rfm.restate_results(lines, folder, earlier)
     assert JobStatus(spark, folder, rfm.JOB_NAME).finished_run({"as_of": earlier.isoformat()})
     assert rows(rfm.read_segments(spark, folder), "CustomerID", "Recency", "RFM_Score") == [("1", 115, 233)]
-    assert column(json_reports.read_dashboard(spark, f"{folder}/dashboard_data")[1], "CustomerID") == ["1"]
+    assert column(json_reports.read_dashboard(spark, folder)[1], "CustomerID") == ["1"]
     overview = json.loads((tmp_path / "dashboard_data/overview.json").read_text())
     assert overview["time_analysis"]["daily"] == [
         {"DayOfWeek": 3, "Number_of_Records": 1, "Sales": 1.0, "Unique_Customers": 1, "DayName": "Thu"}
@@ -56,6 +56,13 @@ def test_exports_without_a_clean_line_publish_empty_outputs(spark, tmp_path):
     assert json.loads((tmp_path / "out/dashboard_data/overview.json").read_text())["country_data"] == []
 
 
+def test_exports_that_all_lack_a_column_stop_the_job_before_it_writes(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(HEADER.replace("UnitPrice", "Price") + "\n1,A,mug,1,3/7/2024 9:05,1,1,Lorsk")
+    with pytest.raises(MissingColumnsError, match="columns: UnitPrice$"):
+        rfm.run_rfm_job(spark, str(tmp_path / "export.csv"), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_the_segmentation_job_chooses_k_and_reports(spark, small_dir, caplog):
     with caplog.at_level(logging.INFO, "tillscope"):
         clustered = publishing.segmentation_job(spark, small_dir).toArrow().to_pandas()
@@ -108,7 +115,7 @@ def test_the_list_of_a_segment_that_is_now_empty_disappears(spark, tmp_path, ses
     scores = small_table(spark, [("a", 111, 1), ("b", 222, 1)], "CustomerID string, RFM_Score bigint, Monetary double")
     assert rows(publish_audiences(scores, rules, str(tmp_path)), "segment_name") == [("",), ("Top / 10%",)]
     assert rows(publish_audiences(scores, rules.limit(0), str(tmp_path)), "segment_name") == [("Unassigned",)] * 2
-    assert [folder.name for folder in tmp_path.glob("segment=*")] == ["segment=Unassigned"]
+    assert [folder.name for folder in tmp_path.glob("audiences/segment=*")] == ["segment=Unassigned"]
 
 
 def test_a_backfill_completes_missing_months_and_restates_only_those_asked_for(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +10,8 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import copy_with_odd_rows
 from tillscope import plans
 
+UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def _queries_with_sql():
     for found in pkgutil.iter_modules(plans.__path__):
@@ -24,11 +27,22 @@ def odd_dir(small_dir, tmp_path_factory):
     return copy_with_odd_rows(small_dir, tmp_path_factory.mktemp("tables"))
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_agrees_with_its_sql(spark, odd_dir, query, sql):
-    result = query(spark, odd_dir)
-    assert_same_rows(result, run_sql(odd_dir, sql))
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd_dir):
+    """The rows and plan of each selected query. Small queries mostly wait, so a few run at a time."""
+
+    def run(query):
+        result = query(spark, odd_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert node not in plan
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(run, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+def test_query_agrees_with_its_sql(outcomes, odd_dir, query, sql):
+    rows, plan = outcomes[query].result()
+    assert_same_rows(rows, run_sql(odd_dir, sql))
+    assert not [node for node in UNSCALABLE_NODES if node in plan]

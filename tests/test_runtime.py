@@ -43,7 +43,7 @@ def test_counting_copies_spreads_a_hot_key(skewed):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1_000_000])
 def test_attaching_a_lookup_keeps_every_row_and_spreads_hot_keys(skewed, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_limit)
     lookup = skewed.where("key != '7'").groupBy("key").count()
     joined = skew.attach(skewed, lookup, ["key"])
     assert_same_rows(joined, skewed.join(lookup, "key", "left"))

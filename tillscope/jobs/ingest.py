@@ -6,21 +6,35 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillscope.functions.sql import named
 from tillscope.runtime.scratch import materialize
+from tillscope.schemas import MissingColumnsError
 from tillscope.sources import invoice_csv
 
 log = logging.getLogger(__name__)
 
 
-def load_exports(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
+def load_exports(
+    spark: SparkSession, input_path: str, output_dir: str | None = None, require_columns: bool = True
+) -> DataFrame:
     """Parse the CSV once and return its lines.
 
     What can't be read is counted in the log and, given an `output_dir`, kept there as `rejects`.
+    If missing columns leave no line at all, that is an error unless `require_columns` is off, so
+    that a changed export layout can't replace good results with empty ones.
     """
-    problems = Observation()
-    counts = named(records="count_if(problem = 'malformed_record')", files="count_if(problem != 'malformed_record')")
-    scan = materialize(invoice_csv.scan_exports(spark, input_path).observe(problems, *counts), "exports")
-    if any(problems.get.values()):
-        log.warning("Set aside %(files)d unusable files and %(records)d malformed records", problems.get)
+    outcome = Observation()
+    counts = named(
+        lines="count_if(problem IS NULL)",
+        records="count_if(problem = 'malformed_record')",
+        files="count_if(problem != 'malformed_record')",
+        incomplete_header="max(IF(problem = 'missing_columns', rejected_text, NULL))",
+    )
+    scan = materialize(invoice_csv.scan_exports(spark, input_path).observe(outcome, *counts), "exports")
+    found = outcome.get
+    level = logging.WARNING if found["files"] or found["records"] else logging.INFO
+    log.log(level, "Read %(lines)d lines; set aside %(files)d unusable files and %(records)d malformed records", found)
     if output_dir:
         invoice_csv.rejected(scan).write.parquet(f"{output_dir}/rejects", mode="overwrite")
+    if require_columns and not found["lines"] and found["incomplete_header"] is not None:
+        _, missing = invoice_csv.header_status(found["incomplete_header"].split(","))
+        raise MissingColumnsError(missing)
     return invoice_csv.accepted(scan)

@@ -105,7 +105,7 @@ def add_invoice_totals(lines: DataFrame) -> DataFrame:
     totals = lines.groupBy("InvoiceNo").agg(
         *named(ItemsPerTransaction="sum(Quantity)", UniqueItemsPerTransaction="count(DISTINCT StockCode)")
     )
-    return attach(lines, totals, ["InvoiceNo"])
+    return attach(lines, materialize(totals, "invoices"), ["InvoiceNo"])
 
 
 def enrich(lines: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ MAX_FETCHED_SUMS = 20_000
 MERGE_FAN_IN = 64
 _CHUNK_ROWS = 250_000
 _GRID_TOLERANCE = 2e-5
+_SMALL_GRID_CELLS, _SMALL_GRID_FACTOR = 400, 5
 
 CLUSTER_ROW = f"Cluster int, {', '.join(f'{name} double' for name in SCALED_METRICS)}, size bigint, inertia double"
 
@@ -206,9 +207,11 @@ def _without_noise(centres: np.ndarray) -> np.ndarray:
 
 
 def _best_start(grid: pa.Table, k: int, settings: KMeansSettings) -> np.ndarray:
+    """The centres of the best start. A small grid has cheap starts and many local minima, so gets more."""
     points, weights = coordinates(grid), grid["weight"].to_numpy()
     random = np.random.default_rng(settings.seed)
-    starts = (centroids.seed_centres(points, weights, k, random) for _ in range(settings.starts))
+    attempts = settings.starts * (_SMALL_GRID_FACTOR if k < len(weights) <= _SMALL_GRID_CELLS else 1)
+    starts = (centroids.seed_centres(points, weights, k, random) for _ in range(attempts))
     outcomes = (centroids.descend(points, weights, start, settings.max_iterations, _GRID_TOLERANCE) for start in starts)
     return min(outcomes, key=lambda outcome: outcome[0])[1]
 

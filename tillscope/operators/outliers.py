@@ -174,7 +174,7 @@ def product_price_fences(lines: DataFrame) -> DataFrame:
         f"q3 + {reach} AS upper_fence",
     )
     return (
-        attach(prices, fences, ["StockCode"])
+        attach(prices, materialize(fences, "fences"), ["StockCode"])
         .groupBy(*fences.columns)
         .agg(
             *named(

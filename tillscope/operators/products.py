@@ -18,7 +18,7 @@ def categorize(products: DataFrame, rules: DataFrame) -> DataFrame:
     if len(first) <= MAX_INLINED_RULES:
         return add_category(products, first, name="category")
     products = materialize(products, "products")
-    matches = _best_matches(products.select("Description").distinct(), rules)
+    matches = materialize(_best_matches(products.select("Description").distinct(), rules), "matches")
     return attach(products, matches, ["Description"]).fillna({"category": FALLBACK_CATEGORY})
 
 
@@ -36,7 +36,9 @@ def sales_by_product_category(lines: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _best_matches(descriptions: DataFrame, rules: DataFrame) -> DataFrame:
     """Turn "contains" into an equi-join: cut each text into all pieces as long as some keyword."""
-    keywords = rules.groupBy(*named(piece="upper(keyword)")).agg(*named(rule="min(struct(rule_no, category))"))
+    keywords = rules.groupBy(*named(piece="upper(keyword)")).agg(
+        *named(rule_no="min(rule_no)", category="min_by(category, rule_no)")
+    )
     widths = [str(width) for (width,) in keywords.selectExpr("length(piece)").distinct().collect()]
     pieces = (
         descriptions.selectExpr("*", "upper(Description) AS text", f"explode({array(widths)}) AS width")
@@ -46,7 +48,7 @@ def _best_matches(descriptions: DataFrame, rules: DataFrame) -> DataFrame:
     )
     return (
         attach(pieces, keywords, ["piece"])
-        .where("rule IS NOT NULL")
+        .where("rule_no IS NOT NULL")
         .groupBy("Description")
-        .agg(*named(category="min(rule).category"))
+        .agg(*named(category="min_by(category, rule_no)"))
     )

@@ -63,11 +63,8 @@ def rfm_from_orders(orders: DataFrame, customer: DataFrame, nation: DataFrame, a
             Monetary=exact_sum("o_totalprice"),
         )
     )
-    countries = attach(
-        customer.selectExpr("bigint(c_custkey) AS CustomerID", "c_nationkey AS n_nationkey"),
-        nation.groupBy("n_nationkey").agg(*named(n_name="min(n_name)")),
-        ["n_nationkey"],
-    )
+    homes = customer.selectExpr("bigint(c_custkey) AS CustomerID", "c_nationkey AS n_nationkey")
+    countries = attach(homes, nation.select("n_nationkey", "n_name"), ["n_nationkey"])
     return (
         score(materialize(metrics, "customers"))
         .join(countries, "CustomerID", "left")

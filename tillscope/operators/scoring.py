@@ -15,6 +15,7 @@ from tillscope.functions.numbers import finite, is_finite
 from tillscope.functions.sql import all_of, double, named, string
 from tillscope.operators.quantiles import OrderStatistics, exact_quantiles, grouped_quantiles
 from tillscope.runtime.frames import small_table
+from tillscope.runtime.scratch import materialize
 from tillscope.runtime.skew import attach
 from tillscope.schemas import METRICS, SCORES, require_columns
 
@@ -62,7 +63,7 @@ def score_within(customers: DataFrame, group: str) -> DataFrame:
         for metric in METRICS
         for name in _QUANTILE_COLUMNS
     }
-    per_group = per_metric.groupBy(group).agg(*named(**side_by_side))
+    per_group = materialize(per_metric.groupBy(group).agg(*named(**side_by_side)), "edges")
     return _add_scores(attach(customers, per_group, [group]), columns).drop(*side_by_side)
 
 

@@ -23,7 +23,8 @@ def exported_customers(spark: SparkSession, data_dir: str) -> str:
 
 def scan_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed raw lines of all delivered CSV files, with the file that each came from."""
-    lines = load_exports(spark, unpacked_exports(spark, data_dir), scratch_folder(spark, "unreadable"))
+    folder = unpacked_exports(spark, data_dir)
+    lines = load_exports(spark, folder, scratch_folder(spark, "unreadable"), require_columns=False)
     return lines.selectExpr(f"{deliveries.delivery_id('source_file')} AS file_id", *INVOICE_LINE)
 
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import cleaning, products, sales, sketches
+from tillscope.jobs import count_store
+from tillscope.operators import cleaning, products, sales
 from tillscope.plans import sql_fragments as sql
 from tillscope.plans.cleaning import CLEAN_LINES_SQL
-from tillscope.runtime.scratch import materialize
+from tillscope.runtime.scratch import scratch_folder
 from tillscope.sources import tables
 
 
@@ -58,8 +59,9 @@ def recategorize_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct counts at every level, answered from stored sketches per country and month alone."""
-    stored = materialize(sketches.sales_sketches(_lines(spark, data_dir, *sales.SALES_INPUT)), "sketches")
-    return sketches.estimate_counts(stored)
+    output_dir = scratch_folder(spark, "counts")
+    count_store.store_sketches(_lines(spark, data_dir, *sales.SALES_INPUT), output_dir)
+    return count_store.read_counts(spark, output_dir)
 
 
 def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

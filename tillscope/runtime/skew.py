@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.sql import named, quoted
-from tillscope.runtime.scratch import materialize
 
-# Nothing that grows with the data is broadcast before it was counted and found to be within these.
-MAX_BROADCAST_ROWS = 500_000
+# Nothing that grows with the data is broadcast before it was measured and found to be within these.
+MAX_BROADCAST_BYTES = 48 << 20
 MAX_BROADCAST_HASHES = 2_000_000
 
 _PROBE_FRACTION = 0.01
@@ -77,12 +76,11 @@ def count_copies(table: DataFrame, cluster_by: str) -> DataFrame:
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a lookup with one row per key to rows whose keys may be badly skewed.
 
-    A lookup that is counted as small is broadcast. Otherwise only its rows for the hot keys are,
-    and all other keys meet in a shuffle join.
+    A lookup that is measured as small is broadcast. Otherwise only its rows for the hot keys are,
+    and all other keys meet in a shuffle join. `lookup` is read more than once.
     """
     keys = list(keys)
-    lookup = materialize(lookup, "lookup")
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, "left")
     hot = hot_key_condition(rows, keys)
     if hot is None:
@@ -117,5 +115,11 @@ def candidates(stored: DataFrame, probe: DataFrame, columns: Sequence[str]) -> D
     return stored.selectExpr("*", key_hash).join(wanted, "key_hash", "left_semi").drop("key_hash")
 
 
+def _measured_bytes(table: DataFrame) -> int:
+    """The size in memory of a table of numbers and text: a word per field and two per row, plus the text."""
+    text = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
+    return table.selectExpr(f"sum({' + '.join([f'{8 * len(table.columns) + 16}L', *text])})").first()[0] or 0
+
+
 def _hash_of(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, columns))})"

@@ -58,7 +58,7 @@ def header_record(content: bytes) -> bytes:
 
 def split_records(content: bytes) -> Records:
     """Parse bytes that begin with a header. Blank lines are skipped and nothing is trimmed."""
-    header = next(csv.reader([header_record(content).decode(ENCODING)]), [])
+    header = _header_names(header_record(content).decode(ENCODING))
     if not header:
         return Records([], pa.table({}), [])
     malformed = []
@@ -87,6 +87,14 @@ def read_range(file: pa.NativeFile, start: int, end: int) -> bytes:
     return header + file.read_at(last - first, first)
 
 
+def _header_names(record: str) -> list[str]:
+    """A first record too long to be a header, as in a binary file, counts as one unknown name."""
+    try:
+        return next(csv.reader([record]), [])
+    except csv.Error:
+        return [record]
+
+
 def _record_boundary(file: pa.NativeFile, offset: int) -> int:
     """A position soon after `offset` at which a record starts.
 

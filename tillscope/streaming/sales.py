@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillscope.functions.dates import from_clock_seconds, parse_invoice_date, whole_days_between
 from tillscope.functions.sql import timestamp
 from tillscope.operators.rollups import Rollup
+from tillscope.runtime.scratch import cached
 from tillscope.schemas import Schema, ddl
 from tillscope.sources.keyed_table import KeyedTable
 from tillscope.streaming.once import line_facts, running_rollup
@@ -66,7 +67,10 @@ def track_countries(feed: DataFrame, output_dir: str, trigger: Trigger = UNTIL_C
     figures = running_rollup(line_facts(feed, _PER_COUNTRY), _PER_COUNTRY).selectExpr(*COUNTRY_FIGURES)
 
     def republish(countries: DataFrame, _batch_id: int) -> None:
-        countries.write.json(path, mode="overwrite")
+        # Counting runs the micro-batch first, so the old figures stay up until the new ones are ready.
+        with cached(countries):
+            countries.count()
+            countries.hint("rebalance").write.json(path, mode="overwrite")
 
     return [start(feed.sparkSession, figures.writeStream.outputMode("complete").foreachBatch(republish), path, trigger)]
 
