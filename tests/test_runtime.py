@@ -50,9 +50,14 @@ def test_attaching_a_lookup_keeps_every_row_and_spreads_hot_keys(skewed, monkeyp
     assert largest_share(joined) < 0.15
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
-def test_candidates_match_null_with_null_and_nan_with_nan(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", broadcast_limit)
+def test_candidates_include_every_match_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 128)
+    found = column(skew.candidates(spark.range(50_000), spark.range(900), ["id"]), "id")
+    assert set(range(900)) <= set(found)
+    assert len(found) == len(set(found)) < 900 + 0.06 * 50_000
+
+
+def test_candidates_match_null_with_null_and_nan_with_nan(spark):
     stored = small_table(spark, [(1, None), (2, float("nan")), (3, 0.0), (4, 5.0)], "number int, price double")
     probe = small_table(spark, [(None,), (float("nan"),), (-0.0,), (-0.0,)], "price double")
     assert rows(skew.candidates(stored, probe, ["price"]), "number") == [(1,), (2,), (3,)]

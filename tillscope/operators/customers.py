@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillscope.functions.dates import whole_days_between
 from tillscope.functions.numbers import as_money
-from tillscope.functions.sql import named
+from tillscope.functions.sql import array, named
 from tillscope.schemas import require_columns
 
 PROFILE_INPUT = ("CustomerID", "StockCode", "InvoiceDate", "TotalAmount", "DayOfWeek", "Hour")
@@ -47,8 +47,13 @@ def customer_measures(lines: DataFrame) -> DataFrame:
 
 
 def customer_habits(lines: DataFrame) -> DataFrame:
-    """Each customer's favourite weekday and hour. `mode` holds at most 7 and 24 counters."""
-    return lines.groupBy("CustomerID").agg(*named(DayOfWeek="mode(DayOfWeek, true)", Hour="mode(Hour, true)"))
+    """Each customer's `favorite` weekday and hour, from a single pass with one counter per value."""
+
+    def busiest(column: str, values: int) -> str:
+        counters = array(f"count_if({column} = {value})" for value in range(values))
+        return f"int(array_position({counters}, array_max({counters}))) - 1"
+
+    return lines.groupBy("CustomerID").agg(*named(DayOfWeek=busiest("DayOfWeek", 7), Hour=busiest("Hour", 24)))
 
 
 def customer_profile(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ passes over the customers. Here all fits share a handful:
 
 import math
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, islice
 from typing import NamedTuple
@@ -44,7 +44,11 @@ _SMALL_GRID_CELLS, _SMALL_GRID_FACTOR = 400, 5
 
 CLUSTER_ROW = f"Cluster int, {', '.join(f'{name} double' for name in SCALED_METRICS)}, size bigint, inertia double"
 
+# A group and a k.
 ModelKey = tuple[Hashable, int]
+Batches = Iterable[pa.RecordBatch]
+# A group, some of its points as a (dimensions, n) array, and their weights.
+PointArrays = Iterator[tuple[Hashable, np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -131,18 +135,36 @@ def refine(
     """
     position = np.array(centres, dtype=float)
     key = (0, len(position))
-    with cached(as_points(scaled)) as points:
-        variances = points.selectExpr(*(f"var_pop({name})" for name in SCALED_METRICS)).first()
-        members = _tally(points, {key: position})[key]
+    variances = scaled.selectExpr(*(f"var_pop({name})" for name in SCALED_METRICS)).first()
+    with cached(scaled.select(*SCALED_METRICS).mapInArrow(_pack, "block binary")) as blocks:
+        members = _tally(blocks, {key: position}, _unpack)[key]
         steps, movement = 0, math.inf
         while steps < max_iterations and movement > tolerance * np.mean(variances):
             position, movement, steps = position + members.shifts, (members.shifts**2).sum(), steps + 1
-            members = _tally(points, {key: position})[key]
+            members = _tally(blocks, {key: position}, _unpack)[key]
     return Fit(position, members.sizes, members.inertias), steps
 
 
-def grouped_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Hashable, pa.Table]]:
-    """Inside a task: its rows in bounded chunks, each split by group."""
+def point_arrays(batches: Batches) -> PointArrays:
+    """Inside a task: its points in bounded chunks of one group each."""
+    for group, chunk in _grouped_chunks(batches):
+        yield group, _coordinates(chunk), chunk["weight"].to_numpy()
+
+
+def _pack(batches: Batches) -> Batches:
+    """One binary value per batch, which dozens of passes read three times faster than rows."""
+    for batch in batches:
+        yield pa.record_batch({"block": [_coordinates(batch).tobytes()]})
+
+
+def _unpack(batches: Batches) -> PointArrays:
+    for batch in batches:
+        for block in batch["block"]:
+            points = np.frombuffer(block.as_buffer()).reshape(len(SCALED_METRICS), -1)
+            yield 0, points, np.ones(points.shape[1])
+
+
+def _grouped_chunks(batches: Batches) -> Iterator[tuple[Hashable, pa.Table]]:
     held, rows = [], 0
     for batch in batches:
         held.append(batch)
@@ -154,8 +176,7 @@ def grouped_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Hashable
         yield from _split_by_group(pa.Table.from_batches(held))
 
 
-def coordinates(table: pa.Table) -> np.ndarray:
-    """Inside a task: the points of a chunk as a (dimensions, n) array."""
+def _coordinates(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.array([table[name].to_numpy() for name in SCALED_METRICS])
 
 
@@ -174,7 +195,7 @@ def _group_field(points: DataFrame) -> str:
 def _merge_cells(cells: pa.Table) -> pa.Table:
     """Condense the points or grid cells of one group into a single grid."""
     level = int(cells["level"].to_numpy().min())
-    merged, weights, level = centroids.condense(coordinates(cells), cells["weight"].to_numpy(), level, GRID_CELLS)
+    merged, weights, level = centroids.condense(_coordinates(cells), cells["weight"].to_numpy(), level, GRID_CELLS)
     group = pa.repeat(cells["group"][0], len(weights))
     return pa.table([group, weights, *merged, np.full(len(weights), level, np.int32)], schema=cells.schema)
 
@@ -182,9 +203,9 @@ def _merge_cells(cells: pa.Table) -> pa.Table:
 def _condense(points: DataFrame, max_grids: int) -> DataFrame:
     """At most `max_grids` grids per group: one from each partition, then merged as a tree."""
 
-    def condense_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def condense_partition(batches: Batches) -> Batches:
         grids: dict[Hashable, pa.Table] = {}
-        for group, chunk in grouped_chunks(batches):
+        for group, chunk in _grouped_chunks(batches):
             grids[group] = _merge_cells(pa.concat_tables([grids[group], chunk]) if group in grids else chunk)
         if grids:
             yield from pa.concat_tables(grids.values()).combine_chunks().to_batches(_CHUNK_ROWS)
@@ -208,7 +229,7 @@ def _without_noise(centres: np.ndarray) -> np.ndarray:
 
 def _best_start(grid: pa.Table, k: int, settings: KMeansSettings) -> np.ndarray:
     """The centres of the best start. A small grid has cheap starts and many local minima, so gets more."""
-    points, weights = coordinates(grid), grid["weight"].to_numpy()
+    points, weights = _coordinates(grid), grid["weight"].to_numpy()
     random = np.random.default_rng(settings.seed)
     attempts = settings.starts * (_SMALL_GRID_FACTOR if k < len(weights) <= _SMALL_GRID_CELLS else 1)
     starts = (centroids.seed_centres(points, weights, k, random) for _ in range(attempts))
@@ -225,7 +246,7 @@ def _propose(points: DataFrame, ks: Sequence[int], settings: KMeansSettings) ->
         exact = grid["level"][0].as_py() == centroids.EXACT
         centres = _best_start(grid, rows["k"][0].as_py(), settings)
         centres = np.array(sorted((centres if exact else _without_noise(centres)).tolist()))
-        members = centroids.tally(coordinates(grid), grid["weight"].to_numpy(), centres)
+        members = centroids.tally(_coordinates(grid), grid["weight"].to_numpy(), centres)
         clusters = pa.array([Fit(centres, members.sizes, members.inertias).rows()], cluster_list)
         return pa.table({"group": rows["group"][:1], "k": rows["k"][:1], "exact": [exact], "clusters": clusters})
 
@@ -245,7 +266,9 @@ def _as_fits(proposals: Iterable[Row]) -> Iterator[tuple[ModelKey, Fit]]:
         yield (row.group, row.k), Fit(clusters[:, 1:-2], clusters[:, -2], clusters[:, -1])
 
 
-def _tally(points: DataFrame, models: Mapping[ModelKey, np.ndarray]) -> dict[ModelKey, Tally]:
+def _tally(
+    points: DataFrame, models: Mapping[ModelKey, np.ndarray], read: Callable[[Batches], PointArrays] = point_arrays
+) -> dict[ModelKey, Tally]:
     """One pass that assigns every point under each model of its group, and sums per cluster."""
     bounds = list(accumulate(map(len, models.values()), initial=0))
     by_group = defaultdict(list)
@@ -253,12 +276,11 @@ def _tally(points: DataFrame, models: Mapping[ModelKey, np.ndarray]) -> dict[Mod
         by_group[group].append((first_cluster, centres))
     figures = ["size", "inertia", *SCALED_METRICS]
 
-    def tally_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally_partition(batches: Batches) -> Batches:
         sums = defaultdict(int)
-        for group, chunk in grouped_chunks(batches):
-            chunk_points, weights = coordinates(chunk), chunk["weight"].to_numpy()
+        for group, chunk, weights in read(batches):
             for first_cluster, centres in by_group[group]:
-                sizes, offsets, inertias = centroids.tally(chunk_points, weights, centres)
+                sizes, offsets, inertias = centroids.tally(chunk, weights, centres)
                 sums[first_cluster] += np.vstack([sizes, inertias, offsets.T])
         for first_cluster, columns in sums.items():
             yield pa.record_batch([first_cluster + np.arange(columns.shape[1]), *columns], ["cluster", *figures])

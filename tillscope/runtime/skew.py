@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.sql import named, quoted
 
-# Nothing that grows with the data is broadcast before it was measured and found to be within these.
+# A lookup is broadcast only after it was measured and found to be within this.
 MAX_BROADCAST_BYTES = 48 << 20
-MAX_BROADCAST_HASHES = 2_000_000
+# The most rows that a broadcast Bloom filter can have; a power of two.
+FILTER_WORDS = 1 << 22
 
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 100
@@ -105,14 +106,19 @@ def repeat_rows(table: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:
 def candidates(stored: DataFrame, probe: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The stored rows that may equal a row of `probe` in the columns, null matching null.
 
-    Rows are matched by a 64-bit hash, so no true match is missed and a rare false one is left to
-    the exact comparison that follows. A probe that is counted as small is broadcast, and the
-    stored table, however large, is then only scanned. `probe` is read twice.
+    `probe` is folded into a Bloom filter, a table of at most FILTER_WORDS numbers, which is
+    broadcast. So `stored` is only scanned, never shuffled. No true match is missed; the false
+    ones, few until `probe` has some 30 million keys, are left to the exact comparison that follows.
     """
-    key_hash = f"{_hash_of(columns)} AS key_hash"
-    wanted = probe.selectExpr(key_hash)
-    wanted = F.broadcast(wanted) if probe.count() <= MAX_BROADCAST_HASHES else wanted.distinct()
-    return stored.selectExpr("*", key_hash).join(wanted, "key_hash", "left_semi").drop("key_hash")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
+
+    def located(table: DataFrame) -> DataFrame:
+        hashed = table.selectExpr("*", f"{_hash_of(columns)} AS key_hash")
+        return hashed.selectExpr("* EXCEPT (key_hash)", f"key_hash & {FILTER_WORDS - 1} AS word", f"{bits} AS bits")
+
+    words = located(probe).groupBy("word").agg(*named(present="bit_or(bits)"))
+    matches = located(stored).join(F.broadcast(words), "word").where("(present & bits) = bits")
+    return matches.drop("word", "bits", "present")
 
 
 def _measured_bytes(table: DataFrame) -> int:
