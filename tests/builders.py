@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import cleaning
-from tillscope.operators.scaling import MetricScale, Scaling
+from tillscope.operators.clustering.scaling import MetricScale, Scaling
 from tillscope.runtime.frames import small_table
 from tillscope.schemas import FEED_MESSAGE, INVOICE_LINE, METRICS, Schema, ddl
 

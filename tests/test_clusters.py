@@ -7,10 +7,10 @@ import pytest
 
 from tests import kmeans_laws as laws
 from tests.builders import UNSCALED, column, metrics, rows
-from tillscope.operators import cluster_reports
-from tillscope.operators.cluster_model import ClusterModel, supplied_model
-from tillscope.operators.personas import Portrait, portray
-from tillscope.operators.scaling import MetricScale, fit_scaling
+from tillscope.operators.clustering import reports
+from tillscope.operators.clustering.model import ClusterModel, supplied_model
+from tillscope.operators.clustering.personas import Portrait, portray
+from tillscope.operators.clustering.scaling import MetricScale, fit_scaling
 from tillscope.plans.clusters import cluster_silhouette
 from tillscope.runtime.frames import small_table
 from tillscope.schemas import SCALED_METRICS, MissingColumnsError
@@ -90,7 +90,7 @@ def test_a_model_is_loaded_exactly_as_it_was_saved(spark, tmp_path):
 
 def test_a_constant_metric_has_no_importance(spark):
     customers = metrics(spark, [(0, 0.1, 1), (0, 0.1, 3), (10, 0.1, 1), (10, 0.1, 3), (10, 0.1, 2)])
-    importance = cluster_reports.feature_importance(customers, ClusterModel(UNSCALED, {0: (0, 0, 2), 1: (10, 0, 2)}))
+    importance = reports.feature_importance(customers, ClusterModel(UNSCALED, {0: (0, 0, 2), 1: (10, 0, 2)}))
     assert dict(rows(importance, "feature", "importance")) == {"Recency": 1, "Frequency": None, "Monetary": 0}
 
 
@@ -120,4 +120,4 @@ def test_silhouettes_equal_those_from_all_pairs(spark, small_dir):
 def test_the_silhouette_with_twins_a_loner_and_an_empty_cluster(spark):
     points, centres = np.array([(0, 0, 0), (0, 0, 0), (9, 0, 0)]), np.array([(50, 0, 0), (0, 0, 0), (9, 0, 0)])
     models = {"set": ClusterModel(UNSCALED, dict(enumerate(centres)))}
-    assert rows(cluster_reports.silhouettes(metrics(spark, points), models)) == [("set", 2, pytest.approx(2 / 3))]
+    assert rows(reports.silhouettes(metrics(spark, points), models)) == [("set", 2, pytest.approx(2 / 3))]

@@ -7,7 +7,7 @@ import pytest
 
 from tests import kmeans_laws as laws
 from tests.builders import HEADER, UNSCALED, column, feed, message, metrics, rows
-from tillscope.operators.cluster_model import ClusterModel
+from tillscope.operators.clustering.model import ClusterModel
 from tillscope.operators.outliers import Fence
 from tillscope.plans.streams import stream_kmeans_update
 from tillscope.schemas import FEED_MESSAGE, SCALED_METRICS

@@ -9,9 +9,9 @@ from tillscope.jobs.invoices_to_segments import run_invoices_to_segments
 from tillscope.jobs.rfm import publish_results, run_rfm_job
 from tillscope.jobs.segmentation import run_segmentation_job
 from tillscope.operators.cleaning import clean_lines, clean_transactions
+from tillscope.operators.clustering.segmentation import fit_segmentation, segment_customers
 from tillscope.operators.customers import customer_features, customer_profile
 from tillscope.operators.rfm import rfm_scores, rfm_summary
-from tillscope.operators.segmentation import fit_segmentation, segment_customers
 from tillscope.runtime.scratch import scratch_scope
 from tillscope.runtime.session import build_session
 

@@ -16,7 +16,7 @@ from tillscope.jobs.rfm import run_rfm_job
 from tillscope.jobs.segmentation import run_segmentation_job
 from tillscope.jobs.weekly_loads import CUSTOMER_FEATURES, MONTHLY_SALES, InvoiceStore
 from tillscope.operators.audit import UnreadableDateError
-from tillscope.operators.segmentation import ElbowRule
+from tillscope.operators.clustering.segmentation import ElbowRule
 from tillscope.runtime.filesystem import require_path
 from tillscope.runtime.session import build_session
 from tillscope.schemas import FEED_MESSAGE, MissingColumnsError

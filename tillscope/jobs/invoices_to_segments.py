@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tillscope.jobs import rfm, segmentation
 from tillscope.jobs.status import JobStatus
-from tillscope.operators.segmentation import ElbowRule
+from tillscope.operators.clustering.segmentation import ElbowRule
 from tillscope.runtime.filesystem import fingerprint, require_path
 from tillscope.sources.customer_csv import SEGMENTS
 

@@ -9,9 +9,9 @@ from pyspark.sql import Row, SparkSession
 
 from tillscope import schemas
 from tillscope.jobs.status import JobStatus
-from tillscope.operators.cluster_reports import cluster_summary
-from tillscope.operators.personas import ACTIONS
-from tillscope.operators.segmentation import ElbowRule, Segmentation, fit_segmentation
+from tillscope.operators.clustering.personas import ACTIONS
+from tillscope.operators.clustering.reports import cluster_summary
+from tillscope.operators.clustering.segmentation import ElbowRule, Segmentation, fit_segmentation
 from tillscope.runtime.concurrency import concurrently
 from tillscope.runtime.scratch import materialize, scratch_scope
 from tillscope.runtime.skew import use_all_cores

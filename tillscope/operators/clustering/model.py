@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.numbers import squared_distances
 from tillscope.functions.sql import array, double, lookup, named, string
-from tillscope.operators.personas import ACTIONS, Portrait, portray
-from tillscope.operators.scaling import Scaling
+from tillscope.operators.clustering.personas import ACTIONS, Portrait, portray
+from tillscope.operators.clustering.scaling import Scaling
 from tillscope.schemas import METRICS, SCALED_METRICS, require_columns
 
 # Centres become part of the query plan, so a table of them is checked against this.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.numbers import percentage, squared_distances
 from tillscope.functions.sql import array, double, lookup, named, string
-from tillscope.operators.cluster_model import NEAREST_POSITION, ClusterModel
+from tillscope.operators.clustering.model import NEAREST_POSITION, ClusterModel
 from tillscope.operators.quantiles import grouped_quantiles
 from tillscope.operators.rfm import metric_statistics
 from tillscope.operators.scoring import metric_values

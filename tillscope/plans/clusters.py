@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.functions.numbers import finite
-from tillscope.operators import cleaning, cluster_reports, customers, rfm, sales, scoring
-from tillscope.operators.cluster_model import ClusterModel, supplied_model, supplied_models
-from tillscope.operators.cluster_reports import TRAITS, Z_SCORES
-from tillscope.operators.personas import ACTIONS
-from tillscope.operators.scaling import fit_scaling
+from tillscope.operators import cleaning, customers, rfm, sales, scoring
+from tillscope.operators.clustering import reports
+from tillscope.operators.clustering.model import ClusterModel, supplied_model, supplied_models
+from tillscope.operators.clustering.personas import ACTIONS
+from tillscope.operators.clustering.reports import TRAITS, Z_SCORES
+from tillscope.operators.clustering.scaling import fit_scaling
 from tillscope.plans import sql_fragments as sql
 from tillscope.plans.customers import RFM_METRICS_SQL
 from tillscope.plans.defaults import CENTRE_SET, HISTORY_AS_OF
@@ -73,7 +74,7 @@ def sink_cluster_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the customers divide among the cluster types."""
-    return cluster_reports.segment_distribution(_clustered(spark, data_dir))
+    return reports.segment_distribution(_clustered(spark, data_dir))
 
 
 def segment_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,19 +86,19 @@ def segment_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_heatmap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster and metric, the centre and how the members spread around it."""
     metrics = tables.customer_metrics(spark, data_dir)
-    return cluster_reports.heatmap_cells(metrics, standard_model(metrics, data_dir))
+    return reports.heatmap_cells(metrics, standard_model(metrics, data_dir))
 
 
 def segment_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which metric separates the clusters most."""
     metrics = tables.customer_metrics(spark, data_dir)
-    return cluster_reports.feature_importance(metrics, standard_model(metrics, data_dir))
+    return reports.feature_importance(metrics, standard_model(metrics, data_dir))
 
 
 def cluster_score_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which score codes make up each cluster."""
     metrics = tables.customer_metrics(spark, data_dir)
-    return cluster_reports.score_crosstab(standard_model(metrics, data_dir).assign(scoring.score(metrics)))
+    return reports.score_crosstab(standard_model(metrics, data_dir).assign(scoring.score(metrics)))
 
 
 def sales_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ def cluster_traits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each centre set separates the customers."""
-    return cluster_reports.silhouettes(*_customers_and_models(spark, data_dir))
+    return reports.silhouettes(*_customers_and_models(spark, data_dir))
 
 
 def _clustered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +159,7 @@ def _export(clustered: DataFrame) -> str:
 
 def _published_summary(clustered: DataFrame) -> DataFrame:
     spark = clustered.sparkSession
-    summary = cluster_reports.cluster_summary(clustered)
+    summary = reports.cluster_summary(clustered)
     path = customer_csv.write_cluster_summary(summary, scratch_folder(spark, "summary"))
     return customer_csv.read_csv(spark, path, CLUSTER_SUMMARY)
 
@@ -169,7 +170,7 @@ def _customers_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 
 def _described(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    described = cluster_reports.describe_clusters(*_customers_and_models(spark, data_dir))
+    described = reports.describe_clusters(*_customers_and_models(spark, data_dir))
     return described.selectExpr("centre_set", "Cluster", *columns)
 
 

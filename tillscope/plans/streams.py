@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.functions.dates import clock_seconds
 from tillscope.operators import cleaning, outliers
-from tillscope.operators.cluster_model import ClusterModel
+from tillscope.operators.clustering.model import ClusterModel
 from tillscope.plans import sql_fragments as sql
 from tillscope.plans.clusters import MEMBERS_SQL, standard_model
 from tillscope.plans.defaults import FEED_AS_OF

@@ -11,11 +11,11 @@ from tillscope.functions.sql import named, quoted
 MAX_BROADCAST_BYTES = 48 << 20
 # The most rows that a broadcast Bloom filter can have; a power of two.
 FILTER_WORDS = 1 << 22
+# One task reads all of a single file below this size, so no shuffle can make a larger task of it.
+MIN_PROBED_BYTES = 8 << 20
 
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 100
-# However a table below this size is skewed, one task gets through all of it in seconds.
-MIN_PROBED_BYTES = 8 << 20
 
 
 def task_count(spark: SparkSession) -> int:
@@ -43,7 +43,7 @@ def hot_key_condition(table: DataFrame, keys: Sequence[str]) -> str | None:
     A key is hot if it alone would fill a quarter of an average task, so there are at most four
     per task. Sizes are estimated from a probe, which only decides the route that a row takes.
     """
-    if estimated_bytes(table) < MIN_PROBED_BYTES:
+    if estimated_bytes(table) < MIN_PROBED_BYTES and len(table.inputFiles()) <= 1:
         return None
     key_hash = _hash_of(keys)
     most = 4 * task_count(table.sparkSession)
@@ -107,7 +107,7 @@ def candidates(stored: DataFrame, probe: DataFrame, columns: Sequence[str]) -> D
     """The stored rows that may equal a row of `probe` in the columns, null matching null.
 
     `probe` is folded into a Bloom filter, a table of at most FILTER_WORDS numbers, which is
-    broadcast. So `stored` is only scanned, never shuffled. No true match is missed; the false
+    broadcast. So this only scans `stored`, however large. No true match is missed; the false
     ones, few until `probe` has some 30 million keys, are left to the exact comparison that follows.
     """
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {shift}) & 63))" for shift in (40, 46, 52, 58))

@@ -4,10 +4,10 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tillscope.operators.cluster_model import ClusterModel
+from tillscope.operators.clustering.model import ClusterModel
+from tillscope.operators.clustering.scaling import MetricScale, Scaling
 from tillscope.operators.dashboard import OVERVIEW_SCHEMA, RFM_DATA_SCHEMA
 from tillscope.operators.quality import REPORT_SCHEMA
-from tillscope.operators.scaling import MetricScale, Scaling
 from tillscope.runtime.filesystem import read_document, require_path, write_document
 from tillscope.schemas import ddl
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.functions.numbers import finite
 from tillscope.functions.sql import array, named
-from tillscope.operators.cluster_model import ClusterModel
+from tillscope.operators.clustering.model import ClusterModel
 from tillscope.runtime.filesystem import exists
 from tillscope.runtime.frames import small_table
 from tillscope.schemas import METRICS, SCALED_METRICS, Schema, ddl
