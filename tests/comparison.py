@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL with every table of the folder registered as a view."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB"}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")

@@ -5,13 +5,13 @@ import math
 import numpy as np
 import pytest
 
-from tests.builders import column, line, raw_lines, rows, sold
+from tests.builders import column, line, raw_lines, rows, sold, table
 from tests.comparison import assert_same_rows
 from tillscope.jobs.cleaning import QUARANTINE, read_clean_lines, read_quarantine, run_cleaning_job
 from tillscope.operators import audit, cleaning, outliers
 from tillscope.plans.outliers import approx_iqr_fences
 from tillscope.runtime.frames import small_table
-from tillscope.schemas import MissingColumnsError
+from tillscope.schemas import INVOICE_LINE, MissingColumnsError
 from tillscope.sources import tables
 
 
@@ -20,6 +20,13 @@ def test_repeats_are_judged_before_spellings_are_normalized(spark):
     assert column(cleaning.clean_lines(raw), "Country") == ["FRANCE", "FRANCE"]
 
 
+def test_an_extra_column_counts_towards_gaps_and_repeats_only_if_it_is_kept(spark):
+    lines = [line(**{"Sales channel": channel}) for channel in ("web", "web", "shop", None)]
+    raw = table(spark, lines, {**INVOICE_LINE, "Sales channel": "string"})
+    assert rows(cleaning.clean_transactions(raw, ["Sales channel"]), "Sales channel") == [("shop",), ("web",)]
+    assert cleaning.clean_lines(raw).count() == 1
+
+
 def test_only_a_leading_capital_c_cancels(spark):
     raw = raw_lines(spark, *(line(InvoiceNo=number) for number in ("C100", "c100", "100C")))
     assert rows(cleaning.drop_cancelled(raw), "InvoiceNo") == [("100C",), ("c100",)]
@@ -30,8 +37,8 @@ def test_only_a_leading_capital_c_cancels(spark):
     [([1, 2, 3, 4, 7], [1, 2, 3, 4, 7]), ([5, 5, 5, 5, 6], [5, 5, 5, 5]), ([1, 2, math.nan, None], [1, 2])],
 )
 def test_a_single_fence_includes_its_ends(spark, values, kept):
-    table = small_table(spark, zip(values), "amount double")
-    assert column(outliers.drop_outliers(table, "amount"), "amount", "amount") == kept
+    amounts = small_table(spark, zip(values), "amount double")
+    assert column(outliers.drop_outliers(amounts, "amount"), "amount", "amount") == kept
 
 
 def test_each_fence_comes_from_the_survivors_of_the_one_before(spark):

@@ -21,6 +21,11 @@ def test_scoring_and_then_clustering(spark, exports, tmp_path):
     clustered = read_csv(spark, f"{tmp_path}/customer_clusters")
     assert column(clustered, "RFM_Score", "Cluster") == ["131", "233", "434"]
 
+    (tmp_path / "others.csv").write_text("CustomerID,Recency,Frequency,Monetary,Home (town)\n007,900,1,0.125,Lorsk")
+    assert main(["assign", f"{tmp_path}/others.csv", f"{tmp_path}/later", "--model", str(tmp_path)]) == 0
+    assigned = read_csv(spark, f"{tmp_path}/later/customer_clusters").first()
+    assert assigned[:6] == ("007", "900", "1", "0.125", "Lorsk", "2")
+
 
 def test_cleaning_and_then_backfilling(spark, exports, tmp_path):
     assert main(["clean", exports, str(tmp_path)]) == 0

@@ -8,7 +8,7 @@ import pytest
 from tests import kmeans_laws as laws
 from tests.builders import UNSCALED, column, metrics, rows
 from tillscope.operators.clustering import reports
-from tillscope.operators.clustering.model import ClusterModel, supplied_model
+from tillscope.operators.clustering.model import ClusterModel, read_centre_set
 from tillscope.operators.clustering.personas import Portrait, portray
 from tillscope.operators.clustering.scaling import MetricScale, fit_scaling
 from tillscope.plans.clusters import cluster_silhouette
@@ -79,7 +79,7 @@ def test_a_tie_takes_the_lowest_cluster_number(spark):
 def test_unusable_centres_are_an_error(spark, centres, complaint):
     schema = "centre_set string, cluster_no int, " + ", ".join(f"{name} double" for name in SCALED_METRICS)
     with pytest.raises(ValueError, match=complaint):
-        supplied_model(small_table(spark, centres, schema), "wanted", UNSCALED)
+        ClusterModel(UNSCALED, read_centre_set(small_table(spark, centres, schema), "wanted"))
 
 
 def test_a_model_is_loaded_exactly_as_it_was_saved(spark, tmp_path):

@@ -13,7 +13,7 @@ from tillscope.jobs.cleaning import run_cleaning_job
 from tillscope.jobs.ingest import load_exports
 from tillscope.jobs.invoices_to_segments import run_invoices_to_segments
 from tillscope.jobs.rfm import run_rfm_job
-from tillscope.jobs.segmentation import run_segmentation_job
+from tillscope.jobs.segmentation import apply_saved_model, run_segmentation_job
 from tillscope.jobs.weekly_loads import CUSTOMER_FEATURES, MONTHLY_SALES, InvoiceStore
 from tillscope.operators.audit import UnreadableDateError
 from tillscope.operators.clustering.segmentation import ElbowRule
@@ -37,6 +37,7 @@ _OPTIONS = {
     "--rejects": {"metavar": "FOLDER", "help": "where to list unusable files and malformed records"},
     "--k": {"type": int, "help": "the number of clusters (default: chosen from the elbow curve)"},
     "--rule": {"choices": get_args(ElbowRule), "default": "flattest", "help": "how the elbow curve picks k"},
+    "--model": {"metavar": "FOLDER", "required": True, "help": "the output folder of an earlier segmentation"},
     "--strict": {"action": "store_true", "help": "stop on an unreadable date instead of dropping the line"},
     "--restate": {"nargs": "+", "default": [], "metavar": "YYYY-MM", "help": "finished months to write again"},
     "--history": {"help": "Parquet table of raw lines to start a new store from"},
@@ -60,6 +61,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     run_invoices_to_segments(spark, args.input, args.output, args.as_of, args.k, args.rule)
 
 
+def _assign(spark: SparkSession, args: argparse.Namespace) -> None:
+    """From a customer CSV to clusters by a saved model, without refitting."""
+    apply_saved_model(spark, args.input, args.output, args.model)
+
+
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """From invoice CSV to the clean line table, the quarantine and the rejects."""
     run_cleaning_job(load_exports(spark, args.input, args.output), args.output, strict=args.strict)
@@ -108,6 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("rfm", _rfm, "--as-of", "--rejects")
     add("segment", _segment, "--k", "--rule")
     add("run", _run, "--as-of", "--k", "--rule")
+    add("assign", _assign, "--model")
     add("clean", _clean, "--strict")
     add("backfill", _backfill, "--restate")
     add("merge", _merge, "--history")

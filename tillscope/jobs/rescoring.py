@@ -28,7 +28,7 @@ def merge_scores(scores: DataFrame, folder: str) -> DataFrame:
     """
     spark = scores.sparkSession
     table = stored_scores(spark, folder)
-    version = max(table.versions(), default=-1) + 1
+    version = table.next_version()
     current = table.read() if version else scores.where("false")
     changes_path = f"{folder}/changes/version={version}"
 

@@ -5,10 +5,11 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillscope import schemas
 from tillscope.jobs.status import JobStatus
+from tillscope.operators.clustering.model import ClusterModel
 from tillscope.operators.clustering.personas import ACTIONS
 from tillscope.operators.clustering.reports import cluster_summary
 from tillscope.operators.clustering.segmentation import ElbowRule, Segmentation, fit_segmentation
@@ -31,32 +32,49 @@ def run_segmentation_job(
     provenance: Mapping[str, Any] | None = None,
 ) -> Segmentation:
     """Fit, report and publish, replacing earlier outputs. Without `k`, the elbow rule picks it."""
-    customers = customer_csv.read_csv(spark, input_path, schemas.CUSTOMER_METRICS)
-    schemas.require_columns(customers, ["CustomerID", *schemas.METRICS])
     with scratch_scope(spark):
-        customers = materialize(use_all_cores(customers.drop(*schemas.CLUSTER_COLUMNS)), "customers")
+        customers = _load_customers(spark, input_path)
         segmentation = fit_segmentation(customers, k, rule=rule)
-        clustered = segmentation.model.assign(customers)
-        with JobStatus(spark, output_dir, JOB_NAME).publishing({"k": k, "rule": rule, **(provenance or {})}):
-            summary_path, *_ = concurrently(
-                spark,
-                lambda: customer_csv.write_cluster_summary(cluster_summary(clustered), output_dir),
-                lambda: customer_csv.write_clusters(clustered, output_dir),
-                lambda: json_reports.save_model(spark, segmentation.model, output_dir),
-            )
-    _report(segmentation, customer_csv.read_csv(spark, summary_path, schemas.CLUSTER_SUMMARY).collect())
+        for tried, inertia in segmentation.inertias.items():
+            log.info("Inertia with k = %d: %.2f", tried, inertia)
+        log.info("Chosen k: %d", len(segmentation.model.centres))
+        _publish(customers, segmentation.model, output_dir, {"k": k, "rule": rule, **(provenance or {})})
     return segmentation
 
 
-def _report(segmentation: Segmentation, summary: Sequence[Row]) -> None:
-    for k, inertia in segmentation.inertias.items():
-        log.info("Inertia with k = %d: %.2f", k, inertia)
-    log.info("Chosen k: %d", len(segmentation.model.centres))
+def apply_saved_model(spark: SparkSession, input_path: str, output_dir: str, model_dir: str) -> None:
+    """Publish the same outputs from the model of an earlier run, so that the clusters stay comparable."""
+    model = json_reports.load_model(spark, model_dir)
+    with scratch_scope(spark):
+        _publish(_load_customers(spark, input_path), model, output_dir, {"model": model_dir})
+
+
+def _load_customers(spark: SparkSession, path: str) -> DataFrame:
+    """The metrics as numbers, and the whole record as `given`, to be published just as it came."""
+    records = customer_csv.read_csv(spark, path).drop(*schemas.CLUSTER_COLUMNS)
+    schemas.require_columns(records, ["CustomerID", *schemas.METRICS])
+    numbers = (f"try_cast({metric} AS DOUBLE) AS {metric}" for metric in schemas.METRICS)
+    return materialize(use_all_cores(records).selectExpr("CustomerID", *numbers, "struct(*) AS given"), "customers")
+
+
+def _publish(customers: DataFrame, model: ClusterModel, output_dir: str, inputs: Mapping[str, Any]) -> None:
+    spark = customers.sparkSession
+    clustered = model.assign(customers)
+    with JobStatus(spark, output_dir, JOB_NAME).publishing(inputs):
+        summary_path, *_ = concurrently(
+            spark,
+            lambda: customer_csv.write_cluster_summary(cluster_summary(clustered), output_dir),
+            lambda: customer_csv.write_clusters(clustered.select("given.*", *schemas.CLUSTER_COLUMNS), output_dir),
+            lambda: json_reports.save_model(spark, model, output_dir),
+        )
+    _report(model, customer_csv.read_csv(spark, summary_path, schemas.CLUSTER_SUMMARY).collect())
+
 
+def _report(model: ClusterModel, summary: Sequence[Row]) -> None:
     total = sum(cluster.CustomerID for cluster in summary)
     per_type: Counter[str] = Counter()
     for number, cluster_type, size, *_ in summary:
-        persona = segmentation.model.portraits[number].persona
+        persona = model.portraits[number].persona
         advice = f"{persona}: {ACTIONS[persona]}" if persona else "no persona"
         log.info("Cluster %d has %d customers (%.1f%%); %s", number, size, 100 * size / total, advice)
         per_type[cluster_type] += size

@@ -127,10 +127,12 @@ def unfenced_lines(raw: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> Dat
     """The enriched lines that reach the outlier fences, stored once for the passes to come.
 
     The date and the fenced columns are always there; name the others that you need in `columns`.
+    A further column of `raw` that is named there also counts towards missing values and repeats.
     """
-    lines = enrich(_distinct_sales(raw))
+    extras = {name: kind for name, kind in raw.dtypes if name in columns and name not in CLEAN_COLUMNS}
+    lines = enrich(_distinct_sales(raw, {**schemas.INVOICE_LINE, **extras}))
     wanted = {*columns, "InvoiceDate", "Quantity", "UnitPrice"} - {"TotalAmount"}
-    stored = materialize(lines.selectExpr(*(name for name in LINE_COLUMNS if name in wanted)), "lines")
+    stored = materialize(lines.selectExpr(*(quoted(name) for name in lines.columns if name in wanted)), "lines")
     # Any earlier, this filter would be pushed below the shuffle and parse every date twice.
     return add_line_amount(stored.where("InvoiceDate IS NOT NULL"))
 
@@ -151,15 +153,16 @@ def clean_lines(raw: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFr
     return add_calendar(apply_fences(unfenced_lines(raw, columns)))
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
-    """The full clean table: every enriched column and the invoice totals."""
-    return add_invoice_totals(clean_lines(raw)).selectExpr(*CLEAN_COLUMNS)
+def clean_transactions(raw: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """The full clean table: every enriched column, the invoice totals, and any `extra_columns` of `raw`."""
+    lines = add_invoice_totals(clean_lines(raw, [*LINE_COLUMNS, *extra_columns]))
+    return lines.selectExpr(*CLEAN_COLUMNS, *map(quoted, extra_columns))
 
 
-def _distinct_sales(raw: DataFrame) -> DataFrame:
-    return parse_dates(drop_duplicates(schemas.conform(raw, schemas.INVOICE_LINE)).where(_is_plausible_sale()))
+def _distinct_sales(raw: DataFrame, schema: schemas.Schema = schemas.INVOICE_LINE) -> DataFrame:
+    return parse_dates(drop_duplicates(schemas.conform(raw, schema)).where(_is_plausible_sale(schema)))
 
 
-def _is_plausible_sale() -> str:
+def _is_plausible_sale(schema: schemas.Schema = schemas.INVOICE_LINE) -> str:
     """These rules treat all copies of a line alike, so Spark applies them before any shuffle."""
-    return all_of([is_complete(schemas.INVOICE_LINE), f"NOT {IS_CANCELLED}", IS_POSITIVE])
+    return all_of([is_complete(schema), f"NOT {IS_CANCELLED}", IS_POSITIVE])

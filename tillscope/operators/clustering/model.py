@@ -21,13 +21,16 @@ MAX_CENTRES = 5_000
 # visibly never null: otherwise a join on it would add a null check that repeats all the arithmetic.
 NEAREST_POSITION = "coalesce(int(array_position(distances, array_min(distances))) - 1, 0)"
 
+# Points in scaled units by cluster number.
+Centres = Mapping[int, Sequence[float]]
+
 
 @dataclass(frozen=True)
 class ClusterModel:
     """Applying a model is a projection: it needs no shuffle and works on streams too."""
 
     scaling: Scaling
-    centres: Mapping[int, Sequence[float]]
+    centres: Centres
 
     def __post_init__(self) -> None:
         if not all(math.isfinite(value) for centre in self.centres.values() for value in centre):
@@ -90,9 +93,9 @@ class ClusterModel:
         )
 
 
-def supplied_models(centres: DataFrame, scaling: Scaling) -> dict[str, ClusterModel]:
-    """One model per `centre_set` of a table of hand-set centres."""
-    rows = centres.select("centre_set", "cluster_no", *SCALED_METRICS).take(MAX_CENTRES + 1)
+def read_centre_sets(table: DataFrame) -> dict[str, Centres]:
+    """The centres of each `centre_set` in a table of hand-set centres."""
+    rows = table.select("centre_set", "cluster_no", *SCALED_METRICS).take(MAX_CENTRES + 1)
     if len(rows) > MAX_CENTRES:
         raise ValueError(f"At most {MAX_CENTRES} centres can be applied at once; select fewer sets")
     sets: dict[str, dict[int, Sequence[float]]] = {}
@@ -100,12 +103,12 @@ def supplied_models(centres: DataFrame, scaling: Scaling) -> dict[str, ClusterMo
         if cluster in sets.setdefault(name, {}):
             raise ValueError(f"The centre set {name!r} has two centres numbered {cluster}")
         sets[name][cluster] = centre
-    return {name: ClusterModel(scaling, numbered) for name, numbered in sets.items()}
+    return sets
 
 
-def supplied_model(centres: DataFrame, centre_set: str, scaling: Scaling) -> ClusterModel:
-    """The model of one named set, which must exist."""
-    models = supplied_models(centres.where(F.col("centre_set") == centre_set), scaling)
-    if not models:
-        raise ValueError(f"There is no centre set {centre_set!r}")
-    return models[centre_set]
+def read_centre_set(table: DataFrame, name: str) -> Centres:
+    """The centres of one set, which must exist."""
+    sets = read_centre_sets(table.where(F.col("centre_set") == name))
+    if not sets:
+        raise ValueError(f"There is no centre set {name!r}")
+    return sets[name]

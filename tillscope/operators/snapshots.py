@@ -10,6 +10,7 @@ from tillscope.functions.numbers import as_money, percentage
 from tillscope.functions.sql import array, named, string, timestamp
 from tillscope.operators.scoring import score, score_within
 from tillscope.operators.segments import apply_rules
+from tillscope.runtime.concurrency import concurrently
 from tillscope.runtime.scratch import materialize
 from tillscope.schemas import METRICS, SCORES
 
@@ -86,12 +87,14 @@ def segment_migration(lines: DataFrame, rules: DataFrame, start: datetime, end:
         ),
         "customers",
     )
-    before = apply_rules(score(customers.selectExpr("CustomerID", "from_metrics.*")), rules).selectExpr(
-        "CustomerID", f"IF(Frequency IS NULL, {string(NOT_YET_CUSTOMER)}, segment_name) AS from_segment"
+    before, after = concurrently(
+        lines.sparkSession,
+        lambda: apply_rules(score(customers.selectExpr("CustomerID", "from_metrics.*")), rules),
+        lambda: apply_rules(score(customers.selectExpr("CustomerID", "spend", "to_metrics.*")), rules),
     )
-    after = apply_rules(score(customers.selectExpr("CustomerID", "spend", "to_metrics.*")), rules)
+    from_segment = f"IF(Frequency IS NULL, {string(NOT_YET_CUSTOMER)}, segment_name) AS from_segment"
     moves = (
-        before.join(after, "CustomerID")
+        after.join(before.selectExpr("CustomerID", from_segment), "CustomerID")
         .groupBy("from_segment", *named(to_segment="segment_name"))
         .agg(*named(customer_count="count(*)", spend_between="sum(spend)"))
     )

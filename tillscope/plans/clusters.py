@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.functions.numbers import finite
 from tillscope.operators import cleaning, customers, rfm, sales, scoring
 from tillscope.operators.clustering import reports
-from tillscope.operators.clustering.model import ClusterModel, supplied_model, supplied_models
+from tillscope.operators.clustering.model import ClusterModel, read_centre_set, read_centre_sets
 from tillscope.operators.clustering.personas import ACTIONS
 from tillscope.operators.clustering.reports import TRAITS, Z_SCORES
 from tillscope.operators.clustering.scaling import fit_scaling
@@ -14,6 +14,7 @@ from tillscope.plans.customers import RFM_METRICS_SQL
 from tillscope.plans.defaults import CENTRE_SET, HISTORY_AS_OF
 from tillscope.plans.sales import MEASURES_SQL, MONTHLY_LINES_SQL
 from tillscope.plans.scoring import METRICS_SQL, SCORE_CUSTOMER_METRICS_SQL
+from tillscope.runtime.concurrency import concurrently
 from tillscope.runtime.scratch import materialize, scratch_folder
 from tillscope.schemas import CLUSTER_COLUMNS, CLUSTER_SUMMARY, CUSTOMER_METRICS, METRICS
 from tillscope.sources import customer_csv, tables
@@ -21,8 +22,13 @@ from tillscope.sources import customer_csv, tables
 
 def standard_model(metrics: DataFrame, data_dir: str) -> ClusterModel:
     """The standard centres in the scaling of the given customers."""
-    centres = tables.read_table(metrics.sparkSession, data_dir, "segment_centres")
-    return supplied_model(centres, CENTRE_SET, fit_scaling(metrics))
+    spark = metrics.sparkSession
+    scaling, centres = concurrently(
+        spark,
+        lambda: fit_scaling(metrics),
+        lambda: read_centre_set(tables.read_table(spark, data_dir, "segment_centres"), CENTRE_SET),
+    )
+    return ClusterModel(scaling, centres)
 
 
 def cluster_view(clustered: DataFrame) -> DataFrame:
@@ -98,7 +104,8 @@ def segment_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_score_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which score codes make up each cluster."""
     metrics = tables.customer_metrics(spark, data_dir)
-    return reports.score_crosstab(standard_model(metrics, data_dir).assign(scoring.score(metrics)))
+    model, scores = concurrently(spark, lambda: standard_model(metrics, data_dir), lambda: scoring.score(metrics))
+    return reports.score_crosstab(model.assign(scores))
 
 
 def sales_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +173,12 @@ def _published_summary(clustered: DataFrame) -> DataFrame:
 
 def _customers_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, ClusterModel]]:
     metrics = tables.customer_metrics(spark, data_dir)
-    return metrics, supplied_models(tables.read_table(spark, data_dir, "segment_centres"), fit_scaling(metrics))
+    scaling, sets = concurrently(
+        spark,
+        lambda: fit_scaling(metrics),
+        lambda: read_centre_sets(tables.read_table(spark, data_dir, "segment_centres")),
+    )
+    return metrics, {name: ClusterModel(scaling, centres) for name, centres in sets.items()}
 
 
 def _described(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

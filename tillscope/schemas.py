@@ -4,6 +4,8 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
+from tillscope.functions.sql import quoted
+
 Schema = Mapping[str, str]
 
 METRICS = ("Recency", "Frequency", "Monetary")
@@ -83,9 +85,9 @@ def require_columns(table: DataFrame, names: Iterable[str]) -> None:
 def conform(table: DataFrame, schema: Schema) -> DataFrame:
     """Select the schema's columns, in its order, spelling and types."""
     require_columns(table, schema)
-    return table.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))
+    return table.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in schema.items()))
 
 
 def ddl(schema: Schema) -> str:
     """The schema as text that Spark's readers accept."""
-    return ", ".join(f"{name} {kind}" for name, kind in schema.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())

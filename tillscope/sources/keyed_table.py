@@ -1,11 +1,13 @@
 """Upserts on plain Parquet: each version is a folder that holds only the rows it changed."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.runtime.filesystem import resolve
+from tillscope.runtime.filesystem import exists
 from tillscope.runtime.skew import candidates
 
 # Every so many versions the whole table is written, which bounds the folders that a read merges.
@@ -16,19 +18,22 @@ SNAPSHOT_EVERY = 16
 class KeyedTable:
     """A table with one row per key, in which the latest version of a row wins.
 
-    A version counts once Spark has committed its folder. Writing a version again replaces it,
-    so a job that stopped can simply repeat its last step.
+    Versions are numbered from 0 without gaps, and count once Spark has committed their folder.
+    Writing a version again replaces it, so a job that stopped can simply repeat its last step.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
 
-    def versions(self) -> list[int]:
-        """The committed versions in ascending order."""
-        file_system, markers = resolve(self.spark, f"{self.path}/version=*/_SUCCESS")
-        folders = (marker.getPath().toString().split("/")[-2] for marker in file_system.globStatus(markers) or [])
-        return sorted(int(folder.removeprefix("version=")) for folder in folders)
+    def next_version(self) -> int:
+        """The number of committed versions, found by bisection because a stream makes very many."""
+
+        def is_absent(version: int) -> bool:
+            return not exists(self.spark, f"{self._folder(version)}/_SUCCESS")
+
+        limit = next(2**power for power in count() if is_absent(2**power))
+        return bisect_left(range(limit), True, key=is_absent)
 
     def upsert(self, rows: DataFrame, version: int, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace `rows`, and delete the given keys. All other rows stay as they are."""
@@ -40,7 +45,7 @@ class KeyedTable:
             log = changes.selectExpr("*", f"{version} AS version").unionByName(self._log(before=version))
             changes = self._latest(log).selectExpr("*", "false AS deleted")
         writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/version={version}", mode="overwrite")
+        writer.parquet(self._folder(version), mode="overwrite")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
@@ -50,12 +55,14 @@ class KeyedTable:
         """As `read`, narrowed to the `candidates` for `probe` before any row is shuffled."""
         return self._latest(candidates(self._log(before), probe, key_columns))
 
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
     def _log(self, before: int | None) -> DataFrame:
-        versions = [version for version in self.versions() if before is None or version < before]
-        if not versions:
+        last = (self.next_version() if before is None else before) - 1
+        if last < 0:
             raise FileNotFoundError(f"The table at {self.path} has no committed version")
-        snapshot = max((version for version in versions if version % SNAPSHOT_EVERY == 0), default=0)
-        folders = [f"{self.path}/version={version}" for version in versions if version >= snapshot]
+        folders = map(self._folder, range(last - last % SNAPSHOT_EVERY, last + 1))
         return self.spark.read.option("basePath", self.path).parquet(*folders)
 
     def _latest(self, log: DataFrame) -> DataFrame:
