@@ -80,6 +80,17 @@ def test_a_scope_removes_only_what_was_made_inside_it(spark):
     assert not any(folder.exists() for folder in made)
 
 
+def test_an_outcome_outlives_the_tables_that_it_was_built_from(spark):
+    steps = []
+
+    def build():
+        steps.append(scratch.materialize(spark.range(10), "step"))
+        return steps[0].selectExpr("sum(id) AS total")
+
+    assert rows(scratch.materialize_outcome(spark, build, "outcome")) == [(45,)]
+    assert not filesystem.exists(spark, steps[0].inputFiles()[0])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

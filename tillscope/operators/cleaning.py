@@ -114,7 +114,7 @@ def enrich(lines: DataFrame) -> DataFrame:
 
 
 def valid_lines(raw: DataFrame, exempt: str = "false") -> DataFrame:
-    """The rules that judge a line on its own, for feeds and streams; other columns pass through.
+    """The rules that need only the line itself, for feeds and streams; other columns pass through.
 
     Repeated lines and outliers stay. Infinite prices, which a fence would have caught, don't.
     Rows that meet the condition `exempt` are never dropped.

@@ -11,7 +11,7 @@ from tillscope.functions.sql import array, double, named, string, timestamp
 from tillscope.operators import cleaning, customers
 from tillscope.operators.scoring import score
 from tillscope.runtime.frames import small_table
-from tillscope.runtime.scratch import materialize
+from tillscope.runtime.scratch import materialize, materialize_outcome
 from tillscope.runtime.skew import attach
 from tillscope.schemas import METRICS, SCORES
 
@@ -45,10 +45,19 @@ def score_features(features: DataFrame, as_of: datetime, higher_is_better: bool
     return purchase_dates_as_text(score(metrics, higher_is_better=higher_is_better))
 
 
+def measure_customers(raw: DataFrame, as_of: datetime) -> DataFrame:
+    """From raw invoice lines to stored `rfm_metrics`. Nothing of the size of the lines is kept."""
+
+    def build() -> DataFrame:
+        return rfm_metrics(customers.purchase_features(cleaning.clean_lines(raw, customers.PURCHASE_INPUT)), as_of)
+
+    return materialize_outcome(raw.sparkSession, build, "customers")
+
+
 def rfm_scores(raw: DataFrame, as_of: datetime | None = None, higher_is_better: bool = False) -> DataFrame:
     """From raw invoice lines to one scored row per customer. `as_of` defaults to now."""
-    features = customers.purchase_features(cleaning.clean_lines(raw, customers.PURCHASE_INPUT))
-    return score_features(features, as_of or datetime.now(), higher_is_better).selectExpr(*RFM_COLUMNS)
+    scores = score(measure_customers(raw, as_of or datetime.now()), higher_is_better=higher_is_better)
+    return purchase_dates_as_text(scores).selectExpr(*RFM_COLUMNS)
 
 
 def rfm_from_orders(orders: DataFrame, customer: DataFrame, nation: DataFrame, as_of: datetime) -> DataFrame:

@@ -74,8 +74,8 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_cluster_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published size and mean metrics of each cluster of the shop's own customers."""
-    lines = cleaning.clean_lines(tables.invoice_lines(spark, data_dir), customers.PURCHASE_INPUT)
-    return _published_summary(_clustered_buyers(lines, data_dir))
+    metrics = rfm.measure_customers(tables.invoice_lines(spark, data_dir), HISTORY_AS_OF)
+    return _published_summary(standard_model(metrics, data_dir).assign(metrics))
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,8 @@ def cluster_score_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each type of the shop's customers buys, by month and product category."""
     lines = cleaning.clean_lines(tables.invoice_lines(spark, data_dir), [*customers.PURCHASE_INPUT, "ProductCategory"])
-    return sales.sales_by_customer_group(lines, _clustered_buyers(lines, data_dir), "Cluster_Type")
+    metrics = materialize(rfm.rfm_metrics(customers.purchase_features(lines), HISTORY_AS_OF), "customers")
+    return sales.sales_by_customer_group(lines, standard_model(metrics, data_dir).assign(metrics), "Cluster_Type")
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,12 +155,6 @@ def _clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_model(metrics, data_dir).assign(metrics)
 
 
-def _clustered_buyers(lines: DataFrame, data_dir: str) -> DataFrame:
-    metrics = rfm.rfm_metrics(customers.purchase_features(lines), HISTORY_AS_OF)
-    metrics = materialize(metrics.select("CustomerID", *METRICS), "customers")
-    return standard_model(metrics, data_dir).assign(metrics)
-
-
 def _export(clustered: DataFrame) -> str:
     return customer_csv.write_clusters(clustered, scratch_folder(clustered.sparkSession, "clusters"))
 

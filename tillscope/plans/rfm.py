@@ -9,7 +9,7 @@ from tillscope.operators import cleaning, customers, dashboard, rfm, scoring, se
 from tillscope.plans import sql_fragments as sql
 from tillscope.plans.cleaning import CLEAN_LINES_SQL
 from tillscope.plans.defaults import HISTORY_AS_OF, MIGRATION_END, MIGRATION_START, ORDERS_AS_OF
-from tillscope.runtime.scratch import materialize, scratch_folder
+from tillscope.runtime.scratch import scratch_folder
 from tillscope.schemas import METRICS, SCORES
 from tillscope.sources import tables
 
@@ -31,10 +31,8 @@ def rfm_dashboard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer scored against the others in their main country."""
-    lines = cleaning.clean_lines(tables.invoice_lines(spark, data_dir), customers.PURCHASE_INPUT)
-    metrics = rfm.rfm_metrics(customers.purchase_features(lines), HISTORY_AS_OF)
-    metrics = materialize(metrics.select("CustomerID", "Country", *METRICS), "customers")
-    return scoring.score_within(metrics, "Country").select(*metrics.columns, *SCORES)
+    metrics = rfm.measure_customers(tables.invoice_lines(spark, data_dir), HISTORY_AS_OF)
+    return scoring.score_within(metrics, "Country").select("CustomerID", "Country", *METRICS, *SCORES)
 
 
 def rfm_from_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ Only folders made here, under a fresh random name, are ever removed.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -59,9 +59,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(table: DataFrame, label: str) -> DataFrame:
     """Compute `table` now and return a frame that reads the stored result."""
-    spark = table.sparkSession
+    return materialize_outcome(table.sparkSession, lambda: table, label)
+
+
+def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """As `materialize(build())`, but the larger tables that `build` stores on the way are removed at once."""
     path = scratch_folder(spark, label)
-    table.write.parquet(path, mode="append")
+    with scratch_scope(spark):
+        table = build()
+        table.write.parquet(path, mode="append")
     return spark.read.schema(table.schema).parquet(path)
 
 
