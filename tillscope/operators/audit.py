@@ -15,7 +15,8 @@ from tillscope.runtime.skew import count_copies, repeat_rows
 
 STEPS = ("missing", "duplicate", "cancelled", "bad_date", "non_positive", *OUTLIER_REASONS.values())
 
-# Copies of an incomplete line all go at the first step. Of a complete line, one copy goes on.
+# A row of verdicts stands for `lines` distinct raw lines that have `copies` copies in all. Copies
+# of an incomplete line all go at the first step. Of a complete line, one copy goes on.
 _SURPLUS_COPIES = "IF(reason = 'missing', 0, copies - lines)"
 
 

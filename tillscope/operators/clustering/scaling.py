@@ -28,11 +28,12 @@ class MetricScale:
 
     @property
     def imputed(self) -> str:
+        """An expression: the metric with its gaps filled."""
         return f"coalesce(double({finite(self.metric)}), {double(self.fill)})"
 
     @property
     def scaled(self) -> str:
-        """Written so that Spark sees it is never null, which spares every distance a check."""
+        """An expression: the filled metric in scaled units, in a form that Spark knows is never null."""
         value = f"({finite(self.metric)} - {double(self.median)}) / {double(self.iqr)}"
         return f"coalesce({value}, {double((self.fill - self.median) / self.iqr)})"
 

@@ -30,7 +30,10 @@ Quartiles = tuple[float | None, float | None]
 
 @dataclass(frozen=True)
 class Fence:
-    """The accepted range of one column. Without quartiles, as from no lines, it accepts anything."""
+    """The accepted range of one column. Without quartiles, as from no lines, it accepts anything.
+
+    `lower` and `upper` are its limits; `below`, `above` and `outside` are SQL conditions on a line.
+    """
 
     column: str
     q1: float | None

@@ -79,8 +79,8 @@ def _figures_sql(section: str, rows: str, item: str, *keys: str) -> str:
     numbers = f"COLUMNS(* EXCLUDE ({', '.join(keys)}))" if keys else "COLUMNS(*)"
     return f"""
     SELECT '{section}' AS section, item, metric, value
-    FROM (UNPIVOT (SELECT {item} AS item, {numbers}::DOUBLE FROM ({rows}))
-          ON COLUMNS(* EXCLUDE (item)) INTO NAME metric VALUE value)"""
+    FROM (SELECT {item} AS item, {numbers}::DOUBLE FROM ({rows}))
+    UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (item))))"""
 
 
 RFM_JOB_SQL = _as_published_sql(
