@@ -16,6 +16,7 @@ from tillscope.jobs.invoices_to_segments import run_invoices_to_segments
 from tillscope.jobs.rescoring import merge_scores, stored_scores
 from tillscope.jobs.segmentation import run_segmentation_job
 from tillscope.jobs.status import JobStatus
+from tillscope.operators import dashboard
 from tillscope.plans import publishing
 from tillscope.plans.exports import unpacked_exports
 from tillscope.runtime.frames import small_table
@@ -38,7 +39,7 @@ def test_a_rerun_repairs_a_stopped_publication_and_spares_other_files(spark, tmp
     rfm.restate_results(lines, folder, earlier)
     assert JobStatus(spark, folder, rfm.JOB_NAME).finished_run({"as_of": earlier.isoformat()})
     assert rows(rfm.read_segments(spark, folder), "CustomerID", "Recency", "RFM_Score") == [("1", 115, 233)]
-    assert column(json_reports.read_dashboard(spark, folder)[1], "CustomerID") == ["1"]
+    assert column(json_reports.read_dashboard(spark, folder).rfm_data, "CustomerID") == ["1"]
     overview = json.loads((tmp_path / "dashboard_data/overview.json").read_text())
     assert overview["time_analysis"]["daily"] == [
         {"DayOfWeek": 3, "Number_of_Records": 1, "Sales": 1.0, "Unique_Customers": 1, "DayName": "Thu"}
@@ -48,6 +49,20 @@ def test_a_rerun_repairs_a_stopped_publication_and_spares_other_files(spark, tmp
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_countries_that_are_too_many_to_list_are_published_beside_the_overview(spark, tmp_path, monkeypatch):
+    lines = sold(spark, line(), line(Country="Wexmere"), line(Country="Jorvane"))
+
+    def published_figures():
+        rfm.publish_dashboard(lines, str(tmp_path), AS_OF)
+        return dashboard.figures(json_reports.read_dashboard(spark, str(tmp_path))).toArrow()
+
+    with monkeypatch.context() as patch:
+        patch.setattr(dashboard, "MAX_LISTED_COUNTRIES", 1)
+        beside = published_figures()
+    assert json.loads((tmp_path / json_reports.OVERVIEW).read_text())["country_data"] is None
+    assert_same_rows(published_figures(), beside)
+
+
 def test_exports_without_a_clean_line_publish_empty_outputs(spark, tmp_path):
     (tmp_path / "export.csv").write_text(HEADER)
     rfm.run_rfm_job(spark, str(tmp_path / "export.csv"), str(tmp_path / "out"))

@@ -57,7 +57,7 @@ def publish_results(
             concurrently(
                 spark,
                 lambda: customer_csv.write_customers(scores, output_dir),
-                lambda: json_reports.write_dashboard(overview, dashboard.rfm_data(scores), output_dir),
+                lambda: _write_dashboard(overview, lines, scores, output_dir),
                 lambda: json_reports.write_quality_report(spark, report, output_dir),
             )
     log.info("Published %d customers to %s", report.summary_stats.customer_count, output_dir)
@@ -79,7 +79,7 @@ def publish_dashboard(lines: DataFrame, output_dir: str, as_of: datetime) -> Non
             lambda: dashboard.overview(lines).first(),
             lambda: rfm.score_features(customers.purchase_features(lines), as_of),
         )
-        json_reports.write_dashboard(overview, dashboard.rfm_data(scores), output_dir)
+        _write_dashboard(overview, lines, scores, output_dir)
 
 
 def read_segments(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -87,6 +87,10 @@ def read_segments(spark: SparkSession, output_dir: str) -> DataFrame:
     return customer_csv.read_csv(spark, f"{output_dir}/{customer_csv.SEGMENTS}", CUSTOMER_SEGMENTS)
 
 
+def _write_dashboard(overview: Row, lines: DataFrame, scores: DataFrame, output_dir: str) -> None:
+    json_reports.write_dashboard(overview, dashboard.rfm_data(scores), sales.sales_by_country(lines), output_dir)
+
+
 def _log_findings(report: Row) -> None:
     results = report.validation_results
     findings = {

@@ -1,10 +1,12 @@
 """The data behind the sales dashboard.
 
 The overview is one small nested document. The customer scores grow with the shop, so they stay
-a distributed data set beside it.
+a distributed data set beside it, and so do the countries if free text has made too many of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +14,8 @@ from tillscope.functions.sql import array, string
 from tillscope.operators import sales
 from tillscope.schemas import CUSTOMER_SEGMENTS, METRICS, Schema
 
+MAX_LISTED_COUNTRIES = 50_000
+
 RFM_DATA_SCHEMA: Schema = {
     name: CUSTOMER_SEGMENTS[name] for name in ("CustomerID", *METRICS, "R_score", "F_score", "M_score")
 }
@@ -37,9 +41,10 @@ def _records(**fields: str) -> str:
     return f"array<{_record(**fields)}>"
 
 
+COUNTRY_SCHEMA: Schema = {"country": "string", **_COUNTRY_MEASURES}
 OVERVIEW_SCHEMA: Schema = {
     "sales_summary": _record(**_SUMMARY_MEASURES),
-    "country_data": _records(country="string", **_COUNTRY_MEASURES),
+    "country_data": _records(**COUNTRY_SCHEMA),
     "time_analysis": _record(
         monthly=_records(Year="int", Month="int", **_MONTHLY_MEASURES),
         daily=_records(DayOfWeek="int", **_MEASURES, DayName="string"),
@@ -48,8 +53,19 @@ OVERVIEW_SCHEMA: Schema = {
 }
 
 
+class Dashboard(NamedTuple):
+    """The parts of a published dashboard. `countries` is there only if the overview doesn't list them."""
+
+    overview: DataFrame
+    rfm_data: DataFrame
+    countries: DataFrame | None = None
+
+
 def overview(lines: DataFrame) -> DataFrame:
-    """One nested row: totals, and one record per country, month, weekday and hour, in key order."""
+    """One nested row: totals, and one record per country, month, weekday and hour, in key order.
+
+    Beyond MAX_LISTED_COUNTRIES, country_data is null.
+    """
 
     def records(breakdown: str) -> str:
         fields = ", ".join(f"{value} AS {name}" for name, value in sales.PERIOD_COLUMNS[breakdown].items())
@@ -57,9 +73,10 @@ def overview(lines: DataFrame) -> DataFrame:
 
     breakdowns = list(sales.PERIOD_COLUMNS)
     time_analysis = f"struct({', '.join(map(records, breakdowns))}) AS time_analysis"
+    country_data = f"IF(count(*) <= {MAX_LISTED_COUNTRIES}, sort_array(collect_list(struct(*))), NULL) AS country_data"
     return sales.side_by_side(
         sales.sales_summary(lines).selectExpr("struct(*) AS sales_summary"),
-        sales.sales_by_country(lines).selectExpr("sort_array(collect_list(struct(*))) AS country_data"),
+        sales.sales_by_country(lines).limit(MAX_LISTED_COUNTRIES + 1).selectExpr(country_data),
         sales.sales_by_period(lines, breakdowns).selectExpr(time_analysis),
     )
 
@@ -69,27 +86,30 @@ def rfm_data(scores: DataFrame) -> DataFrame:
     return scores.selectExpr(*RFM_DATA_SCHEMA)
 
 
-def figures(overview: DataFrame, rfm_data: DataFrame) -> DataFrame:
+def figures(dashboard: Dashboard) -> DataFrame:
     """A dashboard as one (section, item, metric, value) row per figure."""
 
-    def cells(section: str, item: str, metrics: Sequence[str]) -> str:
+    def cells(section: str, item: str, metrics: Iterable[str]) -> str:
         return array(
             f"""struct({string(section)} AS section, {item} AS item,
                 {string(metric)} AS metric, double(record.{metric}) AS value)"""
             for metric in metrics
         )
 
-    sections = {
+    month = "format_string('%04d-%02d', record.Year, record.Month)"
+    listed = {
         "array(sales_summary)": cells("sales_summary", "'all'", _SUMMARY_MEASURES),
         "country_data": cells("country_data", "record.country", _COUNTRY_MEASURES),
-        "time_analysis.monthly": cells(
-            "monthly", "format_string('%04d-%02d', record.Year, record.Month)", _MONTHLY_MEASURES
-        ),
+        "time_analysis.monthly": cells("monthly", month, _MONTHLY_MEASURES),
         "time_analysis.daily": cells("daily", "record.DayName", _MEASURES),
         "time_analysis.hourly": cells("hourly", "string(record.Hour)", _MEASURES),
     }
-    per_section = array(f"flatten(transform({records}, record -> {row}))" for records, row in sections.items())
-    per_customer = cells("rfm_data", "record.CustomerID", list(RFM_DATA_SCHEMA)[1:])
-    return overview.selectExpr(f"inline(flatten({per_section}))").union(
-        rfm_data.selectExpr("struct(*) AS record").selectExpr(f"inline({per_customer})")
-    )
+    sections = array(f"flatten(transform({records}, record -> {row}))" for records, row in listed.items())
+    parts = [dashboard.overview.selectExpr(f"inline(flatten(array_compact({sections})))")]
+    for records, row in (
+        (dashboard.rfm_data, cells("rfm_data", "record.CustomerID", list(RFM_DATA_SCHEMA)[1:])),
+        (dashboard.countries, listed["country_data"]),
+    ):
+        if records is not None:
+            parts.append(records.selectExpr("struct(*) AS record").selectExpr(f"inline({row})"))
+    return reduce(DataFrame.union, parts)

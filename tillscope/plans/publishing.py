@@ -56,7 +56,7 @@ def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = scratch_folder(spark, "results")
     lines = cleaning.clean_lines(tables.invoice_lines(spark, data_dir), sales.SALES_INPUT)
     scoring_job.publish_dashboard(lines, output_dir, HISTORY_AS_OF)
-    return figures(*json_reports.read_dashboard(spark, output_dir))
+    return figures(json_reports.read_dashboard(spark, output_dir))
 
 
 def sink_dashboard_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,30 +6,38 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillscope.operators.clustering.model import ClusterModel
 from tillscope.operators.clustering.scaling import MetricScale, Scaling
-from tillscope.operators.dashboard import OVERVIEW_SCHEMA, RFM_DATA_SCHEMA
+from tillscope.operators.dashboard import COUNTRY_SCHEMA, OVERVIEW_SCHEMA, RFM_DATA_SCHEMA, Dashboard
 from tillscope.operators.quality import REPORT_SCHEMA
-from tillscope.runtime.filesystem import read_document, require_path, write_document
-from tillscope.schemas import ddl
+from tillscope.runtime.filesystem import exists, read_document, require_path, write_document
+from tillscope.schemas import Schema, ddl
 
 # The names of the reports within an output folder.
 OVERVIEW = "dashboard_data/overview.json"
 RFM_DATA = "dashboard_data/rfm_data"
+COUNTRIES = "dashboard_data/country_data"
 QUALITY_REPORT = "data_quality_report.json"
 MODEL = "cluster_model.json"
 
 
-def write_dashboard(overview: Row, rfm_data: DataFrame, output_dir: str) -> None:
-    """Write the overview as one nested document, and the customers as JSON Lines beside it."""
+def write_dashboard(overview: Row, rfm_data: DataFrame, countries: DataFrame, output_dir: str) -> None:
+    """Write the overview as one nested document, and what it doesn't list as JSON Lines beside it."""
+    spark = rfm_data.sparkSession
     rfm_data.write.json(f"{output_dir}/{RFM_DATA}", mode="overwrite", ignoreNullFields=False)
-    write_document(rfm_data.sparkSession, f"{output_dir}/{OVERVIEW}", overview.asDict(recursive=True))
+    if overview.country_data is None:
+        countries.write.json(f"{output_dir}/{COUNTRIES}", mode="overwrite")
+    elif exists(spark, f"{output_dir}/{COUNTRIES}"):
+        countries.where("false").write.json(f"{output_dir}/{COUNTRIES}", mode="overwrite")
+    write_document(spark, f"{output_dir}/{OVERVIEW}", overview.asDict(recursive=True))
 
 
-def read_dashboard(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The overview and the customers of a published dashboard."""
-    return (
-        spark.read.json(f"{output_dir}/{OVERVIEW}", ddl(OVERVIEW_SCHEMA), multiLine=True, mode="FAILFAST"),
-        spark.read.json(f"{output_dir}/{RFM_DATA}", ddl(RFM_DATA_SCHEMA), mode="FAILFAST"),
-    )
+def read_dashboard(spark: SparkSession, output_dir: str) -> Dashboard:
+    """A published dashboard, with its declared schemas."""
+
+    def read(name: str, schema: Schema) -> DataFrame:
+        return spark.read.json(f"{output_dir}/{name}", ddl(schema), multiLine=name == OVERVIEW, mode="FAILFAST")
+
+    countries = read(COUNTRIES, COUNTRY_SCHEMA) if exists(spark, f"{output_dir}/{COUNTRIES}") else None
+    return Dashboard(read(OVERVIEW, OVERVIEW_SCHEMA), read(RFM_DATA, RFM_DATA_SCHEMA), countries)
 
 
 def write_quality_report(spark: SparkSession, report: Row, output_dir: str) -> None:

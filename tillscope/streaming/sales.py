@@ -7,20 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.functions.dates import from_clock_seconds, parse_invoice_date, whole_days_between
 from tillscope.functions.sql import timestamp
+from tillscope.operators.dashboard import COUNTRY_SCHEMA
 from tillscope.operators.rollups import Rollup
 from tillscope.runtime.scratch import cached
-from tillscope.schemas import Schema, ddl
+from tillscope.schemas import ddl
 from tillscope.sources.keyed_table import KeyedTable
 from tillscope.streaming.once import line_facts, running_rollup
 from tillscope.streaming.queries import UNTIL_CAUGHT_UP, Trigger, append_to, start, upsert_into
 
-COUNTRY_FIGURES: Schema = {
-    "country": "string",
-    "transaction_count": "bigint",
-    "customer_count": "bigint",
-    "total_sales": "double",
-}
-
 
 def _hour_as_instant(moment: str) -> str:
     """Watermarks need instants, so a wall-clock hour is read as UTC, which has no gaps."""
@@ -64,7 +58,7 @@ def read_customer_metrics(spark: SparkSession, output_dir: str, as_of: datetime)
 def track_countries(feed: DataFrame, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
     """Republish the figures of all countries as JSON after every micro-batch."""
     path = f"{output_dir}/country_data"
-    figures = running_rollup(line_facts(feed, _PER_COUNTRY), _PER_COUNTRY).selectExpr(*COUNTRY_FIGURES)
+    figures = running_rollup(line_facts(feed, _PER_COUNTRY), _PER_COUNTRY).selectExpr(*COUNTRY_SCHEMA)
 
     def republish(countries: DataFrame, _batch_id: int) -> None:
         # Counting runs the micro-batch first, so the old figures stay up until the new ones are ready.
@@ -77,7 +71,7 @@ def track_countries(feed: DataFrame, output_dir: str, trigger: Trigger = UNTIL_C
 
 def read_country_figures(spark: SparkSession, output_dir: str) -> DataFrame:
     """The country figures that were published last."""
-    return spark.read.json(f"{output_dir}/country_data", ddl(COUNTRY_FIGURES))
+    return spark.read.json(f"{output_dir}/country_data", ddl(COUNTRY_SCHEMA))
 
 
 def track_hours(
