@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import copy_with_odd_rows
 from tillscope.runtime.session import build_session
 
 pytest.register_assert_rewrite("tests.comparison", "tests.kmeans_laws")
@@ -31,15 +32,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    """About 6,000 invoice lines and 800 customers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def small_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """About 6,000 invoice lines and 800 customers, with awkward rows added."""
+    return copy_with_odd_rows(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", tmp_path_factory.mktemp("small"))
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
+def medium_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Ten times that, which is more customers than a k-means grid has cells."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return copy_with_odd_rows(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", tmp_path_factory.mktemp("medium"))
 
 
 @pytest.fixture

@@ -59,7 +59,7 @@ ODD_CUSTOMERS = [
 ]
 
 
-def copy_with_odd_rows(source: str, target: Path) -> str:
+def copy_with_odd_rows(source: Path, target: Path) -> str:
     """Copy a folder of tables, appending the odd rows."""
     additions = {
         "invoice_lines": ODD_LINES,
@@ -76,7 +76,7 @@ def copy_with_odd_rows(source: str, target: Path) -> str:
         ],
         "category_rules": [{"rule_no": -1, "keyword": "${env:home} \\ '", "category": "It's ${odd}"}],
     }
-    for path in Path(source).glob("*.parquet"):
+    for path in source.glob("*.parquet"):
         if path.stem not in additions:
             shutil.copyfile(path, target / path.name)
             continue

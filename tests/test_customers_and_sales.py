@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import line, rows, sold
 from tests.comparison import assert_same_rows, run_sql
-from tillscope.operators import cleaning, customers, products, sales
+from tillscope.operators import cleaning, customers, products, sales, sketches
 from tillscope.plans.sales import MONTHLY_LINES_SQL, approx_dashboard_counts
 from tillscope.runtime.frames import small_table
 from tillscope.schemas import MissingColumnsError
@@ -65,6 +65,12 @@ def test_a_long_rule_table_is_joined_with_the_same_result(spark, small_dir, monk
     assert rows(products.categorize(lines, given.limit(0)).select("category").distinct()) == [("Others",)]
 
 
+def test_a_sketch_counts_a_blank_customer_once_across_months(spark):
+    lines = sold(spark, line(CustomerID=" "), line(CustomerID=" ", InvoiceDate="4/1/2024 0:00", StockCode="a"), line())
+    overall = sketches.estimate_counts(sketches.sales_sketches(lines)).where("Country = 'All' AND sales_month = 'All'")
+    assert rows(overall) == [("All", "All", 3, 3.0, 2, 1, 2)]
+
+
 def test_sketched_counts_are_within_five_percent_at_every_level(spark, medium_dir):
     exact = run_sql(
         medium_dir,

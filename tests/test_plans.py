@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.odd_tables import copy_with_odd_rows
 from tillscope import plans
 
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -23,16 +22,11 @@ def _queries_with_sql():
 
 
 @pytest.fixture(scope="module")
-def odd_dir(small_dir, tmp_path_factory):
-    return copy_with_odd_rows(small_dir, tmp_path_factory.mktemp("tables"))
-
-
-@pytest.fixture(scope="module")
-def outcomes(request, spark, odd_dir):
+def outcomes(request, spark, small_dir):
     """The rows and plan of each selected query. Small queries mostly wait, so a few run at a time."""
 
     def run(query):
-        result = query(spark, odd_dir)
+        result = query(spark, small_dir)
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
@@ -42,7 +36,7 @@ def outcomes(request, spark, odd_dir):
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_agrees_with_its_sql(outcomes, odd_dir, query, sql):
+def test_query_agrees_with_its_sql(outcomes, small_dir, query, sql):
     rows, plan = outcomes[query].result()
-    assert_same_rows(rows, run_sql(odd_dir, sql))
+    assert_same_rows(rows, run_sql(small_dir, sql))
     assert not [node for node in UNSCALABLE_NODES if node in plan]

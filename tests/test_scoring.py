@@ -74,6 +74,16 @@ def test_approximate_scores_differ_only_next_to_an_edge(spark, medium_dir):
         assert approximate.loc[clear, score].equals(exact.loc[clear, score])
 
 
+def test_approximate_scores_keep_the_rules_for_ties_gaps_and_empty_metrics(spark):
+    customers = metrics(spark, zip([1, 1, 1, 1, 60, 193, math.nan], [2, 2, 2, 2, 2, 2, math.inf], [None] * 7))
+    assert rows(scoring.score_approximately(customers), "CustomerID", "R_score", "F_score", "M_score") == [
+        *((number, 1, 3, None) for number in range(4)),
+        (4, 2, 3, None),
+        (5, 4, 3, None),
+        (6, None, None, None),
+    ]
+
+
 def test_the_lowest_matching_rule_wins_and_an_inverted_range_matches_nobody(spark):
     rules = small_table(
         spark,

@@ -66,6 +66,13 @@ def parse_dates(lines: DataFrame) -> DataFrame:
     return lines.withColumn("InvoiceDate", F.expr(dates.parse_invoice_date("InvoiceDate")))
 
 
+def keep_dated(lines: DataFrame, exempt: str = "false") -> DataFrame:
+    """As `parse_dates`, without the lines whose date is unreadable, unless they are `exempt`."""
+    # Spark pushes no filter through an explode. Pushed down, it would parse every date twice.
+    parsed = lines.withColumn("InvoiceDate", F.expr(f"explode(array({dates.parse_invoice_date('InvoiceDate')}))"))
+    return parsed.where(f"{exempt} OR InvoiceDate IS NOT NULL")
+
+
 def normalize_ids(lines: DataFrame) -> DataFrame:
     """Give every spelling of a customer's ID the same form."""
     return lines.withColumn("CustomerID", F.expr(text.normalize_customer_id("CustomerID")))
@@ -120,7 +127,7 @@ def valid_lines(raw: DataFrame, exempt: str = "false") -> DataFrame:
     Rows that meet the condition `exempt` are never dropped.
     """
     plausible = raw.where(f"{exempt} OR {_is_plausible_sale()} AND {is_finite('UnitPrice')}")
-    return enrich(parse_dates(plausible)).where(f"{exempt} OR InvoiceDate IS NOT NULL")
+    return enrich(keep_dated(plausible, exempt))
 
 
 def unfenced_lines(raw: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
@@ -133,14 +140,12 @@ def unfenced_lines(raw: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> Dat
     lines = enrich(_distinct_sales(raw, {**schemas.INVOICE_LINE, **extras}))
     wanted = {*columns, "InvoiceDate", "Quantity", "UnitPrice"} - {"TotalAmount"}
     stored = materialize(lines.selectExpr(*(quoted(name) for name in lines.columns if name in wanted)), "lines")
-    # Any earlier, this filter would be pushed below the shuffle and parse every date twice.
-    return add_line_amount(stored.where("InvoiceDate IS NOT NULL"))
+    return add_line_amount(stored)
 
 
 def unfenced_price_points(raw: DataFrame) -> DataFrame:
     """The `price_points` of those lines, for when only the fences are wanted. No line is stored."""
-    points = price_points(_distinct_sales(raw), weight="int(InvoiceDate IS NOT NULL)")
-    return materialize(points.where("lines > 0"), "price-points")
+    return materialize(price_points(_distinct_sales(raw)), "price-points")
 
 
 def apply_fences(lines: DataFrame) -> DataFrame:
@@ -160,7 +165,7 @@ def clean_transactions(raw: DataFrame, extra_columns: Sequence[str] = ()) -> Dat
 
 
 def _distinct_sales(raw: DataFrame, schema: schemas.Schema = schemas.INVOICE_LINE) -> DataFrame:
-    return parse_dates(drop_duplicates(schemas.conform(raw, schema)).where(_is_plausible_sale(schema)))
+    return keep_dated(drop_duplicates(schemas.conform(raw, schema)).where(_is_plausible_sale(schema)))
 
 
 def _is_plausible_sale(schema: schemas.Schema = schemas.INVOICE_LINE) -> str:
