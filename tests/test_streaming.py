@@ -11,6 +11,7 @@ from tillscope.operators.clustering.model import ClusterModel
 from tillscope.operators.outliers import Fence
 from tillscope.plans.streams import stream_kmeans_update
 from tillscope.schemas import FEED_MESSAGE, SCALED_METRICS
+from tillscope.sources import keyed_table
 from tillscope.streaming import baskets, clusters, lines, sales
 from tillscope.streaming.queries import run_to_end, watch_parquet
 from tillscope.streaming.replay import in_waves, replay
@@ -63,6 +64,27 @@ def test_hourly_sales_set_late_rows_aside_and_outlast_a_misdated_line(spark, tmp
     assert started[0].lastProgress["eventTime"]["watermark"].startswith("2024-03-04")
 
 
+def test_a_closed_hour_leaves_the_state_but_stays_in_the_table_and_its_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 2)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    stream = watch_parquet(spark, str(landing), FEED_MESSAGE)
+    hours, late_rows = sales.track_hours(stream, str(tmp_path), trigger={"processingTime": "200 milliseconds"})
+    try:
+        for month in (3, 4, 5):
+            sale = message(datetime(2024, month, 7, 10), InvoiceDate=f"{month}/7/2024 9:05")
+            feed(spark, sale).write.parquet(str(landing), mode="append")
+            hours.processAllAvailable()
+    finally:
+        hours.stop()
+        late_rows.stop()
+    last_batch = [progress for progress in hours.recentProgress if progress["numInputRows"]][-1]
+    assert sorted(operator["numRowsRemoved"] for operator in last_batch["stateOperators"]) == [1, 2]
+    assert rows(sales.read_hourly_sales(spark, str(tmp_path))) == [
+        (datetime(2024, month, 7, 9), 1, 1.0, 1) for month in (3, 4, 5)
+    ]
+
+
 def test_an_earlier_copy_that_is_read_later_corrects_the_basket(spark, tmp_path):
     days = [SOLD_AT + timedelta(days=day) for day in range(4)]
     waves = [
