@@ -1,6 +1,7 @@
 """Keyed tables, and the store that weekly loads are merged into."""
 
 import math
+import shutil
 from datetime import datetime
 
 import pytest
@@ -36,6 +37,10 @@ def test_the_latest_committed_version_of_a_row_wins_across_snapshots(spark, tmp_
     (tmp_path / "table/version=3/_SUCCESS").unlink()
     assert rows(table.read(), "key") == [("a",), ("c",), ("d",)]
 
+    for expired in (0, 1):
+        shutil.rmtree(tmp_path / f"table/version={expired}")
+    assert (table.next_version(), table.read().count()) == (3, 3)
+
 
 def test_lines_are_inserted_once_and_null_is_not_nan(spark, tmp_path):
     store = InvoiceStore(spark, str(tmp_path))

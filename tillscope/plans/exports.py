@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.jobs.ingest import load_exports
 from tillscope.runtime.scratch import scratch_folder
+from tillscope.runtime.skew import use_all_cores
 from tillscope.schemas import CUSTOMER_METRICS, INVOICE_LINE
 from tillscope.sources import customer_csv, deliveries, tables
 from tillscope.sources.csv_records import MISSING_TOKENS
@@ -18,7 +19,8 @@ def unpacked_exports(spark: SparkSession, data_dir: str) -> str:
 
 def exported_customers(spark: SparkSession, data_dir: str) -> str:
     """Write the customer table as formatted CSV, and return its path."""
-    return customer_csv.write_customers(tables.customer_metrics(spark, data_dir), scratch_folder(spark, "export"))
+    customers = use_all_cores(tables.customer_metrics(spark, data_dir))
+    return customer_csv.write_customers(customers, scratch_folder(spark, "export"))
 
 
 def scan_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:

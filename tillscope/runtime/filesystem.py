@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 import uuid
 from typing import Any
 
@@ -27,6 +28,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """The numbers of a folder's `column=<number>` children, in ascending order.
+
+    The listing leaves the JVM as one text, because a call per child is slow for thousands.
+    """
+    file_system, location = resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    return sorted(map(int, re.findall(rf"/{column}=(\d+)[,\]]", spark._jvm.java.util.Arrays.toString(children))))
+
+
 def require_path(spark: SparkSession, path: str) -> None:
     """Stop before any work is done if an input is absent."""
     if not exists(spark, path):

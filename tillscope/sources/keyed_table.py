@@ -1,13 +1,11 @@
 """Upserts on plain Parquet: each version is a folder that holds only the rows it changed."""
 
-from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.runtime.filesystem import exists
+from tillscope.runtime.filesystem import exists, partition_numbers
 from tillscope.runtime.skew import candidates
 
 # Every so many versions the whole table is written, which bounds the folders that a read merges.
@@ -27,13 +25,11 @@ class KeyedTable:
     keys: Sequence[str]
 
     def next_version(self) -> int:
-        """The number of committed versions, found by bisection because a stream makes very many."""
-
-        def is_absent(version: int) -> bool:
-            return not exists(self.spark, f"{self._folder(version)}/_SUCCESS")
-
-        limit = next(2**power for power in count() if is_absent(2**power))
-        return bisect_left(range(limit), True, key=is_absent)
+        """One more than the latest committed version, or 0 for a new table."""
+        for version in reversed(partition_numbers(self.spark, self.path, "version")):
+            if exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
+                return version + 1
+        return 0
 
     def upsert(self, rows: DataFrame, version: int, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace `rows`, and delete the given keys. All other rows stay as they are."""
