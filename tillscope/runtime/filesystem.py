@@ -37,7 +37,8 @@ def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int
     if not file_system.exists(location):
         return []
     children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    return sorted(map(int, re.findall(rf"/{column}=(\d+)[,\]]", spark._jvm.java.util.Arrays.toString(children))))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)
+    return sorted(int(number) for number in re.findall(rf"/{column}=(\d+)[,}}]", listing))
 
 
 def require_path(spark: SparkSession, path: str) -> None:
