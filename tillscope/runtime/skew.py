@@ -13,8 +13,9 @@ MAX_BROADCAST_BYTES = 48 << 20
 FILTER_WORDS = 1 << 22
 # One task reads all of a single file below this size, so no shuffle can make a larger task of it.
 MIN_PROBED_BYTES = 8 << 20
+# The share of the rows from which the sizes of keys are estimated.
+PROBE_FRACTION = 0.01
 
-_PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 100
 
 
@@ -45,10 +46,15 @@ def hot_key_condition(table: DataFrame, keys: Sequence[str]) -> str | None:
     """
     if estimated_bytes(table) < MIN_PROBED_BYTES and len(table.inputFiles()) <= 1:
         return None
+    return hot_keys_in(table.select(*map(quoted, keys)).sample(PROBE_FRACTION, seed=0), keys)
+
+
+def hot_keys_in(probe: DataFrame, keys: Sequence[str]) -> str | None:
+    """As `hot_key_condition`, for a caller that can draw the probe more cheaply than from the finished rows."""
     key_hash = _hash_of(keys)
-    most = 4 * task_count(table.sparkSession)
-    probe = table.selectExpr(f"{key_hash} AS key_hash").sample(_PROBE_FRACTION, seed=0)
-    hits = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).take(most + 1))
+    most = 4 * task_count(probe.sparkSession)
+    counts = probe.selectExpr(f"{key_hash} AS key_hash").rollup("key_hash").count()
+    hits = dict(counts.orderBy(F.desc("count")).take(most + 1))
     threshold = max(_MIN_PROBE_HITS, hits.pop(None, 0) / most)
     hot = [f"{key}L" for key, count in hits.items() if count >= threshold]
     return f"{key_hash} IN ({', '.join(hot)})" if hot else None
@@ -74,6 +80,11 @@ def count_copies(table: DataFrame, cluster_by: str) -> DataFrame:
     return counted(table.where(f"NOT {hot}").repartition(cluster_by)).union(counted(table.where(hot)))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a side of a join for broadcast if it measures small; otherwise it is shuffled as usual."""
+    return F.broadcast(table) if _measured_bytes(table) <= MAX_BROADCAST_BYTES else table
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a lookup with one row per key to rows whose keys may be badly skewed.
 
@@ -122,9 +133,14 @@ def candidates(stored: DataFrame, probe: DataFrame, columns: Sequence[str]) -> D
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    """The size in memory of a table of numbers and text: a word per field and two per row, plus the text."""
-    text = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
-    return table.selectExpr(f"sum({' + '.join([f'{8 * len(table.columns) + 16}L', *text])})").first()[0] or 0
+    """The size in memory of a table of numbers, text and arrays of numbers, with a word per field and two per row."""
+    parts = [f"{8 * len(table.columns) + 16}L"]
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            parts.append(f"coalesce(octet_length({quoted(name)}), 0)")
+        elif kind.startswith("array"):
+            parts.append(f"8L * coalesce(array_size({quoted(name)}) + 2, 0)")
+    return table.selectExpr(f"sum({' + '.join(parts)})").first()[0] or 0
 
 
 def _hash_of(columns: Sequence[str]) -> str:
