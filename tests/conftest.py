@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import copy_with_odd_rows
+from tests.scalable_plans import checking_every_write
 from tillscope.runtime.session import build_session
 
 pytest.register_assert_rewrite("tests.comparison", "tests.kmeans_laws")
@@ -27,20 +28,29 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.log.level": "ERROR",
         },
     )
-    yield session
+    with checking_every_write():
+        yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def small_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+def tables_root() -> Path:
+    """The folder that holds the tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_dir(tables_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     """About 6,000 invoice lines and 800 customers, with awkward rows added."""
-    return copy_with_odd_rows(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", tmp_path_factory.mktemp("small"))
+    return copy_with_odd_rows(tables_root / "sf0.001", tmp_path_factory.mktemp("small"))
 
 
 @pytest.fixture(scope="session")
-def medium_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """Ten times that, which is more customers than a k-means grid has cells."""
-    return copy_with_odd_rows(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", tmp_path_factory.mktemp("medium"))
+def medium_dir(tables_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Ten times that."""
+    return copy_with_odd_rows(tables_root / "sf0.01", tmp_path_factory.mktemp("medium"))
 
 
 @pytest.fixture
