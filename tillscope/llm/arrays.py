@@ -6,20 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The increment and the two multipliers of the SplitMix64 generator.
-_GAMMA, _FIRST_MULTIPLIER, _SECOND_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
-
-
-def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A 64-bit hash of each integer. Each seed gives another one-to-one function."""
-    mixed = values.astype(np.uint64) + np.uint64((seed + 1) * _GAMMA % 2**64)
-    mixed ^= mixed >> 30
-    mixed *= np.uint64(_FIRST_MULTIPLIER)
-    mixed ^= mixed >> 27
-    mixed *= np.uint64(_SECOND_MULTIPLIER)
-    mixed ^= mixed >> 31
-    return mixed
-
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by the end of the last."""

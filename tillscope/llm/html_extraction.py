@@ -117,7 +117,8 @@ def weights_from(counts: Mapping[tuple[str, bool], int]) -> Weights:
 def _kind(token: Token) -> str:
     element = token.element
     if token.text is None:
-        return element.tag if element.tag in BLOCK_TAGS or element.tag == "a" else INLINE_TAG
+        is_bare_link = element.tag == "a" and not element.parent.words
+        return element.tag if element.tag in BLOCK_TAGS or is_bare_link else INLINE_TAG
     return LINK_WORD if element.in_link and not element.in_headline else WORD
 
 

@@ -133,6 +133,10 @@ class _Reader(HTMLParser):
             elif not element.in_link:
                 element.words += token.words
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip `<![...>` as browsers do; the base class raises on any keyword that it doesn't know."""
+        return self.parse_bogus_comment(start, report)
+
     def _add_tag(self, element: Element) -> None:
         if not element.unseen:
             self._block_no += element.tag in BLOCK_TAGS

@@ -9,7 +9,8 @@ from fractions import Fraction
 
 import numpy as np
 
-from tillscope.llm.arrays import owners_of, ranges, scramble
+from tillscope.functions.hashing import scramble
+from tillscope.llm.arrays import owners_of, ranges
 
 _FEISTEL_ROUNDS = 6
 

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillscope.llm.arrays import bounds_of, byte_rows, covered, factorize, owners_of, ranges, scramble
+from tillscope.functions.hashing import scramble
+from tillscope.llm.arrays import bounds_of, byte_rows, covered, factorize, owners_of, ranges
 from tillscope.llm.compact_windows import WALL, compact_windows
 from tillscope.llm.corpus import Columns
 from tillscope.llm.words import split_words, window_hashes, word_offsets

@@ -11,7 +11,8 @@ number of agreements obeys Chernoff bounds as for independent min-hashes, even f
 
 import numpy as np
 
-from tillscope.llm.arrays import owners_of, scramble
+from tillscope.functions.hashing import scramble
+from tillscope.llm.arrays import owners_of
 
 EMPTY = np.iinfo(np.uint64).max
 

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillscope.llm.arrays import bounds_of, byte_rows, factorize, owners_of, ranges, scramble, sliding
+from tillscope.functions.hashing import scramble
+from tillscope.llm.arrays import bounds_of, byte_rows, factorize, owners_of, ranges, sliding
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
