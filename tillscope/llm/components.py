@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     while True:
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        shares = edges.repartitionByRange(tasks, "root", "node")
+        shares = edges.coalesce(1) if tasks == 1 else edges.repartitionByRange(tasks, "root", "node")
         stars = materialize(shares.mapInArrow(_contract, "node long, root long"), "stars")
         if tasks == 1 or _are_disjoint(stars):
             return stars
