@@ -29,7 +29,9 @@ def test_words_and_their_offsets_follow_the_pattern(texts):
 @given(TEXTS, st.integers(1, 8))
 def test_shingles_are_equal_exactly_where_their_words_are(texts, width):
     sequences = [words_of(text) for text in texts]
-    expected = [tuple(words[at : at + width]) for words in sequences if words for at in range(max(1, len(words) - width + 1))]
+    expected = [
+        tuple(words[at : at + width]) for words in sequences if words for at in range(max(1, len(words) - width + 1))
+    ]
     words = split_words(pa.array(texts, pa.string()))
     for values, _ in (words.shingle_codes(width), words.shingle_hashes(width)):
         assert len(set(zip(values, expected, strict=True))) == len(set(values)) == len(set(expected))
@@ -51,7 +53,10 @@ def test_the_suffix_array_finds_every_occurrence(text, patterns):
     codes = [np.array(list(map(ord, characters)), np.uint32) for characters in (text, "".join(patterns))]
     found = occurrences(*codes, np.cumsum([0, *map(len, patterns)]))
     assert sorted(zip(*found)) == [
-        (at, number) for at in range(len(text)) for number, pattern in enumerate(patterns) if pattern and text.startswith(pattern, at)
+        (at, number)
+        for at in range(len(text))
+        for number, pattern in enumerate(patterns)
+        if pattern and text.startswith(pattern, at)
     ]
 
 

@@ -26,7 +26,9 @@ def test_dropping_keeps_all_columns_and_counts_a_repeated_row_once(spark):
     table = documents(spark, [(1, "a b"), (1, "a b"), (2, "ab"), (None, "lost"), (3, "c"), (3, "d")])
     kept = drop_exact_copies(table)
     assert kept.columns == table.columns
-    assert sorted((row.doc_id, row.text, row.kept) for row in kept.collect()) == [(1, "a b", "clash"), (3, "d", "clash")]
+    assert sorted(
+        (row.doc_id, row.text, row.kept) for row in kept.collect()
+    ) == [(1, "a b", "clash"), (3, "d", "clash")]
 
 
 def test_normalisation_and_merit_can_be_chosen(spark):

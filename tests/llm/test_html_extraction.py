@@ -4,25 +4,37 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tillscope.llm.html_extraction import WORD_KINDS, best_run, extract_main_text, fit_token_weights, main_text, weights_from
+from tillscope.llm.html_extraction import (
+    WORD_KINDS,
+    best_run,
+    extract_main_text,
+    fit_token_weights,
+    main_text,
+    weights_from,
+)
 from tillscope.runtime.frames import small_table
 
 LONG = " ".join(["Plenty of running prose"] * 12)
-BODY = f"<h1>The  title</h1><p><b>Fish &amp; chi</b>ps,\n caf&#233; <a href='/a>b'>link</a>.<br><p>{LONG}</p><p>End.</p>"
+OPENING = "<p><b>Fish &amp; chi</b>ps,\n caf&#233; <a href='/a>b'>link</a>.<br>"
+BODY = f"<h1>The  title</h1>{OPENING}<p>{LONG}</p><p>End.</p>"
 TEXT = f"The title\nFish & chips, café link.\n{LONG}\nEnd."
 HEAD = "<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style><script>t='</p><p>code'</script></head><body>"
 LINKS = "<ul>" + "<li><a href='/x'>Some other page</a></li>" * 5 + "</ul>"
 COMMENTS = f"<div><span>Reader</span><p>{LONG}</p></div>"
+SCRAPS = "< > </ <! <![ <? <!-- --> <p> </p> <li> <a <h1> <nav> <script> <br/> & &# &#x 99999999 ; ' = x".split()
 
 PAGES = {
-    "semantic": f"{HEAD}<nav>{LINKS}</nav><!-- <p>no --><div class=ad>Buy now</div><article>{BODY}</article><footer>{LONG}",
-    "named": f"{HEAD}<div id=cookieNotice>{LONG}</div><div class='post'>{BODY}</div><div class=comments>{COMMENTS * 3}</div>",
+    "semantic": f"{HEAD}<nav>{LINKS}</nav><!-- <p>no --><div class=ad>Buy now</div>"
+    f"<article>{BODY}</article><footer>{LONG}",
+    "named": f"{HEAD}<div id=cookieNotice>{LONG}</div><div class='post'>{BODY}</div>"
+    f"<div class=comments>{COMMENTS * 3}</div>",
     "anonymous": f"{HEAD}<div>{LINKS}</div><div><p>We use cookies here</p></div><div>{BODY}</div><div>{COMMENTS}</div>",
     "flat": f"{HEAD}{LINKS}{BODY}{LINKS}<div>Imprint</div>",
     "table": f"{HEAD}<table><tr><td>{LINKS}<td>{BODY}<td>Small print</table>",
     "wrapped in a form": f"{HEAD}<form><div class='with-sidebar'><main>{BODY}</main><aside>{LONG}</aside></div></form>",
-    "comments in the article": f"<article>{BODY}<section id=comments><article>{COMMENTS * 4}</article></section></article>",
-    "teasers": f"<header><h1>Site</h1><p>A motto</p></header><article>{BODY}</article><article><p>Read on</p></article>",
+    "comments within": f"<article>{BODY}<section id=comments><article>{COMMENTS * 4}</article></section></article>",
+    "teasers": f"<header><h1>Site</h1><p>A motto</p></header><article>{BODY}</article>"
+    "<article><p>Read on</p></article>",
     "furniture within": "<article>"
     + BODY.replace("<p>End", f"<aside>{LINKS * 9}</aside><p class=promo>Sale<form>Mail<input></form><p hidden>x<p>End")
     + "</article>",
@@ -31,7 +43,9 @@ PAGES = {
 
 @pytest.fixture(scope="module")
 def weights(spark):
-    return fit_token_weights(small_table(spark, enumerate([PAGES["semantic"]] * 20 + [None]), "page_id long, html string"))
+    return fit_token_weights(
+        small_table(spark, enumerate([PAGES["semantic"]] * 20 + [None]), "page_id long, html string")
+    )
 
 
 @pytest.mark.parametrize("layout", PAGES)
@@ -68,6 +82,6 @@ def test_the_linear_scan_finds_the_best_run(scores):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? <!-- --> <p> </p> <li> <a <h1> <nav> <script> <br/> & &# &#x 99999999 ; ' = x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_is_no_error(parts):
     assert "\n\n" not in main_text("".join(parts), weights_from({}))

@@ -26,7 +26,11 @@ def test_each_key_gives_a_permutation(size):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 200), st.floats(0, 3)), min_size=1, max_size=5), st.integers(4, 30), st.integers(3, 9))
+@given(
+    st.lists(st.tuples(st.integers(0, 200), st.floats(0, 3)), min_size=1, max_size=5),
+    st.integers(4, 30),
+    st.integers(3, 9),
+)
 def test_a_schedule_meets_every_quota_without_repeats_within_an_epoch(sources, block_words, shard_blocks):
     sizes, quotas = np.array([(size, int(size * epochs)) for size, epochs in sources]).T
     schedule = Schedule(sizes, quotas, block_words, shard_blocks, seed=1)
@@ -43,8 +47,13 @@ def test_usage_blocks_and_documents_tell_of_the_same_words(spark):
     generator = random.Random(11)
     weights, options = {"hot": 1, "b": 2, "tiny": 3, None: 2, "blank": 1}, MixSettings(block_words=32, shard_blocks=20)
     sources = ["hot"] * 60 + ["b"] * 25 + [None] * 20 + ["tiny", "unweighted"]
-    rows = [(no, " \n".join(fresh_words(generator, generator.randrange(90))) + " é ", None, name) for no, name in enumerate(sources)]
-    rows += [(200, None, None, "blank"), (201, " ", None, "b"), (202, " ".join(fresh_words(generator, 3000)), None, "hot")]
+    rows = [
+        (no, " \n".join(fresh_words(generator, generator.randrange(90))) + " é ", None, name)
+        for no, name in enumerate(sources)
+    ]
+    rows += [
+        (200, None, None, "blank"), (201, " ", None, "b"), (202, " ".join(fresh_words(generator, 3000)), None, "hot")
+    ]
     table = documents(spark, [*rows, rows[0], (None, "lost", None, "b")])
     mix = mix_sources(table, weights, options)
 
@@ -54,7 +63,9 @@ def test_usage_blocks_and_documents_tell_of_the_same_words(spark):
         own = [row for row in usage.values() if row.source == name]
         assert sum(row.taken for row in own) == round(own[0].target)
         epochs = own[0].target / own[0].source_size
-        assert all(np.floor(epochs) * row.size <= row.taken <= np.ceil(epochs) * row.size <= 3 * row.size for row in own)
+        assert all(
+            np.floor(epochs) * row.size <= row.taken <= np.ceil(epochs) * row.size <= 3 * row.size for row in own
+        )
     assert by_id(mix_sources(documents(spark, rows[::-1]).repartition(3), weights, options).usage()) == usage
 
     blocks, mixed, texts = mix.blocks().collect(), mix.as_documents(), {row[0]: row[1] for row in rows}
@@ -63,7 +74,9 @@ def test_usage_blocks_and_documents_tell_of_the_same_words(spark):
     in_documents = Counter((doc_id, word) for doc_id, text in excerpts for word in words_of(text))
     pieces = [piece for block in blocks for piece in zip(block.doc_ids, block.texts)]
     assert in_documents == Counter((doc_id, word) for doc_id, text in pieces for word in words_of(text))
-    assert Counter(doc_id for doc_id, _ in in_documents.elements()) == Counter({no: row.taken for no, row in usage.items()})
+    assert Counter(
+        doc_id for doc_id, _ in in_documents.elements()
+    ) == Counter({no: row.taken for no, row in usage.items()})
     assert all(text in texts[doc_id] for doc_id, text in excerpts) and excerpts.count((105, texts[105])) == 3
     assert all(block.n_words == len(words_of(" ".join(block.texts))) <= 32 for block in blocks)
     assert sum(block.n_words < 32 for block in blocks) <= 3 * len(weights)

@@ -25,9 +25,14 @@ def roots_of(nodes, edges):
 
 def brute_force(texts, width):
     words = {doc_id: (text or "").encode().lower().split() for doc_id, text in texts.items()}
-    sets = {i: {tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for i, own in words.items()}
+    sets = {
+        i: {tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))}
+        for i, own in words.items()
+    }
     common = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
-    roots = roots_of(sets, [(a, b) for (a, b), n in common.items() if n and 180 * n >= 80 * (len(sets[a]) + len(sets[b]))])
+    roots = roots_of(
+        sets, [(a, b) for (a, b), n in common.items() if n and 180 * n >= 80 * (len(sets[a]) + len(sets[b]))]
+    )
     return {doc_id: (doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in roots.items()}
 
 
@@ -79,6 +84,8 @@ def test_sketches_fill_every_bin_and_concentrate_on_the_similarity(union):
 
 def test_components_of_chains_and_a_hub_that_span_many_tasks(spark):
     nodes = random.Random(2).sample(range(1000), 70)
-    edges = [*zip(nodes[:20], nodes[1:21]), *zip(nodes[25:35], nodes[26:36]), *((node, nodes[40]) for node in nodes[40:])]
+    edges = [
+        *zip(nodes[:20], nodes[1:21]), *zip(nodes[25:35], nodes[26:36]), *((node, nodes[40]) for node in nodes[40:])
+    ]
     found = connected_components(small_table(spark, edges * 2, "a long, b long"), edges_per_task=25)
     assert sorted(found.collect()) == sorted(item for item in roots_of(nodes, edges).items() if item[0] != item[1])

@@ -18,7 +18,9 @@ from tillscope.llm.passage_matching import PassageRule
 def test_every_subsequence_is_in_the_one_window_of_its_minimum(values, length):
     hashes = np.array([WALL, *values, WALL], np.uint64)
     windows = compact_windows(hashes, length)
-    listed = [(at, value) for value, start, end in zip(windows.value, *windows.starts(length)) for at in range(start, end)]
+    listed = [
+        (at, value) for value, start, end in zip(windows.value, *windows.starts(length)) for at in range(start, end)
+    ]
     minima = [(at, hashes[at : at + length].min()) for at in range(len(hashes) - length + 1)]
     assert listed == [(at, value) for at, value in minima if value != WALL]
     for value, left, _, _, right in zip(*windows):
@@ -34,7 +36,9 @@ def test_exact_and_edited_passages_go_and_all_else_stays(spark):
         return " ".join(fresh_words(generator, 30)) + "\n" + " ".join(words + fresh_words(generator, 20))
 
     bodies = [passage, [word.upper() for word in passage], edited, shortest, shortest, too_short, too_short]
-    texts = dict(enumerate([*map(around, bodies), " ".join(passage), around(fresh_words(generator, 60) * 2), *ODD_TEXTS]))
+    texts = dict(
+        enumerate([*map(around, bodies), " ".join(passage), around(fresh_words(generator, 60) * 2), *ODD_TEXTS])
+    )
     found = by_id(remove_repeated_passages(documents(spark, [*texts.items(), (0, texts[0]), (None, texts[0])])))
 
     removed = {doc_id: row.removed for doc_id, row in found.items() if row.removed}

@@ -59,6 +59,8 @@ def test_the_binomial_tail_is_exact(successes, trials):
 def test_a_step_with_too_many_false_rejections_is_rarely_certified():
     rates = np.linspace(0.006, 0.101, 20)
     holdouts = np.random.default_rng(0).random((1000, 400))
-    steps = np.array([certified_step([(holdout < rate).sum() for rate in rates], 400, 0.05, 0.05) for holdout in holdouts])
+    steps = np.array(
+        [certified_step([(holdout < rate).sum() for rate in rates], 400, 0.05, 0.05) for holdout in holdouts]
+    )
     assert (np.append(0, rates)[steps] > 0.05).mean() <= 0.05
     assert np.median(steps) >= 4

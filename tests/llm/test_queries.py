@@ -34,7 +34,9 @@ def corpus_dir(tables_root, tmp_path_factory):
     }
     for name in TABLES:
         table = pq.read_table(tables_root / "sf0.01" / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(extras[name], table.schema)]), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.concat_tables([table, pa.Table.from_pylist(extras[name], table.schema)]), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -49,27 +51,34 @@ def test_exact_duplicates_equal_their_sql(spark, corpus_dir):
 
 def test_held_out_languages_are_recognized(spark, corpus_dir, given):
     found = by_id(queries.document_languages(spark, corpus_dir))
-    assert {no: row.held_out for no, row in found.items()} == {no: zlib.crc32(str(no).encode()) % 3 == 1 for no in given}
+    assert {no: row.held_out for no, row in found.items()} == {
+        no: zlib.crc32(str(no).encode()) % 3 == 1 for no in given
+    }
     hits = [row.lang_pred == given[no].lang for no, row in found.items() if row.held_out and given[no].lang]
     assert sum(hits) >= 0.98 * len(hits)
 
 
 def test_quality_keeps_good_documents_and_rejects_bad_ones(spark, corpus_dir):
     verdicts = queries.document_quality(spark, corpus_dir).where("NOT base_failed")
-    outcomes = Counter(verdicts.join(read_table(spark, corpus_dir, "labels"), "doc_id").select("quality", "kept").collect())
+    outcomes = Counter(
+        verdicts.join(read_table(spark, corpus_dir, "labels"), "doc_id").select("quality", "kept").collect()
+    )
     assert outcomes[1, False] <= 0.05 * outcomes[1, True]
     assert outcomes[0, False] > outcomes[0, True]
 
 
 def test_page_texts_are_their_articles(spark, corpus_dir):
-    for row in queries.page_texts(spark, corpus_dir).join(read_table(spark, corpus_dir, "pages"), "page_id", "full").collect():
+    pages = queries.page_texts(spark, corpus_dir).join(read_table(spark, corpus_dir, "pages"), "page_id", "full")
+    for row in pages.collect():
         blocks = re.split(r"<[^>]*>", "".join(re.findall(r"(?s)<article>.*</article>", row.html or "")))
         assert row.text == "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
         assert row.n_chars == len(row.text)
 
 
 def test_digests_of_tokens_and_secrets(spark, corpus_dir, given):
-    tokens, secrets = (by_id(query(spark, corpus_dir)) for query in (queries.token_shard_index, queries.document_secrets))
+    tokens, secrets = (
+        by_id(query(spark, corpus_dir)) for query in (queries.token_shard_index, queries.document_secrets)
+    )
     tokenizer, start = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")), 0
     for doc_id, row in sorted(given.items()):
         ids = tokenizer.encode(row.text or "", add_special_tokens=False).ids + [1]
@@ -89,13 +98,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus_dir, given):
     identified, distinct, dissimilar, mixed, encoded = (table.collect() for table in tables[1:])
 
     assert {-1, -2, -3}.isdisjoint(row.doc_id for row in identified) and len(identified) >= 0.98 * len(given)
-    assert sorted("".join(words_of(row.text)) for row in distinct) == sorted({"".join(words_of(row.text)) for row in identified})
+    assert sorted("".join(words_of(row.text)) for row in distinct) == sorted(
+        {"".join(words_of(row.text)) for row in identified}
+    )
     groups = brute_force({row.doc_id: row.text for row in distinct}, 5)
     assert sorted(row.doc_id for row in dissimilar) == sorted(doc_id for doc_id, *_, kept in groups.values() if kept)
     words_before, words_after = (sum(len(words_of(row.text)) for row in rows) for rows in (dissimilar, mixed))
     assert words_after == pytest.approx(words_before, abs=20) and len({row.doc_id for row in mixed}) < len(dissimilar)
     library = SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model"))
-    assert sorted((row.doc_id, row.ids) for row in encoded) == sorted((row.doc_id, library.encode(row.text)) for row in mixed)
+    assert sorted((row.doc_id, row.ids) for row in encoded) == sorted(
+        (row.doc_id, library.encode(row.text)) for row in mixed
+    )
 
 
 @pytest.mark.parametrize(

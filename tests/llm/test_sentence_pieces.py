@@ -26,7 +26,9 @@ def library(path):
 
 def test_ids_and_texts_are_those_of_the_library(path, library):
     model = PieceModel(Path(path).read_bytes())
-    pieces = st.integers(259, 31_999).map(library.id_to_piece) | st.sampled_from([" ", " " * 17, "\n", "aaaaa", "<s>", "<0x41>"])
+    pieces = st.integers(259, 31_999).map(library.id_to_piece) | st.sampled_from(
+        [" ", " " * 17, "\n", "aaaaa", "<s>", "<0x41>"]
+    )
 
     @settings(deadline=None, max_examples=120)
     @given(st.lists(st.lists(pieces).map("".join) | st.text(), max_size=12))
@@ -40,8 +42,12 @@ def test_ids_and_texts_are_those_of_the_library(path, library):
 
 
 def test_every_row_is_encoded_whole_and_decodes_to_its_text(spark, path, library):
-    texts = [*ODD_TEXTS, None, " leading and trailing  ", "own ▁ mark", " ".join(f"w{number}" for number in range(90_000))]
-    encoded = encode_pieces(documents(spark, [(None, text, None, text) for text in texts]), path, keep=["doc_id", "source"])
+    texts = [
+        *ODD_TEXTS, None, " leading and trailing  ", "own ▁ mark", " ".join(f"w{number}" for number in range(90_000))
+    ]
+    encoded = encode_pieces(
+        documents(spark, [(None, text, None, text) for text in texts]), path, keep=["doc_id", "source"]
+    )
     rows = encoded.collect()
     assert len(rows) == len(texts)
     for row in rows:

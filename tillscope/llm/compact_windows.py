@@ -29,7 +29,8 @@ class CompactWindows(NamedTuple):
 
     def starts(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The interval, end exclusive, in which each window's subsequences of exactly `length` start."""
-        return np.maximum(self.left, self.centre - length + 1), np.minimum(self.last_centre, self.right - length + 1) + 1
+        first = np.maximum(self.left, self.centre - length + 1)
+        return first, np.minimum(self.last_centre, self.right - length + 1) + 1
 
 
 def compact_windows(hashes: np.ndarray, length: int) -> CompactWindows:

@@ -15,7 +15,9 @@ from tillscope.llm.arrays import owners_of, ranges
 _FEISTEL_ROUNDS = 6
 
 
-def capped_targets[K](sizes: Mapping[K, int], weights: Mapping[K, float], total: float, max_epochs: float) -> dict[K, float]:
+def capped_targets[K](
+    sizes: Mapping[K, int], weights: Mapping[K, float], total: float, max_epochs: float
+) -> dict[K, float]:
     """Share `total` by weight. No source gives over `max_epochs` times its size; the others share the excess.
 
     A source without a weight gets nothing. If all are at their limit, the targets add up to less than `total`.

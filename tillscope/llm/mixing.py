@@ -99,8 +99,8 @@ def mix_sources(documents: DataFrame, weights: Weights, settings: MixSettings =
     """
     spark, documents = documents.sparkSession, distinct_documents(documents)
     size = f"bigint(regexp_count(coalesce(text, ''), {string(WORD_PATTERN)}))"
-    texts = use_all_cores(documents.select("doc_id", "source", "text"))
-    measured = materialize(texts.selectExpr("bigint(doc_id) AS doc_id", "string(source) AS source", f"{size} AS size"), "sizes")
+    texts = use_all_cores(documents.selectExpr("bigint(doc_id) AS doc_id", "string(source) AS source", "text"))
+    measured = materialize(texts.selectExpr("doc_id", "source", f"{size} AS size"), "sizes")
 
     source_sizes = _source_sizes(measured)
     weights = weights(list(source_sizes)) if callable(weights) else weights
@@ -139,7 +139,8 @@ def _packed(sizes: DataFrame, settings: MixSettings) -> DataFrame:
         .selectExpr("*", f"shiftright(rank, {64 - slice_bits}) AS slice")
     )
     slices = shuffled.groupBy("source_no", "slice").agg(*named(words="sum(size)"))
-    slices = slices.selectExpr("source_no", "slice", "sum(words) OVER (PARTITION BY source_no ORDER BY slice) - words AS base")
+    before_slice = "sum(words) OVER (PARTITION BY source_no ORDER BY slice) - words"
+    slices = slices.selectExpr("source_no", "slice", f"{before_slice} AS base")
     within_slice = "sum(size) OVER (PARTITION BY source_no, slice ORDER BY rank, doc_id) - size"
     return (
         shuffled.join(slices, ["source_no", "slice"])

@@ -40,6 +40,8 @@ from tillscope.runtime.scratch import materialize
 # How many documents of each shingle's list the first wave compares with the others, and the growth per wave.
 _FIRST_WAVE, _WAVE_GROWTH = 8, 16
 
+_SPANS_COMPONENTS = "min(component_id) != max(component_id)"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -83,8 +85,9 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
         texts = keep_documents(documents, involved).selectExpr("doc_id", f"{whole_text()} AS text")
         texts = materialize(texts, "candidate-texts")
 
-        alike_in_size = f"100 * least(n_shingles, first_size) >= {similarity.percent} * greatest(n_shingles, first_size)"
-        pairs = members.where(alike_in_size).select("doc_id", "first_id").distinct()
+        sizes = "n_shingles, first_size"
+        alike_in_size = members.where(f"100 * least({sizes}) >= {similarity.percent} * greatest({sizes})")
+        pairs = alike_in_size.select("doc_id", "first_id").distinct()
         components = connected_components(_confirmed(pairs, texts, similarity))
 
         contested = _contested(members, components)
@@ -120,7 +123,7 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
 def _contested(members: DataFrame, components: DataFrame) -> DataFrame:
     """The documents that share a bucket with an untried one of another component; one for each set of shingles."""
     labelled = _labelled(members.where("bucket_size > 2"), components)
-    buckets = labelled.groupBy("bucket").agg(*named(mixed="min(component_id) != max(component_id)"))
+    buckets = labelled.groupBy("bucket").agg(*named(mixed=_SPANS_COMPONENTS))
     mixed = materialize(buckets.where("mixed").select("bucket"), "mixed-buckets")
     sets = labelled.join(mixed, "bucket", "left_semi").groupBy("component_id", "set_digest")
     return sets.agg(*named(doc_id="min(doc_id)")).select("doc_id", "component_id")
@@ -144,7 +147,7 @@ def _prefix_postings(contested: DataFrame, texts: DataFrame, similarity: Similar
         "doc_id long, component_id long, n_shingles long, shingles array<long>",
     )
     entries = materialize(sets, "contested-sets").selectExpr("* EXCEPT (shingles)", "explode(shingles) AS shingle")
-    shingles = entries.groupBy("shingle").agg(*named(holders="count(*)", mixed="min(component_id) != max(component_id)"))
+    shingles = entries.groupBy("shingle").agg(*named(holders="count(*)", mixed=_SPANS_COMPONENTS))
     shared = materialize(shingles.where("mixed").drop("mixed"), "shared-shingles")
     percent = similarity.percent
     return (
@@ -170,7 +173,8 @@ def _link_in_waves(postings: DataFrame, components: DataFrame, texts: DataFrame,
         links = _confirmed(pairs.distinct(), texts, similarity)
         if not links.isEmpty():
             components = connected_components(components.union(links))
-        postings = postings.where(f"NOT is_pivot AND outsiders > {wave}").select("shingle", "doc_id", "n_shingles", "reach")
+        unfinished = postings.where(f"NOT is_pivot AND outsiders > {wave}")
+        postings = unfinished.select("shingle", "doc_id", "n_shingles", "reach")
         if postings.isEmpty():
             return components
         wave *= _WAVE_GROWTH
@@ -201,10 +205,11 @@ def _with_pivots(postings: DataFrame, wave: int) -> DataFrame:
     )
     open_lists = materialize(lists.where("outsiders > 0 AND smallest <= widest"), "open-lists")
     drawn = f"pmod(xxhash64(doc_id), {2**32}) / {2**32} * outsiders < {wave}"
+    is_pivot = f"doc_id = best_id OR component_id != main_component AND {drawn}"
     marked = (
         postings.join(open_lists, "shingle")
         .where("reach >= smallest AND n_shingles <= widest")
-        .selectExpr(*postings.columns, "outsiders", f"doc_id = best_id OR component_id != main_component AND {drawn} AS is_pivot")
+        .selectExpr(*postings.columns, "outsiders", f"{is_pivot} AS is_pivot")
     )
     return materialize(marked, "pivots")
 

@@ -30,6 +30,7 @@ from tillscope.runtime.scratch import materialize
 from tillscope.runtime.skew import PROBE_FRACTION, attach, broadcast_if_small, hot_keys_in, use_all_cores
 
 _WINDOWS = "min_hash long, doc_id long, start int, end int, centre int, is_tied boolean"
+_SHINGLES = "doc_id long, shingles binary"
 _ALIGNED = "doc_id long, start int, end int, source_id long, shift int"
 _CUT = "doc_id long, n_words long, n_removed_words long, removed array<struct<start: long, end: long>>, text string"
 
@@ -67,8 +68,8 @@ def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
         intervals = materialize(map_chunks(windows, partial(join_intervals, rule=rule), _ALIGNED), "intervals")
 
         involved = intervals.selectExpr("explode(array_compact(array(doc_id, source_id))) AS doc_id").distinct()
-        shingles = map_chunks(keep_documents(texts, involved), partial(pack_shingles, rule=rule), "doc_id long, shingles binary")
-        shingles = materialize(shingles, "shingles")
+        packed = map_chunks(keep_documents(texts, involved), partial(pack_shingles, rule=rule), _SHINGLES)
+        shingles = materialize(packed, "shingles")
         verified = materialize(_verified(intervals.where("source_id IS NOT NULL"), shingles, rule), "verified")
         return verified.union(_equal_runs(intervals.where("source_id IS NULL"), verified, shingles, rule))
 
@@ -86,7 +87,8 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
         return map_chunks(rows, partial(list_windows, rule=rule), _WINDOWS)
 
     hot = hot_keys_in(windows_of(texts.sample(PROBE_FRACTION, seed=0)), ["min_hash"])
-    together = "OVER (PARTITION BY min_hash, salt ORDER BY doc_id, centre ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    all_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    together = f"OVER (PARTITION BY min_hash, salt ORDER BY doc_id, centre {all_rows})"
     met = (
         windows_of(use_all_cores(texts))
         .selectExpr("*", f"IF({hot or 'false'}, doc_id, NULL) AS salt")
@@ -136,7 +138,7 @@ def _verified(candidates: DataFrame, shingles: DataFrame, rule: PassageRule) ->
 
 
 def _equal_runs(doubtful: DataFrame, found: DataFrame, shingles: DataFrame, rule: PassageRule) -> DataFrame:
-    """The doubtful runs outside the passages `found` that an earlier document has word for word, joined into passages."""
+    """The doubtful runs beyond those `found` that an earlier document has word for word, joined into passages."""
     documents = (
         _per_document(doubtful)
         .toDF("doc_id", "doubtful_starts", "doubtful_ends")

@@ -81,7 +81,8 @@ def join_intervals(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
 
     pairs = factorize(owners << 32 | factorize(source)[0])[0]
     agreed_starts, agreed_ends = overlaps(pairs, source != ids[owners], rule.min_agreements)
-    agrees = np.searchsorted(agreed_starts, pairs << 32 | end) > np.searchsorted(agreed_ends, pairs << 32 | start, "right")
+    begun_before_end = np.searchsorted(agreed_starts, pairs << 32 | end)
+    agrees = begun_before_end > np.searchsorted(agreed_ends, pairs << 32 | start, "right")
     _, examples, alignments = np.unique(pairs << 32 | factorize(shift)[0], return_index=True, return_inverse=True)
     starts, ends = overlaps(alignments, agrees, 1)
     examples = examples[starts >> 32]
@@ -112,7 +113,8 @@ def verify(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
     lengths = np.minimum(*(np.diff(bounds) for _, bounds in sides)) // 8
     owners, width = owners_of(lengths), rule.run_shingles
     own, other = (
-        np.frombuffer(data.tobytes(), "<u8")[ranges(bounds[:-1] // 8, lengths)] ^ scramble(owners) for data, bounds in sides
+        np.frombuffer(data.tobytes(), "<u8")[ranges(bounds[:-1] // 8, lengths)] ^ scramble(owners)
+        for data, bounds in sides
     )
     line = ranges(np.arange(len(lengths)) << 32, lengths)
 
@@ -122,7 +124,8 @@ def verify(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
     starts, ends = covered(matching, matching + width)
 
     shared = line[np.isin(own, other)]
-    starts, ends = shared[np.searchsorted(shared, starts)], shared[np.searchsorted(shared, ends) - 1] + rule.shingle_words
+    starts = shared[np.searchsorted(shared, starts)]
+    ends = shared[np.searchsorted(shared, ends) - 1] + rule.shingle_words
     long_enough = ends - starts >= rule.min_words
     starts, ends = starts[long_enough], ends[long_enough]
     found = rows.select(["doc_id", "start", "source_id", "shift"]).take(starts >> 32)

@@ -43,7 +43,8 @@ class PieceModel:
         self.size = library.get_piece_size()
         numbers = list(range(self.size))
         names, is_byte = library.id_to_piece(numbers), library.is_byte(numbers)
-        special = np.any([is_byte, library.is_control(numbers), library.is_unknown(numbers), library.is_unused(numbers)], 0)
+        kinds = (library.is_byte, library.is_control, library.is_unknown, library.is_unused)
+        special = np.any([is_of_kind(numbers) for is_of_kind in kinds], axis=0)
 
         self._spellings = ["" if is_special else name for name, is_special in zip(names, special)]
         self._patterns = code_point_rows(pa.array(self._spellings))
@@ -52,7 +53,10 @@ class PieceModel:
         self._byte_ids = {int(names[number][3:5], 16): number for number in numbers if is_byte[number]}
         self._can_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
 
-        surfaces = [(name.replace(SPACE, " ") or library.decode([number])).encode() for number, name in enumerate(self._spellings)]
+        surfaces = [
+            (name.replace(SPACE, " ") or library.decode([number])).encode()
+            for number, name in enumerate(self._spellings)
+        ]
         for byte, number in self._byte_ids.items():
             surfaces[number] = bytes([byte])
         self._surfaces = pa.array(surfaces, pa.large_binary())
@@ -67,7 +71,8 @@ class PieceModel:
         cuts = np.append(np.flatnonzero(np.diff(bounds[:-1] // _INDEXED_CHARACTERS, prepend=-1)), len(distinct))
         ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for first, end in pairwise(cuts):
-            text = np.insert(characters[bounds[first] : bounds[end]], bounds[first + 1 : end + 1] - bounds[first], _SEPARATOR)
+            word_ends = bounds[first + 1 : end + 1] - bounds[first]
+            text = np.insert(characters[bounds[first] : bounds[end]], word_ends, _SEPARATOR)
             path = self._relax(*self._edges(text))
             path_ids, path_bounds = self._spelled_out(path)
             ids.append(path_ids)
@@ -94,7 +99,8 @@ class PieceModel:
             spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
             is_cut[spaces[np.diff(spaces, prepend=-4) > 3]] = True
         cuts = np.flatnonzero(is_cut)
-        return pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data))), np.searchsorted(cuts, bounds)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        return words, np.searchsorted(cuts, bounds)
 
     def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, end and piece of every edge, by end and then by start."""
@@ -111,7 +117,8 @@ class PieceModel:
         arrivals, origins, can_follow = [_UNREACHED] * (ends[-1] + 1), [0] * (ends[-1] + 1), self._can_follow
         arrivals[0] = self.size + _SEPARATOR
         for first in range(0, len(ends), _RELAXED_AT_ONCE):
-            for start, end, piece in zip(*(column[first : first + _RELAXED_AT_ONCE].tolist() for column in (starts, ends, pieces))):
+            edges = zip(*(column[first : first + _RELAXED_AT_ONCE].tolist() for column in (starts, ends, pieces)))
+            for start, end, piece in edges:
                 if arrivals[end] == _UNREACHED and can_follow(arrivals[start], piece):
                     arrivals[end], origins[end] = piece, start
         path, position = [], len(arrivals) - 1

@@ -106,7 +106,8 @@ def calibrate(signals: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> Cal
 
     def certify(rows: pa.RecordBatch) -> Columns:
         counts = zip(rows["rejected"].to_pylist(), rows["n_good"].to_pylist())
-        return rows["stratum"], [certified_step(rejected, good, risk.false_rejection, level) for rejected, good in counts]
+        steps = [certified_step(rejected, good, risk.false_rejection, level) for rejected, good in counts]
+        return rows["stratum"], steps
 
     strata = materialize(map_chunks(trials.where(is_large), certify, "stratum string, step int"), "certified-steps")
     return Calibration(cutoffs, strata, certified_step(pooled_rejected, pooled_good, risk.false_rejection, level))
@@ -116,7 +117,8 @@ def apply_calibration(signals: DataFrame, calibration: Calibration) -> DataFrame
     """Judge each row of `signals` by the base rule and the cutoffs that are certified for its stratum."""
     return (
         attach(signals, calibration.strata, ["stratum"])
-        .selectExpr("doc_id", *SIGNALS, f"{BASE_RULE} AS base_failed", f"coalesce(step, {calibration.pooled_step}) AS step")
+        .fillna(calibration.pooled_step, "step")
+        .selectExpr("doc_id", *SIGNALS, f"{BASE_RULE} AS base_failed", "step")
         .selectExpr("*", f"CASE WHEN NOT base_failed THEN {_failed_rule(calibration.cutoffs)} END AS failed_rule")
         .selectExpr("*", "NOT base_failed AND failed_rule IS NULL AS kept")
     )

@@ -65,8 +65,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_shard_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards, and read back each one's place, length and checksum."""
-    folder = scratch_folder(spark, "token-shards")
-    write_token_shards(read_table(spark, data_dir, "documents"), folder, tokenizer_file(WORD_VOCABULARY), END_OF_DOCUMENT)
+    documents, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "token-shards")
+    write_token_shards(documents, folder, tokenizer_file(WORD_VOCABULARY), END_OF_DOCUMENT)
     return read_token_shards(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
@@ -112,7 +112,8 @@ def rotating_weights(sources: Sequence[Source]) -> dict[Source, float]:
 
 EXACT_DUPLICATES_SQL = r"""
 WITH texts AS (
-    SELECT doc_id, length(coalesce(text, '')) AS n, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    SELECT doc_id, length(coalesce(text, '')) AS n,
+           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
     FROM documents
 )
 SELECT doc_id,

@@ -1,4 +1,4 @@
-"""SentencePiece ids for whole tables of texts, and texts for tables of ids. Neither direction shuffles a large table."""
+"""SentencePiece ids for whole tables of texts, and texts for tables of ids."""
 
 from collections.abc import Callable, Sequence
 from pathlib import Path

@@ -2,7 +2,7 @@
 
 import json
 from array import array
-from itertools import islice
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -67,11 +67,10 @@ class TokenEncoder:
         return [next(supply) if ids is None else ids for ids in packed]
 
     def _packed(self, texts: list[str]) -> list[bytes]:
-        return [
-            array(self.id_type.char, encoding.ids).tobytes()
-            for start in range(0, len(texts), _CALL_ITEMS)
-            for encoding in self._tokenizer.encode_batch_fast(texts[start : start + _CALL_ITEMS], add_special_tokens=False)
-        ]
+        calls = (
+            self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, _CALL_ITEMS)
+        )
+        return [array(self.id_type.char, encoding.ids).tobytes() for encodings in calls for encoding in encodings]
 
     def _unpacked(self, packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.fromiter(map(len, packed), np.int64, len(packed))

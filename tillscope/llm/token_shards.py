@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.sql import named
 from tillscope.llm.arrays import bounds_of
 from tillscope.llm.corpus import CHUNK_BYTES, Columns, chunks, distinct_documents, map_chunks, per_worker, whole_text
 from tillscope.llm.seekable import SeekableReader, SeekableWriter
