@@ -7,13 +7,13 @@ import pytest
 
 from tests import kmeans_laws as laws
 from tests.builders import UNSCALED, column, metrics, rows
-from tillscope.operators.clustering import reports
+from tillscope.operators.clustering import centre_sets, reports
 from tillscope.operators.clustering.model import ClusterModel, read_centre_set
-from tillscope.operators.clustering.personas import Portrait, portray
+from tillscope.operators.clustering.personas import ACTIONS, Portrait, portray
 from tillscope.operators.clustering.scaling import MetricScale, fit_scaling
 from tillscope.plans.clusters import cluster_silhouette
 from tillscope.runtime.frames import small_table
-from tillscope.schemas import SCALED_METRICS, MissingColumnsError
+from tillscope.schemas import SCALED_METRICS, MissingColumnsError, ddl
 from tillscope.sources import json_reports, tables
 
 
@@ -119,5 +119,32 @@ def test_silhouettes_equal_those_from_all_pairs(spark, small_dir):
 
 def test_the_silhouette_with_twins_a_loner_and_an_empty_cluster(spark):
     points, centres = np.array([(0, 0, 0), (0, 0, 0), (9, 0, 0)]), np.array([(50, 0, 0), (0, 0, 0), (9, 0, 0)])
-    models = {"set": ClusterModel(UNSCALED, dict(enumerate(centres)))}
-    assert rows(reports.silhouettes(metrics(spark, points), models)) == [("set", 2, pytest.approx(2 / 3))]
+    table = small_table(
+        spark, [("set", number, *centre) for number, centre in enumerate(centres)], ddl(centre_sets.CENTRE)
+    )
+    assert rows(centre_sets.silhouettes(metrics(spark, points), UNSCALED, table)) == [("set", 2, pytest.approx(2 / 3))]
+
+
+@pytest.mark.parametrize("sets", [0, 2, 60])
+def test_any_number_of_centre_sets_is_described_in_one_scan(spark, small_dir, sets):
+    customers = tables.customer_metrics(spark, small_dir)
+    places = (f"double(id % 97) AS {name}" for name in SCALED_METRICS)
+    centres = spark.range(100 * sets).selectExpr(
+        "string(id DIV 100) AS centre_set", "int(id % 100) AS cluster_no", *places
+    )
+    described = centre_sets.describe_clusters(customers, UNSCALED, centres)
+    assert described._jdf.queryExecution().sparkPlan().toString().count("FileScan") <= 1
+    sizes = column(described, "size")
+    assert (len(sizes), sum(sizes)) == (100 * sets, sets * customers.count())
+    assert centre_sets.silhouettes(customers, UNSCALED, centres).count() == sets
+
+
+def test_the_wording_of_the_actions():
+    assert ACTIONS == {
+        "Best Customers": "Reward and engage with loyalty programs",
+        "Loyal Customers": "Reward and engage with loyalty programs",
+        "Big Spenders": "Encourage more frequent visits with personalized offers",
+        "Lost Valuable Customers": "Re-engagement campaign with special incentives",
+        "Lost Customers": "Survey to understand churn reasons",
+        "New/Low-Value Customers": "Nurture with entry-level promotions",
+    }

@@ -1,5 +1,6 @@
 """K-means segmentation of customers.
 
-`segmentation` fits a `model`, which `reports`, `personas` and `stability` describe. Beneath
-them, `scaling` prepares the features, and `kmeans`, `lloyd` and `points` do the distributed fit.
+`segmentation` fits a `model`, which `reports`, `centre_sets`, `personas`, `narrative` and `stability`
+describe. Beneath them, `scaling` prepares the features, and `kmeans`, `seeding`, `lloyd`, `per_group`
+and `points` do the distributed fit.
 """

@@ -1,7 +1,7 @@
 """A segmentation that can be applied to any customers: a scaling and numbered centres."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,9 +14,6 @@ from tillscope.operators.clustering.personas import ACTIONS, Portrait, portray
 from tillscope.operators.clustering.scaling import Scaling
 from tillscope.schemas import METRICS, SCALED_METRICS, require_columns
 
-# Centres become part of the query plan, so a table of them is checked against this.
-MAX_CENTRES = 5_000
-
 # The position, from 0, of the first smallest element of the array column `distances`. It is
 # visibly never null: otherwise a join on it would add a null check that repeats all the arithmetic.
 NEAREST_POSITION = "coalesce(int(array_position(distances, array_min(distances))) - 1, 0)"
@@ -93,22 +90,19 @@ class ClusterModel:
         )
 
 
-def read_centre_sets(table: DataFrame) -> dict[str, Centres]:
-    """The centres of each `centre_set` in a table of hand-set centres."""
-    rows = table.select("centre_set", "cluster_no", *SCALED_METRICS).take(MAX_CENTRES + 1)
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"At most {MAX_CENTRES} centres can be applied at once; select fewer sets")
-    sets: dict[str, dict[int, Sequence[float]]] = {}
-    for name, cluster, *centre in rows:
-        if cluster in sets.setdefault(name, {}):
+def numbered_centres(name: str, rows: Iterable[Sequence[float]]) -> Centres:
+    """The centres of one set, from rows of a cluster number and coordinates. No number may repeat."""
+    centres = {}
+    for cluster, *centre in rows:
+        if cluster in centres:
             raise ValueError(f"The centre set {name!r} has two centres numbered {cluster}")
-        sets[name][cluster] = centre
-    return sets
+        centres[cluster] = centre
+    if not centres:
+        raise ValueError(f"There is no centre set {name!r}")
+    return centres
 
 
 def read_centre_set(table: DataFrame, name: str) -> Centres:
-    """The centres of one set, which must exist."""
-    sets = read_centre_sets(table.where(F.col("centre_set") == name))
-    if not sets:
-        raise ValueError(f"There is no centre set {name!r}")
-    return sets[name]
+    """The centres of one `centre_set`, which must exist, in a table of hand-set centres."""
+    chosen = table.where(F.col("centre_set") == name)
+    return numbered_centres(name, chosen.select("cluster_no", *SCALED_METRICS).collect())

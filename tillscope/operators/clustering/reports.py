@@ -1,30 +1,16 @@
-"""Descriptions of a segmentation: sizes, means, spread and how well the clusters separate."""
-
-from collections.abc import Mapping
-from functools import reduce
+"""Descriptions of a segmentation: its means, shares and spread, and what separates the clusters."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.numbers import percentage, squared_distances
-from tillscope.functions.sql import array, double, lookup, named, string
-from tillscope.operators.clustering.model import NEAREST_POSITION, ClusterModel
+from tillscope.functions.numbers import percentage
+from tillscope.functions.sql import named
+from tillscope.operators.clustering.model import ClusterModel
 from tillscope.operators.quantiles import grouped_quantiles
 from tillscope.operators.rfm import metric_statistics
 from tillscope.operators.scoring import metric_values
 from tillscope.runtime.frames import small_table
-from tillscope.schemas import METRICS, SCALED_METRICS, Schema, ddl
-
-Z_SCORES = ("z_recency", "z_frequency", "z_monetary")
-TRAITS = ("recency_trait", "frequency_trait", "spend_trait")
-
-_CENTRE_FACTS: Schema = {
-    "centre_set": "string",
-    "position": "int",
-    "Cluster": "int",
-    **dict.fromkeys((*SCALED_METRICS, *METRICS, *Z_SCORES), "double"),
-    **dict.fromkeys((*TRAITS, "Cluster_Type", "persona"), "string"),
-}
+from tillscope.schemas import METRICS
 
 
 def cluster_summary(clustered: DataFrame) -> DataFrame:
@@ -43,70 +29,6 @@ def segment_distribution(clustered: DataFrame) -> DataFrame:
     )
 
 
-def describe_clusters(customers: DataFrame, models: Mapping[str, ClusterModel]) -> DataFrame:
-    """One row per centre of each named model, empty ones included.
-
-    It has the centre in both units, its type, z-scores, traits and persona, and the size,
-    percentage and inertia of its members.
-    """
-    facts = []
-    for name, model in models.items():
-        for position, (cluster, portrait) in enumerate(model.portraits.items()):
-            place = (*model.centres[cluster], *model.original_centres[cluster], *portrait.z_scores)
-            facts.append((name, position, cluster, *place, *portrait.traits, portrait.cluster_type, portrait.persona))
-    members = (
-        _memberships(customers, models)
-        .groupBy("centre_set", "position")
-        .agg(*named(size="count(*)", inertia="sum(array_min(distances))"))
-    )
-    return (
-        small_table(customers.sparkSession, facts, ddl(_CENTRE_FACTS))
-        .join(F.broadcast(members), ["centre_set", "position"], "left")
-        .fillna(0, ["size", "inertia"])
-        .selectExpr("*", f"{percentage('size', 'sum(size) OVER (PARTITION BY centre_set)')} AS percentage")
-        .drop("position")
-    )
-
-
-def silhouettes(customers: DataFrame, models: Mapping[str, ClusterModel]) -> DataFrame:
-    """The mean silhouette of each model under squared Euclidean distance, over all customers.
-
-    No pairs are needed: the mean squared distance from a point to a cluster's members is its
-    squared distance to their mean plus their variance. So two passes give the exact value.
-    """
-    spread = " + ".join(f"var_pop({name})" for name in SCALED_METRICS)
-    moments = (
-        _memberships(customers, models)
-        .groupBy("centre_set", "position")
-        .agg(*named(size="count(*)", mean=array(f"avg({name})" for name in SCALED_METRICS), spread=spread))
-    )
-    used = sorted(moments.collect())
-
-    def pulls_in(name: str) -> DataFrame:
-        """Per customer, the mean distance to the fellow members and to the nearest other cluster."""
-        clusters = [row for row in used if row.centre_set == name]
-        reach = [f"to_means[{index}] + {double(cluster.spread)}" for index, cluster in enumerate(clusters)]
-        without_self = [double(cluster.size / (cluster.size - 1) if cluster.size > 1 else None) for cluster in clusters]
-        rivals = array(f"IF(home = {index}, NULL, {distance})" for index, distance in enumerate(reach))
-        placed = _memberships(customers, {name: models[name]}).selectExpr(
-            "centre_set",
-            f"{squared_distances(SCALED_METRICS, [cluster.mean for cluster in clusters])} AS to_means",
-            f"{lookup('position', {cluster.position: str(index) for index, cluster in enumerate(clusters)})} AS home",
-        )
-        return placed.selectExpr(
-            "centre_set",
-            f"{len(clusters)} AS clusters_used",
-            f"{array(reach)}[home] * {array(without_self)}[home] AS own",
-            f"array_min({rivals}) AS other",
-        )
-
-    pulls = reduce(DataFrame.union, map(pulls_in, models))
-    silhouette = "coalesce(try_divide(other - own, greatest(own, other)), 0)"
-    return pulls.groupBy("centre_set", "clusters_used").agg(
-        *named(silhouette=f"IF(clusters_used > 1, avg({silhouette}), NULL)")
-    )
-
-
 def heatmap_cells(customers: DataFrame, model: ClusterModel) -> DataFrame:
     """Per cluster and metric: the centre's value and the quartiles of the members' own values."""
     spreads = grouped_quantiles(
@@ -165,15 +87,3 @@ def score_crosstab(scored_and_clustered: DataFrame) -> DataFrame:
         for name, column in (("cluster", "Cluster"), ("code", "score_code"))
     }
     return cells.select("*", *named(**shares))
-
-
-def _memberships(customers: DataFrame, models: Mapping[str, ClusterModel]) -> DataFrame:
-    """One row per customer and model: the `distances` to its centres and the nearest one's `position`."""
-    if not models:
-        raise ValueError("There are no cluster centres to describe")
-
-    def under(name: str, model: ClusterModel) -> DataFrame:
-        measured = model.scaling.transform(customers).selectExpr(*SCALED_METRICS, f"{model.distances} AS distances")
-        return measured.selectExpr("*", f"{string(name)} AS centre_set", f"{NEAREST_POSITION} AS position")
-
-    return reduce(DataFrame.union, map(under, models, models.values()))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.functions.numbers import finite
 from tillscope.operators import cleaning, customers, rfm, sales, scoring
-from tillscope.operators.clustering import reports
-from tillscope.operators.clustering.model import ClusterModel, read_centre_set, read_centre_sets
+from tillscope.operators.clustering import centre_sets, reports
+from tillscope.operators.clustering.centre_sets import TRAITS, Z_SCORES
+from tillscope.operators.clustering.model import ClusterModel, read_centre_set
 from tillscope.operators.clustering.personas import ACTIONS
-from tillscope.operators.clustering.reports import TRAITS, Z_SCORES
-from tillscope.operators.clustering.scaling import fit_scaling
+from tillscope.operators.clustering.scaling import Scaling, fit_scaling
 from tillscope.plans import sql_fragments as sql
 from tillscope.plans.customers import RFM_METRICS_SQL
 from tillscope.plans.defaults import CENTRE_SET, HISTORY_AS_OF
@@ -147,7 +147,7 @@ def cluster_traits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each centre set separates the customers."""
-    return reports.silhouettes(*_customers_and_models(spark, data_dir))
+    return centre_sets.silhouettes(*_customers_and_centres(spark, data_dir))
 
 
 def _clustered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,18 +166,13 @@ def _published_summary(clustered: DataFrame) -> DataFrame:
     return customer_csv.read_csv(spark, path, CLUSTER_SUMMARY)
 
 
-def _customers_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, ClusterModel]]:
+def _customers_and_centres(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scaling, DataFrame]:
     metrics = tables.customer_metrics(spark, data_dir)
-    scaling, sets = concurrently(
-        spark,
-        lambda: fit_scaling(metrics),
-        lambda: read_centre_sets(tables.read_table(spark, data_dir, "segment_centres")),
-    )
-    return metrics, {name: ClusterModel(scaling, centres) for name, centres in sets.items()}
+    return metrics, fit_scaling(metrics), tables.read_table(spark, data_dir, "segment_centres")
 
 
 def _described(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    described = reports.describe_clusters(*_customers_and_models(spark, data_dir))
+    described = centre_sets.describe_clusters(*_customers_and_centres(spark, data_dir))
     return described.selectExpr("centre_set", "Cluster", *columns)
 
 
