@@ -15,7 +15,7 @@ from tests.comparison import assert_same_rows
 from tillscope.jobs.ingest import load_exports
 from tillscope.runtime.frames import small_table
 from tillscope.schemas import CUSTOMER_METRICS
-from tillscope.sources import csv_records, customer_csv, deliveries, invoice_csv, tables
+from tillscope.sources import csv_records, customer_csv, deliveries, invoice_csv
 
 fields = st.text(alphabet='ab é,"\\\r\n', max_size=5)
 records = st.lists(st.lists(fields, min_size=0, max_size=4), max_size=25)
@@ -27,35 +27,55 @@ records = st.lists(st.lists(fields, min_size=0, max_size=4), max_size=25)
     line_end=st.sampled_from(["\n", "\r\n"]),
     quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
     final_line_end=st.booleans(),
-    range_bytes=st.integers(3, 400),
-    lookahead=st.sampled_from([64, 1 << 20]),
+    block_bytes=st.integers(3, 400),
 )
-def test_ranges_of_any_size_yield_every_record_once(records, line_end, quoting, final_line_end, range_bytes, lookahead):
+def test_blocks_of_any_size_yield_every_record_once(records, line_end, quoting, final_line_end, block_bytes):
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end, quoting=quoting).writerows([["x", "y", "z"], *records])
     content = (text.getvalue() if final_line_end else text.getvalue().removesuffix(line_end)).encode("latin-1")
 
     read, malformed = [], 0
-    with mock.patch.object(csv_records, "MAX_RECORD_BYTES", lookahead):
-        for start in range(0, len(content), range_bytes):
-            piece = csv_records.read_range(pa.BufferReader(content), start, start + range_bytes)
-            part = csv_records.split_records(piece)
-            assert part.header == ["x", "y", "z"]
-            read += [list(record.values()) for record in part.table.to_pylist()]
+    assert csv_records.read_header(pa.BufferReader(content)) == ["x", "y", "z"]
+    with mock.patch.object(csv_records, "BLOCK_BYTES", block_bytes):
+        for part in csv_records.read_records(pa.BufferReader(content), 3):
+            read += [list(record.values()) for record in part.rows.to_pylist()]
             malformed += len(part.malformed)
     assert read == [[field or None for field in record] for record in records if len(record) == 3]
     assert malformed == sum(len(record) not in (0, 3) for record in records)
 
 
 def test_a_file_that_is_not_csv_at_all_just_lacks_the_columns():
-    header, _, _ = csv_records.split_records(b"\0\xff" * 200_000)
+    header = csv_records.read_header(pa.BufferReader(b"\0\xff" * 200_000))
     assert invoice_csv.header_status(header)[0] == "missing_columns"
 
 
-def test_splitting_files_changes_nothing(spark, small_dir, tmp_path):
-    deliveries.unpack_deliveries(tables.invoice_files(spark, small_dir), str(tmp_path))
-    whole = invoice_csv.scan_exports(spark, str(tmp_path))
-    assert_same_rows(invoice_csv.scan_exports(spark, str(tmp_path), range_bytes=1500), whole)
+def test_a_huge_quoted_field_that_looks_like_records_stays_one_field_of_a_large_file(spark, tmp_path):
+    record = "1,A,an ordinary mug,1,3/7/2024 9:05,1.5,7,Lorsk\n"
+    huge = record * 45_000
+    (tmp_path / "a.csv").write_text(
+        f'{HEADER}\nbroken\n{record * 160_000}2,B,"{huge}",1,d,1,7,Lorsk\n{record * 20_000}'
+    )
+    lines = load_exports(spark, str(tmp_path / "a.csv"), str(tmp_path))
+    assert dict(lines.groupBy("Description").count().collect()) == {"an ordinary mug": 180_000, huge: 1}
+    assert column(spark.read.parquet(f"{tmp_path}/rejects"), "rejected_text") == ["broken"]
+
+
+@pytest.mark.parametrize("range_bytes", [7, 150])
+def test_files_of_single_line_records_can_be_split(spark, tmp_path, monkeypatch, range_bytes):
+    records = [f'{number},A,"mug, {"é" * number}",1,d,1.5,7' + ",Lorsk" * bool(number % 9) for number in range(40)]
+    files = {
+        "a": "\r\n".join(["", HEADER, *records]), "b": "\n\n".join([HEADER, *records, ""]), "c": "x\n" * 99, "d": ""
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode("latin-1"))
+    monkeypatch.setattr(invoice_csv, "RANGE_BYTES", range_bytes)
+    split = invoice_csv.scan_exports(spark, str(tmp_path), single_line_records=True)
+    assert_same_rows(split, invoice_csv.scan_exports(spark, str(tmp_path)))
+
+
+def test_the_spellings_of_a_missing_value():
+    spellings = "|#N/A|#N/A N/A|#NA|-1.#IND|-1.#QNAN|-NaN|-nan|1.#IND|1.#QNAN|<NA>|N/A|NA|NULL|NaN|None|n/a|nan|null"
+    assert list(csv_records.MISSING_TOKENS) == spellings.split("|")
 
 
 def test_each_file_is_bound_by_its_own_header_and_the_rest_is_set_aside(spark, tmp_path):
@@ -67,6 +87,8 @@ def test_each_file_is_bound_by_its_own_header_and_the_rest_is_set_aside(spark, t
         '9," Lorsk",1.0,1e-3,d,-2,7" pan\\,B,2',
         "incomplete.csv": "InvoiceNo,Country\n3,Lorsk\n",
         "blank.csv": "\n",
+        "no bytes.csv": "",
+        "_hidden": "",
     }
     for name, content in files.items():
         (folder / name).write_bytes(content.encode("latin-1"))
@@ -77,6 +99,7 @@ def test_each_file_is_bound_by_its_own_header_and_the_rest_is_set_aside(spark, t
         ("2", "B", '7" pan\\', -2, "d", 0.001, "1.0", " Lorsk"),
     ]
     assert rows(spark.read.parquet(str(tmp_path / "rejects")), "problem", "rejected_text") == [
+        ("empty", ""),
         ("empty", ""),
         ("malformed_record", "1,A,too short"),
         ("missing_columns", "InvoiceNo,Country"),
@@ -99,7 +122,7 @@ def test_an_empty_folder_has_no_lines_and_an_absent_one_is_an_error(spark, tmp_p
 def test_published_text_comes_back_unchanged(spark, tmp_path):
     texts = ["", None, " ", " padded\t", '"', '""', 'a"b', '"a"', "a,b", "\\", 'end\\"', "a\nb", "a\r\nb", "a\rb", "\n"]
     texts += ["#comment", "NA", "null", "São Verím \N{SNOWMAN}", "007"]
-    table = small_table(spark, [(first, last) for first in texts for last in texts], "first string, last string")
+    table = small_table(spark, [(first, last) for first in texts for last in texts], "CustomerID string, last string")
     assert_same_rows(customer_csv.read_csv(spark, customer_csv.write_customers(table, str(tmp_path))), table)
 
 
@@ -109,6 +132,16 @@ def test_a_customer_file_from_a_spreadsheet_is_read_by_its_header(spark, tmp_pat
     assert customers.first().asDict() == {"Monetary": math.inf, "Note": "1.50", "Frequency": 3, "CustomerID": "007"}
 
 
+def test_one_customer_file_of_single_line_records_is_read_by_several_tasks(spark, tmp_path, session_settings):
+    (tmp_path / "customers.csv").write_text(
+        "\n".join(["CustomerID,Country", *(f'{number},"a, ""b"""' for number in range(999))])
+    )
+    session_settings({"spark.sql.files.maxPartitionBytes": "2k"})
+    whole, split = (customer_csv.read_csv(spark, str(tmp_path), single_line_records=flag) for flag in (False, True))
+    assert (whole.rdd.getNumPartitions(), split.rdd.getNumPartitions()) == (1, 8)
+    assert_same_rows(split, whole)
+
+
 def test_the_first_of_identical_deliveries_is_the_original(spark):
     files = small_table(spark, [(9, b"x"), (4, b"x"), (7, b"x"), (1, b"")], "file_id bigint, file_bytes binary")
     assert column(deliveries.check_deliveries(files), "copy_of", "file_id") == [None, None, 4, 4]

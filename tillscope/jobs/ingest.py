@@ -1,6 +1,8 @@
 """Load a folder of invoice exports into a typed raw table."""
 
 import logging
+from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -11,30 +13,51 @@ from tillscope.sources import invoice_csv
 
 log = logging.getLogger(__name__)
 
+_FINDINGS = {
+    "lines": "count_if(problem IS NULL)",
+    "records": "count_if(problem = 'malformed_record')",
+    "files": "count_if(problem != 'malformed_record')",
+    "incomplete_header": "max(IF(problem = 'missing_columns', rejected_text, NULL))",
+}
+
 
 def load_exports(
-    spark: SparkSession, input_path: str, output_dir: str | None = None, require_columns: bool = True
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str | None = None,
+    require_columns: bool = True,
+    single_line_records: bool = False,
+    keep_extras: bool = False,
 ) -> DataFrame:
-    """Parse the CSV once and return its lines.
+    """Parse the CSV once and return its lines. The last two options are those of `invoice_csv.scan_exports`.
 
     What can't be read is counted in the log and, given an `output_dir`, kept there as `rejects`.
     If missing columns leave no line at all, that is an error unless `require_columns` is off, so
     that a changed export layout can't replace good results with empty ones.
     """
     outcome = Observation()
-    counts = named(
-        lines="count_if(problem IS NULL)",
-        records="count_if(problem = 'malformed_record')",
-        files="count_if(problem != 'malformed_record')",
-        incomplete_header="max(IF(problem = 'missing_columns', rejected_text, NULL))",
-    )
-    scan = materialize(invoice_csv.scan_exports(spark, input_path).observe(outcome, *counts), "exports")
-    found = outcome.get
-    level = logging.WARNING if found["files"] or found["records"] else logging.INFO
-    log.log(level, "Read %(lines)d lines; set aside %(files)d unusable files and %(records)d malformed records", found)
+    scan = invoice_csv.scan_exports(spark, input_path, single_line_records, keep_extras)
+    scan = materialize(scan.observe(outcome, *named(**_FINDINGS)), "exports")
     if output_dir:
         invoice_csv.rejected(scan).write.parquet(f"{output_dir}/rejects", mode="overwrite")
+    _report(outcome.get, require_columns)
+    return invoice_csv.accepted(scan)
+
+
+def consume_exports(
+    spark: SparkSession, input_path: str, store: Callable[[DataFrame], DataFrame], single_line_records: bool = False
+) -> DataFrame:
+    """As `store(load_exports(...))`, for a `store` that reads the lines exactly once. No raw copy is written."""
+    outcome, scan = Observation(), invoice_csv.scan_exports(spark, input_path, single_line_records)
+    stored = store(invoice_csv.accepted(scan.observe(outcome, *named(**_FINDINGS))))
+    # Spark drops a stage that yields no rows from the plan, and with it what was observed there.
+    _report(scan.agg(*named(**_FINDINGS)).first().asDict() if stored.isEmpty() else outcome.get, require_columns=True)
+    return stored
+
+
+def _report(found: Mapping[str, Any], require_columns: bool) -> None:
+    level = logging.WARNING if found["files"] or found["records"] else logging.INFO
+    log.log(level, "Read %(lines)d lines; set aside %(files)d unusable files and %(records)d malformed records", found)
     if require_columns and not found["lines"] and found["incomplete_header"] is not None:
         _, missing = invoice_csv.header_status(found["incomplete_header"].split(","))
         raise MissingColumnsError(missing)
-    return invoice_csv.accepted(scan)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tillscope import schemas
 from tillscope.jobs.status import JobStatus
 from tillscope.operators.clustering.model import ClusterModel
-from tillscope.operators.clustering.personas import ACTIONS
+from tillscope.operators.clustering.narrative import describe_segmentation
 from tillscope.operators.clustering.reports import cluster_summary
 from tillscope.operators.clustering.segmentation import ElbowRule, Segmentation, fit_segmentation
 from tillscope.runtime.concurrency import concurrently
@@ -30,10 +30,14 @@ def run_segmentation_job(
     k: int | None = None,
     rule: ElbowRule = "flattest",
     provenance: Mapping[str, Any] | None = None,
+    single_line_records: bool = False,
 ) -> Segmentation:
-    """Fit, report and publish, replacing earlier outputs. Without `k`, the elbow rule picks it."""
+    """Fit, report and publish, replacing earlier outputs. Without `k`, the elbow rule picks it.
+
+    `single_line_records` promises that no field holds a line break, so that many tasks can read one file.
+    """
     with scratch_scope(spark):
-        customers = _load_customers(spark, input_path)
+        customers = _load_customers(spark, input_path, single_line_records)
         segmentation = fit_segmentation(customers, k, rule=rule)
         for tried, inertia in segmentation.inertias.items():
             log.info("Inertia with k = %d: %.2f", tried, inertia)
@@ -42,16 +46,18 @@ def run_segmentation_job(
     return segmentation
 
 
-def apply_saved_model(spark: SparkSession, input_path: str, output_dir: str, model_dir: str) -> None:
+def apply_saved_model(
+    spark: SparkSession, input_path: str, output_dir: str, model_dir: str, single_line_records: bool = False
+) -> None:
     """Publish the same outputs from the model of an earlier run, so that the clusters stay comparable."""
     model = json_reports.load_model(spark, model_dir)
     with scratch_scope(spark):
-        _publish(_load_customers(spark, input_path), model, output_dir, {"model": model_dir})
+        _publish(_load_customers(spark, input_path, single_line_records), model, output_dir, {"model": model_dir})
 
 
-def _load_customers(spark: SparkSession, path: str) -> DataFrame:
+def _load_customers(spark: SparkSession, path: str, single_line_records: bool) -> DataFrame:
     """The metrics as numbers, and the whole record as `given`, to be published just as it came."""
-    records = customer_csv.read_csv(spark, path).drop(*schemas.CLUSTER_COLUMNS)
+    records = customer_csv.read_csv(spark, path, None, single_line_records).drop(*schemas.CLUSTER_COLUMNS)
     schemas.require_columns(records, ["CustomerID", *schemas.METRICS])
     numbers = (f"try_cast({metric} AS DOUBLE) AS {metric}" for metric in schemas.METRICS)
     return materialize(use_all_cores(records).selectExpr("CustomerID", *numbers, "struct(*) AS given"), "customers")
@@ -73,10 +79,8 @@ def _publish(customers: DataFrame, model: ClusterModel, output_dir: str, inputs:
 def _report(model: ClusterModel, summary: Sequence[Row]) -> None:
     total = sum(cluster.CustomerID for cluster in summary)
     per_type: Counter[str] = Counter()
-    for number, cluster_type, size, *_ in summary:
-        persona = model.portraits[number].persona
-        advice = f"{persona}: {ACTIONS[persona]}" if persona else "no persona"
-        log.info("Cluster %d has %d customers (%.1f%%); %s", number, size, 100 * size / total, advice)
+    for _, cluster_type, size, *_ in summary:
         per_type[cluster_type] += size
+    log.info("The clusters:\n%s", describe_segmentation(model, {row.Cluster: row.CustomerID for row in summary}))
     for cluster_type, size in per_type.most_common():
         log.info("Type %s has %d customers (%.1f%%)", cluster_type, size, 100 * size / total)

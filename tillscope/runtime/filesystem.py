@@ -7,8 +7,11 @@ import uuid
 from typing import Any
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from tillscope.runtime.task_files import open_store
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path as that file system takes it."""
@@ -41,6 +44,27 @@ def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int
     return sorted(int(number) for number in re.findall(rf"/{column}=(\d+)[,}}]", listing))
 
 
+def list_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of each file at `path` by its qualified name, including the empty ones that Spark's scans skip.
+
+    As for Spark, names that begin with a dot or an underscore are hidden, and only `name=value` folders are entered.
+    """
+    path = qualified(spark, path)
+    store, location = open_store(path)
+    if (found := store.get_file_info(location)).is_file:
+        return {path: found.size}
+    sizes, folders = {}, [""]
+    for folder in folders:
+        for child in store.get_file_info(fs.FileSelector(location + folder)):
+            if child.base_name.startswith((".", "_")):
+                continue
+            if child.is_file:
+                sizes[f"{path}{folder}/{child.base_name}"] = child.size
+            elif "=" in child.base_name:
+                folders.append(f"{folder}/{child.base_name}")
+    return sizes
+
+
 def require_path(spark: SparkSession, path: str) -> None:
     """Stop before any work is done if an input is absent."""
     if not exists(spark, path):
@@ -48,12 +72,17 @@ def require_path(spark: SparkSession, path: str) -> None:
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Replace a small JSON document in one step, so that no reader sees half of it."""
+    """Replace a small JSON document in one step."""
+    write_text(spark, path, json.dumps(document, indent=2))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small UTF-8 file in one step, so that no reader sees half of it."""
     folder, name = path.rsplit("/", 1)
     file_system, draft = resolve(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
 

@@ -1,8 +1,8 @@
-"""Inside a task: turn the bytes of a Latin-1 CSV export, or of a range of it, into an Arrow table."""
+"""Inside a task: stream a Latin-1 CSV export through the standard readers, a block of records at a time."""
 
 import csv
-import re
-from collections.abc import Sequence
+import io
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,89 +33,92 @@ MISSING_TOKENS = (
     "null",
 )
 
-# In a file that is read in several ranges, no record may be longer than this.
-MAX_RECORD_BYTES = 1 << 20
-
-_FIELD = rb'(?:"[^"]*")*[^,\r\n]*'
-_REST_OF_RECORD = rb"(?:," + _FIELD + rb")*(?:[\r\n]|\Z)"
-_RECORD = re.compile(_FIELD + _REST_OF_RECORD)
-# An odd run of quotes after an ordinary character always leaves the reader outside quotes.
-_CLOSING_QUOTE_TO_RECORD_END = re.compile(rb'"(?<=[^",\r\n]")(?:"")*(?!")[^,\r\n]*' + _REST_OF_RECORD)
+# How much Arrow parses at a time. It grows for a file that turns out to have a longer record.
+BLOCK_BYTES = 1 << 20
 
 
 class Records(NamedTuple):
-    """A header, the records that match its width as text columns, and the text of the others."""
+    """Records that match the header's width, as text columns, and the text of some that don't."""
 
-    header: Sequence[str]
-    table: pa.Table
+    rows: pa.RecordBatch
     malformed: Sequence[str]
 
 
-def header_record(content: bytes) -> bytes:
-    """The first record with its line break; empty if there are only blank lines."""
-    return _RECORD.match(content.lstrip(b"\r\n")).group()
+def read_header(file: pa.NativeFile) -> list[str]:
+    """The fields of the first record; none if there are only blank lines.
+
+    A first record too long to be a header, as in a binary file, counts as one unknown name.
+    """
+    try:
+        return next(filter(None, csv.reader(io.TextIOWrapper(_from(file, 0), ENCODING, newline=""))), [])
+    except csv.Error:
+        return ["unreadable header"]
+
+
+def read_records(file: pa.NativeFile, width: int) -> Iterator[Records]:
+    """All records after the header, of any length. Blank lines are skipped and nothing is trimmed.
+
+    Arrow gives up on a record that is longer than a block. The file is then parsed again with
+    larger blocks, and the records that were already passed on are skipped.
+    """
+    block_bytes, rows_passed, malformed_passed = BLOCK_BYTES, 1, 0
+    while True:
+        rows_seen = malformed_seen = 0
+        try:
+            for rows, malformed in _parse(file, width, block_bytes):
+                new_rows = rows.slice(min(rows_passed - rows_seen, len(rows)))
+                yield Records(new_rows, malformed[malformed_passed - malformed_seen :])
+                rows_seen, malformed_seen = rows_seen + len(rows), malformed_seen + len(malformed)
+                rows_passed, malformed_passed = max(rows_passed, rows_seen), max(malformed_passed, malformed_seen)
+            return
+        except pa.ArrowInvalid:
+            # As UTF-8, the text takes at most twice the bytes of the file.
+            if block_bytes > 2 * file.size():
+                raise
+            block_bytes *= 4
+
+
+def read_lines(file: pa.NativeFile, start: int, end: int) -> bytes:
+    """The header and the other lines that begin in a byte range. Adjacent ranges share and skip nothing."""
+    header = b""
+    for line in _from(file, 0):
+        header += line
+        if line.strip(b"\r\n"):
+            break
+
+    def first_line_from(offset: int) -> int:
+        offset = min(offset, file.size())
+        return len(header) if offset <= len(header) else offset - 1 + len(_from(file, offset - 1).readline())
+
+    first, last = first_line_from(start), first_line_from(end)
+    return header + file.read_at(last - first, first)
 
 
-def split_records(content: bytes) -> Records:
-    """Parse bytes that begin with a header. Blank lines are skipped and nothing is trimmed."""
-    header = _header_names(header_record(content).decode(ENCODING))
-    if not header:
-        return Records([], pa.table({}), [])
-    malformed = []
+def _parse(file: pa.NativeFile, width: int, block_bytes: int) -> Iterator[Records]:
+    positions, malformed = [str(position) for position in range(width)], []
 
     def set_aside(record: arrow_csv.InvalidRow) -> str:
         malformed.append(record.text)
         return "skip"
 
-    text = content.decode(ENCODING).encode() + b"\n"
-    positions = [str(position) for position in range(len(header))]
-    table = arrow_csv.read_csv(
-        pa.BufferReader(text),
-        arrow_csv.ReadOptions(column_names=positions, use_threads=False, block_size=min(len(text), 1 << 30)),
+    def taken() -> list[str]:
+        so_far = malformed[:]
+        del malformed[: len(so_far)]
+        return so_far
+
+    with arrow_csv.open_csv(
+        file.get_stream(0, file.size()),
+        arrow_csv.ReadOptions(column_names=positions, use_threads=False, block_size=block_bytes, encoding=ENCODING),
         arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
         arrow_csv.ConvertOptions(
             column_types=dict.fromkeys(positions, pa.string()), null_values=MISSING_TOKENS, strings_can_be_null=True
         ),
-    )
-    return Records(header, table.slice(1), malformed)
-
-
-def read_range(file: pa.NativeFile, start: int, end: int) -> bytes:
-    """The header and the whole records of a byte range. Adjacent ranges share and skip nothing."""
-    first, last = _record_boundary(file, start), _record_boundary(file, end)
-    header = header_record(file.read_at(MAX_RECORD_BYTES, 0)) if start else b""
-    return header + file.read_at(last - first, first)
-
-
-def _header_names(record: str) -> list[str]:
-    """A first record too long to be a header, as in a binary file, counts as one unknown name."""
-    try:
-        return next(csv.reader([record]), [])
-    except csv.Error:
-        return [record]
+    ) as reader:
+        for rows in reader:
+            yield Records(rows, taken())
+        if malformed:
+            yield Records(pa.RecordBatch.from_pylist([], reader.schema), taken())
 
 
-def _record_boundary(file: pa.NativeFile, offset: int) -> int:
-    """A position soon after `offset` at which a record starts.
-
-    A line break may lie inside a quoted field. The bytes after the offset nearly always tell;
-    where they don't, the records are followed from the nearest earlier place that does.
-    """
-    earlier = offset
-    while (known := _evident_boundary(file, earlier)) is None:
-        earlier = max(0, earlier - 2 * MAX_RECORD_BYTES)
-    if earlier == offset:
-        return known
-    ends = (known + record.end() for record in _RECORD.finditer(file.read_at(offset + MAX_RECORD_BYTES - known, known)))
-    return next(end for end in ends if end > offset)
-
-
-def _evident_boundary(file: pa.NativeFile, offset: int) -> int | None:
-    if offset == 0 or offset >= file.size():
-        return min(offset, file.size())
-    ahead = file.read_at(2 * MAX_RECORD_BYTES, offset)
-    anchor = _CLOSING_QUOTE_TO_RECORD_END.search(ahead)
-    if anchor and anchor.start() < MAX_RECORD_BYTES:
-        return offset + anchor.end()
-    nothing_closes = b'"' not in ahead[:MAX_RECORD_BYTES].replace(b'""', b"")
-    return offset + _RECORD.match(ahead).end() if nothing_closes else None
+def _from(file: pa.NativeFile, offset: int) -> io.BufferedReader:
+    return io.BufferedReader(file.get_stream(offset, file.size() - offset))

@@ -7,7 +7,7 @@ from tillscope.functions.sql import quoted
 from tillscope.runtime.filesystem import require_path
 from tillscope.schemas import Schema
 
-# The names of the exports within an output folder. Each is a folder of CSV parts.
+# The names of the exports within an output folder. Each is a folder of CSV parts, whose names follow the rows' order.
 SEGMENTS = "customer_segments"
 CLUSTERS = "customer_clusters"
 SUMMARY = "cluster_summary"
@@ -33,13 +33,13 @@ def format_numbers(customers: DataFrame) -> DataFrame:
 
 
 def write_customers(customers: DataFrame, output_dir: str) -> str:
-    """Export a customer table with its numbers in the published format, and return the path."""
-    return _replace(format_numbers(customers), output_dir, SEGMENTS)
+    """Export a customer table in CustomerID order with its numbers in the published format, and return the path."""
+    return _replace(format_numbers(customers.orderBy("CustomerID")), output_dir, SEGMENTS)
 
 
 def write_clusters(clustered: DataFrame, output_dir: str) -> str:
-    """Export customers with their cluster columns, unrounded, and return the path."""
-    return _replace(clustered, output_dir, CLUSTERS)
+    """Export customers in CustomerID order with their cluster columns, unrounded, and return the path."""
+    return _replace(clustered.orderBy("CustomerID"), output_dir, CLUSTERS)
 
 
 def write_cluster_summary(summary: DataFrame, output_dir: str) -> str:
@@ -47,13 +47,17 @@ def write_cluster_summary(summary: DataFrame, output_dir: str) -> str:
     return _replace(summary.coalesce(1).sortWithinPartitions("Cluster"), output_dir, SUMMARY)
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: Schema | None = None, single_line_records: bool = False
+) -> DataFrame:
     """Read a CSV file or folder by its header.
 
-    Columns that `schema` names get its type and spelling; all others stay text.
+    Columns that `schema` names get its type and spelling; all others stay text. A file is read by
+    one task, unless `single_line_records` promises that no field holds a line break.
     """
     require_path(spark, path)
-    table = spark.read.csv(path, multiLine=True, enforceSchema=False, nullValue=_UNUSED_NULL_SPELLING, **_DIALECT)
+    reader = spark.read.options(multiLine=not single_line_records, enforceSchema=False, **_DIALECT)
+    table = reader.csv(path, nullValue=_UNUSED_NULL_SPELLING)
     known = {name.lower(): name for name in schema or {}}
 
     def typed(column: str) -> str:

@@ -13,7 +13,7 @@ from tillscope.runtime.scratch import materialize
 from tillscope.runtime.skew import attach
 from tillscope.runtime.task_files import open_store
 from tillscope.schemas import INVOICE_LINE
-from tillscope.sources.csv_records import split_records
+from tillscope.sources.csv_records import read_header, read_records
 from tillscope.sources.invoice_csv import header_status
 
 _FINDINGS = """file_id bigint, status string, missing_columns string, extra_columns string,
@@ -25,11 +25,13 @@ def check_deliveries(files: DataFrame) -> DataFrame:
     columns = arrow_schema(_FINDINGS)
 
     def inspect(file_id: int, content: bytes, digest: str) -> tuple:
-        header, table, malformed = split_records(content)
+        file, records, malformed = pa.BufferReader(content), 0, 0
+        header = read_header(file)
         status, missing = header_status(header)
         extra = [name for name in header if name not in INVOICE_LINE]
-        records = table.num_rows + len(malformed)
-        return file_id, status, ",".join(missing), ",".join(extra), records, len(malformed), digest
+        for block in read_records(file, len(header)) if header else ():
+            records, malformed = records + len(block.rows) + len(block.malformed), malformed + len(block.malformed)
+        return file_id, status, ",".join(missing), ",".join(extra), records, malformed, digest
 
     def inspect_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

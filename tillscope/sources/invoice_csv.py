@@ -1,27 +1,33 @@
 """Folders of invoice CSV exports, read as a batch or watched as a stream.
 
-Spark's CSV source binds all files to one layout, and can't split a file whose quoted fields hold
-line breaks. Here Spark lists the files and deals out byte ranges, and each task hands its ranges
-to Arrow's CSV reader. So every file is bound by its own header, and a huge one is shared out.
+Spark's CSV source binds all files to one layout. Here Spark deals out the files, and each task
+streams its own through Arrow's CSV reader, so that every file is bound by its own header.
+
+A quoted field may hold line breaks, so a file is read from its start by one task. Only a caller
+who promises `single_line_records` gets large files shared out in byte ranges.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.runtime.filesystem import require_path
-from tillscope.runtime.skew import estimated_bytes, task_count
+from tillscope.runtime.filesystem import list_files, require_path
+from tillscope.runtime.frames import arrow_schema, small_table
+from tillscope.runtime.skew import task_count
 from tillscope.runtime.task_files import open_store
-from tillscope.schemas import INVOICE_LINE, ddl
-from tillscope.sources.csv_records import read_range, split_records
+from tillscope.schemas import INVOICE_LINE, Schema, ddl
+from tillscope.sources.csv_records import read_header, read_lines, read_records
 
 RANGE_BYTES = 8 << 20
 REJECT_COLUMNS = ("source_file", "problem", "rejected_text")
+# The names of a file's other columns, by code point, and a line's text in each.
+EXTRA_COLUMNS: Schema = {"extra_names": "array<string>", "extra_texts": "array<string>"}
 
 _BYTES_PER_TASK = 512 << 20
-_FIELDS = (*REJECT_COLUMNS, *INVOICE_LINE)
+_FIELDS: Schema = dict.fromkeys((*REJECT_COLUMNS, *INVOICE_LINE), "string")
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _NUMBER_PATTERNS = {
     "Quantity": r"[+-]?\d+",
@@ -29,22 +35,45 @@ _NUMBER_PATTERNS = {
 }
 
 
-def scan_exports(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Everything in a CSV file or a folder of them: typed lines, and rejects with a `problem`."""
+def scan_exports(
+    spark: SparkSession, path: str, single_line_records: bool = False, keep_extras: bool = False
+) -> DataFrame:
+    """Everything in a CSV file or a folder of them: typed lines, and rejects with a `problem`.
+
+    With `keep_extras`, the columns beyond the eight invoice columns come along as EXTRA_COLUMNS.
+    """
     require_path(spark, path)
-    files = spark.read.format("binaryFile").load(path)
-    return _parse(files, range_bytes, tasks=max(task_count(spark), estimated_bytes(files) // _BYTES_PER_TASK))
+    sizes = list_files(spark, path)
+    parts = [
+        (name, start, start + RANGE_BYTES) if single_line_records else (name, None, None)
+        for name, size in sizes.items()
+        for start in range(0, max(size, 1) if single_line_records else 1, RANGE_BYTES)
+    ]
+    tasks = min(len(parts), max(task_count(spark), sum(sizes.values()) // _BYTES_PER_TASK))
+    listed = small_table(spark, parts, "path string, start bigint, end bigint")
+    return _parse(listed.repartition(tasks) if tasks > spark.sparkContext.defaultParallelism else listed, keep_extras)
+
+
+def watch_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 10_000) -> DataFrame:
+    """The `path` of each file that lands in a folder. A file without bytes starts a micro-batch but has no row."""
+    files = spark.readStream.format("binaryFile").schema(_LISTING).option("maxFilesPerTrigger", max_files_per_trigger)
+    return files.load(folder).select("path")
 
 
-def watch_exports(spark: SparkSession, folder: str, max_files_per_trigger: int = 10_000) -> DataFrame:
-    """As `scan_exports`, for the files that land in a folder. Files must appear complete."""
-    files = spark.readStream.format("binaryFile").schema(_LISTING).option("maxFilesPerTrigger", max_files_per_trigger)
-    return _parse(files.load(folder), RANGE_BYTES, task_count(spark))
+def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """As `scan_exports`, for the files that land in a folder, except `blank_exports`. Files must appear complete."""
+    return _parse(watch_files(spark, folder).selectExpr("path", "bigint(NULL) AS start", "bigint(NULL) AS end"), False)
+
+
+def blank_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejects for the files without any byte."""
+    blanks = [(name, "empty", "") for name, size in list_files(spark, folder).items() if not size]
+    return small_table(spark, blanks, ddl(dict.fromkeys(REJECT_COLUMNS, "string")))
 
 
 def accepted(scan: DataFrame) -> DataFrame:
     """The raw invoice lines of a scan, with their `source_file`."""
-    return scan.where("problem IS NULL").selectExpr("source_file", *INVOICE_LINE)
+    return scan.where("problem IS NULL").drop("problem", "rejected_text")
 
 
 def rejected(scan: DataFrame) -> DataFrame:
@@ -60,17 +89,24 @@ def header_status(header: Sequence[str]) -> tuple[str, list[str]]:
     return ("missing_columns" if missing else "ok"), missing
 
 
-def _parse(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
-    def parse_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, start in zip(batch["path"].to_pylist(), batch["start"].to_pylist()):
-                for part in _parse_range(path, start, start + range_bytes):
-                    yield from part.to_batches()
+def _parse(parts: DataFrame, keep_extras: bool) -> DataFrame:
+    schema = ddl({**_FIELDS, **(EXTRA_COLUMNS if keep_extras else {})})
+    fields = arrow_schema(schema)
+
+    def parse_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, start, end in (part.values() for batch in batches for part in batch.to_pylist()):
+            store, location = open_store(path)
+            with store.open_input_file(location) as file:
+                content = file if start is None else pa.BufferReader(read_lines(file, start, end))
+                for count, found in _bound_columns(content, keep_extras, is_first=not start):
+                    found["source_file"] = pa.repeat(path, count)
+                    columns = [
+                        found[field.name] if field.name in found else pa.nulls(count, field.type) for field in fields
+                    ]
+                    yield pa.record_batch(columns, schema=fields)
 
-    ranges = files.selectExpr("path", f"explode(sequence(0L, greatest(length - 1, 0), {range_bytes})) AS start")
-    fields = ranges.repartition(tasks).mapInArrow(parse_ranges, ddl(dict.fromkeys(_FIELDS, "string")))
     # A cast alone would also accept padded text and spellings such as '1d'.
-    return fields.withColumns(
+    return parts.mapInArrow(parse_parts, schema).withColumns(
         {
             name: F.expr(rf"IF({name} RLIKE r'^{pattern}\z', try_cast({name} AS {INVOICE_LINE[name]}), NULL)")
             for name, pattern in _NUMBER_PATTERNS.items()
@@ -78,22 +114,31 @@ def _parse(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
     )
 
 
-def _parse_range(path: str, start: int, end: int) -> Iterator[pa.Table]:
-    store, location = open_store(path)
-    with store.open_input_file(location) as file:
-        header, table, malformed = split_records(read_range(file, start, end))
-
-    def rows(count: int, **columns: pa.Array) -> pa.Table:
-        columns["source_file"] = pa.repeat(path, count)
-        return pa.table({name: columns.get(name, pa.nulls(count, pa.string())) for name in _FIELDS})
+def _bound_columns(file: pa.NativeFile, keep_extras: bool, is_first: bool) -> Iterator[tuple[int, dict[str, pa.Array]]]:
+    """The lines and rejects of a file, as numbers of rows with the columns that they fill."""
 
-    def rejects(problem: str, texts: Sequence[str]) -> pa.Table:
-        return rows(len(texts), problem=pa.repeat(problem, len(texts)), rejected_text=pa.array(texts))
+    def rejects(problem: str, texts: Sequence[str]) -> tuple[int, dict[str, pa.Array]]:
+        return len(texts), {"problem": pa.repeat(problem, len(texts)), "rejected_text": pa.array(texts)}
 
+    header = read_header(file)
     status, _ = header_status(header)
-    if status == "ok":
-        yield rows(table.num_rows, **{name: table.column(header.index(name)) for name in INVOICE_LINE})
+    if status != "ok":
+        if is_first:
+            yield rejects(status, [",".join(header)])
+        return
+    extras = sorted(set(header) - set(INVOICE_LINE))
+    for rows, malformed in read_records(file, len(header)):
+        lines = {name: rows[header.index(name)] for name in INVOICE_LINE}
+        if keep_extras:
+            lines["extra_names"] = _as_lists([pa.repeat(name, len(rows)) for name in extras], len(rows))
+            lines["extra_texts"] = _as_lists([rows[header.index(name)] for name in extras], len(rows))
+        yield len(rows), lines
         if malformed:
             yield rejects("malformed_record", malformed)
-    elif start == 0:
-        yield rejects(status, [",".join(header)])
+
+
+def _as_lists(columns: Sequence[pa.Array], count: int) -> pa.Array:
+    """One list per row of the text columns."""
+    values = pa.concat_arrays([pa.array([], pa.string()), *columns])
+    by_row = np.arange(len(values)).reshape(len(columns), count).T.reshape(-1)
+    return pa.ListArray.from_arrays(np.arange(count + 1) * len(columns), values.take(by_row))

@@ -11,9 +11,10 @@ from tillscope.operators.cleaning import valid_lines
 from tillscope.operators.outliers import Fence, outlier_reason
 from tillscope.runtime.filesystem import exists, read_document, write_document
 from tillscope.schemas import INVOICE_LINE, Schema, ddl
-from tillscope.sources.invoice_csv import REJECT_COLUMNS, watch_exports
+from tillscope.sources.invoice_csv import REJECT_COLUMNS, blank_exports, watch_exports, watch_files
+from tillscope.sources.keyed_table import KeyedTable
 from tillscope.streaming.once import digest, each_once, identified_lines
-from tillscope.streaming.queries import UNTIL_CAUGHT_UP, Trigger, append_to
+from tillscope.streaming.queries import UNTIL_CAUGHT_UP, Trigger, append_to, start
 
 _VALID_LINE: Schema = {**INVOICE_LINE, "InvoiceDate": "timestamp_ntz", "TotalAmount": "double"}
 _INGESTED_LINE: Schema = {**_VALID_LINE, "ProductCategory": "string"}
@@ -26,11 +27,18 @@ def ingest_exports(
     """Append the valid lines of arriving CSV files to a table, and set aside what can't be read.
 
     Both go to partitions of the same table, so each file is parsed once and committed as a whole.
+    Spark hands no task a file without bytes, so a second query notes those from the folder's listing.
     """
     scan = watch_exports(spark, watched_dir).withColumn("source_file", F.expr(f"IF({_IS_REJECT}, source_file, NULL)"))
     rows = valid_lines(scan.selectExpr("*", f"{digest(scan.columns)} AS line_id"), exempt=_IS_REJECT)
     labelled = each_once(rows).selectExpr("*", f"IF({_IS_REJECT}, 'rejected', 'valid') AS status")
-    return [append_to(labelled, f"{output_dir}/lines", trigger, "status")]
+    blanks = _blank_table(spark, output_dir)
+    noting_blanks = watch_files(spark, watched_dir).writeStream.foreachBatch(
+        lambda _, batch_id: blanks.upsert(blank_exports(spark, watched_dir), batch_id)
+    )
+    return [
+        append_to(labelled, f"{output_dir}/lines", trigger, "status"), start(spark, noting_blanks, blanks.path, trigger)
+    ]
 
 
 def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -40,7 +48,8 @@ def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def read_rejected(spark: SparkSession, output_dir: str) -> DataFrame:
     """The files and the distinct records of each file that `ingest_exports` has set aside."""
-    return _read(spark, output_dir, dict.fromkeys(REJECT_COLUMNS, "string")).where("status = 'rejected'").drop("status")
+    rows = _read(spark, output_dir, dict.fromkeys(REJECT_COLUMNS, "string"))
+    return rows.where("status = 'rejected'").drop("status").unionByName(_blank_table(spark, output_dir).read())
 
 
 def flag_outliers(
@@ -66,3 +75,7 @@ def read_flagged(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _read(spark: SparkSession, output_dir: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl({**schema, "status": "string"})).parquet(f"{output_dir}/lines")
+
+
+def _blank_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/blank_files", ["source_file"])
