@@ -21,7 +21,7 @@ def skewed(spark, monkeypatch, session_settings):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     key = "CASE id % 3 WHEN 0 THEN 'copies' WHEN 1 THEN 'large' ELSE string(id DIV 30) END AS key"
-    return spark.range(ROWS).selectExpr(key, "IF(id % 3 = 0, 0, id) AS value")
+    return spark.range(ROWS, numPartitions=8).selectExpr(key, "IF(id % 3 = 0, 0, id) AS value")
 
 
 def largest_share(table):
@@ -50,17 +50,10 @@ def test_attaching_a_lookup_keeps_every_row_and_spreads_hot_keys(skewed, monkeyp
     assert largest_share(joined) < 0.15
 
 
-def test_candidates_include_every_match_and_few_others(spark, monkeypatch):
-    monkeypatch.setattr(skew, "FILTER_WORDS", 128)
-    found = column(skew.candidates(spark.range(50_000), spark.range(900), ["id"]), "id")
-    assert set(range(900)) <= set(found)
-    assert len(found) == len(set(found)) < 900 + 0.06 * 50_000
-
-
-def test_candidates_match_null_with_null_and_nan_with_nan(spark):
+def test_matching_equates_null_with_null_and_nan_with_nan(spark):
     stored = small_table(spark, [(1, None), (2, float("nan")), (3, 0.0), (4, 5.0)], "number int, price double")
     probe = small_table(spark, [(None,), (float("nan"),), (-0.0,), (-0.0,)], "price double")
-    assert rows(skew.candidates(stored, probe, ["price"]), "number") == [(1,), (2,), (3,)]
+    assert rows(skew.matching(stored, probe, ["price"]), "number") == [(1,), (2,), (3,)]
 
 
 def test_a_huge_repeat_count_is_shared_among_tasks(spark):

@@ -11,12 +11,10 @@ from tests.faults import stopping_at
 from tillscope.jobs import weekly_loads
 from tillscope.jobs.weekly_loads import CUSTOMER_FEATURES, MONTHLY_SALES, InvoiceStore
 from tillscope.runtime.frames import small_table
-from tillscope.sources import keyed_table
 from tillscope.sources.keyed_table import KeyedTable
 
 
-def test_the_latest_committed_version_of_a_row_wins_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 2)
+def test_the_latest_committed_version_of_a_row_wins_across_merges(spark, tmp_path):
     table = KeyedTable(spark, f"{tmp_path}/table", ["key"])
 
     def values(*pairs):
@@ -27,19 +25,47 @@ def test_the_latest_committed_version_of_a_row_wins_across_snapshots(spark, tmp_
     table.upsert(values(("a", 0), ("b", 0), ("c", 0)), 0)
     table.upsert(values(("a", 1)), 1, deleted_keys=values(("b", None)))
     table.upsert(values(("abandoned", 2)), 2)
-    table.upsert(values(("d", 2)), 2)
+    table.upsert(values(("d", 2), ("e", 2), ("f", 2)), 2)
     table.upsert(values(("b", 3)), 3)
-    assert rows(table.read()) == [("a", 1), ("b", 3), ("c", 0), ("d", 2)]
+    assert rows(table.read()) == [("a", 1), ("b", 3), ("c", 0), ("d", 2), ("e", 2), ("f", 2)]
     assert rows(table.read(before=2)) == [("a", 1), ("c", 0)]
     assert rows(table.lookup(values(("a", None)), ["key"])) == [("a", 1)]
     assert not any("version=1" in name for name in table.read().inputFiles())
 
-    (tmp_path / "table/version=3/_SUCCESS").unlink()
-    assert rows(table.read(), "key") == [("a",), ("c",), ("d",)]
+    (tmp_path / "table/manifests/version=3").unlink()
+    assert rows(table.read(), "key") == [("a",), ("c",), ("d",), ("e",), ("f",)]
 
-    for expired in (0, 1):
-        shutil.rmtree(tmp_path / f"table/version={expired}")
-    assert (table.next_version(), table.read().count()) == (3, 3)
+    assert not any("version=0" in folder for folder in table.live_folders())
+    shutil.rmtree(tmp_path / "table/version=0")
+    assert (table.next_version(), table.read().count()) == (3, 5)
+
+
+def make_unreadable(folder, pattern):
+    """Corrupt stored files on purpose, so that a job that opens them fails."""
+    files = list(folder.glob(f"{pattern}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"corrupted")
+
+
+def test_a_small_change_neither_reads_nor_rewrites_the_rest_of_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], part="id DIV 100")
+    table.upsert(spark.range(0).selectExpr("id", "0 AS value"), 0)
+    assert rows(table.read()) == []
+    table.upsert(spark.range(300).selectExpr("id", "1 AS value"), 1)
+    make_unreadable(tmp_path, "version=1/part=[02]")
+    for version in (2, 3, 4):
+        table.upsert(spark.range(100 + version, 101 + version).selectExpr("id", f"{version} AS value"), version)
+    assert rows(table.lookup(spark.range(101, 105), ["id"])) == [(101, 1), (102, 2), (103, 3), (104, 4)]
+    assert spark.read.parquet(f"{tmp_path}/version=4").count() == 3
+
+
+def test_a_small_load_does_not_read_the_months_that_it_does_not_touch(spark, tmp_path):
+    store = InvoiceStore(spark, str(tmp_path), [MONTHLY_SALES])
+    store.load_history(raw_lines(spark, line(), line(InvoiceDate="5/1/2024 9:00")))
+    make_unreadable(tmp_path, "*/*/part=202405")
+    store.merge_feed(feed(spark, message(), message(StockCode="B")))
+    assert rows(store.batch_counts()) == [(1, 2, 1, 1, 3)]
 
 
 def test_lines_are_inserted_once_and_null_is_not_nan(spark, tmp_path):
@@ -53,8 +79,11 @@ def test_lines_are_inserted_once_and_null_is_not_nan(spark, tmp_path):
     assert rows(store.batch_counts()) == [(1, 4, 1, 3, 3)]
 
     store.merge_feed(feed(spark, *batch, message(Country="lorsk"), message(batch_no=2, UnitPrice=math.nan)))
-    assert rows(store.batch_counts())[1:] == [(1, 5, 1, 4, 4), (2, 1, 0, 1, 4)]
-    assert store.lines().count() == 4
+    assert rows(store.batch_counts()) == [(1, 9, 2, 7, 4), (2, 1, 0, 1, 4)]
+
+    store.merge_feed(feed(spark, message(batch_no=2, StockCode="as many rows, but others")))
+    assert rows(store.batch_counts()) == [(1, 9, 2, 7, 4), (2, 2, 1, 1, 5)]
+    assert store.lines().count() == 5
     with pytest.raises(ValueError, match="maintains"):
         InvoiceStore(spark, str(tmp_path), [MONTHLY_SALES]).ledger()
 

@@ -11,7 +11,6 @@ from tillscope.operators.clustering.model import ClusterModel
 from tillscope.operators.outliers import Fence
 from tillscope.plans.streams import stream_kmeans_update
 from tillscope.schemas import FEED_MESSAGE, SCALED_METRICS
-from tillscope.sources import keyed_table
 from tillscope.streaming import baskets, clusters, lines, sales
 from tillscope.streaming.queries import run_to_end, watch_parquet
 from tillscope.streaming.replay import in_waves, replay
@@ -49,40 +48,41 @@ def test_hourly_sales_set_late_rows_aside_and_outlast_a_misdated_line(spark, tmp
         feed(spark, message(SOLD_AT + timedelta(hours=1), CustomerID="2")),
         feed(spark, message(limit), message(limit, StockCode="B"), message(too_late, StockCode="C")),
     ]
+    replay(waves, lambda stream: sales.track_hours(stream, str(tmp_path)))
+    assert rows(sales.read_hourly_sales(spark, str(tmp_path))) == [
+        (datetime(2024, 3, 7, 9), 3, 3.0, 2),
+        (datetime(2030, 1, 1), 1, 1.0, 1),
+    ]
+    assert column(spark.read.parquet(f"{tmp_path}/late_rows"), "StockCode") == ["C"]
+
+
+def test_an_on_time_row_that_is_read_two_weeks_out_of_order_counts_without_any_state(spark, tmp_path):
+    def sale(day, **changes):
+        return message(datetime(2024, 3, day, 10), InvoiceDate=f"3/{day}/2024 9:05", **changes)
+
     started = []
 
     def job(stream):
         started[:] = sales.track_hours(stream, str(tmp_path))
         return started
 
-    replay(waves, job)
-    assert rows(sales.read_hourly_sales(spark, str(tmp_path))) == [
-        (datetime(2024, 3, 7, 9), 3, 3.0, 2),
-        (datetime(2030, 1, 1), 1, 1.0, 1),
-    ]
-    assert column(spark.read.parquet(f"{tmp_path}/late_rows"), "StockCode") == ["C"]
-    assert started[0].lastProgress["eventTime"]["watermark"].startswith("2024-03-04")
-
-
-def test_a_closed_hour_leaves_the_state_but_stays_in_the_table_and_its_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 2)
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    stream = watch_parquet(spark, str(landing), FEED_MESSAGE)
-    hours, late_rows = sales.track_hours(stream, str(tmp_path), trigger={"processingTime": "200 milliseconds"})
-    try:
-        for month in (3, 4, 5):
-            sale = message(datetime(2024, month, 7, 10), InvoiceDate=f"{month}/7/2024 9:05")
-            feed(spark, sale).write.parquet(str(landing), mode="append")
-            hours.processAllAvailable()
-    finally:
-        hours.stop()
-        late_rows.stop()
-    last_batch = [progress for progress in hours.recentProgress if progress["numInputRows"]][-1]
-    assert sorted(operator["numRowsRemoved"] for operator in last_batch["stateOperators"]) == [1, 2]
+    replay([feed(spark, sale(7), sale(20)), feed(spark, sale(21)), feed(spark, sale(7), sale(7, StockCode="B"))], job)
     assert rows(sales.read_hourly_sales(spark, str(tmp_path))) == [
-        (datetime(2024, month, 7, 9), 1, 1.0, 1) for month in (3, 4, 5)
+        (datetime(2024, 3, day, 9), lines, lines, 1) for day, lines in ((7, 2), (20, 1), (21, 1))
     ]
+    assert started[0].lastProgress["stateOperators"] == []
+
+
+def test_the_published_countries_stay_readable_while_the_next_are_written(spark, tmp_path):
+    published = []
+
+    def job(stream):
+        run_to_end(sales.track_countries(stream, str(tmp_path)))
+        published.append(sales.read_country_figures(spark, str(tmp_path)))
+        return []
+
+    replay([feed(spark, message()), feed(spark, message(StockCode="B"))], job)
+    assert [column(figures, "transaction_count") for figures in published] == [[1], [2]]
 
 
 def test_an_earlier_copy_that_is_read_later_corrects_the_basket(spark, tmp_path):
@@ -113,13 +113,13 @@ def test_a_file_delivered_again_adds_no_line_and_rejects_are_kept(spark, tmp_pat
     watched.mkdir()
     # Made-up exports, with a record and a file that are broken on purpose.
     export = f"{HEADER}\n100,A,mug,1,3/7/2024 9:05,1.0,1,Lorsk\nbroken record\n"
-    for wave in ({"a.csv": export}, {"b.csv": export, "c.csv": "Country\nLorsk"}):
+    for wave in ({"a.csv": export}, {"b.csv": export, "c.csv": "Country\nLorsk"}, {"d.csv": ""}):
         for name, content in wave.items():
             (watched / name).write_text(content)
         run_to_end(lines.ingest_exports(spark, str(watched), str(tmp_path)))
     assert column(lines.read_ingested(spark, str(tmp_path)), "InvoiceNo") == ["100"]
     problems = column(lines.read_rejected(spark, str(tmp_path)), "problem", "source_file")
-    assert problems == ["malformed_record", "malformed_record", "missing_columns"]
+    assert problems == ["malformed_record", "malformed_record", "missing_columns", "empty"]
 
 
 def test_a_restart_keeps_the_frozen_model(spark, tmp_path):

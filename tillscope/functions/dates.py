@@ -58,9 +58,9 @@ def clock_seconds(moment: str) -> str:
     return f"bigint({moment} - {_EPOCH})"
 
 
-def from_clock_seconds(seconds: str) -> str:
-    """The inverse of `clock_seconds`."""
-    return f"({_EPOCH} + {seconds} * INTERVAL '1' SECOND)"
+def hour_start(moment: str) -> str:
+    """The first instant of the clock hour."""
+    return f"(CAST(date({moment}) AS TIMESTAMP_NTZ) + hour({moment}) * INTERVAL '1' HOUR)"
 
 
 def whole_days_between(start: str, end: str) -> str:

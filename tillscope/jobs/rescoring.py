@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.functions.sql import first_match
 from tillscope.runtime.scratch import materialize, scratch_scope
-from tillscope.sources.keyed_table import KeyedTable
+from tillscope.sources.keyed_table import KeyedTable, by_customer
 
 _CHANGE_TYPE = first_match(
     [
@@ -18,7 +18,7 @@ _CHANGE_TYPE = first_match(
 
 def stored_scores(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of scores that `merge_scores` maintains in a folder."""
-    return KeyedTable(spark, f"{folder}/scores", ["CustomerID"])
+    return KeyedTable(spark, f"{folder}/scores", ["CustomerID"], by_customer())
 
 
 def merge_scores(scores: DataFrame, folder: str) -> DataFrame:

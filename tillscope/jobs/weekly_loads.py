@@ -2,6 +2,7 @@
 
 The history is step 0 and every merged load is the next step. A step writes only folders of its
 own, and counts once it is in the ledger, so a stopped run resumes by repeating that step.
+Within a step, lines are stored by invoice month, and a load reads only the months that it touches.
 """
 
 import logging
@@ -13,27 +14,32 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope import schemas
-from tillscope.functions.dates import clock_seconds
+from tillscope.functions.dates import clock_seconds, parse_invoice_date
 from tillscope.functions.numbers import as_money
 from tillscope.functions.sql import lookup, named
+from tillscope.jobs.batches import pending_batches
 from tillscope.operators import cleaning, customers
 from tillscope.operators.rollups import Rollup
 from tillscope.runtime.concurrency import concurrently
 from tillscope.runtime.filesystem import read_document, write_document
 from tillscope.runtime.frames import small_table
 from tillscope.runtime.scratch import materialize, scratch_scope
-from tillscope.runtime.skew import candidates
-from tillscope.sources.keyed_table import KeyedTable
+from tillscope.runtime.skew import matching
+from tillscope.sources.keyed_table import KeyedTable, by_customer, touched_parts
 
 log = logging.getLogger(__name__)
 
+# The month of a raw line as yyyyMM, or 0 if its date is unreadable.
+_LINE_PART = f"coalesce(int(replace(left(string({parse_invoice_date('InvoiceDate')}), 7), '-')), 0)"
+
 
 class DerivedTable(NamedTuple):
-    """A rollup of the valid lines, and how its stored rows are shown."""
+    """A rollup of the valid lines, how its stored rows are shown, and the `part` that each key is stored in."""
 
     name: str
     rollup: Rollup
     present: Callable[[DataFrame], DataFrame]
+    part: str
 
 
 def _present_features(rows: DataFrame) -> DataFrame:
@@ -57,6 +63,7 @@ CUSTOMER_FEATURES = DerivedTable(
         most_common={"Country": "Country"},
     ),
     _present_features,
+    by_customer(),
 )
 
 MONTHLY_SALES = DerivedTable(
@@ -70,16 +77,18 @@ MONTHLY_SALES = DerivedTable(
         },
     ),
     lambda rows: rows,
+    "100 * Year + Month",
 )
 
 
 class LedgerEntry(NamedTuple):
-    """A finished step. The history has no batch number."""
+    """A finished step. The history has no batch number and no digest."""
 
     batch_no: int | None
     rows_received: int
     rows_inserted: int
     table_rows: int
+    digest: str | None = None
 
 
 @dataclass(frozen=True)
@@ -102,11 +111,10 @@ class InvoiceStore:
         if self.ledger():
             return
         history = schemas.conform(history, schemas.INVOICE_LINE)
-        self._write(cleaning.drop_duplicates(history), "lines", 0)
-        lines = self._read("lines", before=1)
+        lines = self._write(cleaning.drop_duplicates(history), "lines", 0, _LINE_PART)
         for table in self.derived:
-            self._write(table.rollup.tally(cleaning.valid_lines(lines)), f"{table.name}_tallies", 0)
-            rows = table.rollup.first_rows(self._read(f"{table.name}_tallies", before=1))
+            tallies = table.rollup.tally(cleaning.valid_lines(lines))
+            rows = table.rollup.first_rows(self._write(tallies, f"{table.name}_tallies", 0, table.part))
             self._upsert(table, rows, 0, None)
         received, stored = concurrently(self.spark, history.count, lines.count)
         self._record([LedgerEntry(None, received, stored, stored)])
@@ -114,20 +122,19 @@ class InvoiceStore:
     def merge_feed(self, feed: DataFrame) -> None:
         """Merge the batches that aren't in the ledger, each in turn by ascending batch_no.
 
-        What every pending batch adds is worked out together, so catching up on several scans
-        the history once. A batch that has grown since it was merged is merged again.
+        What every pending batch adds is worked out together, so catching up on several reads
+        each touched month once. A batch whose rows differ from every earlier delivery of it is merged again.
         """
         ledger = self.ledger()
         if not ledger:
             raise FileNotFoundError(f"The store at {self.folder} has no history yet")
         feed = schemas.conform(feed, {"batch_no": "int", **schemas.INVOICE_LINE})
-        merged = {(entry.batch_no, entry.rows_received) for entry in ledger}
-        pending = dict(enumerate(sorted(set(feed.groupBy("batch_no").count().collect()) - merged), start=len(ledger)))
+        pending = dict(enumerate(pending_batches(feed, {entry.digest for entry in ledger}), start=len(ledger)))
         if not pending:
             return
 
         with scratch_scope(self.spark):
-            step_of_batch = lookup("batch_no", {batch_no: str(step) for step, (batch_no, _) in pending.items()})
+            step_of_batch = lookup("batch_no", {batch.batch_no: str(step) for step, batch in pending.items()})
             offered = feed.selectExpr(*schemas.INVOICE_LINE, f"{step_of_batch} AS step").where("step IS NOT NULL")
             fresh = materialize(self._unseen(offered, before=len(ledger)), "fresh-lines")
             inserted, *updates = concurrently(
@@ -135,26 +142,30 @@ class InvoiceStore:
                 lambda: dict(fresh.groupBy("step").count().collect()),
                 *(partial(self._updates, table, fresh, len(ledger)) for table in self.derived),
             )
-            for step, (batch_no, received) in pending.items():
+            for step, (batch_no, received, digest) in pending.items():
                 self._write_step(step, batch_no, fresh, updates)
                 added = inserted.get(step, 0)
-                ledger.append(LedgerEntry(batch_no, received, added, ledger[-1].table_rows + added))
+                ledger.append(LedgerEntry(batch_no, received, added, ledger[-1].table_rows + added, digest))
                 self._record(ledger)
                 log.info("Batch %d added %d of its %d rows", batch_no, added, received)
 
     def lines(self) -> DataFrame:
         """The stored distinct raw lines."""
-        return self._read("lines", before=len(self.ledger())).drop("step")
+        return self._read("lines", schemas.INVOICE_LINE, before=len(self.ledger())).drop("step", "part")
 
     def table(self, table: DerivedTable) -> DataFrame:
         """A derived table as of the last finished step, with the `last_batch` that changed each row."""
         return table.present(self._rows(table).read(before=len(self.ledger())))
 
     def batch_counts(self) -> DataFrame:
-        """Per merged batch: the rows it brought, added and had skipped, and the table's rows after it."""
+        """Per batch_no: what its deliveries brought, added and had skipped, and the table's rows after the last."""
+        counts: dict[int | None, tuple[int, int, int]] = {}
+        for entry in self.ledger()[1:]:
+            received, added, _ = counts.get(entry.batch_no, (0, 0, 0))
+            counts[entry.batch_no] = received + entry.rows_received, added + entry.rows_inserted, entry.table_rows
         return small_table(
             self.spark,
-            [(batch, received, added, received - added, total) for batch, received, added, total in self.ledger()[1:]],
+            [(batch, received, added, received - added, total) for batch, (received, added, total) in counts.items()],
             "batch_no int, rows_received bigint, rows_inserted bigint, rows_skipped bigint, table_rows bigint",
         )
 
@@ -167,7 +178,7 @@ class InvoiceStore:
 
         Grouping compares exactly what is wanted here: null equals null and NaN equals NaN.
         """
-        known = candidates(self._read("lines", before), offered, list(schemas.INVOICE_LINE))
+        known = self._matching("lines", offered, list(schemas.INVOICE_LINE), _LINE_PART, before)
         first_seen = offered.unionByName(known).groupBy(*schemas.INVOICE_LINE).agg(*named(step="min(step)"))
         return first_seen.where(f"step >= {before}").sortWithinPartitions("step")
 
@@ -175,7 +186,7 @@ class InvoiceStore:
         """The tallies and the changed rows of a derived table, for all steps of the fresh lines."""
         rollup = table.rollup
         tallies = materialize(rollup.tally(cleaning.valid_lines(fresh)), "tallies")
-        known_tallies = candidates(self._read(f"{table.name}_tallies", before), tallies, rollup.identity)
+        known_tallies = self._matching(f"{table.name}_tallies", tallies, rollup.identity, table.part, before)
         known_rows = self._rows(table).lookup(tallies, list(rollup.keys), before)
         return tallies, materialize(rollup.later_rows(tallies, known_tallies, known_rows), "changed-rows")
 
@@ -183,25 +194,35 @@ class InvoiceStore:
         self, step: int, batch_no: int, fresh: DataFrame, updates: Sequence[tuple[DataFrame, DataFrame]]
     ) -> None:
         in_step = f"step = {step}"
-        writes = [partial(self._write, fresh.where(in_step), "lines", step)]
+        writes = [partial(self._write, fresh.where(in_step), "lines", step, _LINE_PART)]
         for table, (tallies, rows) in zip(self.derived, updates, strict=True):
-            writes.append(partial(self._write, tallies.where(in_step), f"{table.name}_tallies", step))
+            writes.append(partial(self._write, tallies.where(in_step), f"{table.name}_tallies", step, table.part))
             writes.append(partial(self._upsert, table, rows.where(in_step), step, batch_no))
         concurrently(self.spark, *writes)
 
     def _rows(self, table: DerivedTable) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{table.name}", list(table.rollup.keys))
+        return KeyedTable(self.spark, f"{self.folder}/{table.name}", list(table.rollup.keys), table.part)
 
     def _upsert(self, table: DerivedTable, rows: DataFrame, step: int, batch_no: int | None) -> None:
         last_batch = f"int({'NULL' if batch_no is None else batch_no}) AS last_batch"
         self._rows(table).upsert(rows.drop("step").selectExpr("*", last_batch), version=step)
 
-    def _read(self, name: str, before: int) -> DataFrame:
-        folders = [f"{self.folder}/{name}/step={step}" for step in range(before)]
-        return self.spark.read.option("basePath", f"{self.folder}/{name}").parquet(*folders)
-
-    def _write(self, rows: DataFrame, name: str, step: int) -> None:
-        rows.drop("step").write.parquet(f"{self.folder}/{name}/step={step}", mode="overwrite")
+    def _matching(self, name: str, probe: DataFrame, columns: Sequence[str], part: str, before: int) -> DataFrame:
+        """The stored rows that equal one of `probe` in the columns. Only the parts that it touches are opened."""
+        stored = self._read(name, dict(probe.dtypes), before)
+        return matching(stored.where(stored["part"].isin(touched_parts(probe, part))), probe, columns).drop("part")
+
+    def _read(self, name: str, schema: schemas.Schema, before: int, first: int = 0) -> DataFrame:
+        reader = self.spark.read.schema(schemas.ddl({**schema, "step": "int", "part": "int"}))
+        folders = [f"{self.folder}/{name}/step={step}" for step in range(first, before)]
+        return reader.option("basePath", f"{self.folder}/{name}").parquet(*folders)
+
+    def _write(self, rows: DataFrame, name: str, step: int, part: str) -> DataFrame:
+        """Replace the rows of a step, and return them as stored."""
+        parted = rows.drop("step").selectExpr("*", f"int({part}) AS part").hint("rebalance", "part")
+        writer = parted.write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.folder}/{name}/step={step}", mode="overwrite", partitionBy="part")
+        return self._read(name, dict(rows.dtypes), before=step + 1, first=step).drop("part")
 
     def _record(self, ledger: Sequence[LedgerEntry]) -> None:
         document = {"derived": self._derived_names, "steps": [entry._asdict() for entry in ledger]}

@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.sql import named, quoted
+from tillscope.functions.sql import all_of, named, quoted
 
 # A lookup is broadcast only after it was measured and found to be within this.
 MAX_BROADCAST_BYTES = 48 << 20
-# The most rows that a broadcast Bloom filter can have; a power of two.
-FILTER_WORDS = 1 << 22
 # One task reads all of a single file below this size, so no shuffle can make a larger task of it.
 MIN_PROBED_BYTES = 8 << 20
 # The share of the rows from which the sizes of keys are estimated.
@@ -114,22 +112,14 @@ def repeat_rows(table: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:
     return few.union(many).selectExpr("*", f"explode(sequence(1, {times})) AS copy_no").drop(times, "copy_no")
 
 
-def candidates(stored: DataFrame, probe: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The stored rows that may equal a row of `probe` in the columns, null matching null.
+def matching(stored: DataFrame, probe: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stored rows that equal a row of `probe` in the columns, null matching null and NaN matching NaN.
 
-    `probe` is folded into a Bloom filter, a table of at most FILTER_WORDS numbers, which is
-    broadcast. So this only scans `stored`, however large. No true match is missed; the false
-    ones, few until `probe` has some 30 million keys, are left to the exact comparison that follows.
+    If the probe's values measure small, they are broadcast and `stored` is only scanned.
     """
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
-
-    def located(table: DataFrame) -> DataFrame:
-        hashed = table.selectExpr("*", f"{_hash_of(columns)} AS key_hash")
-        return hashed.selectExpr("* EXCEPT (key_hash)", f"key_hash & {FILTER_WORDS - 1} AS word", f"{bits} AS bits")
-
-    words = located(probe).groupBy("word").agg(*named(present="bit_or(bits)"))
-    matches = located(stored).join(F.broadcast(words), "word").where("(present & bits) = bits")
-    return matches.drop("word", "bits", "present")
+    wanted = broadcast_if_small(probe.select(*map(quoted, columns)).distinct())
+    is_equal = all_of(f"stored.{quoted(name)} <=> wanted.{quoted(name)}" for name in columns)
+    return stored.alias("stored").join(wanted.alias("wanted"), F.expr(is_equal), "left_semi")
 
 
 def _measured_bytes(table: DataFrame) -> int:

@@ -1,35 +1,50 @@
-"""Upserts on plain Parquet: each version is a folder that holds only the rows it changed."""
+"""Upserts on plain Parquet, at a cost that follows the rows that change and not the size of the table.
 
-from collections.abc import Sequence
+The table is divided into parts by its keys. A version writes a segment, the folder
+`version=<n>/part=<p>`, for each part that it changes, and then a manifest of all segments that
+count. A lookup opens only the parts that it asks for. A new segment absorbs the latest ones of its
+part while they are no more than twice its size, so a part has few segments and a row is rewritten few times.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillscope.runtime.filesystem import partition_numbers, read_document, write_document
+from tillscope.runtime.scratch import cached
+from tillscope.runtime.skew import matching
+
+# Per part, the version and the number of rows of each segment, oldest first.
+Segments = Mapping[int, Sequence[Sequence[int]]]
 
-from tillscope.runtime.filesystem import exists, partition_numbers
-from tillscope.runtime.skew import candidates
+# Tables of customers are divided by a hash of the ID, because nothing else tells who will change together.
+CUSTOMER_PARTS = 8
 
-# Every so many versions the whole table is written, which bounds the folders that a read merges.
-SNAPSHOT_EVERY = 16
+
+def by_customer(parts: int = CUSTOMER_PARTS) -> str:
+    """A `part` for tables whose keys include the CustomerID."""
+    return f"pmod(xxhash64(CustomerID), {parts})"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, in which the latest version of a row wins.
 
-    Versions are numbered from 0 without gaps, and count once Spark has committed their folder.
-    Writing a version again replaces it, so a job that stopped can simply repeat its last step.
+    `part` is a SQL expression over the keys with a bounded number of integer values; the first
+    version fixes it for good. Versions are numbered from 0 without gaps, and count once their
+    manifest is there. Writing a version again replaces it, so a job that stopped can simply repeat its last step.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    part: str = "0"
 
     def next_version(self) -> int:
         """One more than the latest committed version, or 0 for a new table."""
-        for version in reversed(partition_numbers(self.spark, self.path, "version")):
-            if exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
-                return version + 1
-        return 0
+        return max(partition_numbers(self.spark, f"{self.path}/manifests", "version"), default=-1) + 1
 
     def upsert(self, rows: DataFrame, version: int, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace `rows`, and delete the given keys. All other rows stay as they are."""
@@ -37,30 +52,65 @@ class KeyedTable:
         if deleted_keys is not None:
             deletions = deleted_keys.selectExpr(*self.keys, "true AS deleted")
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        if version and version % SNAPSHOT_EVERY == 0:
-            log = changes.selectExpr("*", f"{version} AS version").unionByName(self._log(before=version))
-            changes = self._latest(log).selectExpr("*", "false AS deleted")
-        writer = changes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(version), mode="overwrite")
+        part, _, segments = self._manifest(before=version) if version else (self.part, None, {})
+
+        with cached(changes.selectExpr("*", f"int({part}) AS part")) as parted:
+            absorbed = {}
+            for number, size in parted.groupBy("part").count().collect():
+                remaining = segments.setdefault(number, [])
+                while remaining and remaining[-1][1] <= 2 * size:
+                    absorbed.setdefault(number, []).append(remaining[-1])
+                    size += remaining.pop()[1]
+                remaining.append([version, size])
+            merged = parted
+            if absorbed:
+                log = parted.selectExpr("*", f"{version} AS version").unionByName(self._log(absorbed, changes.schema))
+                merged = self._latest(log)
+            writer = merged.hint("rebalance", "part").write.option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self.path}/version={version}", mode="overwrite", partitionBy="part")
+        manifest = {"part": part, "schema": changes.schema.jsonValue(), "segments": segments}
+        write_document(self.spark, f"{self.path}/manifests/version={version}", manifest)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
-        return self._latest(self._log(before))
+        _, schema, segments = self._manifest(before)
+        return self._present(self._log(segments, schema))
 
     def lookup(self, probe: DataFrame, key_columns: Sequence[str], before: int | None = None) -> DataFrame:
-        """As `read`, narrowed to the `candidates` for `probe` before any row is shuffled."""
-        return self._latest(candidates(self._log(before), probe, key_columns))
+        """As `read`, for the rows that equal one of `probe` in the key columns, which must decide the part."""
+        part, schema, segments = self._manifest(before)
+        touched = {number: segments.get(number, []) for number in touched_parts(probe, part)}
+        return self._present(matching(self._log(touched, schema), probe, key_columns))
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+    def live_folders(self) -> list[str]:
+        """The segments that the current rows lie in. Older ones may be expired once no reader or restart needs them."""
+        return list(self._folders(self._manifest(None)[2]))
 
-    def _log(self, before: int | None) -> DataFrame:
+    def _manifest(self, before: int | None) -> tuple[str, StructType, dict[int, list]]:
         last = (self.next_version() if before is None else before) - 1
-        if last < 0:
+        document = read_document(self.spark, f"{self.path}/manifests/version={last}")
+        if document is None:
             raise FileNotFoundError(f"The table at {self.path} has no committed version")
-        folders = map(self._folder, range(last - last % SNAPSHOT_EVERY, last + 1))
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        segments = {int(number): listed for number, listed in document["segments"].items()}
+        return document["part"], StructType.fromJson(document["schema"]), segments
+
+    def _folders(self, segments: Segments) -> Iterable[str]:
+        return (
+            f"{self.path}/version={version}/part={part}" for part, listed in segments.items() for version, _ in listed
+        )
+
+    def _log(self, segments: Segments, schema: StructType) -> DataFrame:
+        schema = StructType([*schema, *StructType.fromDDL("version int, part int")])
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*self._folders(segments))
 
     def _latest(self, log: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY version DESC) AS age"
-        return log.selectExpr("*", age).where("age = 1 AND NOT deleted").drop("age", "version", "deleted")
+        return log.selectExpr("*", age).where("age = 1").drop("age", "version")
+
+    def _present(self, log: DataFrame) -> DataFrame:
+        return self._latest(log).where("NOT deleted").drop("deleted", "part")
+
+
+def touched_parts(rows: DataFrame, part: str) -> list[int]:
+    """The values that the expression `part`, which has a bounded number of them, takes on the rows."""
+    return [number for (number,) in rows.selectExpr(f"int({part})").distinct().collect()]

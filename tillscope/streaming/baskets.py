@@ -9,6 +9,10 @@ from tillscope.sources.keyed_table import KeyedTable
 from tillscope.streaming.once import identified_lines
 from tillscope.streaming.queries import UNTIL_CAUGHT_UP, Trigger, start
 
+# Invoices that differ only in their last three characters are stored together. Numbers are given out in
+# sequence, so a micro-batch touches few of the parts, and those of earlier invoices stay closed.
+_INVOICE_PART = "pmod(xxhash64(left(InvoiceNo, length(InvoiceNo) - 3)), 65536)"
+
 
 def track_baskets(feed: DataFrame, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
     """Upsert the basket of every invoice that a micro-batch touches.
@@ -24,7 +28,7 @@ def track_baskets(feed: DataFrame, output_dir: str, trigger: Trigger = UNTIL_CAU
     )
 
     def correct_baskets(changed: DataFrame, batch_id: int) -> None:
-        lines = KeyedTable(changed.sparkSession, f"{output_dir}/basket_lines", ["InvoiceNo", "line_id"])
+        lines = KeyedTable(changed.sparkSession, f"{output_dir}/basket_lines", ["InvoiceNo", "line_id"], _INVOICE_PART)
         with cached(changed):
             lines.upsert(changed, batch_id)
             baskets = _baskets(lines.lookup(changed, ["InvoiceNo"]))
@@ -53,4 +57,4 @@ def _baskets(lines: DataFrame) -> DataFrame:
 
 
 def _basket_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/baskets", ["InvoiceNo"])
+    return KeyedTable(spark, f"{output_dir}/baskets", ["InvoiceNo"], _INVOICE_PART)

@@ -48,5 +48,10 @@ def line_facts(raw: DataFrame, rollup: Rollup) -> DataFrame:
 
 def running_rollup(facts: DataFrame, rollup: Rollup) -> DataFrame:
     """Exact running totals and distinct counts, with one small state entry per fact."""
+    return added_up(facts.dropDuplicates(rollup.identity), rollup)
+
+
+def added_up(distinct_facts: DataFrame, rollup: Rollup) -> DataFrame:
+    """The totals and distinct counts of facts that each occur once."""
     counts = {name: f"count_if(measure = {string(name)})" for name in rollup.distinct}
-    return facts.dropDuplicates(rollup.identity).groupBy(*rollup.keys).agg(*named(**rollup.merged_totals, **counts))
+    return distinct_facts.groupBy(*rollup.keys).agg(*named(**rollup.merged_totals, **counts))

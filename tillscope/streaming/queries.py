@@ -22,8 +22,6 @@ _STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Results are emitted as they change, so expired state can wait for the next batch with data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

@@ -5,22 +5,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillscope.functions.dates import from_clock_seconds, parse_invoice_date, whole_days_between
+from tillscope.functions.dates import hour_start, parse_invoice_date, whole_days_between
 from tillscope.functions.sql import timestamp
 from tillscope.operators.dashboard import COUNTRY_SCHEMA
 from tillscope.operators.rollups import Rollup
+from tillscope.runtime.filesystem import read_document, require_path, write_document
 from tillscope.runtime.scratch import cached
 from tillscope.schemas import ddl
-from tillscope.sources.keyed_table import KeyedTable
-from tillscope.streaming.once import line_facts, running_rollup
+from tillscope.sources.keyed_table import KeyedTable, by_customer
+from tillscope.streaming.once import added_up, line_facts, running_rollup
 from tillscope.streaming.queries import UNTIL_CAUGHT_UP, Trigger, append_to, start, upsert_into
 
-
-def _hour_as_instant(moment: str) -> str:
-    """Watermarks need instants, so a wall-clock hour is read as UTC, which has no gaps."""
-    return f"timestamp_seconds(86400L * unix_date(date({moment})) + 3600 * hour({moment}))"
-
-
 _PER_CUSTOMER = Rollup(
     keys={"CustomerID": "CustomerID"},
     totals={
@@ -36,7 +31,7 @@ _PER_COUNTRY = Rollup(
     distinct={"customer_count": "CustomerID"},
 )
 _PER_HOUR = Rollup(
-    keys={"hour": _hour_as_instant("InvoiceDate")},
+    keys={"hour_start": hour_start("InvoiceDate")},
     totals={"Number_of_Records": ("sum", "1L"), "Sales": ("sum", "TotalAmount")},
     distinct={"Unique_Customers": "CustomerID"},
 )
@@ -56,22 +51,27 @@ def read_customer_metrics(spark: SparkSession, output_dir: str, as_of: datetime)
 
 
 def track_countries(feed: DataFrame, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-    """Republish the figures of all countries as JSON after every micro-batch."""
+    """Republish the figures of all countries as JSON after every micro-batch.
+
+    Two folders take turns, and `country_data.json` names the one that is complete, so readers never meet a gap.
+    """
     path = f"{output_dir}/country_data"
     figures = running_rollup(line_facts(feed, _PER_COUNTRY), _PER_COUNTRY).selectExpr(*COUNTRY_SCHEMA)
 
     def republish(countries: DataFrame, _batch_id: int) -> None:
-        # Counting runs the micro-batch first, so the old figures stay up until the new ones are ready.
-        with cached(countries):
-            countries.count()
-            countries.write.json(path, mode="overwrite")
+        spark, first, second = countries.sparkSession, {"folder": "country_data/a"}, {"folder": "country_data/b"}
+        pointer = second if read_document(spark, f"{path}.json") == first else first
+        countries.write.json(f"{output_dir}/{pointer['folder']}", mode="overwrite")
+        write_document(spark, f"{path}.json", pointer)
 
     return [start(feed.sparkSession, figures.writeStream.outputMode("complete").foreachBatch(republish), path, trigger)]
 
 
 def read_country_figures(spark: SparkSession, output_dir: str) -> DataFrame:
     """The country figures that were published last."""
-    return spark.read.json(f"{output_dir}/country_data", ddl(COUNTRY_SCHEMA))
+    pointer = f"{output_dir}/country_data.json"
+    require_path(spark, pointer)
+    return spark.read.json(f"{output_dir}/{read_document(spark, pointer)['folder']}", ddl(COUNTRY_SCHEMA))
 
 
 def track_hours(
@@ -79,25 +79,28 @@ def track_hours(
     output_dir: str,
     trigger: Trigger = UNTIL_CAUGHT_UP,
     allowed_lateness: timedelta = timedelta(hours=48),
-    max_disorder: timedelta | None = timedelta(days=1),
 ) -> list[StreamingQuery]:
     """Keep sales per clock hour current from on-time rows, and append late rows to `late_rows`.
 
     Lateness is a property of the row, received_at against InvoiceDate, so it doesn't depend on
-    how the stream is cut. An hour's state is released once no on-time row for it can still come,
-    given that rows are read at most `max_disorder` out of received_at order. With None, they may
-    come in any order and state is kept for good.
+    how the stream is cut. The stream holds no state and needs no watermark: what each hour has
+    counted is stored by day, and a micro-batch restates the hours that it touches from those days
+    alone. So an on-time row counts however far out of order it is read.
     """
     lateness = f"received_at - {parse_invoice_date('InvoiceDate')}"
     is_late = f"{lateness} > INTERVAL {allowed_lateness // timedelta(microseconds=1)} MICROSECONDS"
     facts = line_facts(feed.where(f"NOT ({is_late})"), _PER_HOUR)
-    if max_disorder is not None:
-        facts = _with_arrival_watermark(facts, feed, allowed_lateness + max_disorder + timedelta(hours=1))
-    hours = running_rollup(facts, _PER_HOUR).selectExpr(
-        f"{from_clock_seconds('unix_seconds(hour)')} AS hour_start", *_PER_HOUR.totals, *_PER_HOUR.distinct
-    )
+
+    def restate_hours(arrived: DataFrame, batch_id: int) -> None:
+        spark = arrived.sparkSession
+        counted = KeyedTable(spark, f"{output_dir}/hourly_facts", _PER_HOUR.identity, "unix_date(date(hour_start))")
+        with cached(arrived.distinct()) as fresh:
+            counted.upsert(fresh, batch_id)
+            hours = added_up(counted.lookup(fresh, ["hour_start"], before=batch_id + 1), _PER_HOUR)
+            _hourly_table(spark, output_dir).upsert(hours, batch_id)
+
     return [
-        upsert_into(hours, _hourly_table(feed.sparkSession, output_dir), trigger),
+        start(feed.sparkSession, facts.writeStream.foreachBatch(restate_hours), f"{output_dir}/hourly_sales", trigger),
         append_to(feed.where(is_late), f"{output_dir}/late_rows", trigger),
     ]
 
@@ -107,20 +110,9 @@ def read_hourly_sales(spark: SparkSession, output_dir: str) -> DataFrame:
     return _hourly_table(spark, output_dir).read()
 
 
-def _with_arrival_watermark(facts: DataFrame, feed: DataFrame, delay: timedelta) -> DataFrame:
-    """Watermark the facts' hours, but never further than the arrival times allow.
-
-    On its own, one line misdated into the future would close every open hour. Spark follows the
-    slowest of a query's watermarks, so a second one on received_at, which adds no rows, holds it back.
-    """
-    threshold = f"{delay // timedelta(seconds=1)} seconds"
-    clock = feed.selectExpr(f"{_hour_as_instant('received_at')} AS hour").withWatermark("hour", threshold)
-    return facts.withWatermark("hour", threshold).unionByName(clock.where("hour IS NULL"), allowMissingColumns=True)
-
-
 def _customer_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/customers", ["CustomerID"])
+    return KeyedTable(spark, f"{output_dir}/customers", ["CustomerID"], by_customer())
 
 
 def _hourly_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/hourly_sales", ["hour_start"])
+    return KeyedTable(spark, f"{output_dir}/hourly_sales", ["hour_start"], "year(hour_start)")
