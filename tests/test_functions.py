@@ -69,7 +69,7 @@ def test_fixed_point_rounds_the_exact_binary_value_like_python(spark, decimals):
     draw = random.Random(1)
     values = [0.125, 2.675, 1234.5, 0.5, 1.5, 2.5, 0.005, 0.015, 0.0005, -0.001, -0.0, 1e-320, math.inf, -math.inf]
     values += [draw.randrange(-(10**7), 10**7) / 1000 for _ in range(5000)] + [step / 200 for step in range(5000)]
-    values += [draw.uniform(-1, 1) * 10**power for power in range(-4, 19) for _ in range(50)]
+    values += [draw.uniform(-1, 1) * 10**power for power in [*range(-4, 24), 99, 308] for _ in range(50)]
     assert evaluate(spark, numbers.fixed_point("value", decimals), "double", values) == [
         f"{value:.{decimals}f}" for value in values
     ]
@@ -82,6 +82,7 @@ def test_exact_sums_do_not_drift_and_survive_huge_amounts(spark):
 
     assert total([0.1, 0.2]) == 0.3
     assert total([1e30, 1.0]) == 1e30
+    assert total([0.1, 1e30, 0.2, -1e30]) == 0.3
 
 
 def test_literals_survive_the_parser(spark):

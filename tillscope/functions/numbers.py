@@ -15,7 +15,9 @@ MAX_UNROLLED_POINTS = 28
 
 
 def is_missing(value: str, data_type: str) -> str:
-    """True for null and, in floating-point columns, for NaN."""
+    """True for null, for NaN in floating-point columns, and for an array that holds a null."""
+    if data_type.startswith("array"):
+        return f"({value} IS NULL OR exists({value}, element -> element IS NULL))"
     return f"({value} IS NULL OR isnan({value}))" if data_type in ("double", "float") else f"({value} IS NULL)"
 
 
@@ -38,10 +40,10 @@ def exact_sum(amount: str) -> str:
     """Aggregate: the sum of amounts taken to six decimals, as a double.
 
     Unlike a floating-point sum it doesn't depend on row order, so equal spend gives equal values
-    and therefore equal scores. Amounts too large for a decimal are summed as doubles.
+    and therefore equal scores. Amounts too large for a decimal are added up apart, as doubles.
     """
-    fits = f"max(abs(double({amount}))) < {_LARGEST_MONEY}"
-    return f"IF({fits}, double(sum(try_cast({amount} AS {_MONEY}))), sum(double({amount})))"
+    fits = f"abs(double({amount})) < {_LARGEST_MONEY}"
+    return f"(double(sum(IF(NOT {fits}, 0, try_cast({amount} AS {_MONEY})))) + sum(IF({fits}, 0, double({amount}))))"
 
 
 def exact_mean(value: str) -> str:
@@ -64,14 +66,16 @@ def fixed_point(value: str, decimals: int) -> str:
 
     Rounding looks at the exact binary value, so 2.675 gives 2.67 and 0.125 gives 0.12, which
     `format_number` does and `format_string` doesn't. It stops after about 16 digits, though, so
-    longer numbers in the range of a bigint are put together as decimals. NaN gives null.
+    longer numbers in the range of a bigint are put together as decimals. Beyond it every double is
+    a whole number, whose digits the JVM spells out. NaN gives null.
     """
     pattern = "0." + "0" * decimals if decimals else "0"
     exact = f"CAST(bigint({value}) AS DECIMAL(19, 0)) + CAST({value} % 1 AS DECIMAL(11, 10))"
     return first_match(
         [
             (f"abs({value}) >= 1e13 AND abs({value}) < 9e18", f"string(bround({exact}, {decimals}))"),
-            (is_finite(value), f"format_number({value}, '{pattern}')"),
+            (f"abs({value}) < 1e13", f"format_number({value}, '{pattern}')"),
+            (is_finite(value), f"java_method('scala.math.BigDecimal', 'exact', {value}) || '{pattern[1:]}'"),
             (f"{value} = {_INFINITY}", "'inf'"),
             (f"{value} = -{_INFINITY}", "'-inf'"),
         ]
