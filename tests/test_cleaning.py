@@ -5,9 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from tests.builders import column, line, raw_lines, rows, sold, table
+from tests.builders import HEADER, column, line, raw_lines, rows, sold, table
 from tests.comparison import assert_same_rows
-from tillscope.jobs.cleaning import QUARANTINE, read_clean_lines, read_quarantine, run_cleaning_job
+from tillscope.jobs.cleaning import QUARANTINE, clean_exports, read_clean_lines, read_quarantine, run_cleaning_job
 from tillscope.operators import audit, cleaning, outliers
 from tillscope.plans.outliers import approx_iqr_fences
 from tillscope.runtime.frames import small_table
@@ -27,6 +27,23 @@ def test_an_extra_column_counts_towards_gaps_and_repeats_only_if_it_is_kept(spar
     assert cleaning.clean_lines(raw).count() == 1
 
 
+def test_the_extra_columns_of_each_file_are_kept_by_name(spark, tmp_path):
+    # Made-up exports of one and the same sale.
+    sale = "100,A,mug,1,3/7/2024 9:05,1.0,1,Lorsk"
+    files = [
+        f"{HEADER}\n{sale}",
+        f"till,{HEADER},Channel,till\n1,{sale}, web,NA\n1,{sale},NA,2",
+        f"Channel,till,{HEADER}\n web,1,{sale}\n web,2,{sale}",
+    ]
+    (tmp_path / "exports").mkdir()
+    for number, content in enumerate(files):
+        (tmp_path / f"exports/{number}.csv").write_text(content)
+    removed = clean_exports(spark, f"{tmp_path}/exports", str(tmp_path), keep_extras=True)
+    assert removed == dict.fromkeys(audit.STEPS, 0) | {"missing": 1, "duplicate": 1}
+    extras = sorted(column(read_clean_lines(spark, str(tmp_path)), "extras"))
+    assert extras == [[], [("Channel", " web"), ("till", "1")], [("Channel", " web"), ("till", "2")]]
+
+
 def test_only_a_leading_capital_c_cancels(spark):
     raw = raw_lines(spark, *(line(InvoiceNo=number) for number in ("C100", "c100", "100C")))
     assert rows(cleaning.drop_cancelled(raw), "InvoiceNo") == [("100C",), ("c100",)]

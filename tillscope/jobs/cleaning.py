@@ -1,15 +1,17 @@
 """Store the clean line table for later jobs, and the removed lines for review."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.jobs.ingest import load_exports
 from tillscope.operators.audit import Screening
 from tillscope.runtime.concurrency import concurrently
 from tillscope.runtime.scratch import scratch_scope
 from tillscope.schemas import INVOICE_LINE, ddl
+from tillscope.sources.invoice_csv import EXTRA_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -17,20 +19,46 @@ CLEAN_LINES = "clean_lines"
 QUARANTINE = "quarantine"
 
 
+def clean_exports(
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    outputs: Collection[str] = (CLEAN_LINES, QUARANTINE),
+    strict: bool = False,
+    keep_extras: bool = False,
+    single_line_records: bool = False,
+) -> dict[str, int]:
+    """`run_cleaning_job` on invoice CSV files, which also writes their `rejects`.
+
+    With `keep_extras`, each file's other columns count towards missing values and repeats, and the
+    clean table has them by name in the map `extras`. A column that a file lacks isn't missing in it.
+    """
+    with scratch_scope(spark):
+        raw = load_exports(
+            spark, input_path, output_dir, single_line_records=single_line_records, keep_extras=keep_extras
+        )
+        return run_cleaning_job(raw, output_dir, outputs, strict, list(EXTRA_COLUMNS) if keep_extras else [])
+
+
 def run_cleaning_job(
-    raw: DataFrame, output_dir: str, outputs: Collection[str] = (CLEAN_LINES, QUARANTINE), strict: bool = False
+    raw: DataFrame,
+    output_dir: str,
+    outputs: Collection[str] = (CLEAN_LINES, QUARANTINE),
+    strict: bool = False,
+    extra_columns: Sequence[str] = (),
 ) -> dict[str, int]:
     """Write the named tables, replacing earlier ones, and return the rows that each rule removed.
 
-    With `strict`, an unreadable date stops the run before anything is written.
+    With `strict`, an unreadable date stops the run before anything is written. Any `extra_columns`
+    of `raw` stay in the clean table, and count towards missing values and repeats.
     """
     spark = raw.sparkSession
     with scratch_scope(spark):
-        screening = Screening.of(raw)
+        screening = Screening.of(raw, extra_columns)
         if strict:
             screening.require_readable_dates()
         writers = {
-            CLEAN_LINES: lambda: screening.clean().write,
+            CLEAN_LINES: lambda: _with_extras_by_name(screening.clean()).write,
             QUARANTINE: lambda: screening.quarantine().write.partitionBy("reason"),
         }
 
@@ -51,3 +79,9 @@ def read_clean_lines(spark: SparkSession, output_dir: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored quarantine, which may have no rows at all."""
     return spark.read.schema(ddl({**INVOICE_LINE, "reason": "string"})).parquet(f"{output_dir}/{QUARANTINE}")
+
+
+def _with_extras_by_name(clean: DataFrame) -> DataFrame:
+    if not set(EXTRA_COLUMNS) <= set(clean.columns):
+        return clean
+    return clean.selectExpr("*", f"map_from_arrays({', '.join(EXTRA_COLUMNS)}) AS extras").drop(*EXTRA_COLUMNS)

@@ -3,16 +3,18 @@
 import logging
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillscope.functions.sql import timestamp
-from tillscope.jobs.ingest import load_exports
+from tillscope.jobs.ingest import consume_exports, load_exports
 from tillscope.jobs.status import JobStatus
 from tillscope.operators import cleaning, customers, dashboard, quality, rfm, sales
+from tillscope.operators.purchases import purchases_of
 from tillscope.runtime.concurrency import concurrently
-from tillscope.runtime.scratch import scratch_scope
+from tillscope.runtime.scratch import materialize, scratch_scope
 from tillscope.schemas import CUSTOMER_SEGMENTS, require_columns
 from tillscope.sources import customer_csv, json_reports
 
@@ -28,10 +30,18 @@ def run_rfm_job(
     as_of: datetime | None = None,
     rejects_dir: str | None = None,
     provenance: Mapping[str, Any] | None = None,
+    single_line_records: bool = False,
 ) -> None:
-    """Read, clean, score and publish. `as_of` defaults to now; an absent input is an error."""
+    """Read, clean, score and publish. `as_of` defaults to now; an absent input is an error.
+
+    `single_line_records` promises that no field holds a line break, so that many tasks can read one file.
+    """
+    clean = partial(cleaning.clean_lines, columns=sales.SALES_INPUT)
     with scratch_scope(spark):
-        lines = cleaning.clean_lines(load_exports(spark, input_path, rejects_dir), sales.SALES_INPUT)
+        if rejects_dir:
+            lines = clean(load_exports(spark, input_path, rejects_dir, single_line_records=single_line_records))
+        else:
+            lines = consume_exports(spark, input_path, partial(clean, read_once=True), single_line_records)
         publish_results(lines, output_dir, as_of or datetime.now(), provenance)
 
 
@@ -47,22 +57,23 @@ def publish_results(
     require_columns(lines, customers.FEATURE_INPUT)
 
     def score_and_validate() -> tuple[DataFrame, Row]:
-        scores = rfm.score_features(customers.customer_features(lines), as_of).selectExpr(*CUSTOMER_SEGMENTS)
+        scores = rfm.score_features(customers.customer_features(lines, purchases), as_of).selectExpr(*CUSTOMER_SEGMENTS)
         return scores, quality.quality_report(scores).first()
 
     with scratch_scope(spark):
-        (scores, report), overview = concurrently(spark, score_and_validate, lambda: dashboard.overview(lines).first())
+        purchases = materialize(purchases_of(lines), "purchases")
+        (scores, report), overview = concurrently(spark, score_and_validate, lambda: _overview(lines, purchases))
         _log_findings(report)
         with JobStatus(spark, output_dir, JOB_NAME).publishing({"as_of": as_of.isoformat(), **(provenance or {})}):
             concurrently(
                 spark,
                 lambda: customer_csv.write_customers(scores, output_dir),
-                lambda: _write_dashboard(overview, lines, scores, output_dir),
+                lambda: json_reports.write_dashboard(*overview, dashboard.rfm_data(scores), output_dir),
                 lambda: json_reports.write_quality_report(spark, report, output_dir),
             )
     log.info("Published %d customers to %s", report.summary_stats.customer_count, output_dir)
     log.info("Metrics: %s", report.summary_stats.rfm_summary)
-    log.info("Sales: %s", overview.sales_summary.asDict())
+    log.info("Sales: %s", overview[0].asDict())
 
 
 def restate_results(lines: DataFrame, output_dir: str, as_of: datetime) -> None:
@@ -74,12 +85,13 @@ def publish_dashboard(lines: DataFrame, output_dir: str, as_of: datetime) -> Non
     """Replace only the dashboard data, for refreshes between full publications."""
     spark = lines.sparkSession
     with scratch_scope(spark):
+        purchases = materialize(purchases_of(lines), "purchases")
         overview, scores = concurrently(
             spark,
-            lambda: dashboard.overview(lines).first(),
-            lambda: rfm.score_features(customers.purchase_features(lines), as_of),
+            lambda: _overview(lines, purchases),
+            lambda: rfm.score_features(customers.purchase_features(purchases), as_of),
         )
-        _write_dashboard(overview, lines, scores, output_dir)
+        json_reports.write_dashboard(*overview, dashboard.rfm_data(scores), output_dir)
 
 
 def read_segments(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -87,8 +99,14 @@ def read_segments(spark: SparkSession, output_dir: str) -> DataFrame:
     return customer_csv.read_csv(spark, f"{output_dir}/{customer_csv.SEGMENTS}", CUSTOMER_SEGMENTS)
 
 
-def _write_dashboard(overview: Row, lines: DataFrame, scores: DataFrame, output_dir: str) -> None:
-    json_reports.write_dashboard(overview, dashboard.rfm_data(scores), sales.sales_by_country(lines), output_dir)
+def _overview(lines: DataFrame, purchases: DataFrame) -> tuple[Row, Row, DataFrame]:
+    """The dashboard's totals and time patterns, computed now, and its countries."""
+    summary, periods = concurrently(
+        lines.sparkSession,
+        lambda: sales.sales_summary(lines, purchases).first(),
+        lambda: dashboard.time_analysis(purchases).first(),
+    )
+    return summary, periods, sales.sales_by_country(purchases)
 
 
 def _log_findings(report: Row) -> None:

@@ -1,5 +1,6 @@
 """Account for every raw line: which cleaning rule removes it, if any."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillscope import schemas
 from tillscope.functions.dates import parse_invoice_date
-from tillscope.functions.sql import array, first_match, named, string
+from tillscope.functions.sql import array, first_match, named, quoted, string
 from tillscope.operators import cleaning
 from tillscope.operators.outliers import OUTLIER_REASONS, exact_fences, outlier_reason, price_points
 from tillscope.runtime.scratch import materialize
@@ -15,10 +16,6 @@ from tillscope.runtime.skew import count_copies, repeat_rows
 
 STEPS = ("missing", "duplicate", "cancelled", "bad_date", "non_positive", *OUTLIER_REASONS.values())
 
-# A row of verdicts stands for `lines` distinct raw lines that have `copies` copies in all. Copies
-# of an incomplete line all go at the first step. Of a complete line, one copy goes on.
-_SURPLUS_COPIES = "IF(reason = 'missing', 0, copies - lines)"
-
 
 class UnreadableDateError(ValueError):
     """Strict cleaning met a line whose InvoiceDate can't be read."""
@@ -28,15 +25,20 @@ class UnreadableDateError(ValueError):
 class Screening:
     """The distinct raw lines, each with its `copies` and the `reason` for which it is removed.
 
-    The clean table, the quarantine and the audit all derive from this one deduplication.
+    The clean table, the quarantine and the audit all derive from this one deduplication. Incomplete
+    rows need none, so they are only counted, and never shuffled or stored.
     """
 
     verdicts: DataFrame
+    incomplete: DataFrame
+    extra_columns: Sequence[str] = ()
 
     @classmethod
-    def of(cls, raw: DataFrame) -> "Screening":
-        stored = materialize(_distinct_lines(raw), "screened")
-        return cls(_with_outlier_reasons(stored.selectExpr("*", "1L AS lines")))
+    def of(cls, raw: DataFrame, extra_columns: Sequence[str] = ()) -> "Screening":
+        """Screen the eight invoice columns. Any `extra_columns` count towards missing values and repeats too."""
+        complete, incomplete = _by_completeness(raw, extra_columns)
+        stored = materialize(_distinct_lines(complete), "screened")
+        return cls(_with_outlier_reasons(stored.selectExpr("*", "1L AS lines")), incomplete, extra_columns)
 
     def require_readable_dates(self) -> None:
         """Stop if any line that reaches the date rule fails it."""
@@ -47,21 +49,23 @@ class Screening:
     def clean(self) -> DataFrame:
         """The same table as `cleaning.clean_transactions`."""
         kept = self.verdicts.where("reason IS NULL").withColumn("InvoiceDate", F.expr("parsed_date"))
-        lines = cleaning.add_invoice_totals(kept.selectExpr(*schemas.INVOICE_LINE))
-        return cleaning.add_calendar(cleaning.enrich(lines)).selectExpr(*cleaning.CLEAN_COLUMNS)
+        extras = [quoted(name) for name in self.extra_columns]
+        lines = cleaning.add_invoice_totals(kept.selectExpr(*schemas.INVOICE_LINE, *extras))
+        return cleaning.add_calendar(cleaning.enrich(lines)).selectExpr(*cleaning.CLEAN_COLUMNS, *extras)
 
     def quarantine(self) -> DataFrame:
         """One row per removed raw line, with its raw values (NaN as null) and the reason."""
         removals = self.verdicts.where("reason IS NOT NULL OR copies > 1").selectExpr(
             *schemas.INVOICE_LINE,
-            f"stack(2, 'duplicate', {_SURPLUS_COPIES}, reason, copies - {_SURPLUS_COPIES}) AS (reason, removed)",
+            "stack(2, 'duplicate', copies - 1, reason, 1L) AS (reason, removed)",
         )
-        removals = removals.where("reason IS NOT NULL").withColumn("UnitPrice", F.expr("nanvl(UnitPrice, NULL)"))
-        return repeat_rows(removals, "removed")
+        incomplete = self.incomplete.selectExpr(*schemas.INVOICE_LINE, "'missing' AS reason")
+        removed = repeat_rows(removals.where("reason IS NOT NULL"), "removed").union(incomplete)
+        return removed.withColumn("UnitPrice", F.expr("nanvl(UnitPrice, NULL)"))
 
     def audit(self) -> DataFrame:
         """The same table as `cleaning_audit`."""
-        return _count_steps(self.verdicts)
+        return _count_steps(self.verdicts, self.incomplete)
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
@@ -69,12 +73,13 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
     Only counts per price point are stored in between, not the lines.
     """
+    complete, incomplete = _by_completeness(raw)
     counts = (
-        _distinct_lines(raw)
+        _distinct_lines(complete)
         .groupBy("reason", "Quantity", "UnitPrice")
         .agg(*named(lines="count(*)", copies="sum(copies)"))
     )
-    return _count_steps(_with_outlier_reasons(materialize(counts, "audit")))
+    return _count_steps(_with_outlier_reasons(materialize(counts, "audit")), incomplete)
 
 
 def duplicate_lines(raw: DataFrame) -> DataFrame:
@@ -82,17 +87,23 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
     return count_copies(cleaning.drop_missing(raw), cluster_by="InvoiceNo").where("copies > 1")
 
 
-def _distinct_lines(raw: DataFrame) -> DataFrame:
-    """Distinct raw lines with their copies, and the first rule before the fences that they fail."""
+def _by_completeness(raw: DataFrame, extra_columns: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The rows without a missing value, and the others."""
+    schema = {**schemas.INVOICE_LINE, **dict(raw.select(*map(quoted, extra_columns)).dtypes)}
+    lines = schemas.conform(raw, schema)
+    return lines.where(cleaning.is_complete(schema)), lines.where(f"NOT {cleaning.is_complete(schema)}")
+
+
+def _distinct_lines(complete: DataFrame) -> DataFrame:
+    """Distinct lines with their copies, and the first rule before the fences that they fail."""
     reason = first_match(
         [
-            (f"NOT {cleaning.is_complete(schemas.INVOICE_LINE)}", "'missing'"),
             (cleaning.IS_CANCELLED, "'cancelled'"),
             ("parsed_date IS NULL", "'bad_date'"),
             (f"NOT {cleaning.IS_POSITIVE}", "'non_positive'"),
         ]
     )
-    distinct = count_copies(schemas.conform(raw, schemas.INVOICE_LINE), cluster_by="InvoiceNo")
+    distinct = count_copies(complete, cluster_by="InvoiceNo")
     dated = distinct.selectExpr("*", f"{parse_invoice_date('InvoiceDate')} AS parsed_date")
     return dated.selectExpr("*", f"{reason} AS reason")
 
@@ -103,11 +114,11 @@ def _with_outlier_reasons(verdicts: DataFrame) -> DataFrame:
     return cleaning.add_line_amount(verdicts).withColumn("reason", reason)
 
 
-def _count_steps(verdicts: DataFrame) -> DataFrame:
-    by_reason = verdicts.groupBy("reason").agg(*named(lines="sum(lines)", copies="sum(copies)"))
-    removed = {step: f"IF(reason = {string(step)}, copies - {_SURPLUS_COPIES}, 0)" for step in STEPS}
-    removed["duplicate"] = _SURPLUS_COPIES
-    totals = by_reason.agg(
+def _count_steps(verdicts: DataFrame, incomplete: DataFrame) -> DataFrame:
+    """A row of verdicts stands for `lines` distinct raw lines that have `copies` copies in all."""
+    judged = verdicts.select("reason", "lines", "copies").union(incomplete.selectExpr("'missing'", "1L", "1L"))
+    removed = {step: f"IF(reason = {string(step)}, lines, 0)" for step in STEPS} | {"duplicate": "copies - lines"}
+    totals = judged.agg(
         *named(
             total="coalesce(sum(copies), 0)",
             removed=array(f"coalesce(sum({rows}), 0)" for rows in removed.values()),

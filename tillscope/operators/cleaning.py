@@ -130,14 +130,15 @@ def valid_lines(raw: DataFrame, exempt: str = "false") -> DataFrame:
     return enrich(keep_dated(plausible, exempt))
 
 
-def unfenced_lines(raw: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
+def unfenced_lines(raw: DataFrame, columns: Sequence[str] = LINE_COLUMNS, read_once: bool = False) -> DataFrame:
     """The enriched lines that reach the outlier fences, stored once for the passes to come.
 
     The date and the fenced columns are always there; name the others that you need in `columns`.
     A further column of `raw` that is named there also counts towards missing values and repeats.
+    With `read_once`, for input that is costly to read, all lines are pre-aggregated instead of probed for hot invoices.
     """
     extras = {name: kind for name, kind in raw.dtypes if name in columns and name not in CLEAN_COLUMNS}
-    lines = enrich(_distinct_sales(raw, {**schemas.INVOICE_LINE, **extras}))
+    lines = enrich(_distinct_sales(raw, {**schemas.INVOICE_LINE, **extras}, read_once))
     wanted = {*columns, "InvoiceDate", "Quantity", "UnitPrice"} - {"TotalAmount"}
     stored = materialize(lines.selectExpr(*(quoted(name) for name in lines.columns if name in wanted)), "lines")
     return add_line_amount(stored)
@@ -153,9 +154,9 @@ def apply_fences(lines: DataFrame) -> DataFrame:
     return lines.where(within(exact_fences(price_points(lines))))
 
 
-def clean_lines(raw: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
-    """The lines that pass every rule, with their calendar fields."""
-    return add_calendar(apply_fences(unfenced_lines(raw, columns)))
+def clean_lines(raw: DataFrame, columns: Sequence[str] = LINE_COLUMNS, read_once: bool = False) -> DataFrame:
+    """The lines that pass every rule, with their calendar fields. See `unfenced_lines` for the options."""
+    return add_calendar(apply_fences(unfenced_lines(raw, columns, read_once)))
 
 
 def clean_transactions(raw: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
@@ -164,8 +165,12 @@ def clean_transactions(raw: DataFrame, extra_columns: Sequence[str] = ()) -> Dat
     return lines.selectExpr(*CLEAN_COLUMNS, *map(quoted, extra_columns))
 
 
-def _distinct_sales(raw: DataFrame, schema: schemas.Schema = schemas.INVOICE_LINE) -> DataFrame:
-    return keep_dated(drop_duplicates(schemas.conform(raw, schema)).where(_is_plausible_sale(schema)))
+def _distinct_sales(
+    raw: DataFrame, schema: schemas.Schema = schemas.INVOICE_LINE, read_once: bool = False
+) -> DataFrame:
+    lines = schemas.conform(raw, schema)
+    distinct = lines.distinct() if read_once else drop_duplicates(lines)
+    return keep_dated(distinct.where(_is_plausible_sale(schema)))
 
 
 def _is_plausible_sale(schema: schemas.Schema = schemas.INVOICE_LINE) -> str:

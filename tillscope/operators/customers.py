@@ -7,8 +7,8 @@ a customer with a third of all lines is spread over the cluster like any other.
 from pyspark.sql import DataFrame
 
 from tillscope.functions.dates import whole_days_between
-from tillscope.functions.numbers import as_money
 from tillscope.functions.sql import array, named
+from tillscope.operators.purchases import line_count, money_sum
 from tillscope.schemas import require_columns
 
 PROFILE_INPUT = ("CustomerID", "StockCode", "InvoiceDate", "TotalAmount", "DayOfWeek", "Hour")
@@ -57,9 +57,9 @@ def customer_habits(lines: DataFrame) -> DataFrame:
 
 
 def customer_profile(lines: DataFrame) -> DataFrame:
-    """Activity and shopping habits per customer."""
+    """Each customer's activity, with their shopping habits left-joined to it."""
     require_columns(lines, PROFILE_INPUT)
-    return customer_measures(lines).join(customer_habits(lines), "CustomerID")
+    return customer_measures(lines).join(customer_habits(lines), "CustomerID", "left").fillna(0, ["DayOfWeek", "Hour"])
 
 
 def purchase_features(lines: DataFrame) -> DataFrame:
@@ -70,8 +70,8 @@ def purchase_features(lines: DataFrame) -> DataFrame:
     require_columns(lines, PURCHASE_INPUT)
     by_country = lines.groupBy("CustomerID", "Country").agg(
         *named(
-            lines="count(*)",
-            amount=f"sum({as_money('TotalAmount')})",
+            lines=line_count(lines),
+            amount=money_sum(lines),
             items="sum(Quantity)",
             latest="max(InvoiceDate)",
             earliest="min(InvoiceDate)",
@@ -98,11 +98,15 @@ def add_ratios(totals: DataFrame) -> DataFrame:
     )
 
 
-def customer_features(lines: DataFrame) -> DataFrame:
-    """Invoices, spend, units, products, main country, purchase span and lifetime per customer."""
+def customer_features(lines: DataFrame, purchases: DataFrame | None = None) -> DataFrame:
+    """Invoices, spend, units, products, main country, purchase span and lifetime per customer.
+
+    Given the lines' stored `purchases`, only the products are counted on the lines themselves.
+    """
     require_columns(lines, FEATURE_INPUT)
     products = _distinct_count(lines, "StockCode", "Unique_Products")
-    return purchase_features(lines).join(products, "CustomerID", "left").selectExpr(*FEATURE_COLUMNS)
+    features = purchase_features(lines if purchases is None else purchases)
+    return features.join(products, "CustomerID", "left").selectExpr(*FEATURE_COLUMNS)
 
 
 def _distinct_count(lines: DataFrame, column: str, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The data behind the sales dashboard.
 
-The overview is one small nested document. The customer scores grow with the shop, so they stay
-a distributed data set beside it, and so do the countries if free text has made too many of them.
+It has four members. The totals and the time patterns are small documents. The countries and the
+customer scores grow with the shop, so they are distributed data sets.
 """
 
 from collections.abc import Iterable
@@ -14,8 +14,6 @@ from tillscope.functions.sql import array, string
 from tillscope.operators import sales
 from tillscope.schemas import CUSTOMER_SEGMENTS, METRICS, Schema
 
-MAX_LISTED_COUNTRIES = 50_000
-
 RFM_DATA_SCHEMA: Schema = {
     name: CUSTOMER_SEGMENTS[name] for name in ("CustomerID", *METRICS, "R_score", "F_score", "M_score")
 }
@@ -23,7 +21,7 @@ RFM_DATA_SCHEMA: Schema = {
 _MEASURES: Schema = {"Number_of_Records": "bigint", "Sales": "double", "Unique_Customers": "bigint"}
 _MONTHLY_MEASURES: Schema = {**_MEASURES, "Distinct_Customers": "bigint"}
 _COUNTRY_MEASURES: Schema = {"transaction_count": "bigint", "customer_count": "bigint", "total_sales": "double"}
-_SUMMARY_MEASURES: Schema = {
+SUMMARY_SCHEMA: Schema = {
     "total_customers": "bigint",
     "total_products": "bigint",
     "total_transactions": "bigint",
@@ -33,52 +31,36 @@ _SUMMARY_MEASURES: Schema = {
 }
 
 
-def _record(**fields: str) -> str:
-    return "struct<" + ", ".join(f"{name}: {kind}" for name, kind in fields.items()) + ">"
-
-
 def _records(**fields: str) -> str:
-    return f"array<{_record(**fields)}>"
+    return "array<struct<" + ", ".join(f"{name}: {kind}" for name, kind in fields.items()) + ">>"
 
 
 COUNTRY_SCHEMA: Schema = {"country": "string", **_COUNTRY_MEASURES}
-OVERVIEW_SCHEMA: Schema = {
-    "sales_summary": _record(**_SUMMARY_MEASURES),
-    "country_data": _records(**COUNTRY_SCHEMA),
-    "time_analysis": _record(
-        monthly=_records(Year="int", Month="int", **_MONTHLY_MEASURES),
-        daily=_records(DayOfWeek="int", **_MEASURES, DayName="string"),
-        hourly=_records(Hour="int", **_MEASURES),
-    ),
+TIME_SCHEMA: Schema = {
+    "monthly": _records(Year="int", Month="int", **_MONTHLY_MEASURES),
+    "daily": _records(DayOfWeek="int", **_MEASURES, DayName="string"),
+    "hourly": _records(Hour="int", **_MEASURES),
 }
 
 
 class Dashboard(NamedTuple):
-    """The parts of a published dashboard. `countries` is there only if the overview doesn't list them."""
+    """The members of a dashboard. The first two have one row each."""
 
-    overview: DataFrame
+    sales_summary: DataFrame
+    time_analysis: DataFrame
+    country_data: DataFrame
     rfm_data: DataFrame
-    countries: DataFrame | None = None
-
 
-def overview(lines: DataFrame) -> DataFrame:
-    """One nested row: totals, and one record per country, month, weekday and hour, in key order.
 
-    Beyond MAX_LISTED_COUNTRIES, country_data is null.
-    """
+def time_analysis(lines: DataFrame) -> DataFrame:
+    """One nested row with a record per month, weekday and hour, in key order."""
 
     def records(breakdown: str) -> str:
         fields = ", ".join(f"{value} AS {name}" for name, value in sales.PERIOD_COLUMNS[breakdown].items())
         return f"sort_array(collect_list(IF(breakdown = {string(breakdown)}, struct({fields}), NULL))) AS {breakdown}"
 
     breakdowns = list(sales.PERIOD_COLUMNS)
-    time_analysis = f"struct({', '.join(map(records, breakdowns))}) AS time_analysis"
-    country_data = f"IF(count(*) <= {MAX_LISTED_COUNTRIES}, sort_array(collect_list(struct(*))), NULL) AS country_data"
-    return sales.side_by_side(
-        sales.sales_summary(lines).selectExpr("struct(*) AS sales_summary"),
-        sales.sales_by_country(lines).limit(MAX_LISTED_COUNTRIES + 1).selectExpr(country_data),
-        sales.sales_by_period(lines, breakdowns).selectExpr(time_analysis),
-    )
+    return sales.sales_by_period(lines, breakdowns).selectExpr(*map(records, breakdowns))
 
 
 def rfm_data(scores: DataFrame) -> DataFrame:
@@ -98,18 +80,16 @@ def figures(dashboard: Dashboard) -> DataFrame:
 
     month = "format_string('%04d-%02d', record.Year, record.Month)"
     listed = {
-        "array(sales_summary)": cells("sales_summary", "'all'", _SUMMARY_MEASURES),
-        "country_data": cells("country_data", "record.country", _COUNTRY_MEASURES),
-        "time_analysis.monthly": cells("monthly", month, _MONTHLY_MEASURES),
-        "time_analysis.daily": cells("daily", "record.DayName", _MEASURES),
-        "time_analysis.hourly": cells("hourly", "string(record.Hour)", _MEASURES),
+        "monthly": cells("monthly", month, _MONTHLY_MEASURES),
+        "daily": cells("daily", "record.DayName", _MEASURES),
+        "hourly": cells("hourly", "string(record.Hour)", _MEASURES),
     }
     sections = array(f"flatten(transform({records}, record -> {row}))" for records, row in listed.items())
-    parts = [dashboard.overview.selectExpr(f"inline(flatten(array_compact({sections})))")]
+    parts = [dashboard.time_analysis.selectExpr(f"inline(flatten({sections}))")]
     for records, row in (
+        (dashboard.sales_summary, cells("sales_summary", "'all'", SUMMARY_SCHEMA)),
+        (dashboard.country_data, cells("country_data", "record.country", _COUNTRY_MEASURES)),
         (dashboard.rfm_data, cells("rfm_data", "record.CustomerID", list(RFM_DATA_SCHEMA)[1:])),
-        (dashboard.countries, listed["country_data"]),
     ):
-        if records is not None:
-            parts.append(records.selectExpr("struct(*) AS record").selectExpr(f"inline({row})"))
+        parts.append(records.selectExpr("struct(*) AS record").selectExpr(f"inline({row})"))
     return reduce(DataFrame.union, parts)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import day_name, iso_month, month_start
 from tillscope.functions.sql import array, named, string
 from tillscope.functions.text import DEFAULT_CATEGORIES
+from tillscope.operators.purchases import line_count
 
 SALES_INPUT = ("InvoiceNo", "StockCode", "CustomerID", "Country")
 DRILLDOWN_DIMENSIONS = ("Country", "sales_month", "ProductCategory")
@@ -48,7 +49,7 @@ def order_values(lines: DataFrame) -> DataFrame:
     average_order_value is the mean over invoices of their mean line amount, and
     average_invoice_total is sales over invoices.
     """
-    invoices = lines.groupBy("InvoiceNo").agg(*named(total="sum(TotalAmount)", lines="count(*)"))
+    invoices = lines.groupBy("InvoiceNo").agg(*named(total="sum(TotalAmount)", lines=line_count(lines)))
     return invoices.agg(
         *named(
             total_transactions="count(*)",
@@ -59,10 +60,17 @@ def order_values(lines: DataFrame) -> DataFrame:
     )
 
 
-def sales_summary(lines: DataFrame) -> DataFrame:
-    """One row of headline figures: customers, products and the `order_values`."""
-    reach = lines.agg(*named(total_customers="count(DISTINCT CustomerID)", total_products="count(DISTINCT StockCode)"))
-    return side_by_side(reach, order_values(lines))
+def sales_summary(lines: DataFrame, purchases: DataFrame | None = None) -> DataFrame:
+    """One row of headline figures: customers, products and the `order_values`.
+
+    Given the lines' stored `purchases`, only the products are counted on the lines themselves.
+    """
+    purchases = lines if purchases is None else purchases
+    return side_by_side(
+        purchases.agg(*named(total_customers="count(DISTINCT CustomerID)")),
+        lines.agg(*named(total_products="count(DISTINCT StockCode)")),
+        order_values(purchases),
+    )
 
 
 def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -77,7 +85,7 @@ def sales_by_country(lines: DataFrame) -> DataFrame:
     """Lines (as transaction_count), customers and sales per country of the line."""
     return lines.groupBy(*named(country="Country")).agg(
         *named(
-            transaction_count="count(*)",
+            transaction_count=line_count(lines),
             customer_count="count(DISTINCT CustomerID)",
             total_sales="sum(TotalAmount)",
         )
@@ -89,7 +97,7 @@ def sales_by_period(lines: DataFrame, breakdowns: Sequence[str]) -> DataFrame:
 
     A visit is one customer's purchase at one time.
     """
-    visits = lines.groupBy("InvoiceDate", "CustomerID").agg(*named(lines="count(*)", amount="sum(TotalAmount)"))
+    visits = lines.groupBy("InvoiceDate", "CustomerID").agg(*named(lines=line_count(lines), amount="sum(TotalAmount)"))
     periods = array(f"struct({string(name)} AS breakdown, {_PERIOD_NUMBERS[name]} AS period)" for name in breakdowns)
     by_period = visits.selectExpr("*", f"inline({periods})").groupBy("breakdown", "period")
     return by_period.agg(

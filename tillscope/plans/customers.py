@@ -30,8 +30,8 @@ def join_customer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_customer_habits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The habits half of the profile: favourite weekday and hour side by side."""
-    return customers.customer_habits(_lines(spark, data_dir, ["CustomerID"]))
+    """Each customer's measures with their favourite weekday and hour joined on, which completes the profile."""
+    return customer_profile(spark, data_dir)
 
 
 def customer_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +129,9 @@ FAVORITE_HOUR_SQL = sql.favorite(CLEAN_LINES_SQL, "Hour")
 
 CUSTOMER_MAIN_COUNTRY_SQL = sql.favorite(CLEAN_LINES_SQL, "Country")
 
-JOIN_CUSTOMER_HABITS_SQL = f"SELECT * FROM ({FAVORITE_WEEKDAY_SQL}) JOIN ({FAVORITE_HOUR_SQL}) USING (CustomerID)"
-
-CUSTOMER_PROFILE_SQL = f"""
-SELECT * FROM ({JOIN_CUSTOMER_MEASURES_SQL}) JOIN ({JOIN_CUSTOMER_HABITS_SQL}) USING (CustomerID)"""
+JOIN_CUSTOMER_HABITS_SQL = CUSTOMER_PROFILE_SQL = f"""
+SELECT * FROM ({JOIN_CUSTOMER_MEASURES_SQL})
+LEFT JOIN ({FAVORITE_WEEKDAY_SQL}) USING (CustomerID) LEFT JOIN ({FAVORITE_HOUR_SQL}) USING (CustomerID)"""
 
 CUSTOMER_LINE_COUNT_SQL = f"SELECT CustomerID, Total_Transactions FROM ({JOIN_CUSTOMER_MEASURES_SQL})"
 

@@ -6,38 +6,43 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillscope.operators.clustering.model import ClusterModel
 from tillscope.operators.clustering.scaling import MetricScale, Scaling
-from tillscope.operators.dashboard import COUNTRY_SCHEMA, OVERVIEW_SCHEMA, RFM_DATA_SCHEMA, Dashboard
+from tillscope.operators.dashboard import COUNTRY_SCHEMA, RFM_DATA_SCHEMA, SUMMARY_SCHEMA, TIME_SCHEMA, Dashboard
 from tillscope.operators.quality import REPORT_SCHEMA
-from tillscope.runtime.filesystem import exists, read_document, require_path, write_document
+from tillscope.runtime.concurrency import concurrently
+from tillscope.runtime.filesystem import read_document, require_path, write_document
 from tillscope.schemas import Schema, ddl
 
 # The names of the reports within an output folder.
-OVERVIEW = "dashboard_data/overview.json"
+SALES_SUMMARY = "dashboard_data/sales_summary.json"
+TIME_ANALYSIS = "dashboard_data/time_analysis.json"
 RFM_DATA = "dashboard_data/rfm_data"
 COUNTRIES = "dashboard_data/country_data"
 QUALITY_REPORT = "data_quality_report.json"
 MODEL = "cluster_model.json"
 
 
-def write_dashboard(overview: Row, rfm_data: DataFrame, countries: DataFrame, output_dir: str) -> None:
-    """Write the overview as one nested document, and what it doesn't list as JSON Lines beside it."""
+def write_dashboard(summary: Row, periods: Row, countries: DataFrame, rfm_data: DataFrame, output_dir: str) -> None:
+    """Write the totals and the time patterns as nested documents, and the other two members as JSON Lines."""
     spark = rfm_data.sparkSession
-    rfm_data.write.json(f"{output_dir}/{RFM_DATA}", mode="overwrite", ignoreNullFields=False)
-    if overview.country_data is None:
-        countries.write.json(f"{output_dir}/{COUNTRIES}", mode="overwrite")
-    elif exists(spark, f"{output_dir}/{COUNTRIES}"):
-        countries.where("false").write.json(f"{output_dir}/{COUNTRIES}", mode="overwrite")
-    write_document(spark, f"{output_dir}/{OVERVIEW}", overview.asDict(recursive=True))
+    concurrently(
+        spark,
+        lambda: write_document(spark, f"{output_dir}/{SALES_SUMMARY}", summary.asDict()),
+        lambda: write_document(spark, f"{output_dir}/{TIME_ANALYSIS}", periods.asDict(recursive=True)),
+        lambda: countries.write.json(f"{output_dir}/{COUNTRIES}", mode="overwrite"),
+        lambda: rfm_data.write.json(f"{output_dir}/{RFM_DATA}", mode="overwrite", ignoreNullFields=False),
+    )
 
 
 def read_dashboard(spark: SparkSession, output_dir: str) -> Dashboard:
     """A published dashboard, with its declared schemas."""
 
     def read(name: str, schema: Schema) -> DataFrame:
-        return spark.read.json(f"{output_dir}/{name}", ddl(schema), multiLine=name == OVERVIEW, mode="FAILFAST")
+        return spark.read.json(f"{output_dir}/{name}", ddl(schema), multiLine=name.endswith(".json"), mode="FAILFAST")
 
-    countries = read(COUNTRIES, COUNTRY_SCHEMA) if exists(spark, f"{output_dir}/{COUNTRIES}") else None
-    return Dashboard(read(OVERVIEW, OVERVIEW_SCHEMA), read(RFM_DATA, RFM_DATA_SCHEMA), countries)
+    members = {
+        SALES_SUMMARY: SUMMARY_SCHEMA, TIME_ANALYSIS: TIME_SCHEMA, COUNTRIES: COUNTRY_SCHEMA, RFM_DATA: RFM_DATA_SCHEMA
+    }
+    return Dashboard(*map(read, members, members.values()))
 
 
 def write_quality_report(spark: SparkSession, report: Row, output_dir: str) -> None:
