@@ -5,6 +5,7 @@ import pytest
 from tests.builders import HEADER, column, feed, message
 from tillscope.cli import main
 from tillscope.sources.customer_csv import read_csv
+from tillscope.streaming.sales import read_country_figures
 
 
 @pytest.fixture
@@ -26,6 +27,9 @@ def test_scoring_and_then_clustering(spark, exports, tmp_path):
     assigned = read_csv(spark, f"{tmp_path}/later/customer_clusters").first()
     assert assigned[:6] == ("007", "900", "1", "0.125", "Lorsk", "2")
 
+    assert main(["report", exports, f"{tmp_path}/report", "--model", str(tmp_path), "--as-of", "2024-03-08"]) == 0
+    assert (tmp_path / "report/cluster_report.txt").read_text(encoding="utf-8").count("(1 customers, 33.3%") == 3
+
 
 def test_cleaning_and_then_backfilling(spark, exports, tmp_path):
     assert main(["clean", exports, str(tmp_path)]) == 0
@@ -36,8 +40,9 @@ def test_cleaning_and_then_backfilling(spark, exports, tmp_path):
 def test_feed_commands(spark, tmp_path):
     feed(spark, message()).write.parquet(f"{tmp_path}/feed")
     assert main(["live", f"{tmp_path}/feed", str(tmp_path), "--table", "countries"]) == 0
-    assert column(spark.read.json(f"{tmp_path}/country_data"), "country") == ["LORSK"]
+    assert column(read_country_figures(spark, str(tmp_path)), "country") == ["LORSK"]
     assert main(["merge", f"{tmp_path}/feed", f"{tmp_path}/store"]) == 1
+    assert main(["history", f"{tmp_path}/feed", f"{tmp_path}/history", "--model", str(tmp_path)]) == 1
 
 
 def test_problems_with_the_input_end_in_a_message_and_status_1(spark, exports, tmp_path, caplog):

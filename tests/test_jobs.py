@@ -7,16 +7,16 @@ from datetime import datetime
 import pytest
 
 from tests import kmeans_laws as laws
-from tests.builders import HEADER, column, line, rows, sold
+from tests.builders import HEADER, column, line, raw_lines, rows, sold
 from tests.comparison import assert_same_rows
 from tests.faults import stopping_at
 from tillscope.jobs import backfill, rfm
 from tillscope.jobs.audiences import publish_audiences
 from tillscope.jobs.invoices_to_segments import run_invoices_to_segments
 from tillscope.jobs.rescoring import merge_scores, stored_scores
+from tillscope.jobs.segment_report import REPORT, read_report, run_segment_report
 from tillscope.jobs.segmentation import run_segmentation_job
 from tillscope.jobs.status import JobStatus
-from tillscope.operators import dashboard
 from tillscope.plans import publishing
 from tillscope.plans.exports import unpacked_exports
 from tillscope.runtime.frames import small_table
@@ -40,8 +40,8 @@ def test_a_rerun_repairs_a_stopped_publication_and_spares_other_files(spark, tmp
     assert JobStatus(spark, folder, rfm.JOB_NAME).finished_run({"as_of": earlier.isoformat()})
     assert rows(rfm.read_segments(spark, folder), "CustomerID", "Recency", "RFM_Score") == [("1", 115, 233)]
     assert column(json_reports.read_dashboard(spark, folder).rfm_data, "CustomerID") == ["1"]
-    overview = json.loads((tmp_path / "dashboard_data/overview.json").read_text())
-    assert overview["time_analysis"]["daily"] == [
+    periods = json.loads((tmp_path / "dashboard_data/time_analysis.json").read_text())
+    assert periods["daily"] == [
         {"DayOfWeek": 3, "Number_of_Records": 1, "Sales": 1.0, "Unique_Customers": 1, "DayName": "Thu"}
     ]
     report = json.loads((tmp_path / "data_quality_report.json").read_text())
@@ -49,18 +49,48 @@ def test_a_rerun_repairs_a_stopped_publication_and_spares_other_files(spark, tmp
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_countries_that_are_too_many_to_list_are_published_beside_the_overview(spark, tmp_path, monkeypatch):
-    lines = sold(spark, line(), line(Country="Wexmere"), line(Country="Jorvane"))
-
-    def published_figures():
-        rfm.publish_dashboard(lines, str(tmp_path), AS_OF)
-        return dashboard.figures(json_reports.read_dashboard(spark, str(tmp_path))).toArrow()
-
-    with monkeypatch.context() as patch:
-        patch.setattr(dashboard, "MAX_LISTED_COUNTRIES", 1)
-        beside = published_figures()
-    assert json.loads((tmp_path / json_reports.OVERVIEW).read_text())["country_data"] is None
-    assert_same_rows(published_figures(), beside)
+def test_the_dashboard_has_the_same_layout_for_any_number_of_countries(spark, tmp_path):
+    for countries in (60_000, 1):
+        names = f"explode(transform(sequence(1, {countries}), number -> string(number))) AS Country"
+        rfm.publish_dashboard(sold(spark, line()).selectExpr("* EXCEPT (Country)", names), str(tmp_path), AS_OF)
+        members = sorted(member.name for member in tmp_path.glob("dashboard_data/[a-z]*"))
+        assert members == ["country_data", "rfm_data", "sales_summary.json", "time_analysis.json"]
+        assert json_reports.read_dashboard(spark, str(tmp_path)).country_data.count() == countries
+
+
+def test_the_hand_over_has_ordered_lists_and_a_paragraph_per_centre(spark, tmp_path, session_settings):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ids = [*map(str, range(1200)), "Zoe", "ann", "é", "\N{SNOWMAN}", "\N{GRINNING FACE}", "\N{FULLWIDTH DIGIT ONE}"]
+    centres = {7: (0, 0.125, 1.675), 2: (9, -9, -1.001)}
+    for customers in (["earlier"], ids):
+        run_segment_report(
+            raw_lines(spark, *(line(CustomerID=name) for name in customers)), centres, str(tmp_path), AS_OF
+        )
+
+    for name in (customer_csv.SEGMENTS, customer_csv.CLUSTERS):
+        parts = [part.read_text(encoding="utf-8").splitlines() for part in sorted(tmp_path.glob(f"{name}/*.csv"))]
+        assert len(parts) > 1 and [record.split(",")[0] for part in parts for record in part[1:]] == sorted(ids)
+    assert [(cluster, text) for cluster, _, text in rows(read_report(spark, str(tmp_path)))] == [
+        (2, "Cluster 2 (0 customers, 0.0% of total):"),
+        (2, "- Less recent customers (higher recency score)"),
+        (2, "- Low frequency shoppers"),
+        (2, "- Low spenders"),
+        (2, "→ Lost Customers"),
+        (2, "Actual Values:"),
+        (2, "- Recency: 309.00"),
+        (2, "- Frequency: -8.00"),
+        (2, "- Monetary: -0.00"),
+        (7, "Cluster 7 (1,206 customers, 100.0% of total):"),
+        (7, "- Recent customers (lower recency score)"),
+        (7, "- High frequency shoppers"),
+        (7, "- High spenders"),
+        (7, "→ Best Customers"),
+        (7, "Actual Values:"),
+        (7, "- Recency: 300.00"),
+        (7, "- Frequency: 1.12"),
+        (7, "- Monetary: 2.67"),
+    ]
+    assert (tmp_path / REPORT).read_text(encoding="utf-8").count("\n* ") == 5
 
 
 def test_exports_without_a_clean_line_publish_empty_outputs(spark, tmp_path):
@@ -68,7 +98,7 @@ def test_exports_without_a_clean_line_publish_empty_outputs(spark, tmp_path):
     rfm.run_rfm_job(spark, str(tmp_path / "export.csv"), str(tmp_path / "out"))
     segments = rfm.read_segments(spark, str(tmp_path / "out"))
     assert (segments.columns, segments.count()) == (list(CUSTOMER_SEGMENTS), 0)
-    assert json.loads((tmp_path / "out/dashboard_data/overview.json").read_text())["country_data"] == []
+    assert json_reports.read_dashboard(spark, str(tmp_path / "out")).country_data.isEmpty()
 
 
 def test_exports_that_all_lack_a_column_stop_the_job_before_it_writes(spark, tmp_path):
@@ -84,8 +114,9 @@ def test_the_segmentation_job_chooses_k_and_reports(spark, small_dir, caplog):
     k = laws.assert_good_segmentation(clustered)
     assert 2 <= k <= 9
     assert len(clustered) == len(laws.read_customers(small_dir))
-    for report in ("Inertia with k = 10", f"Chosen k: {k}", f"Cluster 0 has {sum(clustered.Cluster == 0)} ", "Type "):
+    for report in ("Inertia with k = 10", f"Chosen k: {k}", f"Cluster 0 ({sum(clustered.Cluster == 0)} ", "Type "):
         assert report in caplog.text
+    assert "- High spenders" in caplog.text and f"- Monetary: {clustered.Cluster_Avg_Monetary.max():.2f}" in caplog.text
 
 
 def test_the_segmentation_job_checks_its_input(spark, tmp_path):

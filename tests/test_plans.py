@@ -7,9 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
+from tests.scalable_plans import assert_scalable
 from tillscope import plans
-
-UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+from tillscope.operators.quality import SCORED_CUSTOMER
+from tillscope.runtime.scratch import materialize
 
 
 def _queries_with_sql():
@@ -23,13 +24,14 @@ def _queries_with_sql():
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, small_dir):
-    """The rows and plan of each selected query. Small queries mostly wait, so a few run at a time."""
+    """The rows of each selected query. Small queries mostly wait, so a few run at a time."""
 
     def run(query):
         result = query(spark, small_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        assert_scalable(result)
+        return result.toArrow()
 
-    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params["query"] for item in request.session.items if "outcomes" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
         yield {query: pool.submit(run, query) for query in selected}
         pool.shutdown(cancel_futures=True)
@@ -37,6 +39,18 @@ def outcomes(request, spark, small_dir):
 
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
 def test_query_agrees_with_its_sql(outcomes, small_dir, query, sql):
-    rows, plan = outcomes[query].result()
-    assert_same_rows(rows, run_sql(small_dir, sql))
-    assert not [node for node in UNSCALABLE_NODES if node in plan]
+    assert_same_rows(outcomes[query].result(), run_sql(small_dir, sql))
+
+
+def test_a_plan_is_checked_before_it_is_written(spark):
+    with pytest.raises(AssertionError, match="wouldn't scale"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "all-pairs")
+
+
+def test_the_columns_that_a_scored_customer_must_have():
+    whole_numbers = ["Recency", "Frequency", "R_score", "F_score", "M_score", "RFM_Score", "Customer_Lifetime_Days"]
+    assert SCORED_CUSTOMER == {
+        **dict.fromkeys(["CustomerID", "LastPurchaseDate", "FirstPurchaseDate", "Country"], "string"),
+        **dict.fromkeys(["Monetary", "Avg_Transaction_Value"], "double"),
+        **dict.fromkeys(whole_numbers, "bigint"),
+    }

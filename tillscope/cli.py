@@ -9,10 +9,12 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from tillscope.jobs.backfill import backfill_scores
-from tillscope.jobs.cleaning import run_cleaning_job
+from tillscope.jobs.cleaning import clean_exports
+from tillscope.jobs.cluster_history import ClusterHistory
 from tillscope.jobs.ingest import load_exports
 from tillscope.jobs.invoices_to_segments import run_invoices_to_segments
 from tillscope.jobs.rfm import run_rfm_job
+from tillscope.jobs.segment_report import run_segment_report
 from tillscope.jobs.segmentation import apply_saved_model, run_segmentation_job
 from tillscope.jobs.weekly_loads import CUSTOMER_FEATURES, MONTHLY_SALES, InvoiceStore
 from tillscope.operators.audit import UnreadableDateError
@@ -20,6 +22,7 @@ from tillscope.operators.clustering.segmentation import ElbowRule
 from tillscope.runtime.filesystem import require_path
 from tillscope.runtime.session import build_session
 from tillscope.schemas import FEED_MESSAGE, MissingColumnsError
+from tillscope.sources.json_reports import load_model
 from tillscope.streaming import baskets, lines, sales
 from tillscope.streaming.queries import UNTIL_CAUGHT_UP, Trigger, run_to_end, watch_parquet
 
@@ -39,6 +42,9 @@ _OPTIONS = {
     "--rule": {"choices": get_args(ElbowRule), "default": "flattest", "help": "how the elbow curve picks k"},
     "--model": {"metavar": "FOLDER", "required": True, "help": "the output folder of an earlier segmentation"},
     "--strict": {"action": "store_true", "help": "stop on an unreadable date instead of dropping the line"},
+    "--keep-extras": {"action": "store_true", "help": "keep the files' other columns, and let them count in cleaning"},
+    "--single-line-records": {"action": "store_true", "help": "no field holds a line break, so files may be split"},
+    "--base": {"help": "Parquet table of customers, as they stood at --as-of, to start a new history from"},
     "--restate": {"nargs": "+", "default": [], "metavar": "YYYY-MM", "help": "finished months to write again"},
     "--history": {"help": "Parquet table of raw lines to start a new store from"},
     "--table": {"choices": list(_LIVE_TABLES), "required": True, "help": "the table to keep current"},
@@ -48,12 +54,14 @@ _OPTIONS = {
 
 def _rfm(spark: SparkSession, args: argparse.Namespace) -> None:
     """From invoice CSV to customer scores, dashboard data and a quality report."""
-    run_rfm_job(spark, args.input, args.output, args.as_of, args.rejects)
+    run_rfm_job(spark, args.input, args.output, args.as_of, args.rejects, single_line_records=args.single_line_records)
 
 
 def _segment(spark: SparkSession, args: argparse.Namespace) -> None:
     """From a customer CSV to k-means clusters and their summary."""
-    run_segmentation_job(spark, args.input, args.output, args.k, args.rule)
+    run_segmentation_job(
+        spark, args.input, args.output, args.k, args.rule, single_line_records=args.single_line_records
+    )
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,12 +71,27 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _assign(spark: SparkSession, args: argparse.Namespace) -> None:
     """From a customer CSV to clusters by a saved model, without refitting."""
-    apply_saved_model(spark, args.input, args.output, args.model)
+    apply_saved_model(spark, args.input, args.output, args.model, args.single_line_records)
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """From invoice CSV to the clean line table, the quarantine and the rejects."""
-    run_cleaning_job(load_exports(spark, args.input, args.output), args.output, strict=args.strict)
+    options = {"keep_extras": args.keep_extras, "single_line_records": args.single_line_records}
+    clean_exports(spark, args.input, args.output, strict=args.strict, **options)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """From invoice CSV to ordered customer lists and a readable report on the centres of a saved model."""
+    centres = load_model(spark, args.model).centres
+    run_segment_report(load_exports(spark, args.input), centres, args.output, args.as_of or datetime.now())
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply Parquet loads of customer records to the stored history of who was in which cluster."""
+    history = ClusterHistory(spark, args.output)
+    if args.base:
+        history.start(spark.read.parquet(args.base), load_model(spark, args.model), args.as_of or datetime.now())
+    history.apply_updates(spark.read.parquet(args.input))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,11 +134,13 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         command.set_defaults(job=job)
 
-    add("rfm", _rfm, "--as-of", "--rejects")
-    add("segment", _segment, "--k", "--rule")
+    add("rfm", _rfm, "--as-of", "--rejects", "--single-line-records")
+    add("segment", _segment, "--k", "--rule", "--single-line-records")
     add("run", _run, "--as-of", "--k", "--rule")
-    add("assign", _assign, "--model")
-    add("clean", _clean, "--strict")
+    add("assign", _assign, "--model", "--single-line-records")
+    add("clean", _clean, "--strict", "--keep-extras", "--single-line-records")
+    add("report", _report, "--model", "--as-of")
+    add("history", _history, "--model", "--base", "--as-of")
     add("backfill", _backfill, "--restate")
     add("merge", _merge, "--history")
     add("ingest", _ingest, "--every")

@@ -30,11 +30,12 @@ def score(customers: DataFrame, method: Method = "adaptive", higher_is_better: b
 
     A null, NaN or infinite metric gets a null score. `customers` is read a few times.
     """
-    quantiles = {
-        metric: [double(found.quantile(p)) for p in _PROBABILITIES]
-        for metric, found in _metric_quantiles(customers).items()
-    }
-    return _add_scores(customers, quantiles, method, higher_is_better)
+    return _add_scores(customers, _quantile_literals(customers), method, higher_is_better)
+
+
+def frozen_bins(customers: DataFrame) -> dict[str, str]:
+    """Per metric, an expression for the bin from 1 to 4 that any row has under these customers' edges."""
+    return {metric: _bin(metric, quantiles, "adaptive") for metric, quantiles in _quantile_literals(customers).items()}
 
 
 def score_approximately(customers: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -108,6 +109,11 @@ def _metric_quantiles(customers: DataFrame) -> dict[str, OrderStatistics]:
     return exact_quantiles(customers, {metric: finite(metric) for metric in METRICS}, _PROBABILITIES)
 
 
+def _quantile_literals(customers: DataFrame) -> dict[str, list[str]]:
+    found = _metric_quantiles(customers)
+    return {metric: [double(found[metric].quantile(p)) for p in _PROBABILITIES] for metric in METRICS}
+
+
 def _all_differ(quantiles: Sequence[str]) -> str:
     return all_of(f"{lower} < {upper}" for lower, upper in pairwise(quantiles))
 

@@ -39,11 +39,7 @@ RAW_LINES_SQL = sql.raw_lines("invoice_lines")
 
 CLEAN_LINES_SQL = sql.clean(RAW_LINES_SQL)
 
-CLEAN_TRANSACTIONS_SQL = f"""
-SELECT {", ".join(CLEAN_COLUMNS[:-2])},
-       (sum(Quantity) OVER invoice)::BIGINT AS ItemsPerTransaction,
-       count(DISTINCT StockCode) OVER invoice AS UniqueItemsPerTransaction
-FROM ({CLEAN_LINES_SQL}) WINDOW invoice AS (PARTITION BY InvoiceNo)"""
+CLEAN_TRANSACTIONS_SQL = f"SELECT {', '.join(CLEAN_COLUMNS[:-2])}, {sql.INVOICE_TOTALS} FROM ({CLEAN_LINES_SQL})"
 
 QUARANTINE_LINES_SQL = f"""
 WITH fences AS ({FENCES_SQL}),

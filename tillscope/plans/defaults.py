@@ -7,6 +7,9 @@ HISTORY_AS_OF = datetime(2025, 1, 1, 12)
 FEED_AS_OF = datetime(2025, 3, 1, 12)
 ORDERS_AS_OF = datetime(2001, 8, 2, 12)
 
+# The moment that the handed-over customer table describes.
+METRICS_MEASURED_AT = datetime(2025, 1, 1)
+
 RESTATED_AS_OF = datetime(2024, 7, 1, 12)
 MIGRATION_START = datetime(2024, 7, 1)
 MIGRATION_END = datetime(2025, 1, 1)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.jobs.cleaning import CLEAN_LINES, clean_exports, read_clean_lines
 from tillscope.jobs.ingest import load_exports
+from tillscope.operators.cleaning import CLEAN_COLUMNS
+from tillscope.plans import sql_fragments as sql
 from tillscope.runtime.scratch import scratch_folder
-from tillscope.runtime.skew import use_all_cores
 from tillscope.schemas import CUSTOMER_METRICS, INVOICE_LINE
 from tillscope.sources import customer_csv, deliveries, tables
 from tillscope.sources.csv_records import MISSING_TOKENS
@@ -19,8 +21,7 @@ def unpacked_exports(spark: SparkSession, data_dir: str) -> str:
 
 def exported_customers(spark: SparkSession, data_dir: str) -> str:
     """Write the customer table as formatted CSV, and return its path."""
-    customers = use_all_cores(tables.customer_metrics(spark, data_dir))
-    return customer_csv.write_customers(customers, scratch_folder(spark, "export"))
+    return customer_csv.write_customers(tables.customer_metrics(spark, data_dir), scratch_folder(spark, "export"))
 
 
 def scan_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,14 @@ def scan_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.selectExpr(f"{deliveries.delivery_id('source_file')} AS file_id", *INVOICE_LINE)
 
 
+def clean_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored clean table of all delivered CSV files, with each line's further columns as `name=value` pairs."""
+    output_dir = scratch_folder(spark, "cleaning")
+    clean_exports(spark, unpacked_exports(spark, data_dir), output_dir, [CLEAN_LINES], keep_extras=True)
+    pairs = "transform(sort_array(map_entries(extras)), extra -> concat(extra.key, '=', extra.value))"
+    return read_clean_lines(spark, output_dir).selectExpr(*CLEAN_COLUMNS, f"array_join({pairs}, ';') AS extra_values")
+
+
 def check_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: missing and extra columns, malformed records, and what it is a copy of."""
     return deliveries.check_deliveries(tables.invoice_files(spark, data_dir))
@@ -63,7 +72,7 @@ split AS (
     FROM decoded)
 SELECT file_id, file_bytes, coalesce(records[1], []) AS header, records[2:] AS records FROM split"""
 
-SCAN_TRANSACTIONS_CSV_SQL = rf"""
+_LINES_WITH_EXTRAS_SQL = rf"""
 WITH records AS (
     SELECT file_id, header, unnest(records) AS fields FROM ({_FILES_SQL})
     WHERE list_has_all(header, {list(INVOICE_LINE)})),
@@ -71,12 +80,24 @@ present AS (
     SELECT file_id, header, [IF(field IN {MISSING_TOKENS}, NULL, field) FOR field IN fields] AS fields
     FROM records WHERE len(fields) = len(header)),
 bound AS (
-    SELECT file_id, {", ".join(f"fields[list_position(header, '{name}')] AS {name}" for name in INVOICE_LINE)}
+    SELECT file_id, {", ".join(f"fields[list_position(header, '{name}')] AS {name}" for name in INVOICE_LINE)},
+           [[name, fields[list_position(header, name)]]
+            FOR name IN list_sort(list_distinct(header)) IF name NOT IN {tuple(INVOICE_LINE)}] AS extras
     FROM present)
 SELECT * REPLACE (IF(regexp_full_match(Quantity, '[+-]?\d+'), TRY_CAST(Quantity AS BIGINT), NULL) AS Quantity,
                   IF(regexp_full_match(UnitPrice, '[^\s_]+'), TRY_CAST(UnitPrice AS DOUBLE), NULL) AS UnitPrice)
 FROM bound"""
 
+SCAN_TRANSACTIONS_CSV_SQL = f"SELECT * EXCLUDE (extras) FROM ({_LINES_WITH_EXTRAS_SQL})"
+
+_FILLED_EXTRAS_SQL = f"""
+SELECT * EXCLUDE (file_id) FROM ({_LINES_WITH_EXTRAS_SQL}) WHERE list_count(flatten(extras)) = 2 * len(extras)"""
+
+CLEAN_FILES_JOB_SQL = f"""
+SELECT {", ".join(CLEAN_COLUMNS[:-2])}, {sql.INVOICE_TOTALS},
+       coalesce(array_to_string([extra[1] || '=' || extra[2] FOR extra IN extras], ';'), '') AS extra_values
+FROM ({sql.clean(_FILLED_EXTRAS_SQL)})"""
+
 CHECK_INVOICE_FILES_SQL = f"""
 WITH files AS (
     SELECT *, [name FOR name IN {list(INVOICE_LINE)} IF name NOT IN header] AS absent FROM ({_FILES_SQL}))

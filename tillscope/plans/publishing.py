@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.functions.sql import named
 from tillscope.jobs import rfm as scoring_job
 from tillscope.jobs.invoices_to_segments import run_invoices_to_segments
+from tillscope.jobs.segment_report import read_report, run_segment_report
 from tillscope.jobs.segmentation import run_segmentation_job
 from tillscope.operators import cleaning, sales
+from tillscope.operators.clustering.model import read_centre_set
 from tillscope.operators.dashboard import figures
 from tillscope.plans import sales as sales_plans
 from tillscope.plans import sql_fragments as sql
 from tillscope.plans.cleaning import CLEAN_LINES_SQL
 from tillscope.plans.clusters import cluster_view
-from tillscope.plans.defaults import CLUSTER_COUNT, HISTORY_AS_OF, RESTATED_AS_OF
+from tillscope.plans.defaults import CENTRE_SET, CLUSTER_COUNT, HISTORY_AS_OF, RESTATED_AS_OF
 from tillscope.plans.exports import SCAN_TRANSACTIONS_CSV_SQL, exported_customers, unpacked_exports
 from tillscope.plans.rfm import RFM_DASHBOARD_ROWS_SQL
 from tillscope.runtime.scratch import scratch_folder
@@ -42,6 +44,14 @@ def invoices_to_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustered.selectExpr("CustomerID", *METRICS, "RFM_Score", *CLUSTER_COLUMNS)
 
 
+def segment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the report that tells marketing about each standard cluster of the shop's own customers."""
+    output_dir = scratch_folder(spark, "results")
+    centres = read_centre_set(tables.read_table(spark, data_dir, "segment_centres"), CENTRE_SET)
+    run_segment_report(tables.invoice_lines(spark, data_dir), centres, output_dir, HISTORY_AS_OF)
+    return read_report(spark, output_dir)
+
+
 def publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores in a folder whose latest results were replaced by those of an earlier day."""
     output_dir = scratch_folder(spark, "results")

@@ -63,6 +63,8 @@ CATEGORY = f"""CASE
 CALENDAR = """year(InvoiceDate)::INT AS Year, month(InvoiceDate)::INT AS Month,
     day(InvoiceDate)::INT AS Day, hour(InvoiceDate)::INT AS Hour"""
 WEEKDAY = "(isodow(InvoiceDate) - 1)::INT AS DayOfWeek, (isodow(InvoiceDate) > 5)::INT AS Weekend"
+INVOICE_TOTALS = """(sum(Quantity) OVER (PARTITION BY InvoiceNo))::BIGINT AS ItemsPerTransaction,
+    count(DISTINCT StockCode) OVER (PARTITION BY InvoiceNo) AS UniqueItemsPerTransaction"""
 
 
 def unfenced(raw: str) -> str:

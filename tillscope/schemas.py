@@ -46,6 +46,14 @@ CUSTOMER_METRICS: Schema = {
     "Recency": "double",
 }
 
+CUSTOMER_UPDATE: Schema = {
+    "update_id": "bigint",
+    "batch_no": "int",
+    "received_at": "timestamp_ntz",
+    "measured_at": "timestamp_ntz",
+    **{name: CUSTOMER_METRICS[name] for name in ("CustomerID", *METRICS)},
+}
+
 CUSTOMER_SEGMENTS: Schema = {
     **CUSTOMER_METRICS,
     "Recency": "bigint",

@@ -28,3 +28,8 @@ def invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ready customer table without scores."""
     return schemas.conform(read_table(spark, data_dir, "customer_metrics"), schemas.CUSTOMER_METRICS)
+
+
+def customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later records of those customers and of new ones, with their load number and the moment that they describe."""
+    return schemas.conform(read_table(spark, data_dir, "customer_updates"), schemas.CUSTOMER_UPDATE)
