@@ -7,6 +7,7 @@ alternatives, greedy repeats and the flag `(?i)`; anchors, look-arounds and nega
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from re import _parser as regex_syntax
 
 import numpy as np
@@ -71,7 +72,7 @@ def compile_patterns(patterns: Sequence[str], search: bool = False, backwards: b
         raise ValueError("One automaton holds at most 63 patterns")
     machine = _Nondeterministic(backwards)
     if search:
-        machine.moves[START].append((range(256), START))
+        machine.moves[START].append((bytes(range(256)), START))
     finals = {}
     for number, pattern in enumerate(patterns):
         parsed = regex_syntax.parse(pattern)
@@ -84,7 +85,7 @@ class _Nondeterministic:
 
     def __init__(self, backwards: bool) -> None:
         self.backwards = backwards
-        self.moves: list[list[tuple[Iterable[int], int]]] = [[]]
+        self.moves: list[list[tuple[bytes, int]]] = [[]]
         self.free: list[list[int]] = [[]]
 
     def follower(self, *states: int) -> int:
@@ -126,20 +127,22 @@ class _Nondeterministic:
 
     def determinized(self, finals: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """The transitions and accepted patterns of the automaton whose states are sets of these states."""
-        subsets = [self._closure([START])]
+        byte_sets = {byte_set for moves in self.moves for byte_set, _ in moves}
+        kinds = [tuple(byte in byte_set for byte_set in byte_sets) for byte in range(256)]
+        # Bytes that no move tells apart are followed once, by the first of them.
+        stand_ins, closure = [kinds.index(kind) for kind in kinds], cache(self._closure)
+
+        subsets = [closure((START,))]
         numbers, transitions = {subsets[0]: START}, []
         for subset in subsets:
-            targets: list[tuple[int, ...]] = [()] * 256
-            for state in subset:
-                for byte_set, target in self.moves[state]:
-                    for byte in byte_set:
-                        targets[byte] += (target,)
-            closures = {reached: self._closure(reached) for reached in dict.fromkeys(targets)}
-            for closure in closures.values():
-                if closure not in numbers:
-                    numbers[closure] = len(subsets)
-                    subsets.append(closure)
-            transitions.append([numbers[closures[reached]] for reached in targets])
+            moves, row = [move for state in sorted(subset) for move in self.moves[state]], {}
+            for byte in dict.fromkeys(stand_ins):
+                reached = closure(tuple(target for byte_set, target in moves if byte in byte_set))
+                if reached not in numbers:
+                    numbers[reached] = len(subsets)
+                    subsets.append(reached)
+                row[byte] = numbers[reached]
+            transitions.append([row[byte] for byte in stand_ins])
         return np.array(transitions), np.array([sum(finals.get(state, 0) for state in subset) for subset in subsets])
 
     def _closure(self, states: Iterable[int]) -> frozenset[int]:
@@ -166,16 +169,21 @@ def _byte_set(operation: str, argument: object, flags: int) -> bytes:
 
 
 def _minimized(transitions: np.ndarray, accepts: np.ndarray) -> Automaton:
-    """Moore's refinement: split classes of states until all members of a class move to the same classes."""
+    """Moore's refinement: split classes of states until all members of a class move to the same classes.
+
+    Classes are numbered in the order of their first members, which keeps START in place.
+    """
     classes, count = accepts, 0
     while True:
-        behaviour = np.column_stack([classes, classes[transitions]])
-        _, firsts, classes = np.unique(behaviour, axis=0, return_index=True, return_inverse=True)
-        if len(firsts) == count:
+        numbers: dict[bytes, int] = {}
+        behaviours = np.column_stack([classes, classes[transitions]])
+        classes = np.array(
+            [numbers.setdefault(behaviour.tobytes(), len(numbers)) for behaviour in behaviours], np.int32
+        )
+        if len(numbers) == count:
             break
-        count = len(firsts)
-    # Numbering the classes by their first members keeps START in place.
-    members, numbers = np.sort(firsts), np.argsort(np.argsort(firsts))[classes]
-    transitions, accepts = numbers[transitions[members]].astype(np.int32), accepts[members]
+        count = len(numbers)
+    members = np.unique(classes, return_index=True)[1]
+    transitions, accepts = classes[transitions[members]], accepts[members]
     dead = np.flatnonzero((transitions == np.arange(count)[:, None]).all(axis=1) & (accepts == 0))
     return Automaton(transitions, accepts, int(dead[0]) if len(dead) else None)

@@ -2,7 +2,7 @@
 
 This follows "Learn then Test" (Angelopoulos et al., 2021). The labels are split in two by a hash of the id:
 
-- The design part gives each rule the cutoff that makes the fewest mistakes. Loosening all cutoffs
+- The design part picks the rules and cutoffs that make the fewest mistakes. Loosening all cutoffs
   step by step then gives a ladder of nested filters, from step 0, which rejects nothing, to STEPS.
 - The holdout tests the ladder in each stratum from the loose end, by the exact binomial tail of its
   false rejections, and stops at the first step that fails. A fixed sequence needs no correction
@@ -141,19 +141,25 @@ def binomial_tail(successes: int, trials: int, rate: float) -> float:
 
 
 def _design_cutoffs(design: DataFrame) -> dict[str, float]:
-    """For each rule that does more good than harm, the middle one of the cutoffs with the fewest mistakes."""
+    """Adopt the rule that rejects most bad documents beyond good ones, and repeat on those that it lets through.
+
+    So a rule that catches nothing new costs no good document. Of equally good cutoffs, the middle one is taken.
+    """
     bins = array(f"int(ceil(({value}) * {_BINS}))" for value in RULES.values())
-    histogram = design.selectExpr("good", f"posexplode({bins}) AS (rule, bin)").groupBy("rule", "bin")
-    surplus_of_bad = np.zeros((len(RULES), _BINS + 1), np.int64)
-    for rule, bin_no, surplus in histogram.agg(*named(surplus="sum(IF(good, -1, 1))")).collect():
-        surplus_of_bad[rule, bin_no] = surplus
-
-    cutoffs = {}
-    for name, surplus in zip(RULES, surplus_of_bad):
-        gains = surplus.sum() - np.cumsum(surplus)
-        if gains.max() > 0:
-            best = np.flatnonzero(gains == gains.max())
-            cutoffs[name] = float(best[len(best) // 2] / _BINS)
+    remaining, cutoffs = design.selectExpr("good", f"{bins} AS bins"), {}
+    while len(cutoffs) < len(RULES):
+        histogram = remaining.selectExpr("good", "posexplode(bins) AS (rule, bin)").groupBy("rule", "bin")
+        surplus_of_bad = np.zeros((len(RULES), _BINS + 1), np.int64)
+        for rule, bin_no, surplus in histogram.agg(*named(surplus="sum(IF(good, -1, 1))")).collect():
+            surplus_of_bad[rule, bin_no] = surplus
+        gains = surplus_of_bad.sum(axis=1, keepdims=True) - surplus_of_bad.cumsum(axis=1)
+        if gains.max() <= 0:
+            break
+        rule = gains.max(axis=1).argmax()
+        best = np.flatnonzero(gains[rule] == gains.max())
+        last_bin = best[len(best) // 2]
+        cutoffs[list(RULES)[rule]] = float(last_bin / _BINS)
+        remaining = remaining.where(f"bins[{rule}] <= {last_bin}")
     return cutoffs
 
 
