@@ -2,7 +2,7 @@
 
 The distinct words of a batch are concatenated and indexed by a suffix array. Every piece is
 binary-searched in it, and each occurrence is an edge from its start to its end. The edges are
-sorted by position and relaxed from left to right.
+sorted by position and relaxed from left to right, in all words at once.
 
 The scores of a BPE model are priorities of merges, so the path with the best sum isn't what the
 model encodes. Its encoding is the one path on which every two neighbouring pieces stay as they are
@@ -26,10 +26,9 @@ from tillscope.llm.suffix_array import occurrences
 SPACE = "▁"
 
 _SEPARATOR = 0x110000
-_UNREACHED = -1
-_REMEMBERED_PAIRS = 1 << 19
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
+_REMEMBERED_PAIRS = 1 << 18
 _INDEXED_CHARACTERS = 1 << 19
-_RELAXED_AT_ONCE = 1 << 16
 
 
 class PieceModel:
@@ -50,6 +49,9 @@ class PieceModel:
         self._patterns = code_point_rows(pa.array(self._spellings))
         self._scores = {name: score for name, score in zip(self._spellings, library.get_score(numbers)) if name}
         self._stays_in_words = not any(SPACE in name.lstrip(SPACE) for name in self._spellings)
+        self._can_adjoin = np.zeros((256, 256), bool)
+        self._can_adjoin[*zip(*(pair for name in self._spellings for pair in pairwise(name.encode())))] = True
+        self._can_adjoin[:, _CONTINUATION_BYTES] = True
         self._byte_ids = {int(names[number][3:5], 16): number for number in numbers if is_byte[number]}
         self._can_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
 
@@ -73,7 +75,7 @@ class PieceModel:
         for first, end in pairwise(cuts):
             word_ends = bounds[first + 1 : end + 1] - bounds[first]
             text = np.insert(characters[bounds[first] : bounds[end]], word_ends, _SEPARATOR)
-            path = self._relax(*self._edges(text))
+            path = self._relax(text, *self._edges(text))
             path_ids, path_bounds = self._spelled_out(path)
             ids.append(path_ids)
             counts.append(np.diff(path_bounds[:-1][path == self.size + _SEPARATOR], prepend=0))
@@ -90,9 +92,10 @@ class PieceModel:
         return [data[start:end].tobytes().decode(errors="replace") for start, end in zip(starts, ends)]
 
     def _words(self, normalized: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut the texts before every run of spaces, unless a piece can span such a place."""
+        """Cut the texts where no piece can span: between bytes that adjoin in none, and before runs of spaces."""
         data, bounds = byte_rows(normalized)
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._can_adjoin[data[:-1], data[1:]]
         is_cut[bounds] = True
         if self._stays_in_words:
             first, second, third = SPACE.encode()
@@ -103,33 +106,37 @@ class PieceModel:
         return words, np.searchsorted(cuts, bounds)
 
     def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, end and piece of every edge, by end and then by start."""
+        """The start, end and piece of every edge."""
         starts, pieces = occurrences(text, *self._patterns)
         lengths = np.diff(self._patterns[1])[pieces]
         unknown = np.flatnonzero(np.bincount(starts[lengths == 1], minlength=len(text)) == 0)
-        ends = np.append(starts + lengths, unknown + 1)
-        starts, pieces = np.append(starts, unknown), np.append(pieces, self.size + text[unknown])
-        order = np.argsort(ends << 32 | starts)
-        return starts[order], ends[order], pieces[order]
+        edges = (starts, unknown), (starts + lengths, unknown + 1), (pieces, self.size + text[unknown])
+        return tuple(np.concatenate(parts, dtype=np.int32) for parts in edges)
 
-    def _relax(self, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    def _relax(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """The pieces on the path from the first position to the last."""
-        arrivals, origins, can_follow = [_UNREACHED] * (ends[-1] + 1), [0] * (ends[-1] + 1), self._can_follow
-        arrivals[0] = self.size + _SEPARATOR
-        for first in range(0, len(ends), _RELAXED_AT_ONCE):
-            edges = zip(*(column[first : first + _RELAXED_AT_ONCE].tolist() for column in (starts, ends, pieces)))
-            for start, end, piece in edges:
-                if arrivals[end] == _UNREACHED and can_follow(arrivals[start], piece):
-                    arrivals[end], origins[end] = piece, start
-        path, position = [], len(arrivals) - 1
-        while position:
-            path.append(arrivals[position])
-            position = origins[position]
-        return np.array(path[::-1])
-
-    def _stay_apart(self, left: int, right: int) -> bool:
+        word_bounds = np.append(0, np.flatnonzero(text == _SEPARATOR) + 1)
+        places_in_word = np.arange(len(text)) - np.repeat(word_bounds[:-1], np.diff(word_bounds))
+        last_places = places_in_word.astype(np.min_scalar_type(places_in_word.max()))[ends - 1]
+        by_place = np.argsort(last_places, kind="stable")
+
+        arrivals, origins = np.full(len(text) + 1, self.size + _SEPARATOR), np.zeros(len(text) + 1, np.int32)
+        for first, end in pairwise(bounds_of(np.bincount(last_places))):
+            edges = by_place[first:end]
+            codes, pairs = factorize(arrivals[starts[edges]] << 32 | pieces[edges])
+            relaxed = edges[np.fromiter(map(self._can_follow, pairs.to_numpy().tolist()), bool)[codes]]
+            arrivals[ends[relaxed]], origins[ends[relaxed]] = pieces[relaxed], starts[relaxed]
+
+        on_path, positions = np.zeros(len(text) + 1, bool), word_bounds[1:]
+        while len(positions):
+            on_path[positions] = True
+            positions = origins[positions]
+            positions = positions[places_in_word[positions] > 0]
+        return arrivals[on_path]
+
+    def _stay_apart(self, pair: int) -> bool:
         """Whether merging the characters of two pieces, best score and then leftmost first, ends in those pieces."""
-        pieces = [spelling for spelling in map(self._spelling, (left, right)) if spelling]
+        pieces = [spelling for spelling in map(self._spelling, divmod(pair, 1 << 32)) if spelling]
         symbols = list("".join(pieces))
         while gains := [self._scores.get(first + second, -math.inf) for first, second in pairwise(symbols)]:
             if (best := max(gains)) == -math.inf:
