@@ -85,9 +85,10 @@ def test_digests_of_tokens_and_secrets(spark, corpus_dir, given):
         assert tokens[doc_id] == (doc_id, start, len(ids), zlib.crc32(b"".join(no.to_bytes(4, "little") for no in ids)))
         start += len(ids)
         findings = plain_findings(row.text or "")
-        spans = ",".join(":".join(map(str, finding)) for finding in findings)
+        spans = ",".join(f"{kind}:{first}:{end}" for kind, first, _, end in findings)
+        narrowed = ",".join(f"{kind}:{first}:{end}" for kind, _, first, end in findings)
         counts = [spans.count(kind) for kind in ("assign", "access", "hex")]
-        assert secrets[doc_id] == (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans)
+        assert secrets[doc_id] == (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans, narrowed)
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, corpus_dir, given):

@@ -71,10 +71,13 @@ def token_shard_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as `kind:start:end`, with counts and a digest of those that the base rules find."""
+    """Every document's secrets as `kind:start:end`, with counts and a digest of those that the base rules find.
 
-    def listed(findings: str) -> str:
-        return f"array_join(transform({findings}, found -> concat_ws(':', found.kind, found.start, found.end)), ',')"
+    `secret_spans` lists the same findings narrowed to the secrets themselves, for redacting them.
+    """
+
+    def listed(findings: str, start: str = "start") -> str:
+        return f"array_join(transform({findings}, found -> concat_ws(':', found.kind, found.{start}, found.end)), ',')"
 
     def of_kinds(*kinds: str) -> str:
         return f"filter(findings, found -> found.kind IN ({', '.join(map(string, kinds))}))"
@@ -85,6 +88,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         *(f"bigint(size({of_kinds(kind)})) AS n_{kind}" for kind in base_kinds),
         f"sha2({listed(of_kinds(*base_kinds))}, 256) AS base_sha256",
         f"{listed('findings')} AS spans",
+        f"{listed('findings', 'secret_start')} AS secret_spans",
     )
 
 

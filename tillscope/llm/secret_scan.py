@@ -69,16 +69,16 @@ class Scanner:
         """Each text's findings by start and then by rule, with positions in code points."""
         data, bounds = byte_rows(texts)
         data, bounds = np.insert(data, bounds[1:], RESET_BYTE), bounds + np.arange(len(bounds))
-        starts, rule_numbers, ends = np.array(sorted(self._matches(data)), np.int64).reshape(-1, 3).T
+        starts, rule_numbers, *later = np.array(sorted(self._matches(data)), np.int64).reshape(-1, 4).T
 
         continuations = np.flatnonzero(data & 0xC0 == 0x80)
         origins = bounds[np.searchsorted(bounds, starts, "right") - 1]
-        origins, first, last = (places - np.searchsorted(continuations, places) for places in (origins, starts, ends))
+        origins, *places = (at - np.searchsorted(continuations, at) for at in (origins, starts, *later))
         kinds = pa.array([rule.kind for rule in self.rules], pa.string()).take(rule_numbers)
-        findings = pa.StructArray.from_arrays([kinds, first - origins, last - origins], ["kind", "start", "end"])
+        findings = pa.StructArray.from_arrays([kinds, *(places - origins)], ["kind", "start", "secret_start", "end"])
         return pa.ListArray.from_arrays(np.searchsorted(starts, bounds), findings)
 
-    def _matches(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def _matches(self, data: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         states = self.beginnings.states_after(data[::-1])[::-1]
         places = np.flatnonzero((self.beginnings.accepts > 0)[states])
         begun, text = self.beginnings.accepts[states[places]], data.tobytes()
@@ -93,17 +93,17 @@ class Scanner:
                     for last in self.secrets[number].match_ends(text, first)
                 )
                 if end - secret_start >= rule.min_length:
-                    yield start, number, end
+                    yield start, number, secret_start, end
 
 
 def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Per row: the columns in `keep`, and `findings`, an array of `kind`, `start` and `end`.
+    """Per row: the columns in `keep`, and `findings`, an array of `kind`, `start`, `secret_start` and `end`.
 
-    A finding spans the whole match, in code points from 0 and with the end exclusive. Findings of
-    different rules may overlap; those that start together come in the order of the rules. A null or
-    empty text has none.
+    A finding spans the whole match, and the secret itself begins after its lead. Positions are code
+    points from 0, with the end exclusive. Findings of different rules may overlap; those that start
+    together come in the order of the rules. A null or empty text has none.
     """
     scanner = Scanner(rules)
     shared = per_worker(documents.sparkSession, lambda: scanner)
-    schema = "findings array<struct<kind: string, start: long, end: long>>"
+    schema = "findings array<struct<kind: string, start: long, secret_start: long, end: long>>"
     return map_texts(documents, lambda texts: [shared().scan(texts)], schema, keep)
