@@ -84,7 +84,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a lookup with one row per key to rows whose keys may be badly skewed.
+    """Left-join a lookup with one or a few rows per key to rows whose keys may be badly skewed.
 
     A lookup that is measured as small is broadcast. Otherwise only its rows for the hot keys are,
     and all other keys meet in a shuffle join. `lookup` is read more than once.
