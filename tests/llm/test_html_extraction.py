@@ -58,6 +58,13 @@ def test_words_score_positive_and_tags_negative_by_what_the_pages_show(weights):
     assert weights["li"] < weights_from({})["li"] < weights["p"]
 
 
+def test_given_labels_teach_a_layout_that_marks_nothing(spark, weights):
+    html, label = f"{LINKS}<div>{LONG}</div><div>Short.</div><table><td>Imprint</table>", f"{LONG}\nShort."
+    rows = [(number, html, label if number else "") for number in range(200)]
+    learned = fit_token_weights(small_table(spark, rows, "page_id long, html string, gold string"), "gold")
+    assert (main_text(html, weights), main_text(html, learned)) == (LONG, label)
+
+
 def test_odd_pages_each_get_a_row(spark, weights):
     expected = [
         (None, ""),

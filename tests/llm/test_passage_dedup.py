@@ -43,6 +43,7 @@ def test_exact_and_edited_passages_go_and_all_else_stays(spark):
 
     removed = {doc_id: row.removed for doc_id, row in found.items() if row.removed}
     assert removed == {1: [(30, 230)], 2: [(30, 231)], 4: [(30, 80)], 7: [(0, 200)]}
+    assert {doc_id for doc_id, row in found.items() if row.is_source} == {0, 3}
     assert found[1].text == texts[1].replace(" ".join(bodies[1]) + " ", "")
     for doc_id, text in texts.items():
         row = found[doc_id]

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.comparison import assert_same_rows, run_sql
-from tests.llm.corpora import ODD_TEXTS, by_id, tokenizer_path, words_of
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, tokenizer_path, words_of
 from tests.llm.test_near_dedup import brute_force
 from tests.llm.test_secret_scan import plain_findings
 from tillscope.llm import queries
@@ -112,6 +112,24 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus_dir, given):
     )
 
 
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        ("language_id", [1, 2, 5]),
+        ("exact_dedup", [1, 3, 5]),
+        ("near_dedup", [1, 3, 4, 5]),
+        ("mix_sources", [1, 2, 5]),
+        ("sentencepiece", [None, 1, 1, 2, 3, 4, 5]),
+    ],
+)
+def test_each_stage_has_a_defined_result_for_odd_rows(spark, stage, kept):
+    rows = [(None, "no id"), *[(1, "a tie", "aa")] * 2, (2, "a tie"), (3, None), (4, ""), (5, ODD_TEXTS[-1], "bb")]
+    table = documents(spark, rows).selectExpr("*", "bigint(NULL) AS n_chars")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, table, "unused")
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept)
+    assert result.dtypes == table.dtypes or stage == "sentencepiece"
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -5,8 +5,8 @@ to the main text of a labelled page. One linear scan finds the run of tokens wit
 and the paragraphs that it touches are the text. Furniture inside that run, such as an advert
 between two paragraphs, counts as a tag and yields no text.
 
-Pages label themselves: where an `article` or `main` element marks the main text, what is inside
-teaches the weights for the pages that mark nothing.
+A label is a page's known main text. Without any, pages label themselves: where an `article` or
+`main` element marks the main text, what is inside teaches the weights for the pages that mark nothing.
 """
 
 import math
@@ -17,7 +17,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillscope.functions.sql import named
+from tillscope.functions.sql import named, quoted, string
 from tillscope.llm.corpus import Columns, map_chunks, map_column, whole_text
 from tillscope.llm.html_tokens import BLOCK_TAGS, Page, Token, read_page
 from tillscope.runtime.skew import use_all_cores
@@ -38,21 +38,23 @@ _LOWEST_WORD_WEIGHT, _HIGHEST_TAG_WEIGHT = 1e-4, -1e-2
 Weights = Mapping[str, float]
 
 
-def fit_token_weights(pages: DataFrame, sample_pages: int = 20_000) -> Weights:
+def fit_token_weights(pages: DataFrame, label_column: str | None = None, sample_pages: int = 20_000) -> Weights:
     """Learn a weight for each kind of token from about `sample_pages` rows of `html`, chosen by a hash of `page_id`.
 
-    Pages that don't mark their main text teach nothing; without any that do, the prior decides.
+    `label_column` has main texts with a paragraph per line. A page whose label is null teaches by its
+    markup, if that marks the main text. Without any labelled page, the prior decides.
     """
 
     def count_tokens(rows: pa.RecordBatch) -> Columns:
         counts: Counter[tuple[str, bool]] = Counter()
-        for html in rows["html"].to_pylist():
-            for kind, is_content, count in labelled_tokens(read_page(html)):
+        for html, label in zip(rows["html"].to_pylist(), rows["label"].to_pylist()):
+            for kind, is_content, count in labelled_tokens(read_page(html), label):
                 counts[kind, is_content] += count
         return [kind for kind, _ in counts], [is_content for _, is_content in counts], list(counts.values())
 
     sample = pages.where(f"pmod(xxhash64(page_id), {max(pages.count(), 1)}) < {sample_pages}")
-    sample = use_all_cores(sample.selectExpr(f"{whole_text('html')} AS html"))
+    label = quoted(label_column) if label_column else string(None)
+    sample = use_all_cores(sample.selectExpr(f"{whole_text('html')} AS html", f"{label} AS label"))
     counted = map_chunks(sample, count_tokens, "kind string, is_content boolean, n long")
     totals = counted.groupBy("kind", "is_content").agg(*named(n="sum(n)")).collect()
     return weights_from({(kind, is_content): count for kind, is_content, count in totals})
@@ -77,11 +79,7 @@ def main_text(html: str, weights: Weights) -> str:
     tokens = [token for token in page.tokens if not _is_in_furniture(token)]
     scores = (weights[_placed_kind(token, page) or _kind(token)] * _count(token) for token in tokens)
     blocks = [token.block_no for token in tokens[best_run(scores)] if token.words]
-    if not blocks:
-        return ""
-    runs = (token for token in tokens if token.text and blocks[0] <= token.block_no <= blocks[-1])
-    paragraphs = ("".join(run.text for run in block).split() for _, block in groupby(runs, lambda run: run.block_no))
-    return "\n".join(" ".join(words) for words in paragraphs if words)
+    return "\n".join(text for block_no, text in _paragraphs(tokens) if blocks[0] <= block_no <= blocks[-1])
 
 
 def best_run(scores: Iterable[float]) -> slice:
@@ -96,13 +94,23 @@ def best_run(scores: Iterable[float]) -> slice:
     return best
 
 
-def labelled_tokens(page: Page) -> Iterator[tuple[str, bool, int]]:
-    """The kind, label and count of each token of a page that marks its main text."""
-    if page.landmark in ("article", "main"):
-        for token in page.tokens:
-            is_content = _is_in_landmark(token) and not token.element.furniture
-            for kind in filter(None, (_kind(token), _placed_kind(token, page))):
-                yield kind, is_content, _count(token)
+def labelled_tokens(page: Page, label: str | None = None) -> Iterator[tuple[str, bool, int]]:
+    """The kind of each token, whether it is content and its count, if the label or else the markup tells.
+
+    By a label, the content reaches from the first paragraph that it has to the last.
+    """
+    if label is not None:
+        lines = set(label.split("\n"))
+        blocks = {block_no for block_no, text in _paragraphs(page.tokens) if text in lines}
+        places = [place for place, token in enumerate(page.tokens) if token.words and token.block_no in blocks]
+        inside = [bool(places) and places[0] <= place <= places[-1] for place in range(len(page.tokens))]
+    elif page.landmark in ("article", "main"):
+        inside = map(_is_in_landmark, page.tokens)
+    else:
+        return
+    for token, is_inside in zip(page.tokens, inside):
+        for kind in filter(None, (_kind(token), _placed_kind(token, page))):
+            yield kind, is_inside and not token.element.furniture, _count(token)
 
 
 def weights_from(counts: Mapping[tuple[str, bool], int]) -> Weights:
@@ -114,6 +122,12 @@ def weights_from(counts: Mapping[tuple[str, bool], int]) -> Weights:
     return weights
 
 
+def _paragraphs(tokens: Iterable[Token]) -> Iterator[tuple[int, str]]:
+    for block_no, runs in groupby((token for token in tokens if token.text), lambda run: run.block_no):
+        if words := "".join(run.text for run in runs).split():
+            yield block_no, " ".join(words)
+
+
 def _kind(token: Token) -> str:
     element = token.element
     if token.text is None:

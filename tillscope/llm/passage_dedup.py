@@ -32,7 +32,8 @@ from tillscope.runtime.skew import PROBE_FRACTION, attach, broadcast_if_small, h
 _WINDOWS = "min_hash long, doc_id long, start int, end int, centre int, is_tied boolean"
 _SHINGLES = "doc_id long, shingles binary"
 _ALIGNED = "doc_id long, start int, end int, source_id long, shift int"
-_CUT = "doc_id long, n_words long, n_removed_words long, removed array<struct<start: long, end: long>>, text string"
+_CUT = """doc_id long, is_source boolean, n_words long, n_removed_words long,
+    removed array<struct<start: long, end: long>>, text string"""
 
 
 def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -46,13 +47,16 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
 
 
 def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """Per document: `doc_id`, `n_words`, `n_removed_words`, the `removed` ranges of words and the remaining `text`.
+    """Per document: `doc_id`, `is_source`, `n_words`, `n_removed_words`, the `removed` ranges and the remaining `text`.
 
-    A passage stays in the document with the smallest id. A text without repeats comes back unchanged,
-    a null one as empty. Rows that share an id count once, and rows without one are left out.
+    A passage stays in the document with the smallest id, which then `is_source` to the others. A text
+    without repeats comes back unchanged, a null one as empty. Rows that share an id count once, and
+    rows without one are left out.
     """
     texts = _texts(documents)
-    spans = broadcast_if_small(_per_document(_passages(texts, rule)))
+    passages = _passages(texts, rule)
+    sources = passages.selectExpr("source_id AS doc_id", "true AS is_source").distinct()
+    spans = broadcast_if_small(_per_document(passages).join(sources, "doc_id", "full"))
     return map_chunks(texts.join(spans, "doc_id", "left"), cut_passages, _CUT)
 
 

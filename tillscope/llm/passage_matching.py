@@ -162,6 +162,7 @@ def cut_passages(rows: pa.RecordBatch) -> Columns:
     spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
     return (
         rows["doc_id"],
+        rows["is_source"].fill_null(False),
         np.diff(word_bounds),
         cut_words,
         pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows.num_rows + 1)), spans),

@@ -38,9 +38,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of 50 words or more that an earlier document has, exactly or nearly."""
+    """Every document without the passages of 50 words or more that an earlier document has, exactly or nearly.
+
+    `has_duplicate` marks all documents with such a passage, the earliest included.
+    """
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    return cut.selectExpr("doc_id", "n_removed_words > 0 AS has_duplicate", "* EXCEPT (doc_id)")
+    return cut.selectExpr("doc_id", "n_removed_words > 0 OR is_source AS has_duplicate", "* EXCEPT (doc_id, is_source)")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
