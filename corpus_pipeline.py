@@ -1,7 +1,12 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns of `documents`.
+tables. All but the last return the columns of `documents`, further ones of any name included.
+
+Odd rows have defined results. All but the last stage leave out rows without a `doc_id` and take
+rows that share one for a single document; the last gives a result for every row. A null text counts
+as empty, a null `lang` teaches nothing, and a null `source` is a source of its own. Of equally good
+copies the smallest id stays. Every text is processed whole, and an empty table stays empty.
 """
 
 from collections.abc import Callable
@@ -21,28 +26,34 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that are clearly in none of them."""
+    """Learn the languages from the labelled documents, and drop the texts that aren't clearly in one of them.
+
+    Texts without a letter go, and so do all if no document has a language.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the texts that are equal but for white space."""
+    """Keep one of the texts that are equal but for white space, and so only one of the empty ones."""
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of texts that are linked by sharing 80% of their five-word shingles."""
+    """Keep one of each group of texts that are linked by 80% of their five-word shingles. Empty ones all stay."""
     return drop_near_copies(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source to its weight. A document has a row for every time that it is taken."""
+    """Repeat or thin each source to its weight. A document has a row for every time that it is taken.
+
+    Where only a stretch of it is taken, that is the row's text. An empty document is never taken.
+    """
     mixed = mix_sources(docs, rotating_weights).as_documents()
     return mixed.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its SentencePiece ids, and check that they decode to its text."""
+    """Give every row its SentencePiece ids, and check that they decode to its text. An empty text has none."""
     return counted_pieces(docs)
 
 
