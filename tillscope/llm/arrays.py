@@ -33,8 +33,8 @@ def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def take_rows(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of the given rows, in that order."""
-    lengths = np.diff(bounds)[rows]
-    return values[ranges(bounds[rows], lengths)], bounds_of(lengths)
+    taken = pa.ListArray.from_arrays(bounds, values).take(rows)
+    return taken.values.to_numpy(), taken.offsets.to_numpy()
 
 
 def sliding(combine: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, width: int) -> np.ndarray:

@@ -19,7 +19,14 @@ from tillscope.runtime.skew import broadcast_if_small, use_all_cores
 # A task works on about this much text at a time, or on one document if that is longer.
 CHUNK_BYTES = 4 << 20
 
+# Spark's batch sizes suit short rows. Whole documents in them would take hundreds of megabytes per task.
+_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2 * CHUNK_BYTES,
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+}
+
 Columns = Sequence[Any]
+Batches = Iterator[pa.RecordBatch]
 
 
 def whole_text(column: str = "text") -> str:
@@ -95,17 +102,35 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
             yield batch.slice(start, length)
 
 
+def map_batches(table: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` with little memory, for a session that hasn't chosen its own batch sizes.
+
+    A worker outlives its task, so what the task has freed goes back to the operating system.
+    """
+    settings = table.sparkSession.conf
+    for key, value in _BATCH_SETTINGS.items():
+        if settings.get(key, None) is None:
+            settings.set(key, value)
+
+    def frugal_task(batches: Batches) -> Batches:
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from task(batches)
+        pa.system_memory_pool().release_unused()
+
+    return table.mapInArrow(frugal_task, schema)
+
+
 def map_chunks(
     table: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, limit: int = CHUNK_BYTES
 ) -> DataFrame:
     """Apply `work` to each chunk of rows; it returns the columns of `schema`, with any number of rows."""
     columns = arrow_schema(schema)
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task(batches: Batches) -> Batches:
         for chunk in chunks(batches, limit):
             yield pa.record_batch(list(work(chunk)), schema=columns)
 
-    return table.mapInArrow(task, schema)
+    return map_batches(table, task, schema)
 
 
 def map_column(

@@ -28,7 +28,7 @@ SPACE = "▁"
 _SEPARATOR = 0x110000
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 _REMEMBERED_PAIRS = 1 << 18
-_INDEXED_CHARACTERS = 1 << 19
+_INDEXED_CHARACTERS = 1 << 18
 
 
 class PieceModel:

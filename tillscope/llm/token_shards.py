@@ -21,7 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm.arrays import bounds_of
-from tillscope.llm.corpus import CHUNK_BYTES, Columns, chunks, distinct_documents, map_chunks, per_worker, whole_text
+from tillscope.llm.corpus import (
+    CHUNK_BYTES,
+    Batches,
+    Columns,
+    chunks,
+    distinct_documents,
+    map_batches,
+    map_chunks,
+    per_worker,
+    whole_text,
+)
 from tillscope.llm.seekable import SeekableReader, SeekableWriter
 from tillscope.llm.token_encoder import TokenEncoder
 from tillscope.runtime.filesystem import exists, qualified
@@ -51,13 +61,13 @@ def write_token_shards(
         raise FileExistsError(f"{folder} already holds token shards")
     encoder, columns = per_worker(spark, lambda: TokenEncoder(definition)), arrow_schema(_SHARDS)
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    def encoded(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
         for rows in chunks(batches):
             ids, bounds = encoder().encode(rows["text"])
             ended = np.insert(ids, bounds[1:], ids.dtype.type(end_id))
             yield from zip(rows["doc_id"].to_pylist(), np.split(ended, bounds[1:] + np.arange(1, len(bounds))))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         remaining = encoded(batches)
         for first in remaining:
             shard = _write_shard(folder, chain([first], remaining), shard_tokens)
@@ -66,7 +76,7 @@ def write_token_shards(
     texts = distinct_documents(documents.select("doc_id", "text"))
     texts = texts.selectExpr("bigint(doc_id) AS doc_id", "text").repartitionByRange(task_count(spark), "doc_id")
     ordered = texts.sortWithinPartitions("doc_id").selectExpr("doc_id", f"{whole_text()} AS text")
-    shards = ordered.mapInArrow(write, _SHARDS).toArrow().sort_by("first_doc_id")
+    shards = map_batches(ordered, write, _SHARDS).toArrow().sort_by("first_doc_id")
     shards = shards.append_column("start", pa.array(bounds_of(shards["n_tokens"].to_numpy())[:-1]))
     spark.createDataFrame(shards).coalesce(1).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
@@ -85,14 +95,14 @@ def read_token_shards(spark: SparkSession, folder: str, wanted: DataFrame | None
     else:
         shards = manifest.join(_ids_by_shard(manifest, wanted), "first_doc_id")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         for batch in batches:
             for row in range(batch.num_rows):
                 for documents in _read_shard(folder, **batch.slice(row, 1).to_pylist()[0]):
                     yield pa.record_batch(list(documents), schema=columns)
 
     shards = shards.repartitionByRange(task_count(spark), "start").select("file", "start", "id_bytes", "wanted")
-    return shards.mapInArrow(read, _DOCUMENTS)
+    return map_batches(shards, read, _DOCUMENTS)
 
 
 def _write_shard(folder: str, documents: Iterator[tuple[int, np.ndarray]], shard_tokens: int) -> tuple:
