@@ -3,8 +3,10 @@
 Spark's CSV source binds all files to one layout. Here Spark deals out the files, and each task
 streams its own through Arrow's CSV reader, so that every file is bound by its own header.
 
-A quoted field may hold line breaks, so a file is read from its start by one task. Only a caller
-who promises `single_line_records` gets large files shared out in byte ranges.
+A quoted field may hold line breaks, so a file is parsed from its start by one task. Only a caller
+who promises `single_line_records` gets large files shared out in byte ranges. Otherwise, where a
+few large files would leave cores idle, their tasks do nothing but parse, and deal out whole blocks
+of records for the costlier work per row.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -49,9 +51,12 @@ def scan_exports(
         for name, size in sizes.items()
         for start in range(0, max(size, 1) if single_line_records else 1, RANGE_BYTES)
     ]
-    tasks = min(len(parts), max(task_count(spark), sum(sizes.values()) // _BYTES_PER_TASK))
+    total = sum(sizes.values())
+    tasks = min(len(parts), max(task_count(spark), total // _BYTES_PER_TASK))
     listed = small_table(spark, parts, "path string, start bigint, end bigint")
-    return _parse(listed.repartition(tasks) if tasks > spark.sparkContext.defaultParallelism else listed, keep_extras)
+    cores = spark.sparkContext.defaultParallelism
+    is_lopsided = not single_line_records and max(sizes.values(), default=0) > max(RANGE_BYTES, 2 * total / cores)
+    return _parse(listed.repartition(tasks) if tasks > cores else listed, keep_extras, deal_blocks=is_lopsided)
 
 
 def watch_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 10_000) -> DataFrame:
@@ -62,7 +67,7 @@ def watch_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 1
 
 def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
     """As `scan_exports`, for the files that land in a folder, except `blank_exports`. Files must appear complete."""
-    return _parse(watch_files(spark, folder).selectExpr("path", "bigint(NULL) AS start", "bigint(NULL) AS end"), False)
+    return _parse(watch_files(spark, folder).selectExpr("path", "bigint(NULL) AS start", "bigint(NULL) AS end"))
 
 
 def blank_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +94,7 @@ def header_status(header: Sequence[str]) -> tuple[str, list[str]]:
     return ("missing_columns" if missing else "ok"), missing
 
 
-def _parse(parts: DataFrame, keep_extras: bool) -> DataFrame:
+def _parse(parts: DataFrame, keep_extras: bool = False, deal_blocks: bool = False) -> DataFrame:
     schema = ddl({**_FIELDS, **(EXTRA_COLUMNS if keep_extras else {})})
     fields = arrow_schema(schema)
 
@@ -105,8 +110,19 @@ def _parse(parts: DataFrame, keep_extras: bool) -> DataFrame:
                     ]
                     yield pa.record_batch(columns, schema=fields)
 
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"block": [block.serialize().to_pybytes()]}) for block in parse_parts(batches))
+
+    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.ipc.read_record_batch(block.as_buffer(), fields) for batch in batches for block in batch["block"])
+
+    if deal_blocks:
+        blocks = parts.mapInArrow(packed, "block binary").repartition(task_count(parts.sparkSession))
+        records = blocks.mapInArrow(unpacked, schema)
+    else:
+        records = parts.mapInArrow(parse_parts, schema)
     # A cast alone would also accept padded text and spellings such as '1d'.
-    return parts.mapInArrow(parse_parts, schema).withColumns(
+    return records.withColumns(
         {
             name: F.expr(rf"IF({name} RLIKE r'^{pattern}\z', try_cast({name} AS {INVOICE_LINE[name]}), NULL)")
             for name, pattern in _NUMBER_PATTERNS.items()
