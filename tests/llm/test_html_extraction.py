@@ -33,6 +33,7 @@ PAGES = {
     "table": f"{HEAD}<table><tr><td>{LINKS}<td>{BODY}<td>Small print</table>",
     "wrapped in a form": f"{HEAD}<form><div class='with-sidebar'><main>{BODY}</main><aside>{LONG}</aside></div></form>",
     "comments within": f"<article>{BODY}<section id=comments><article>{COMMENTS * 4}</article></section></article>",
+    "misleading class": f"<article class=comments-open>{BODY}</article><div id=comments>{COMMENTS * 4}</div>",
     "teasers": f"<header><h1>Site</h1><p>A motto</p></header><article>{BODY}</article>"
     "<article><p>Read on</p></article>",
     "furniture within": "<article>"

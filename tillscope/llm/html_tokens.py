@@ -156,7 +156,7 @@ def _mark_furniture(root: Element, elements: list[Element]) -> None:
     """Flag furniture and all within it, and leave each element with the words and headline that it holds outside it.
 
     A wrapper that only looks like furniture, such as a form around the whole page, is recognized by
-    holding the headline or the main element, and most of the words.
+    holding the main element, or the headline while it is an article or has most of the words.
     """
     own = [(element, element.words, element.has_headline) for element in (root, *elements)]
     _add_up(elements)
@@ -165,7 +165,8 @@ def _mark_furniture(root: Element, elements: list[Element]) -> None:
         element.furniture = element.parent.furniture
         if marks and element.tag not in ("html", "body", "main"):
             heads_article = marks == {"header"} and element.in_article and element.has_headline
-            wraps_article = element.has_main or element.has_headline and 2 * element.words > root.words
+            is_central = element.tag == "article" or 2 * element.words > root.words
+            wraps_article = element.has_main or element.has_headline and is_central
             element.furniture |= not (heads_article or wraps_article)
     for element, words, has_headline in own:
         element.words, element.has_headline = (0, False) if element.furniture else (words, has_headline)
