@@ -1,6 +1,7 @@
 """Token ids from a `tokenizers` vocabulary, with each distinct word encoded only once where that is exact."""
 
 import json
+import os
 from array import array
 from itertools import batched, islice
 
@@ -39,6 +40,8 @@ class TokenEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
