@@ -93,7 +93,9 @@ def test_a_row_counts_at_the_first_step_that_drops_it(spark):
     assert removed == dict.fromkeys(audit.STEPS, 0) | {"missing": 2, "duplicate": 2, "cancelled": 1}
 
 
-def test_the_job_accounts_for_every_line_and_replaces_earlier_tables(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("hot", [None, "hash(InvoiceNo) % 3 = 0"])
+def test_the_job_accounts_for_every_line_and_replaces_earlier_tables(spark, small_dir, tmp_path, monkeypatch, hot):
+    monkeypatch.setattr(audit, "hot_key_condition", lambda *_: hot)
     raw = tables.invoice_lines(spark, small_dir)
     removed = run_cleaning_job(raw, str(tmp_path))
     clean = read_clean_lines(spark, str(tmp_path))

@@ -53,8 +53,7 @@ def run_cleaning_job(
     of `raw` stay in the clean table, and count towards missing values and repeats.
     """
     spark = raw.sparkSession
-    with scratch_scope(spark):
-        screening = Screening.of(raw, extra_columns)
+    with scratch_scope(spark), Screening.of(raw, extra_columns) as screening:
         if strict:
             screening.require_readable_dates()
         writers = {

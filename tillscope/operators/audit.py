@@ -1,6 +1,7 @@
 """Account for every raw line: which cleaning rule removes it, if any."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,8 @@ from tillscope.functions.dates import parse_invoice_date
 from tillscope.functions.sql import array, first_match, named, quoted, string
 from tillscope.operators import cleaning
 from tillscope.operators.outliers import OUTLIER_REASONS, exact_fences, outlier_reason, price_points
-from tillscope.runtime.scratch import materialize
-from tillscope.runtime.skew import count_copies, repeat_rows
+from tillscope.runtime.scratch import cached, materialize
+from tillscope.runtime.skew import count_copies, count_copies_around, hot_key_condition, repeat_rows
 
 STEPS = ("missing", "duplicate", "cancelled", "bad_date", "non_positive", *OUTLIER_REASONS.values())
 
@@ -31,14 +32,20 @@ class Screening:
 
     verdicts: DataFrame
     incomplete: DataFrame
-    extra_columns: Sequence[str] = ()
+    extra_columns: Sequence[str]
+    has_hot_invoices: bool
 
     @classmethod
-    def of(cls, raw: DataFrame, extra_columns: Sequence[str] = ()) -> "Screening":
-        """Screen the eight invoice columns. Any `extra_columns` count towards missing values and repeats too."""
+    @contextmanager
+    def of(cls, raw: DataFrame, extra_columns: Sequence[str] = ()) -> Iterator["Screening"]:
+        """Screen the eight invoice columns. Any `extra_columns` count towards missing values and repeats too.
+
+        For the length of the block, the lines stay on the executors as the deduplication partitioned them.
+        """
         complete, incomplete = _by_completeness(raw, extra_columns)
-        stored = materialize(_distinct_lines(complete), "screened")
-        return cls(_with_outlier_reasons(stored.selectExpr("*", "1L AS lines")), incomplete, extra_columns)
+        hot = hot_key_condition(complete, ["InvoiceNo"])
+        with cached(_with_reasons(count_copies_around(complete, "InvoiceNo", hot))) as held:
+            yield cls(_with_outlier_reasons(held.selectExpr("*", "1L AS lines")), incomplete, extra_columns, bool(hot))
 
     def require_readable_dates(self) -> None:
         """Stop if any line that reaches the date rule fails it."""
@@ -50,7 +57,7 @@ class Screening:
         """The same table as `cleaning.clean_transactions`."""
         kept = self.verdicts.where("reason IS NULL").withColumn("InvoiceDate", F.expr("parsed_date"))
         extras = [quoted(name) for name in self.extra_columns]
-        lines = cleaning.add_invoice_totals(kept.selectExpr(*schemas.INVOICE_LINE, *extras))
+        lines = cleaning.add_invoice_totals(kept.selectExpr(*schemas.INVOICE_LINE, *extras), not self.has_hot_invoices)
         return cleaning.add_calendar(cleaning.enrich(lines)).selectExpr(*cleaning.CLEAN_COLUMNS, *extras)
 
     def quarantine(self) -> DataFrame:
@@ -75,7 +82,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     """
     complete, incomplete = _by_completeness(raw)
     counts = (
-        _distinct_lines(complete)
+        _with_reasons(count_copies(complete, cluster_by="InvoiceNo"))
         .groupBy("reason", "Quantity", "UnitPrice")
         .agg(*named(lines="count(*)", copies="sum(copies)"))
     )
@@ -94,8 +101,8 @@ def _by_completeness(raw: DataFrame, extra_columns: Sequence[str] = ()) -> tuple
     return lines.where(cleaning.is_complete(schema)), lines.where(f"NOT {cleaning.is_complete(schema)}")
 
 
-def _distinct_lines(complete: DataFrame) -> DataFrame:
-    """Distinct lines with their copies, and the first rule before the fences that they fail."""
+def _with_reasons(distinct: DataFrame) -> DataFrame:
+    """Distinct lines with their parsed date, and the first rule before the fences that they fail."""
     reason = first_match(
         [
             (cleaning.IS_CANCELLED, "'cancelled'"),
@@ -103,7 +110,6 @@ def _distinct_lines(complete: DataFrame) -> DataFrame:
             (f"NOT {cleaning.IS_POSITIVE}", "'non_positive'"),
         ]
     )
-    distinct = count_copies(complete, cluster_by="InvoiceNo")
     dated = distinct.selectExpr("*", f"{parse_invoice_date('InvoiceDate')} AS parsed_date")
     return dated.selectExpr("*", f"{reason} AS reason")
 

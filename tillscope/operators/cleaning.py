@@ -104,14 +104,17 @@ def add_calendar(lines: DataFrame) -> DataFrame:
     return lines.select("*", *named(**dates.calendar_parts("InvoiceDate"), **dates.weekday_parts("InvoiceDate")))
 
 
-def add_invoice_totals(lines: DataFrame) -> DataFrame:
+def add_invoice_totals(lines: DataFrame, in_place: bool = False) -> DataFrame:
     """Put each invoice's units and number of different products on all its lines.
 
     A window over InvoiceNo would hand a huge invoice to one task; an aggregate and a join don't.
+    `in_place` is for lines that are evenly partitioned by InvoiceNo already: then neither needs a shuffle.
     """
     totals = lines.groupBy("InvoiceNo").agg(
         *named(ItemsPerTransaction="sum(Quantity)", UniqueItemsPerTransaction="count(DISTINCT StockCode)")
     )
+    if in_place:
+        return lines.join(totals.hint("shuffle_hash"), "InvoiceNo")
     return attach(lines, materialize(totals, "invoices"), ["InvoiceNo"])
 
 

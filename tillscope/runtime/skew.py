@@ -65,6 +65,11 @@ def count_copies(table: DataFrame, cluster_by: str) -> DataFrame:
     which achieves nothing on nearly unique rows, and keeps related rows together for whatever
     aggregates them next. Rows of hot keys are pre-aggregated and spread by all their columns.
     """
+    return count_copies_around(table, cluster_by, hot_key_condition(table, [cluster_by]))
+
+
+def count_copies_around(table: DataFrame, cluster_by: str, hot: str | None) -> DataFrame:
+    """As `count_copies`, for a caller that has the `hot_key_condition` already."""
     # As one struct the columns bypass Spark's small first-level hash map, which only pays for few keys.
     others = ", ".join(quoted(name) for name in table.columns if name.lower() != cluster_by.lower())
 
@@ -72,7 +77,6 @@ def count_copies(table: DataFrame, cluster_by: str) -> DataFrame:
         copies = rows.groupBy(cluster_by, *named(others=f"struct({others})")).agg(*named(copies="count(*)"))
         return copies.selectExpr(cluster_by, "others.*", "copies").selectExpr(*map(quoted, table.columns), "copies")
 
-    hot = hot_key_condition(table, [cluster_by])
     if hot is None:
         return counted(table.repartition(cluster_by))
     return counted(table.where(f"NOT {hot}").repartition(cluster_by)).union(counted(table.where(hot)))
