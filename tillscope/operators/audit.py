@@ -43,7 +43,7 @@ class Screening:
         For the length of the block, the lines stay on the executors as the deduplication partitioned them.
         """
         complete, incomplete = _by_completeness(raw, extra_columns)
-        hot = hot_key_condition(complete, ["InvoiceNo"])
+        hot = hot_key_condition(raw, ["InvoiceNo"])
         with cached(_with_reasons(count_copies_around(complete, "InvoiceNo", hot))) as held:
             yield cls(_with_outlier_reasons(held.selectExpr("*", "1L AS lines")), incomplete, extra_columns, bool(hot))
 
@@ -82,7 +82,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     """
     complete, incomplete = _by_completeness(raw)
     counts = (
-        _with_reasons(count_copies(complete, cluster_by="InvoiceNo"))
+        _with_reasons(count_copies_around(complete, "InvoiceNo", hot_key_condition(raw, ["InvoiceNo"])))
         .groupBy("reason", "Quantity", "UnitPrice")
         .agg(*named(lines="count(*)", copies="sum(copies)"))
     )

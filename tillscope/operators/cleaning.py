@@ -171,9 +171,10 @@ def clean_transactions(raw: DataFrame, extra_columns: Sequence[str] = ()) -> Dat
 def _distinct_sales(
     raw: DataFrame, schema: schemas.Schema = schemas.INVOICE_LINE, read_once: bool = False
 ) -> DataFrame:
-    lines = schemas.conform(raw, schema)
-    distinct = lines.distinct() if read_once else drop_duplicates(lines)
-    return keep_dated(distinct.where(_is_plausible_sale(schema)))
+    lines, is_sale = schemas.conform(raw, schema), _is_plausible_sale(schema)
+    if read_once:
+        return keep_dated(lines.where(is_sale).selectExpr("struct(*) AS line").distinct().select("line.*"))
+    return keep_dated(drop_duplicates(lines).where(is_sale))
 
 
 def _is_plausible_sale(schema: schemas.Schema = schemas.INVOICE_LINE) -> str:

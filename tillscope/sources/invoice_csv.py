@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ REJECT_COLUMNS = ("source_file", "problem", "rejected_text")
 EXTRA_COLUMNS: Schema = {"extra_names": "array<string>", "extra_texts": "array<string>"}
 
 _BYTES_PER_TASK = 512 << 20
+# Each parsing task numbers its blocks from another multiple of this prime, so that they start dealing far apart.
+_BLOCK_STRIDE = 7919
 _FIELDS: Schema = dict.fromkeys((*REJECT_COLUMNS, *INVOICE_LINE), "string")
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _NUMBER_PATTERNS = {
@@ -111,14 +114,15 @@ def _parse(parts: DataFrame, keep_extras: bool = False, deal_blocks: bool = Fals
                     yield pa.record_batch(columns, schema=fields)
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"block": [block.serialize().to_pybytes()]}) for block in parse_parts(batches))
+        for number, block in enumerate(parse_parts(batches), TaskContext.get().partitionId() * _BLOCK_STRIDE):
+            yield pa.record_batch({"number": [number], "block": [block.serialize().to_pybytes()]})
 
     def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.ipc.read_record_batch(block.as_buffer(), fields) for batch in batches for block in batch["block"])
 
     if deal_blocks:
-        blocks = parts.mapInArrow(packed, "block binary").repartition(task_count(parts.sparkSession))
-        records = blocks.mapInArrow(unpacked, schema)
+        blocks, tasks = parts.mapInArrow(packed, "number bigint, block binary"), task_count(parts.sparkSession)
+        records = blocks.repartitionById(tasks, F.expr(f"int(number % {tasks})")).mapInArrow(unpacked, schema)
     else:
         records = parts.mapInArrow(parse_parts, schema)
     # A cast alone would also accept padded text and spellings such as '1d'.
