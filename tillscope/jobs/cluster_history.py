@@ -18,6 +18,7 @@ from tillscope.operators.clustering.runs import cluster_runs
 from tillscope.runtime.concurrency import concurrently
 from tillscope.runtime.filesystem import read_document, write_document
 from tillscope.runtime.scratch import cached
+from tillscope.runtime.skew import task_count
 from tillscope.sources.json_reports import load_model, save_model
 from tillscope.sources.keyed_table import CUSTOMER_PARTS, KeyedTable, by_customer
 
@@ -77,8 +78,10 @@ class ClusterHistory:
         latest = offered.groupBy("CustomerID", "measured_at").agg(
             *named(best="max(struct(update_id, is_stored, Cluster))")
         )
-        records = latest.select("CustomerID", "measured_at", "best.*")
-        with cached(records), cached(cluster_runs(records)) as runs:
+        # Spark merges no small partitions of a table that is cached.
+        tasks = task_count(self.spark)
+        records = latest.select("CustomerID", "measured_at", "best.*").coalesce(tasks)
+        with cached(records), cached(cluster_runs(records).coalesce(tasks)) as runs:
             ended = old_runs.join(runs, list(self._runs.keys), "left_anti")
             concurrently(
                 self.spark,

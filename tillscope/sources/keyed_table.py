@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillscope.runtime.filesystem import partition_numbers, read_document, write_document
 from tillscope.runtime.scratch import cached
-from tillscope.runtime.skew import matching
+from tillscope.runtime.skew import matching, task_count
 
 # Per part, the version and the number of rows of each segment, oldest first.
 Segments = Mapping[int, Sequence[Sequence[int]]]
@@ -54,7 +54,7 @@ class KeyedTable:
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         part, _, segments = self._manifest(before=version) if version else (self.part, None, {})
 
-        with cached(changes.selectExpr("*", f"int({part}) AS part")) as parted:
+        with cached(changes.selectExpr("*", f"int({part}) AS part").coalesce(task_count(self.spark))) as parted:
             absorbed = {}
             for number, size in parted.groupBy("part").count().collect():
                 remaining = segments.setdefault(number, [])
