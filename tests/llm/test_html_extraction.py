@@ -83,6 +83,18 @@ def test_odd_pages_each_get_a_row(spark, weights):
     assert all(row.text == row.expected for row in found)
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", '<a b="', "</", "<!--", "<?", "<!["])
+def test_markup_that_never_ends_is_no_text(unfinished):
+    for repeats in (1, 200_000):
+        assert main_text("<p>Cut off" + unfinished * repeats, weights_from({})) == "Cut off"
+
+
+@pytest.mark.parametrize("digits, character", [("1", "\ufffd"), ("0", "A")])
+def test_character_references_may_have_any_length(digits, character):
+    reference = f"&#{digits * 5000}65;"
+    assert main_text(f"<p title='{reference}'>x{reference}</p>", weights_from({})) == f"x{character}"
+
+
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_the_linear_scan_finds_the_best_run(scores):
     best = max(sum(scores[start:end]) for start in range(len(scores) + 1) for end in range(len(scores) + 1))

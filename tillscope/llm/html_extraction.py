@@ -64,7 +64,8 @@ def extract_main_text(pages: DataFrame, weights: Weights, keep: Sequence[str] =
     """Per row: the columns in `keep`, and the main `text` of its whole `html`, one paragraph per line.
 
     White space within a paragraph becomes one space. The text is empty for a null page and for one
-    that has only furniture. Of regions that score the same, the first is taken.
+    that has only furniture. Of regions that score the same, the first is taken. As in a browser, a tag or
+    comment that never ends is markup to the end of the page, and a reference to no character reads as U+FFFD.
     """
 
     def extract(htmls: pa.Array) -> Columns:

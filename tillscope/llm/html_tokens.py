@@ -31,6 +31,9 @@ _FURNITURE_NAMES = frozenset(
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -72,7 +75,8 @@ class Page:
 def read_page(html: str) -> Page:
     """Tokenize a whole page, however broken its markup, with character references decoded."""
     reader = _Reader()
-    reader.feed(html)
+    # Python refuses to read numbers with thousands of digits, and eight are beyond every code point already.
+    reader.feed(_LONG_REFERENCE.sub(lambda match: f"&#0{match[1].lstrip('0')[:8]}", html))
     reader.close()
     root, *elements = reader.elements
     _mark_furniture(root, elements)
@@ -137,6 +141,12 @@ class _Reader(HTMLParser):
         """Skip `<![...>` as browsers do; the base class raises on any keyword that it doesn't know."""
         return self.parse_bogus_comment(start, report)
 
+    def close(self) -> None:
+        """Drop a tag or comment that never ends, as browsers do; the base class rereads it from each `<` within."""
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
+        super().close()
+
     def _add_tag(self, element: Element) -> None:
         if not element.unseen:
             self._block_no += element.tag in BLOCK_TAGS
