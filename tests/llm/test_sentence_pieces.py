@@ -41,6 +41,13 @@ def test_ids_and_texts_are_those_of_the_library(path, library):
     check()
 
 
+@pytest.mark.parametrize("unit", ["a", " ", "-", "then", "é"])
+def test_a_word_may_be_longer_than_the_indexed_window(path, library, unit):
+    texts = [" ".join(f"before{number}x" for number in range(50)), unit * (300_001 // len(unit)), "and after it"]
+    ids, bounds = PieceModel(Path(path).read_bytes()).encode(pa.array(texts))
+    assert pa.ListArray.from_arrays(bounds, ids).to_pylist() == library.encode(texts)
+
+
 def test_every_row_is_encoded_whole_and_decodes_to_its_text(spark, path, library):
     texts = [
         *ODD_TEXTS, None, " leading and trailing  ", "own ▁ mark", " ".join(f"w{number}" for number in range(90_000))

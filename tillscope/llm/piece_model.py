@@ -2,7 +2,8 @@
 
 The distinct words of a batch are concatenated and indexed by a suffix array. Every piece is
 binary-searched in it, and each occurrence is an edge from its start to its end. The edges are
-sorted by position and relaxed from left to right, in all words at once.
+sorted by position and relaxed from left to right, in all words at once. This goes window by
+window, so the edges in memory are bounded even for a word of many megabytes.
 
 The scores of a BPE model are priorities of merges, so the path with the best sum isn't what the
 model encodes. Its encoding is the one path on which every two neighbouring pieces stay as they are
@@ -28,7 +29,9 @@ SPACE = "▁"
 _SEPARATOR = 0x110000
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 _REMEMBERED_PAIRS = 1 << 18
-_INDEXED_CHARACTERS = 1 << 18
+_WINDOW_CHARACTERS = 1 << 18
+# An array step pays while at least this many words advance in it.
+_WORDS_PER_STEP = 16
 
 
 class PieceModel:
@@ -70,16 +73,9 @@ class PieceModel:
         words, text_bounds = self._words(pa.array(map(self._library.normalize, texts.to_pylist()), pa.large_string()))
         codes, distinct = factorize(words)
         characters, bounds = code_point_rows(distinct)
-        cuts = np.append(np.flatnonzero(np.diff(bounds[:-1] // _INDEXED_CHARACTERS, prepend=-1)), len(distinct))
-        ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for first, end in pairwise(cuts):
-            word_ends = bounds[first + 1 : end + 1] - bounds[first]
-            text = np.insert(characters[bounds[first] : bounds[end]], word_ends, _SEPARATOR)
-            path = self._relax(text, *self._edges(text))
-            path_ids, path_bounds = self._spelled_out(path)
-            ids.append(path_ids)
-            counts.append(np.diff(path_bounds[:-1][path == self.size + _SEPARATOR], prepend=0))
-        all_ids, word_bounds = take_rows(np.concatenate(ids), bounds_of(np.concatenate(counts)), codes)
+        path = self._path(np.insert(characters, bounds[1:], _SEPARATOR))
+        ids, step_bounds = self._spelled_out(path)
+        all_ids, word_bounds = take_rows(ids, step_bounds[np.append(True, path == self.size + _SEPARATOR)], codes)
         return all_ids, word_bounds[text_bounds]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
@@ -105,35 +101,54 @@ class PieceModel:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         return words, np.searchsorted(cuts, bounds)
 
-    def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, end and piece of every edge."""
-        starts, pieces = occurrences(text, *self._patterns)
-        lengths = np.diff(self._patterns[1])[pieces]
-        unknown = np.flatnonzero(np.bincount(starts[lengths == 1], minlength=len(text)) == 0)
-        edges = (starts, unknown), (starts + lengths, unknown + 1), (pieces, self.size + text[unknown])
-        return tuple(np.concatenate(parts, dtype=np.int32) for parts in edges)
-
-    def _relax(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """The pieces on the path from the first position to the last."""
-        word_bounds = np.append(0, np.flatnonzero(text == _SEPARATOR) + 1)
-        places_in_word = np.arange(len(text)) - np.repeat(word_bounds[:-1], np.diff(word_bounds))
-        last_places = places_in_word.astype(np.min_scalar_type(places_in_word.max()))[ends - 1]
-        by_place = np.argsort(last_places, kind="stable")
-
-        arrivals, origins = np.full(len(text) + 1, self.size + _SEPARATOR), np.zeros(len(text) + 1, np.int32)
-        for first, end in pairwise(bounds_of(np.bincount(last_places))):
-            edges = by_place[first:end]
-            codes, pairs = factorize(arrivals[starts[edges]] << 32 | pieces[edges])
-            relaxed = edges[np.fromiter(map(self._can_follow, pairs.to_numpy().tolist()), bool)[codes]]
-            arrivals[ends[relaxed]], origins[ends[relaxed]] = pieces[relaxed], starts[relaxed]
+    def _path(self, text: np.ndarray) -> np.ndarray:
+        """The pieces on the path from the first position to the last. A separator ends every word of `text`."""
+        arrivals = np.full(len(text) + 1, self.size + _SEPARATOR, np.int32)
+        origins = np.zeros_like(arrivals)
+        for low in range(0, len(text), _WINDOW_CHARACTERS):
+            self._relax(text, slice(low, low + _WINDOW_CHARACTERS), arrivals, origins)
 
-        on_path, positions = np.zeros(len(text) + 1, bool), word_bounds[1:]
+        on_path, positions = np.zeros(len(arrivals), bool), np.flatnonzero(text == _SEPARATOR) + 1
         while len(positions):
             on_path[positions] = True
             positions = origins[positions]
-            positions = positions[places_in_word[positions] > 0]
+            positions = positions[text[positions - 1] != _SEPARATOR]
         return arrivals[on_path]
 
+    def _edges(self, text: np.ndarray, window: slice) -> np.ndarray:
+        """The starts, ends and pieces of the edges whose last character lies in the window."""
+        piece_lengths = np.diff(self._patterns[1])
+        offset = max(window.start - piece_lengths.max(), 0)
+        indexed = text[offset : window.stop]
+        starts, pieces = occurrences(indexed, *self._patterns)
+        lengths = piece_lengths[pieces]
+        unknown = np.flatnonzero(np.bincount(starts[lengths == 1], minlength=len(indexed)) == 0)
+        known_edges = np.array([starts, starts + lengths, pieces], np.int32)
+        edges = np.hstack([known_edges, np.array([unknown, unknown + 1, self.size + indexed[unknown]], np.int32)])
+        edges[:2] += offset
+        return edges.compress(edges[1] > window.start, axis=1)
+
+    def _relax(self, text: np.ndarray, window: slice, arrivals: np.ndarray, origins: np.ndarray) -> None:
+        """For each position that the window reaches, note the piece that arrives there and where it starts."""
+        edges, characters = self._edges(text, window), text[window]
+        word_starts = np.append(0, np.flatnonzero(characters == _SEPARATOR) + 1)
+        lengths = np.diff(word_starts, append=len(characters))
+        places_in_word = np.arange(len(characters)) - np.repeat(word_starts, lengths)
+        last_places = places_in_word.astype(np.min_scalar_type(lengths.max()))[edges[1] - 1 - window.start]
+        edges = edges.take(np.argsort(last_places, kind="stable"), axis=1)
+
+        shared_places = np.sort(lengths)[-_WORDS_PER_STEP] if len(lengths) >= _WORDS_PER_STEP else 0
+        *steps, long_tails = np.split(edges, np.cumsum(np.bincount(last_places)[:shared_places]), axis=1)
+        for starts, ends, pieces in steps:
+            codes, pairs = factorize(arrivals[starts].astype(np.int64) << 32 | pieces)
+            relaxed = np.fromiter(map(self._can_follow, pairs.to_numpy().tolist()), bool)[codes]
+            arrivals[ends[relaxed]], origins[ends[relaxed]] = pieces[relaxed], starts[relaxed]
+
+        arrival, origin = memoryview(arrivals), memoryview(origins)
+        for start, end, piece in zip(*map(memoryview, long_tails)):
+            if self._can_follow(arrival[start] << 32 | piece):
+                arrival[end], origin[end] = piece, start
+
     def _stay_apart(self, pair: int) -> bool:
         """Whether merging the characters of two pieces, best score and then leftmost first, ends in those pieces."""
         pieces = [spelling for spelling in map(self._spelling, divmod(pair, 1 << 32)) if spelling]
