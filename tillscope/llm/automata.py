@@ -32,6 +32,7 @@ class Automaton:
 
         The bytes are cut into lanes that advance together, each from START. A lane that should have
         begun in another state is then corrected until it meets its first path, usually within a few bytes.
+        Where it doesn't, one walk carries the correction on, so the work stays linear for any text.
         """
         lanes = np.append(data, np.full(-len(data) % _LANE_BYTES, RESET_BYTE, np.uint8))
         lanes = np.ascontiguousarray(lanes.reshape(-1, _LANE_BYTES).T)
@@ -40,16 +41,27 @@ class Automaton:
         for place, column in enumerate(lanes):
             current = states[place] = table[current << 8 | column]
 
-        while len(wrong := np.flatnonzero(assumed[1:] != states[-1, :-1]) + 1):
-            current = assumed[wrong] = states[-1, wrong - 1]
-            for place, column in enumerate(lanes):
-                current = table[current << 8 | column[wrong]]
-                differs = current != states[place, wrong]
-                wrong, current = wrong[differs], current[differs]
-                if not len(wrong):
-                    break
-                states[place, wrong] = current
-        return states.T.reshape(-1)[: len(data)]
+        wrong = np.flatnonzero(states[-1, :-1] != START) + 1
+        current = assumed[wrong] = states[-1, wrong - 1]
+        for place, column in enumerate(lanes):
+            current = table[current << 8 | column[wrong]]
+            differs = current != states[place, wrong]
+            wrong, current = wrong[differs], current[differs]
+            states[place, wrong] = current
+
+        walked = states.T.reshape(-1)[: len(data)]
+        for lane in np.flatnonzero(assumed[1:] != states[-1, :-1]) + 1:
+            self._correct(memoryview(walked), memoryview(data), lane * _LANE_BYTES)
+        return walked
+
+    def _correct(self, states: memoryview, data: memoryview, start: int) -> None:
+        """Replace the states from `start` on until one is right already."""
+        table, state = memoryview(self.transitions), states[start - 1]
+        for position in range(start, len(data)):
+            state = table[state, data[position]]
+            if state == states[position]:
+                return
+            states[position] = state
 
     def match_ends(self, data: bytes, start: int) -> Iterator[int]:
         """Every `end`, in ascending order, for which `data[start:end]` is accepted."""
