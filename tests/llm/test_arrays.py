@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import words_of
-from tillscope.llm.arrays import byte_rows, covered
+from tillscope.llm.arrays import byte_rows, covered, remembering
 from tillscope.llm.corpus import chunks
 from tillscope.llm.suffix_array import occurrences
 from tillscope.llm.words import split_words, word_offsets
@@ -60,6 +60,14 @@ def test_the_suffix_array_finds_every_occurrence(text, patterns):
     ]
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 20))), st.integers(1, 8))
+def test_remembered_answers_stay_right_where_keys_share_a_slot(calls, slots):
+    hold = remembering(lambda key: key % 3 == 0, slots)
+    for keys in calls:
+        assert hold(np.array(keys, np.int64)).tolist() == [key % 3 == 0 for key in keys]
+
+
 def test_chunks_are_bounded_and_keep_every_row_whole():
     batch = pa.record_batch({"text": ["x" * 40, None, "y" * 500, "", "z" * 40, "z" * 40, "z" * 40]})
     parts = list(chunks([batch.slice(0, 0), batch], limit=100))

@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tillscope.functions.hashing import scramble
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by the end of the last."""
@@ -52,6 +54,23 @@ def factorize(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
     return coded.indices.to_numpy().astype(np.int64), coded.dictionary
 
 
+def remembering(holds: Callable[[int], bool], slots: int) -> Callable[[np.ndarray], np.ndarray]:
+    """`holds` for arrays of keys that aren't negative. Each of the `slots` keeps the answer for one recent key."""
+    kept_keys, kept_answers = np.full(slots, -1, np.int64), np.zeros(slots, bool)
+
+    def hold(keys: np.ndarray) -> np.ndarray:
+        places = (scramble(keys) % slots).astype(np.int64)
+        answers, missed = kept_answers[places], np.flatnonzero(kept_keys[places] != keys)
+        codes, distinct = factorize(keys[missed])
+        answers[missed] = np.fromiter(map(holds, distinct.to_numpy().tolist()), bool)[codes]
+        kept_keys[places[missed]] = keys[missed]
+        admitted = missed[kept_keys[places[missed]] == keys[missed]]
+        kept_answers[places[admitted]] = answers[admitted]
+        return answers
+
+    return hold
+
+
 def byte_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of a text or binary column without nulls."""
     column = column.cast(pa.large_binary())

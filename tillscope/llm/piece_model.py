@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from tillscope.llm.arrays import bounds_of, byte_rows, code_point_rows, factorize, take_rows
+from tillscope.llm.arrays import bounds_of, byte_rows, code_point_rows, factorize, remembering, take_rows
 from tillscope.llm.suffix_array import occurrences
 
 # What a space is within pieces.
@@ -28,7 +28,7 @@ SPACE = "▁"
 
 _SEPARATOR = 0x110000
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS, _RECENT_PAIRS = 1 << 22, 1 << 14
 _WINDOW_CHARACTERS = 1 << 18
 # An array step pays while at least this many words advance in it.
 _WORDS_PER_STEP = 16
@@ -56,7 +56,8 @@ class PieceModel:
         self._can_adjoin[*zip(*(pair for name in self._spellings for pair in pairwise(name.encode())))] = True
         self._can_adjoin[:, _CONTINUATION_BYTES] = True
         self._byte_ids = {int(names[number][3:5], 16): number for number in numbers if is_byte[number]}
-        self._can_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._can_follow = lru_cache(_RECENT_PAIRS)(self._stay_apart)
+        self._which_can_follow = remembering(self._can_follow, _REMEMBERED_PAIRS)
 
         surfaces = [
             (name.replace(SPACE, " ") or library.decode([number])).encode()
@@ -140,8 +141,7 @@ class PieceModel:
         shared_places = np.sort(lengths)[-_WORDS_PER_STEP] if len(lengths) >= _WORDS_PER_STEP else 0
         *steps, long_tails = np.split(edges, np.cumsum(np.bincount(last_places)[:shared_places]), axis=1)
         for starts, ends, pieces in steps:
-            codes, pairs = factorize(arrivals[starts].astype(np.int64) << 32 | pieces)
-            relaxed = np.fromiter(map(self._can_follow, pairs.to_numpy().tolist()), bool)[codes]
+            relaxed = np.flatnonzero(self._which_can_follow(arrivals[starts].astype(np.int64) << 32 | pieces))
             arrivals[ends[relaxed]], origins[ends[relaxed]] = pieces[relaxed], starts[relaxed]
 
         arrival, origin = memoryview(arrivals), memoryview(origins)

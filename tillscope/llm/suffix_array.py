@@ -4,6 +4,9 @@ import numpy as np
 
 from tillscope.llm.arrays import owners_of, ranges
 
+# This many symbols of the size of a code point fit into one integer.
+_HEAD_SYMBOLS, _SYMBOL_BITS = 3, 21
+
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """The positions of a text of integers, ordered by at least the first `depth` symbols of their suffixes.
@@ -25,11 +28,11 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 def occurrences(text: np.ndarray, patterns: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The position and the pattern's number for every occurrence of the patterns `patterns[bounds[i]:bounds[i + 1]]`.
 
-    All patterns narrow their ranges of suffixes together, by two binary searches per symbol. Empty
-    patterns occur nowhere.
+    All patterns narrow their ranges of suffixes together: by two binary searches for their first few
+    symbols at once, and by two more for each further one. Empty patterns occur nowhere.
     """
     lengths = np.diff(bounds)
-    depth = lengths.max(initial=0)
+    depth = lengths.max(initial=_HEAD_SYMBOLS)
     suffixes, padded = suffix_array(text, depth), np.append(text.astype(np.int32), np.full(depth, -1, np.int32))
 
     def first_not_below(symbols: np.ndarray, place: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -39,10 +42,24 @@ def occurrences(text: np.ndarray, patterns: np.ndarray, bounds: np.ndarray) -> t
             low[unsettled[below]], high[unsettled[~below]] = middle[below] + 1, middle[~below]
         return low
 
-    lows, highs = np.zeros(len(lengths), np.int64), np.where(lengths > 0, len(text), 0)
-    for place in range(depth):
+    lows, highs = _head_ranges(padded, suffixes, patterns, bounds)
+    for place in range(_HEAD_SYMBOLS, depth):
         alive = np.flatnonzero((lengths > place) & (lows < highs))
         symbols = patterns[bounds[alive] + place].astype(np.int32)
         lows[alive] = first_not_below(symbols, place, lows[alive], highs[alive])
         highs[alive] = first_not_below(symbols + 1, place, lows[alive], highs[alive])
     return suffixes[ranges(lows, highs - lows)], owners_of(highs - lows)
+
+
+def _head_ranges(
+    padded: np.ndarray, suffixes: np.ndarray, patterns: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each pattern, the range of the suffixes that begin with its first few symbols."""
+    lengths = np.diff(bounds)
+    heads, lowest = np.zeros(len(suffixes), np.int64), np.zeros(len(lengths), np.int64)
+    for place in range(_HEAD_SYMBOLS):
+        heads = heads << _SYMBOL_BITS | padded[place : place + len(suffixes)] + 1
+        lowest <<= _SYMBOL_BITS
+        lowest[lengths > place] += patterns[bounds[:-1][lengths > place] + place].astype(np.int64) + 1
+    widths = (lengths > 0) << _SYMBOL_BITS * np.maximum(_HEAD_SYMBOLS - lengths, 0)
+    return tuple(np.searchsorted(heads[suffixes], [lowest, lowest + widths]))
