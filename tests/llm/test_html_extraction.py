@@ -89,6 +89,11 @@ def test_markup_that_never_ends_is_no_text(unfinished):
         assert main_text("<p>Cut off" + unfinished * repeats, weights_from({})) == "Cut off"
 
 
+@pytest.mark.parametrize("comment", ["<!-->", "<!--->", "<!---->", "<!-- a > b\n--!>", "<!-- a -- >"])
+def test_text_goes_on_after_a_comment_that_ends_oddly(comment):
+    assert main_text(f"<p>Before {comment}and after</p>", weights_from({})) == "Before and after"
+
+
 @pytest.mark.parametrize("digits, character", [("1", "\ufffd"), ("0", "A")])
 def test_character_references_may_have_any_length(digits, character):
     reference = f"&#{digits * 5000}65;"

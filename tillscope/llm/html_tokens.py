@@ -32,6 +32,7 @@ _CONTENT_NAMES = frozenset("article content entry main post story".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--[!\s]?>)", re.DOTALL)
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
@@ -137,6 +138,11 @@ class _Reader(HTMLParser):
             elif not element.in_link:
                 element.words += token.words
 
+    def parse_comment(self, start: int, report: int = 1) -> int:
+        """Skip a comment, also one with an abrupt end such as `<!-->`, which the base class would read past."""
+        comment = _COMMENT.match(self.rawdata, start)
+        return comment.end() if comment else -1
+
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip `<![...>` as browsers do; the base class raises on any keyword that it doesn't know."""
         return self.parse_bogus_comment(start, report)
