@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import UTC, datetime
+from fractions import Fraction
 
 import pytest
 
@@ -83,6 +84,26 @@ def test_exact_sums_do_not_drift_and_survive_huge_amounts(spark):
     assert total([0.1, 0.2]) == 0.3
     assert total([1e30, 1.0]) == 1e30
     assert total([0.1, 1e30, 0.2, -1e30]) == 0.3
+    assert total([0.0, None, 1e-300]) == 0
+    assert total([None]) is None
+
+
+def test_sums_of_huge_amounts_do_not_depend_on_the_order_of_the_rows(spark):
+    draw = random.Random(3)
+    cases = [[1e40, 1e22, -1e40], [1e300, 3e21, -1e300, 7e50], [1.5e308, 1.5e308, -1.5e308], [2.0**80, 2.0**100]]
+    for low in range(18, 299, 7):
+        cases.append([draw.uniform(-1, 1) * 10.0 ** draw.randint(low, low + 9) for _ in range(40)])
+    rows = [
+        (case, order, value)
+        for case, values in enumerate(cases)
+        for order in range(8)
+        for value in draw.sample(values, len(values))
+    ]
+    groups = small_table(spark, rows, "case_no int, order_no int, value double").groupBy("case_no", "order_no")
+    totals = sorted(set(groups.agg(*sql.named(total=numbers.exact_sum("value"))).drop("order_no").collect()))
+    assert [case for case, _ in totals] == list(range(len(cases)))
+    for (_, total), values in zip(totals, cases):
+        assert total == pytest.approx(float(sum(map(Fraction, values))), rel=1e-13, abs=1e-22 * max(map(abs, values)))
 
 
 def test_literals_survive_the_parser(spark):

@@ -10,6 +10,11 @@ _INFINITY = "CAST('inf' AS DOUBLE)"
 _MONEY = "DECIMAL(28, 6)"
 _LARGEST_MONEY = "1e21"
 
+# Larger amounts are cut into digits of this many bits, of which a double can add 2**33 without rounding.
+_DIGIT_BITS, _DIGITS = 20, 6
+# They are scaled down by this while they are added, so that no running total overflows.
+_HEADROOM = double(2.0**64)
+
 # More spelled-out distances than this make a generated method too long for the JVM to compile.
 MAX_UNROLLED_POINTS = 28
 
@@ -37,18 +42,22 @@ def as_money(amount: str) -> str:
 
 
 def exact_sum(amount: str) -> str:
-    """Aggregate: the sum of amounts taken to six decimals, as a double.
+    """Aggregate: the sum of finite amounts taken to six decimals, as a double.
 
     Unlike a floating-point sum it doesn't depend on row order, so equal spend gives equal values
-    and therefore equal scores. Amounts too large for a decimal are added up apart, as doubles.
+    and therefore equal scores. That also holds for amounts too large for a decimal.
     """
-    fits = f"abs(double({amount})) < {_LARGEST_MONEY}"
-    return f"(double(sum(IF(NOT {fits}, 0, try_cast({amount} AS {_MONEY})))) + sum(IF({fits}, 0, double({amount}))))"
+    huge = _sum_by_digits(f"(double({amount}) / {_HEADROOM})", _is_huge(amount))
+    return f"({_sum_as_decimals(amount)} + coalesce({huge} * {_HEADROOM}, 0))"
 
 
 def exact_mean(value: str) -> str:
-    """Aggregate: the exact sum over the number of values; null if there are none."""
-    return f"try_divide({exact_sum(value)}, count({value}))"
+    """Aggregate: the mean of values taken to six decimals; null if there are none.
+
+    Values too large for a decimal are added as plain doubles, which keeps the plans of reports with many means small.
+    """
+    huge = f"sum(IF({_is_huge(value)}, double({value}), 0))"
+    return f"try_divide({_sum_as_decimals(value)} + {huge}, count({value}))"
 
 
 def round_half_even(value: str, decimals: int = 2) -> str:
@@ -92,3 +101,31 @@ def squared_distances(coordinates: Sequence[str], points: Collection[Sequence[fl
         return array(distance(map(double, point)) for point in points)
     each_point = distance(f"point[{axis}]" for axis in range(len(coordinates)))
     return f"transform({array(array(map(double, point)) for point in points)}, point -> {each_point})"
+
+
+def _is_huge(amount: str) -> str:
+    return f"abs(double({amount})) >= {_LARGEST_MONEY}"
+
+
+def _sum_as_decimals(amount: str) -> str:
+    return f"double(sum(IF({_is_huge(amount)}, 0, try_cast({amount} AS {_MONEY}))))"
+
+
+def _sum_by_digits(value: str, condition: str) -> str:
+    """Aggregate: the same sum in any row order of the values, none of them 0, for which the condition holds.
+
+    This is binned summation (Demmel and Nguyen, 2015) in one pass. Digits whose places are `_DIGITS`
+    apart share a total, where the lower ones are too small to disturb the highest, and what is left of
+    them is cleared in the end. So every value counts down to 80 bits or more below the largest.
+    """
+
+    def unit(size: str, lane: int) -> str:
+        low, period = _DIGIT_BITS * lane, _DIGIT_BITS * _DIGITS
+        return f"pow(2D, {low} + {period} * floor((log2({size}) + {_DIGIT_BITS - low}) / {period}))"
+
+    def total(lane: int) -> str:
+        own, highest = unit(f"abs({value})", lane), unit(f"max(abs({value}))", lane)
+        digits = f"sum(IF({condition}, {value} % ({2**_DIGIT_BITS} * {own}) - {value} % {own}, NULL))"
+        return f"({digits} - {digits} % {highest})"
+
+    return f"({' + '.join(map(total, range(_DIGITS)))})"
