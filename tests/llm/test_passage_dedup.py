@@ -1,8 +1,10 @@
 """Compact windows and passage deduplication on made-up texts."""
 
 import random
+from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -76,3 +78,31 @@ def test_no_run_survives_twice_where_unrelated_documents_hold_its_min_hashes(spa
         for start in range(len(words) - 19):
             if not all((doc_id, at) in gone for at in range(start, start + 20)):
                 assert holders.setdefault(tuple(words[start : start + 20]), doc_id) == doc_id
+
+
+def near_repeats(texts):
+    """By brute force, the words from the first to the last common shingle of two equally placed runs that match."""
+    gone = set()
+    for (_, earlier), (doc_id, words) in combinations(enumerate(texts), 2):
+        for start in range(len(words) - 49 if set(earlier) & set(words) else 0):
+            own, other = ([tuple(text[at : at + 5]) for at in range(start, start + 46)] for text in (words, earlier))
+            if 100 * len({*own} & {*other}) >= 80 * len({*own, *other}):
+                common = [at for at, shingle in enumerate(own, start) if shingle in other]
+                gone |= {(doc_id, at) for at in range(common[0], common[-1] + 5)}
+    return gone
+
+
+@pytest.mark.parametrize("hot", [None, "min_hash % 3 = 0"])
+def test_near_matches_are_found_behind_earlier_variants_that_do_not_match(spark, monkeypatch, hot):
+    monkeypatch.setattr(passage_dedup, "hot_keys_in", lambda probe, keys: hot)
+    generator, texts = random.Random(5), []
+    for variants in [1] * 10 + [3] * 5 + [40] * 3:
+        passage = fresh_words(generator, 60)
+        for changed in [(16, 30, 43)] * variants + [(30,), (30,)]:
+            texts.append([fresh_words(generator, 1)[0] if at in changed else word for at, word in enumerate(passage)])
+    passages = find_repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+
+    gone, expected = {(row.doc_id, at) for row in passages for at in range(row.start, row.end)}, near_repeats(texts)
+    assert len(gone) == len(expected) == 18 * 60
+    assert gone == expected
+    assert all(row.source_id == row.doc_id - 1 for row in passages)

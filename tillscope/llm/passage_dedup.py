@@ -8,7 +8,8 @@
 
 The earliest holder of a min-hash may be an unrelated document, which would hide two equal runs from
 each other. The few runs where that can have happened are matched by a hash of all their words.
-So no run survives whole in two documents.
+So no run survives whole in two documents. Runs that could then still lose words to a near match
+meet the other holders of their min-hashes in growing waves, until they match or no holder is left.
 """
 
 from functools import partial
@@ -22,19 +23,36 @@ from tillscope.llm.passage_matching import (
     cut_passages,
     hash_open_runs,
     join_intervals,
+    list_shingles,
     list_windows,
+    open_windows,
     pack_shingles,
+    probing_windows,
+    promising_runs,
     verify,
 )
-from tillscope.runtime.scratch import materialize
-from tillscope.runtime.skew import PROBE_FRACTION, attach, broadcast_if_small, hot_keys_in, use_all_cores
+from tillscope.runtime.scratch import materialize, materialize_outcome
+from tillscope.runtime.skew import (
+    PROBE_FRACTION,
+    attach,
+    broadcast_if_small,
+    hot_keys_in,
+    matching,
+    task_count,
+    use_all_cores,
+)
 
 _WINDOWS = "min_hash long, doc_id long, start int, end int, centre int, is_tied boolean"
+_OPEN_WINDOWS = "doc_id long, min_hash long, start int, end int, centre int"
+_PROSPECTS = "doc_id long, runs array<int>, firsts array<int>, lasts array<int>"
 _SHINGLES = "doc_id long, shingles binary"
 _ALIGNED = "doc_id long, start int, end int, source_id long, shift int"
 _CUT = """doc_id long, is_source boolean, n_words long, n_removed_words long,
     removed array<struct<start: long, end: long>>, text string"""
 
+# About how many holders of a min-hash have had their turn after the first wave, and how fast that number grows.
+_FIRST_WAVE, _WAVE_GROWTH = 16, 8
+
 
 def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """One row per passage that a document with a smaller id has too; passages may overlap.
@@ -66,17 +84,20 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    def build() -> DataFrame:
-        windows = _shared_windows(texts, rule).repartition("doc_id").groupBy("doc_id")
+    def from_earliest_holders(shared: DataFrame) -> DataFrame:
+        windows = shared.repartition("doc_id").groupBy("doc_id")
         windows = windows.agg(*named(windows="collect_list(struct(start, end, source_id, shift, leads))"))
         intervals = materialize(map_chunks(windows, partial(join_intervals, rule=rule), _ALIGNED), "intervals")
 
-        involved = intervals.selectExpr("explode(array_compact(array(doc_id, source_id))) AS doc_id").distinct()
-        packed = map_chunks(keep_documents(texts, involved), partial(pack_shingles, rule=rule), _SHINGLES)
-        shingles = materialize(packed, "shingles")
+        shingles = materialize(_shingles_of(_involved(intervals), texts, rule), "shingles")
         verified = materialize(_verified(intervals.where("source_id IS NOT NULL"), shingles, rule), "verified")
         return verified.union(_equal_runs(intervals.where("source_id IS NULL"), verified, shingles, rule))
 
+    def build() -> DataFrame:
+        shared = _shared_windows(texts, rule)
+        found = materialize_outcome(texts.sparkSession, partial(from_earliest_holders, shared), "first-passages")
+        return _match_in_waves(shared, found, texts, rule)
+
     return stored_result(texts.sparkSession, build, "passages")
 
 
@@ -104,7 +125,7 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
             f"max(doc_id) {together} AS last_id",
         )
         .where("salt IS NOT NULL OR source_id != last_id")
-        .selectExpr("* EXCEPT (min_hash, salt, is_tied, last_id)", "IF(salt IS NULL, NULL, min_hash) AS hot_hash")
+        .selectExpr("* EXCEPT (salt, is_tied, last_id)", "IF(salt IS NULL, NULL, min_hash) AS hot_hash")
     )
     shared = materialize(met, "shared-windows")
     if hot:
@@ -116,27 +137,39 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
         shared = shared.where("hot_hash IS NULL").unionByName(gathered)
     return shared.selectExpr(
         "doc_id",
+        "min_hash",
         "start",
         "end",
+        "centre",
         "source_id",
         "source_centre - centre AS shift",
         "doc_id = source_id AND centre = source_centre AND NOT has_ties AS leads",
     )
 
 
+def _involved(intervals: DataFrame) -> DataFrame:
+    return intervals.selectExpr("explode(array_compact(array(doc_id, source_id))) AS doc_id").distinct()
+
+
+def _shingles_of(wanted: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    return map_chunks(keep_documents(texts, wanted), partial(pack_shingles, rule=rule), _SHINGLES)
+
+
 def _verified(candidates: DataFrame, shingles: DataFrame, rule: PassageRule) -> DataFrame:
     """Check candidates on their own shingles and the source's, of which only the slices in question travel on."""
 
     def slice_from(start: str) -> str:
         return f"substring(shingles, 8 * ({start}) + 1, 8 * (end - start + {rule.run_shingles - 1}))"
 
+    own = broadcast_if_small(keep_documents(shingles, candidates.select("doc_id").distinct()))
     sides = (
         candidates.selectExpr("* EXCEPT (start)", "greatest(start, -shift) AS start")
         .where("start < end")
-        .join(shingles, "doc_id")
-        .selectExpr("* EXCEPT (shingles)", f"{slice_from('start')} AS own")
-        .join(shingles.toDF("source_id", "shingles"), "source_id")
+        .repartition(task_count(candidates.sparkSession), "source_id", "doc_id")
+        .transform(attach, shingles.toDF("source_id", "shingles"), ["source_id"])
         .selectExpr("* EXCEPT (shingles)", f"{slice_from('start + shift')} AS other")
+        .join(own, "doc_id")
+        .selectExpr("* EXCEPT (shingles)", f"{slice_from('start')} AS own")
     )
     return map_chunks(sides, partial(verify, rule=rule), _ALIGNED)
 
@@ -164,6 +197,81 @@ def _equal_runs(doubtful: DataFrame, found: DataFrame, shingles: DataFrame, rule
     )
 
 
+def _match_in_waves(shared: DataFrame, found: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Add to the passages `found` those whose source isn't the earliest holder of enough min-hashes.
+
+    A holder's turn follows from a hash of its id. So no task has to rank all holders of a min-hash,
+    and the min-hashes of one passage bring the same documents in the same wave.
+    """
+    spark = texts.sparkSession
+    later = _windows_per_document(shared.where("doc_id != source_id")).join(_per_document(found), "doc_id", "left")
+    unsettled = materialize(map_chunks(later, partial(open_windows, rule=rule), _OPEN_WINDOWS), "open-windows")
+    if unsettled.isEmpty():
+        return found
+    holders = materialize(matching(shared.select(*unsettled.columns), unsettled, ["min_hash"]), "holders")
+    sizes = materialize(holders.groupBy("min_hash").agg(*named(n_holders="count(*)")), "holder-counts")
+    prospects = materialize_outcome(spark, partial(_prospects, unsettled, holders, texts, rule), "prospects")
+    seekers = _windows_per_document(attach(unsettled, sizes, ["min_hash"]), "n_holders").join(prospects, "doc_id")
+    seekers = materialize(seekers, "seekers")
+    turns = attach(holders, sizes, ["min_hash"]).selectExpr(
+        "min_hash",
+        "doc_id AS source_id",
+        "centre AS source_centre",
+        f"pmod(xxhash64(doc_id), {1 << 24}) * n_holders DIV {1 << 24} AS turn",
+    )
+
+    probe, tried, reach = partial(probing_windows, rule=rule), 0, _FIRST_WAVE
+    while True:
+        documents = seekers.join(_per_document(found), "doc_id", "left")
+        probes = map_chunks(documents, probe, f"{_OPEN_WINDOWS}, n_holders long").where(f"n_holders > {tried}")
+        probes = materialize(probes, "probes")
+        if probes.isEmpty():
+            return found.distinct()
+        due = turns.where(f"turn >= {tried} AND turn < {reach}")
+        found = found.union(materialize_outcome(spark, partial(_wave, probes, due, texts, rule), "wave"))
+        seekers, tried, reach = seekers.where(f"array_max(windows.n_holders) > {reach}"), reach, reach * _WAVE_GROWTH
+
+
+def _wave(probes: DataFrame, holders: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Verify the probes against earlier holders, with the runs on either side, which add to a passage's length."""
+    sources = materialize(matching(holders, probes, ["min_hash"]), "sources")
+    candidates = (
+        attach(use_all_cores(probes), sources, ["min_hash"])
+        .where("source_id < doc_id")
+        .groupBy("doc_id", "source_id", *named(shift="source_centre - centre"))
+        .agg(*named(start=f"greatest(min(start) - {rule.run_shingles}, 0)", end=f"max(end) + {rule.run_shingles}"))
+    )
+    candidates = materialize(candidates, "candidates")
+    return _verified(candidates, materialize(_shingles_of(_involved(candidates), texts, rule), "shingles"), rule)
+
+
+def _prospects(unsettled: DataFrame, holders: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document, the unsettled runs of which earlier holders, all taken together, have enough shingles."""
+
+    def shingles_in(windows: DataFrame) -> DataFrame:
+        spans = materialize(_per_document(windows), "spans")
+        documents = _shingles_of(spans, texts, rule).join(broadcast_if_small(spans), "doc_id")
+        return map_chunks(documents, partial(list_shingles, rule=rule), "doc_id long, place int, shingle long")
+
+    wanted = materialize(shingles_in(unsettled), "wanted-shingles")
+    earliest = shingles_in(holders).groupBy("shingle").agg(*named(first_id="min(doc_id)", last_id="max(doc_id)"))
+    earliest = materialize(earliest.where("first_id != last_id").drop("last_id"), "repeated-shingles")
+    documents = (
+        attach(wanted, earliest, ["shingle"])
+        .selectExpr("doc_id", "struct(place, shingle, coalesce(first_id < doc_id, false) AS is_known) AS entry")
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(*named(places="collect_list(entry)"))
+        .join(_windows_per_document(unsettled), "doc_id")
+    )
+    return map_chunks(documents, partial(promising_runs, rule=rule), _PROSPECTS).where("size(runs) > 0")
+
+
+def _windows_per_document(windows: DataFrame, *further: str) -> DataFrame:
+    fields = ", ".join(["min_hash", "start", "end", "centre", *further])
+    return windows.repartition("doc_id").groupBy("doc_id").agg(*named(windows=f"collect_list(struct({fields}))"))
+
+
 def _per_document(intervals: DataFrame) -> DataFrame:
     """Each document's starts and ends in ascending order, which is all that is needed to tell what they cover."""
     lists = named(starts="sort_array(collect_list(start))", ends="sort_array(collect_list(end))")

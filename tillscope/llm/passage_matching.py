@@ -145,6 +145,64 @@ def hash_open_runs(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
     return rows["doc_id"].take(runs >> 32), runs & _PLACE, hashes[bounds[runs >> 32] // 8 + (runs & _PLACE)]
 
 
+def open_windows(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """Of the `windows` that earlier documents hold too, those of runs that are in enough of them but in no passage."""
+    runs = _runs_in_enough_windows(rows, rule)
+    return _narrowed(rows, *_runs_by_window(rows, runs[_exceeds_found(rows, runs, runs + rule.min_words)]))
+
+
+def list_shingles(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """The place and hash of each shingle in the runs from `starts` to `ends`."""
+    starts, ends = covered(_on_one_line(rows["starts"]), _on_one_line(rows["ends"]) + rule.run_shingles - 1)
+    places = ranges(starts, ends - starts)
+    data, bounds = byte_rows(rows["shingles"])
+    shingles = np.frombuffer(data.tobytes(), "<i8")[bounds[places >> 32] // 8 + (places & _PLACE)]
+    return rows["doc_id"].take(places >> 32), places & _PLACE, shingles
+
+
+def promising_runs(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """Each document's open runs that could match, and where the words that each would remove begin and end.
+
+    No source has more in common with a run than the `places` whose shingles are known from earlier
+    documents. That keeps the edges of a common passage from meeting in all pairs.
+    """
+    runs, width = _runs_in_enough_windows(rows, rule), rule.run_shingles
+    place, shingles, is_known = (column.to_numpy(zero_copy_only=False) for column in rows["places"].flatten().flatten())
+    places = owners_of(pc.list_value_length(rows["places"]).to_numpy()) << 32 | place
+    order = np.argsort(places)
+    places, shingles, is_known = places[order], shingles[order], is_known[order]
+    known = places[is_known]
+
+    def cut_back(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return known[np.searchsorted(known, starts)], known[np.searchsorted(known, ends) - 1] + rule.shingle_words
+
+    at = np.searchsorted(places, runs)
+    has_unknown = np.searchsorted(known, runs + width) - np.searchsorted(known, runs) < width
+    common = _distinct_in_windows(shingles * is_known, width)[at] - has_unknown
+    runs = runs[100 * common >= rule.percent * _distinct_in_windows(shingles, width)[at]]
+
+    starts, ends = covered(runs, runs + width)
+    firsts, lasts = cut_back(starts, ends)
+    runs = runs[(lasts - firsts >= rule.min_words)[np.searchsorted(starts, runs, "right") - 1]]
+    bounds = np.searchsorted(runs >> 32, np.arange(rows.num_rows + 1))
+    lists = (pa.ListArray.from_arrays(bounds, line & _PLACE) for line in (runs, *cut_back(runs, runs + width)))
+    return rows["doc_id"], *lists
+
+
+def probing_windows(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """The `windows` of the promising `runs` that could still remove words beyond the passages found.
+
+    A source that agrees with a run in k hashes is still met without the k - 1 most common ones.
+    """
+    runs, firsts, lasts = (_on_one_line(rows[name]) for name in ("runs", "firsts", "lasts"))
+    numbers, runs = _runs_by_window(rows, runs[_exceeds_found(rows, firsts, lasts)])
+    min_hash, n_holders = (rows["windows"].flatten().field(name).to_numpy() for name in ("min_hash", "n_holders"))
+    order = np.lexsort((min_hash[numbers], -n_holders[numbers], runs))
+    ranks = np.arange(len(order)) - np.searchsorted(runs[order], runs[order])
+    rare = np.sort(order[ranks >= rule.min_agreements - 1])
+    return _narrowed(rows, numbers[rare], runs[rare])
+
+
 def cut_passages(rows: pa.RecordBatch) -> Columns:
     """Each `text` without the words from `starts` to `ends` and the white space after them, with what was cut."""
     data, bounds = byte_rows(rows["text"])
@@ -174,6 +232,36 @@ def _on_one_line(places: pa.ListArray) -> np.ndarray:
     return owners_of(pc.list_value_length(places).fill_null(0).to_numpy()) << 32 | places.flatten().to_numpy()
 
 
+def _exceeds_found(rows: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each interval has a word outside the passages that its row lists."""
+    found_starts, found_ends = covered(_on_one_line(rows["starts"]), _on_one_line(rows["ends"]))
+    return np.append(0, found_ends)[np.searchsorted(found_starts, starts, "right")] < ends
+
+
+def _window_intervals(rows: pa.RecordBatch) -> list[np.ndarray]:
+    owners, windows = owners_of(pc.list_value_length(rows["windows"]).to_numpy()), rows["windows"].flatten()
+    return [owners << 32 | windows.field(name).to_numpy() for name in ("start", "end")]
+
+
+def _runs_in_enough_windows(rows: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
+    starts, ends = covered(*_window_intervals(rows), rule.min_agreements)
+    return ranges(starts, ends - starts)
+
+
+def _runs_by_window(rows: pa.RecordBatch, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of a window's number and one of the ascending `runs` in it, in ascending order."""
+    firsts, ends = (np.searchsorted(runs, places) for places in _window_intervals(rows))
+    return owners_of(ends - firsts), runs[ranges(firsts, ends - firsts)]
+
+
+def _narrowed(rows: pa.RecordBatch, numbers: np.ndarray, runs: np.ndarray) -> Columns:
+    """The windows in such pairs, each with its document and cut to reach from its first run to its last."""
+    numbers, firsts, counts = np.unique(numbers, return_index=True, return_counts=True)
+    min_hash, _, _, *others = rows["windows"].flatten().take(numbers).flatten()
+    starts, ends = runs[firsts], runs[firsts + counts - 1] + 1
+    return rows["doc_id"].take(starts >> 32), min_hash, starts & _PLACE, ends & _PLACE, *others
+
+
 def _distinct_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     """For each place, the number of distinct values among the `width` that start there."""
     order, places = np.argsort(values, kind="stable"), np.arange(len(values))
