@@ -106,3 +106,16 @@ def test_near_matches_are_found_behind_earlier_variants_that_do_not_match(spark,
     assert len(gone) == len(expected) == 18 * 60
     assert gone == expected
     assert all(row.source_id == row.doc_id - 1 for row in passages)
+
+
+def test_a_run_that_straddles_two_removed_passages_is_a_source(spark, monkeypatch):
+    """Equal runs must be found by their hash alone, without the search for near matches."""
+    monkeypatch.setattr(passage_dedup, "_match_in_waves", lambda shared, found, *_: found)
+    generator, texts = random.Random(6), []
+    for _ in range(10):
+        first, second = fresh_words(generator, 100), fresh_words(generator, 100)
+        texts += [first, second, first + second, first[-30:] + second[:30]]
+    found = by_id(remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts)))))
+
+    assert [found[doc_id].n_removed_words for doc_id in range(3, 40, 4)] == [60] * 10
+    assert all(found[doc_id].is_source and found[doc_id].removed == [(0, 200)] for doc_id in range(2, 40, 4))

@@ -21,7 +21,7 @@ from tillscope.llm.corpus import distinct_documents, keep_documents, map_chunks,
 from tillscope.llm.passage_matching import (
     PassageRule,
     cut_passages,
-    hash_open_runs,
+    hash_doubtful_runs,
     join_intervals,
     list_shingles,
     list_windows,
@@ -46,6 +46,7 @@ _WINDOWS = "min_hash long, doc_id long, start int, end int, centre int, is_tied
 _OPEN_WINDOWS = "doc_id long, min_hash long, start int, end int, centre int"
 _PROSPECTS = "doc_id long, runs array<int>, firsts array<int>, lasts array<int>"
 _SHINGLES = "doc_id long, shingles binary"
+_RUNS = "doc_id long, start int, run_hash long, is_open boolean"
 _ALIGNED = "doc_id long, start int, end int, source_id long, shift int"
 _CUT = """doc_id long, is_source boolean, n_words long, n_removed_words long,
     removed array<struct<start: long, end: long>>, text string"""
@@ -175,19 +176,23 @@ def _verified(candidates: DataFrame, shingles: DataFrame, rule: PassageRule) ->
 
 
 def _equal_runs(doubtful: DataFrame, found: DataFrame, shingles: DataFrame, rule: PassageRule) -> DataFrame:
-    """The doubtful runs beyond those `found` that an earlier document has word for word, joined into passages."""
+    """The doubtful runs beyond those `found` that an earlier document has word for word, joined into passages.
+
+    A run within found passages can still be a source: where it straddles two, no earlier document need have it.
+    """
     documents = (
         _per_document(doubtful)
         .toDF("doc_id", "doubtful_starts", "doubtful_ends")
         .join(_per_document(found), "doc_id", "left")
         .join(shingles, "doc_id")
     )
-    runs = map_chunks(documents, partial(hash_open_runs, rule=rule), "doc_id long, start int, run_hash long")
-    runs = materialize(runs, "open-runs")
-    holders = runs.groupBy("run_hash").agg(*named(source="min(struct(doc_id, start))", last_id="max(doc_id)"))
+    runs = materialize(map_chunks(documents, partial(hash_doubtful_runs, rule=rule), _RUNS), "doubtful-runs")
+    open_runs = runs.where("is_open")
+    holders = matching(runs, open_runs, ["run_hash"]).groupBy("run_hash")
+    holders = holders.agg(*named(source="min(struct(doc_id, start))", last_id="max(doc_id)"))
     repeated = materialize(holders.where("source.doc_id != last_id"), "repeated-runs")
     return (
-        runs.join(repeated, "run_hash")
+        open_runs.join(repeated, "run_hash")
         .where("doc_id != source.doc_id")
         .selectExpr("doc_id", "start", "source.doc_id AS source_id", "source.start - start AS shift")
         .selectExpr("*", "start - row_number() OVER (PARTITION BY doc_id, source_id, shift ORDER BY start) AS streak")

@@ -133,16 +133,15 @@ def verify(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
     return found["doc_id"], origins + (starts & _PLACE), origins + (ends & _PLACE), found["source_id"], found["shift"]
 
 
-def hash_open_runs(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
-    """A hash of each doubtful run that doesn't lie wholly within the passages found so far."""
+def hash_doubtful_runs(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """A hash of each doubtful run, and whether it is open: not wholly within the passages found so far."""
     starts, ends = _on_one_line(rows["doubtful_starts"]), _on_one_line(rows["doubtful_ends"])
     runs = ranges(starts, ends - starts)
-    found_starts, found_ends = covered(_on_one_line(rows["starts"]), _on_one_line(rows["ends"]))
-    runs = runs[np.append(0, found_ends)[np.searchsorted(found_starts, runs, "right")] < runs + rule.min_words]
+    is_open = _exceeds_found(rows, runs, runs + rule.min_words)
 
     data, bounds = byte_rows(rows["shingles"])
     hashes = window_hashes(np.frombuffer(data.tobytes(), "<u8"), rule.run_shingles).view(np.int64)
-    return rows["doc_id"].take(runs >> 32), runs & _PLACE, hashes[bounds[runs >> 32] // 8 + (runs & _PLACE)]
+    return rows["doc_id"].take(runs >> 32), runs & _PLACE, hashes[bounds[runs >> 32] // 8 + (runs & _PLACE)], is_open
 
 
 def open_windows(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
