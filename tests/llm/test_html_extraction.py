@@ -54,6 +54,23 @@ def test_the_article_is_found_in_layouts_that_were_not_learned(weights, layout):
     assert main_text(PAGES[layout], weights) == main_text(PAGES[layout], weights_from({})) == TEXT
 
 
+@pytest.mark.parametrize(
+    "layout, paragraphs",
+    [
+        ("<div><section>{}</section><section>{}</section></div>", 12),
+        ("<div><section>{}</section><section>{}</section></div>", 1),
+        ("<section><div>{}</div></section><section><div>{}</div></section>", 1),
+        ("<div class=post>{}</div><div><div>{}</div></div>", 12),
+        ("<article>{}</article>{}", 12),
+    ],
+)
+def test_an_article_goes_on_beyond_the_container_of_its_headline(weights, layout, paragraphs):
+    article = layout.format("<h1>Title</h1>" + f"<p>{LONG}</p>" * 8, f"<p>{LONG}</p>" * paragraphs)
+    html = f"{HEAD}<div>We use cookies here</div>{article}{LINKS}<div>Imprint</div>"
+    expected = "\n".join(["Title", *[LONG] * (8 + paragraphs)])
+    assert main_text(html, weights) == main_text(html, weights_from({})) == expected
+
+
 def test_words_score_positive_and_tags_negative_by_what_the_pages_show(weights):
     assert all((weight > 0) == (kind in WORD_KINDS) for kind, weight in weights.items())
     assert weights["li"] < weights_from({})["li"] < weights["p"]

@@ -7,6 +7,10 @@ between two paragraphs, counts as a tag and yields no text.
 
 A label is a page's known main text. Without any, pages label themselves: where an `article` or
 `main` element marks the main text, what is inside teaches the weights for the pages that mark nothing.
+
+Such a landmark, or else the container of the headline, also counts at extraction: tags inside it
+cost little, and scraps of text outside it earn little. Sections that follow the headline's container
+score as part of it. Other long prose outside scores as ordinary words, so the scan decides whether it belongs.
 """
 
 import math
@@ -140,8 +144,9 @@ def _kind(token: Token) -> str:
 def _placed_kind(token: Token, page: Page) -> str | None:
     """The more telling kind that a token has through its place on a page with a landmark."""
     if token.text is None:
-        return INNER_TAG if _is_in_landmark(token) else None
-    return OUTER_WORD if page.landmark and not (_is_in_landmark(token) or token.element.in_headline) else None
+        return INNER_TAG if _is_in_landmark(token) or token.element.in_sections else None
+    is_prose = _is_in_landmark(token) or token.element.in_headline or token.element.in_outer_prose
+    return OUTER_WORD if page.landmark and not is_prose else None
 
 
 def _count(token: Token) -> int:

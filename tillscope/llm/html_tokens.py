@@ -31,6 +31,10 @@ _FURNITURE_NAMES = frozenset(
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+# Beside a landmark, these elements carry its text on, and so may any other that has this many words.
+_CONTINUING_TAGS = frozenset("blockquote h2 h3 h4 h5 h6 p pre section".split())
+_LONG_PROSE_WORDS = 100
+
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _COMMENT = re.compile(r"<!--(?:-?>|.*?--[!\s]?>)", re.DOTALL)
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
@@ -53,6 +57,8 @@ class Element:
     has_main: bool = False
     furniture: bool = False
     in_landmark: bool = False
+    in_outer_prose: bool = False
+    in_sections: bool = False
 
 
 @dataclass(slots=True)
@@ -214,5 +220,38 @@ def _mark_landmark(root: Element, elements: list[Element]) -> str | None:
                 element.in_landmark = True
             for element in elements:
                 element.in_landmark |= element.parent.in_landmark
+            _mark_outer_prose(elements, landmarks, is_guess=kind in ("name", "headline"))
             return kind
     return None
+
+
+def _mark_outer_prose(elements: list[Element], landmarks: list[Element], is_guess: bool) -> None:
+    """Flag long prose outside the landmarks, and the sections and paragraphs that follow a guessed one."""
+    wrappers, continued = set(), set()
+    for element in landmarks:
+        while (element := element.parent) and element not in wrappers:
+            wrappers.add(element)
+    # What a wrapper holds as bare text or in loose paragraphs is one stretch of prose.
+    loose_words = {wrapper: wrapper.words for wrapper in wrappers}
+    for element in elements:
+        if element.parent in wrappers and (element.in_landmark or element in wrappers or not _is_loose(element)):
+            loose_words[element.parent] -= element.words
+    for wrapper, words in loose_words.items():
+        wrapper.in_outer_prose = words >= _LONG_PROSE_WORDS
+
+    for element in elements:
+        parent = element.parent
+        if element.in_landmark or element in wrappers:
+            if is_guess and (element.in_landmark or element.tag == "section"):
+                element.in_sections = True
+                continued.add(parent)
+        elif parent in wrappers:
+            element.in_sections = parent in continued and element.tag in _CONTINUING_TAGS and element.words > 0
+            continues = element.in_sections or _is_loose(element) and parent.in_outer_prose
+            element.in_outer_prose = continues or element.words >= _LONG_PROSE_WORDS
+        else:
+            element.in_outer_prose, element.in_sections = parent.in_outer_prose, parent.in_sections
+
+
+def _is_loose(element: Element) -> bool:
+    return element.tag in _CONTINUING_TAGS or element.tag not in BLOCK_TAGS
