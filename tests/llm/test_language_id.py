@@ -69,6 +69,14 @@ def test_a_pruned_tree_is_bounded_and_its_probabilities_add_up(spark, training):
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_pruned_counts_go_to_the_escape_at_every_size(spark, copies):
+    table = documents(spark, [(number, "a" * 980 + "b" * 10 + "c" * 10, "aa") for number in range(copies)])
+    bits = fit_language_model(table, order=0, min_share=0.05).code_lengths(pa.array(["a", "b"]))
+    whole, escape = 1000 * copies + 3, 20 * copies + 3
+    assert bits[0] == pytest.approx([math.log2(whole / (980 * copies)), math.log2(whole / escape * 255)])
+
+
 def test_every_row_gets_the_language_of_its_whole_text(spark, model):
     generator = random.Random(6)
     expected = [(sentence(generator, language, 4), language) for language in [*SYLLABLES] * 10]

@@ -31,13 +31,16 @@ def byte_grams(data: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
 
 
 class ContextTree:
-    """The counts of one language. With every node, the same byte in each shorter context must be there too."""
+    """The counts of one language. With every node, the same byte in each shorter context must be there too.
 
-    def __init__(self, nodes: np.ndarray, counts: np.ndarray, order: int) -> None:
+    `escapes` has, for each node, its context's number of distinct bytes before pruning plus the counts pruned from it.
+    """
+
+    def __init__(self, nodes: np.ndarray, counts: np.ndarray, escapes: np.ndarray, order: int) -> None:
         ascending = np.argsort(nodes)
         self.order, self.nodes, self.counts = order, nodes[ascending], counts[ascending]
-        self.contexts, starts, self.escapes = np.unique(self.nodes >> 8, return_index=True, return_counts=True)
-        self.totals = np.add.reduceat(self.counts, starts)
+        self.contexts, starts, self.widths = np.unique(self.nodes >> 8, return_index=True, return_counts=True)
+        self.totals, self.escapes = np.add.reduceat(self.counts, starts), escapes[ascending][starts]
 
         depths = np.maximum((self.nodes >> ORDER_SHIFT) - 1, 0)
         shorter, _ = _find(self.nodes, depths << ORDER_SHIFT | self.nodes & gram_mask(depths))
@@ -54,7 +57,7 @@ class ContextTree:
             part = np.where(seen, self.counts[node], self.escapes[context])
             bits[pending] += np.log2(np.where(known, whole / part, 1))
             pending, excluded = pending[~seen], (known * self.excluded_below[context])[~seen]
-        bits[pending] += np.log2(256 - self.escapes[0])
+        bits[pending] += np.log2(256 - self.widths[0])
         return bits
 
 

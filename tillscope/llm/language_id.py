@@ -57,7 +57,8 @@ def fit_language_model(labelled: DataFrame, order: int = 4, min_share: float = 2
     """Count every byte of every `text` with a `lang`, in contexts of up to `order` bytes.
 
     Nodes that make up less than `min_share` of their language's bytes are pruned. That bounds a tree
-    to `(order + 1) / min_share` nodes, however large the corpus. A language without any text isn't learned.
+    to `(order + 1) / min_share` nodes, however large the corpus. Their counts go to the escape of their
+    context, so a rare byte costs about the same at every size. A language without any text isn't learned.
     """
     if not 0 <= order <= MAX_ORDER or min_share <= 0:
         raise ValueError(f"Expected an order from 0 to {MAX_ORDER} and a positive share")
@@ -78,12 +79,19 @@ def fit_language_model(labelled: DataFrame, order: int = 4, min_share: float = 2
         nodes = grams.selectExpr("lang", "n", f"explode({in_every_context}) AS node")
         nodes = nodes.groupBy("lang", "node").agg(*named(n="sum(n)"))
         totals = grams.groupBy("lang").agg(*named(total="sum(n)"))
-        frequent = attach(nodes, totals, ["lang"]).where(f"n >= {double(min_share)} * total").toArrow()
+        frequent = (
+            attach(nodes, totals, ["lang"])
+            .selectExpr("*", f"n >= {double(min_share)} * total AS is_kept")
+            .groupBy("lang", *named(context="shiftright(node, 8)"))
+            .agg(*named(kept="collect_list(IF(is_kept, struct(node, n), NULL))", escapes="sum(IF(is_kept, 1, 1 + n))"))
+            .selectExpr("lang", "escapes", "inline(kept)")
+            .toArrow()
+        )
 
     trees = {}
     for language in sorted(frequent["lang"].unique().to_pylist()):
         own = frequent.filter(pc.field("lang") == language)
-        trees[language] = ContextTree(own["node"].to_numpy(), own["n"].to_numpy(), order)
+        trees[language] = ContextTree(*(own[name].to_numpy() for name in ("node", "n", "escapes")), order)
     return LanguageModel(trees, order)
 
 
