@@ -119,3 +119,30 @@ def test_a_run_that_straddles_two_removed_passages_is_a_source(spark, monkeypatc
 
     assert [found[doc_id].n_removed_words for doc_id in range(3, 40, 4)] == [60] * 10
     assert all(found[doc_id].is_source and found[doc_id].removed == [(0, 200)] for doc_id in range(2, 40, 4))
+
+
+def test_variants_that_cannot_match_each_other_are_not_compared_in_all_pairs(spark, monkeypatch):
+    verified, compared = passage_dedup._verified, []
+
+    def counting(candidates, *arguments):
+        compared.append(candidates.count())
+        return verified(candidates, *arguments)
+
+    monkeypatch.setattr(passage_dedup, "_verified", counting)
+    generator = random.Random(7)
+    passage = fresh_words(generator, 60)
+    texts = [[*passage[:29], *fresh_words(generator, 3), *passage[32:]] for _ in range(120)]
+    texts.append([*texts[70][:15], "changed", *texts[70][16:]])
+    passages = find_repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+
+    assert [tuple(row) for row in passages] == [(120, 0, 60, 70, 0)]
+    assert sum(compared) <= 2 * len(texts)
+
+
+def test_matching_runs_that_touch_across_two_added_words_make_one_passage(spark):
+    generator, texts = random.Random(8), []
+    for _ in range(12):
+        words = fresh_words(generator, 200)
+        texts += [words, [*words[:100], "added", *words[100:102], "too", *words[102:]]]
+    found = by_id(remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts)))))
+    assert [found[doc_id].removed for doc_id in range(24)] == [[], [(0, 202)]] * 12

@@ -9,7 +9,7 @@
 The earliest holder of a min-hash may be an unrelated document, which would hide two equal runs from
 each other. The few runs where that can have happened are matched by a hash of all their words.
 So no run survives whole in two documents. Runs that could then still lose words to a near match
-meet the other holders of their min-hashes in growing waves, until they match or no holder is left.
+meet the holders of their rarest shingles in growing waves, until they match or no other holder could.
 """
 
 from functools import partial
@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillscope.functions.sql import named
-from tillscope.llm.corpus import distinct_documents, keep_documents, map_chunks, stored_result, whole_text
+from tillscope.llm.corpus import CHUNK_BYTES, distinct_documents, keep_documents, map_chunks, stored_result, whole_text
 from tillscope.llm.passage_matching import (
     PassageRule,
     cut_passages,
@@ -25,10 +25,9 @@ from tillscope.llm.passage_matching import (
     join_intervals,
     list_shingles,
     list_windows,
-    open_windows,
     pack_shingles,
-    probing_windows,
-    promising_runs,
+    pair_windows,
+    probing_shingles,
     verify,
 )
 from tillscope.runtime.scratch import materialize, materialize_outcome
@@ -43,15 +42,16 @@ from tillscope.runtime.skew import (
 )
 
 _WINDOWS = "min_hash long, doc_id long, start int, end int, centre int, is_tied boolean"
-_OPEN_WINDOWS = "doc_id long, min_hash long, start int, end int, centre int"
-_PROSPECTS = "doc_id long, runs array<int>, firsts array<int>, lasts array<int>"
+_PAIRS = "doc_id long, pair long, start int, end int, is_open boolean"
+_PLACES = "doc_id long, place int, shingle long, fewest int, leads boolean, is_open boolean"
+_PROBES = "doc_id long, shingle long, start int, end int, centre int, n_holders long"
 _SHINGLES = "doc_id long, shingles binary"
 _RUNS = "doc_id long, start int, run_hash long, is_open boolean"
 _ALIGNED = "doc_id long, start int, end int, source_id long, shift int"
 _CUT = """doc_id long, is_source boolean, n_words long, n_removed_words long,
     removed array<struct<start: long, end: long>>, text string"""
 
-# About how many holders of a min-hash have had their turn after the first wave, and how fast that number grows.
+# About how many holders of a shingle have had their turn after the first wave, and how fast that number grows.
 _FIRST_WAVE, _WAVE_GROWTH = 16, 8
 
 
@@ -205,43 +205,86 @@ def _equal_runs(doubtful: DataFrame, found: DataFrame, shingles: DataFrame, rule
 def _match_in_waves(shared: DataFrame, found: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Add to the passages `found` those whose source isn't the earliest holder of enough min-hashes.
 
-    A holder's turn follows from a hash of its id. So no task has to rank all holders of a min-hash,
-    and the min-hashes of one passage bring the same documents in the same wave.
+    A holder's turn follows from a hash of its id. So no task has to rank all holders of a shingle,
+    and the shingles of one passage bring the same documents in the same wave.
     """
     spark = texts.sparkSession
-    later = _windows_per_document(shared.where("doc_id != source_id")).join(_per_document(found), "doc_id", "left")
-    unsettled = materialize(map_chunks(later, partial(open_windows, rule=rule), _OPEN_WINDOWS), "open-windows")
-    if unsettled.isEmpty():
+    spans = materialize_outcome(spark, partial(_unsettled_spans, shared, found, rule), "spans")
+    if spans.isEmpty():
         return found
-    holders = materialize(matching(shared.select(*unsettled.columns), unsettled, ["min_hash"]), "holders")
-    sizes = materialize(holders.groupBy("min_hash").agg(*named(n_holders="count(*)")), "holder-counts")
-    prospects = materialize_outcome(spark, partial(_prospects, unsettled, holders, texts, rule), "prospects")
-    seekers = _windows_per_document(attach(unsettled, sizes, ["min_hash"]), "n_holders").join(prospects, "doc_id")
-    seekers = materialize(seekers, "seekers")
-    turns = attach(holders, sizes, ["min_hash"]).selectExpr(
-        "min_hash",
+    documents = keep_documents(texts, spans).join(broadcast_if_small(spans), "doc_id")
+    places = materialize(map_chunks(documents, partial(list_shingles, rule=rule), _PLACES), "places")
+    seekers = materialize_outcome(spark, partial(_seekers, places, rule), "seekers")
+
+    tried, reach = 0, _FIRST_WAVE
+    probes = _probes(seekers, found, rule, tried)
+    # Later waves probe with fewer shingles, never with others.
+    holders = attach(places.where("leads"), probes.select("shingle", "n_holders").distinct(), ["shingle"])
+    turns = holders.where("n_holders IS NOT NULL").selectExpr(
+        "shingle",
         "doc_id AS source_id",
-        "centre AS source_centre",
+        "place AS source_centre",
         f"pmod(xxhash64(doc_id), {1 << 24}) * n_holders DIV {1 << 24} AS turn",
     )
-
-    probe, tried, reach = partial(probing_windows, rule=rule), 0, _FIRST_WAVE
-    while True:
-        documents = seekers.join(_per_document(found), "doc_id", "left")
-        probes = map_chunks(documents, probe, f"{_OPEN_WINDOWS}, n_holders long").where(f"n_holders > {tried}")
-        probes = materialize(probes, "probes")
-        if probes.isEmpty():
-            return found.distinct()
+    turns = materialize(turns, "turns")
+    while not probes.isEmpty():
         due = turns.where(f"turn >= {tried} AND turn < {reach}")
         found = found.union(materialize_outcome(spark, partial(_wave, probes, due, texts, rule), "wave"))
-        seekers, tried, reach = seekers.where(f"array_max(windows.n_holders) > {reach}"), reach, reach * _WAVE_GROWTH
+        tried, reach = reach, reach * _WAVE_GROWTH
+        waiting = probes.where(f"n_holders > {tried}").select("doc_id").distinct()
+        probes = _probes(keep_documents(seekers, waiting), found, rule, tried)
+    return found.distinct()
+
+
+def _unsettled_spans(shared: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document, the open runs that share a pair of min-hashes with an earlier document, and those that they meet.
+
+    In a large corpus unrelated texts hold many of a run's min-hashes by chance, but seldom two in one place.
+    """
+    windows = shared.selectExpr("doc_id", "struct(min_hash, start, end, doc_id != source_id AS is_later) AS entry")
+    documents = _listed(windows, "windows").join(_per_document(found), "doc_id", "left")
+    pairs = materialize(map_chunks(documents, partial(pair_windows, rule=rule), _PAIRS, CHUNK_BYTES // 8), "pairs")
+    holders = pairs.groupBy("pair").agg(*named(first_id="min(doc_id)", last_id="max(IF(is_open, doc_id, NULL))"))
+    lists = named(
+        starts="collect_list(start)",
+        ends="collect_list(end)",
+        open_starts="collect_list(start) FILTER (WHERE is_open AND first_id < doc_id)",
+        open_ends="collect_list(end) FILTER (WHERE is_open AND first_id < doc_id)",
+    )
+    repeated = materialize(holders.where("first_id < last_id"), "repeated-pairs")
+    return attach(pairs, repeated, ["pair"]).where("doc_id <= last_id").groupBy("doc_id").agg(*lists)
+
+
+def _seekers(places: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document, the shingles of its open runs. `n_holders` is 0 for those that no earlier document has."""
+    holders = places.groupBy("shingle").agg(
+        *named(
+            first_id="min(doc_id)",
+            last_id="max(IF(is_open, doc_id, NULL))",
+            n_holders="count_if(leads)",
+            fewest="min(fewest)",
+        )
+    )
+    repeated = materialize(holders.where("first_id < last_id").drop("last_id"), "repeated-shingles")
+    entries = attach(places.where("is_open").drop("fewest"), repeated, ["shingle"]).selectExpr(
+        "doc_id",
+        f"""struct(place, shingle, IF(first_id < doc_id, n_holders, 0) AS n_holders,
+            IF(first_id < doc_id, fewest, {rule.run_shingles}) AS fewest) AS entry""",
+    )
+    return _listed(entries, "places")
+
+
+def _probes(seekers: DataFrame, found: DataFrame, rule: PassageRule, tried: int) -> DataFrame:
+    """The shingles to probe with next. Chunks are small, because a task lays out every run with all its shingles."""
+    documents = seekers.join(broadcast_if_small(_per_document(found)), "doc_id", "left")
+    probe = partial(probing_shingles, rule=rule, tried=tried, few=_FIRST_WAVE)
+    return materialize(map_chunks(documents, probe, _PROBES, CHUNK_BYTES // rule.run_shingles), "probes")
 
 
 def _wave(probes: DataFrame, holders: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Verify the probes against earlier holders, with the runs on either side, which add to a passage's length."""
-    sources = materialize(matching(holders, probes, ["min_hash"]), "sources")
     candidates = (
-        attach(use_all_cores(probes), sources, ["min_hash"])
+        attach(use_all_cores(probes), holders, ["shingle"])
         .where("source_id < doc_id")
         .groupBy("doc_id", "source_id", *named(shift="source_centre - centre"))
         .agg(*named(start=f"greatest(min(start) - {rule.run_shingles}, 0)", end=f"max(end) + {rule.run_shingles}"))
@@ -250,31 +293,8 @@ def _wave(probes: DataFrame, holders: DataFrame, texts: DataFrame, rule: Passage
     return _verified(candidates, materialize(_shingles_of(_involved(candidates), texts, rule), "shingles"), rule)
 
 
-def _prospects(unsettled: DataFrame, holders: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document, the unsettled runs of which earlier holders, all taken together, have enough shingles."""
-
-    def shingles_in(windows: DataFrame) -> DataFrame:
-        spans = materialize(_per_document(windows), "spans")
-        documents = _shingles_of(spans, texts, rule).join(broadcast_if_small(spans), "doc_id")
-        return map_chunks(documents, partial(list_shingles, rule=rule), "doc_id long, place int, shingle long")
-
-    wanted = materialize(shingles_in(unsettled), "wanted-shingles")
-    earliest = shingles_in(holders).groupBy("shingle").agg(*named(first_id="min(doc_id)", last_id="max(doc_id)"))
-    earliest = materialize(earliest.where("first_id != last_id").drop("last_id"), "repeated-shingles")
-    documents = (
-        attach(wanted, earliest, ["shingle"])
-        .selectExpr("doc_id", "struct(place, shingle, coalesce(first_id < doc_id, false) AS is_known) AS entry")
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(*named(places="collect_list(entry)"))
-        .join(_windows_per_document(unsettled), "doc_id")
-    )
-    return map_chunks(documents, partial(promising_runs, rule=rule), _PROSPECTS).where("size(runs) > 0")
-
-
-def _windows_per_document(windows: DataFrame, *further: str) -> DataFrame:
-    fields = ", ".join(["min_hash", "start", "end", "centre", *further])
-    return windows.repartition("doc_id").groupBy("doc_id").agg(*named(windows=f"collect_list(struct({fields}))"))
+def _listed(entries: DataFrame, name: str) -> DataFrame:
+    return entries.repartition("doc_id").groupBy("doc_id").agg(*named(**{name: "collect_list(entry)"}))
 
 
 def _per_document(intervals: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillscope.functions.hashing import scramble
-from tillscope.llm.arrays import bounds_of, byte_rows, covered, factorize, owners_of, ranges
+from tillscope.llm.arrays import bounds_of, byte_rows, covered, factorize, owners_of, ranges, sliding
 from tillscope.llm.compact_windows import WALL, compact_windows
 from tillscope.llm.corpus import Columns
 from tillscope.llm.words import split_words, window_hashes, word_offsets
@@ -144,62 +144,108 @@ def hash_doubtful_runs(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
     return rows["doc_id"].take(runs >> 32), runs & _PLACE, hashes[bounds[runs >> 32] // 8 + (runs & _PLACE)], is_open
 
 
-def open_windows(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
-    """Of the `windows` that earlier documents hold too, those of runs that are in enough of them but in no passage."""
-    runs = _runs_in_enough_windows(rows, rule)
-    return _narrowed(rows, *_runs_by_window(rows, runs[_exceeds_found(rows, runs, runs + rule.min_words)]))
+def pair_windows(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """Pairs of overlapping shared `windows`, such that two runs that agree in enough hashes have a pair in common.
 
-
-def list_shingles(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
-    """The place and hash of each shingle in the runs from `starts` to `ends`."""
-    starts, ends = covered(_on_one_line(rows["starts"]), _on_one_line(rows["ends"]) + rule.run_shingles - 1)
-    places = ranges(starts, ends - starts)
-    data, bounds = byte_rows(rows["shingles"])
-    shingles = np.frombuffer(data.tobytes(), "<i8")[bounds[places >> 32] // 8 + (places & _PLACE)]
-    return rows["doc_id"].take(places >> 32), places & _PLACE, shingles
+    Of any k min-hashes, two leave the same remainder by k - 1, so only those are paired. A pair is
+    open if it has a run that is in no passage yet, but in enough windows that earlier documents hold.
+    """
+    owners = owners_of(pc.list_value_length(rows["windows"]).to_numpy())
+    min_hash, start, end, is_later = _fields(rows["windows"])
+    classes = max(rule.min_agreements - 1, 1)
+    groups = (owners * classes + (min_hash >> 1) % classes) << 32
+    one = other = order = np.argsort(groups | start)
+    if rule.min_agreements > 1:
+        following = np.arange(len(order)) + 1
+        partners = np.searchsorted((groups | start)[order], (groups | end)[order]) - following
+        one, other = order[owners_of(partners)], order[ranges(following, partners)]
+    start, end = owners << 32 | start, owners << 32 | end
+    starts, ends = start[other], np.minimum(end[one], end[other])
+
+    firsts, lasts = covered(start[is_later], end[is_later], rule.min_agreements)
+    runs = ranges(firsts, lasts - firsts)
+    runs = runs[_exceeds_found(rows, runs, runs + rule.min_words)]
+    is_open = is_later[one] & is_later[other] & (np.searchsorted(runs, starts) < np.searchsorted(runs, ends))
+
+    firsts, lasts = covered(start, end, rule.min_agreements)
+    in_enough = np.searchsorted(firsts, ends) > np.searchsorted(lasts, starts, "right")
+    ids, pairs = rows["doc_id"].to_numpy()[owners[one]], min_hash[one] + min_hash[other]
+    return [column[in_enough] for column in (ids, pairs, starts & _PLACE, ends & _PLACE, is_open)]
 
 
-def promising_runs(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
-    """Each document's open runs that could match, and where the words that each would remove begin and end.
+def list_shingles(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
+    """The place and hash of each shingle in the runs from `starts` to `ends`.
 
-    No source has more in common with a run than the `places` whose shingles are known from earlier
-    documents. That keeps the edges of a common passage from meeting in all pairs.
+    With them come the fewest distinct shingles that one of its runs has, whether it leads its
+    close repeats, and whether it is in a run from `open_starts` to `open_ends`.
     """
-    runs, width = _runs_in_enough_windows(rows, rule), rule.run_shingles
-    place, shingles, is_known = (column.to_numpy(zero_copy_only=False) for column in rows["places"].flatten().flatten())
-    places = owners_of(pc.list_value_length(rows["places"]).to_numpy()) << 32 | place
-    order = np.argsort(places)
-    places, shingles, is_known = places[order], shingles[order], is_known[order]
-    known = places[is_known]
+    width = rule.run_shingles
 
-    def cut_back(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return known[np.searchsorted(known, starts)], known[np.searchsorted(known, ends) - 1] + rule.shingle_words
+    def places_in(starts: str, ends: str) -> np.ndarray:
+        firsts, lasts = covered(_on_one_line(rows[starts]), _on_one_line(rows[ends]) + width - 1)
+        return ranges(firsts, lasts - firsts)
+
+    places = places_in("starts", "ends")
+    shingles, counts = split_words(pc.ascii_lower(rows["text"])).shingle_hashes(rule.shingle_words)
+    shingles = shingles.view(np.int64)[bounds_of(counts)[places >> 32] + (places & _PLACE)]
 
-    at = np.searchsorted(places, runs)
-    has_unknown = np.searchsorted(known, runs + width) - np.searchsorted(known, runs) < width
-    common = _distinct_in_windows(shingles * is_known, width)[at] - has_unknown
-    runs = runs[100 * common >= rule.percent * _distinct_in_windows(shingles, width)[at]]
+    runs, sizes = _whole_runs(places, width), np.full(len(places) + width - 1, width)
+    sizes[runs + width - 1] = _distinct_in_windows(shingles, width)[runs]
+    is_open = np.zeros(len(places), bool)
+    is_open[np.searchsorted(places, places_in("open_starts", "open_ends"))] = True
+    fewest, leads = sliding(np.minimum, sizes, width), _leaders(places, shingles, width) == np.arange(len(places))
+    return rows["doc_id"].take(places >> 32), places & _PLACE, shingles, fewest, leads, is_open
 
-    starts, ends = covered(runs, runs + width)
-    firsts, lasts = cut_back(starts, ends)
-    runs = runs[(lasts - firsts >= rule.min_words)[np.searchsorted(starts, runs, "right") - 1]]
-    bounds = np.searchsorted(runs >> 32, np.arange(rows.num_rows + 1))
-    lists = (pa.ListArray.from_arrays(bounds, line & _PLACE) for line in (runs, *cut_back(runs, runs + width)))
-    return rows["doc_id"], *lists
 
+def probing_shingles(rows: pa.RecordBatch, rule: PassageRule, tried: int, few: int) -> Columns:
+    """The rarest shingles of the runs in `places` that could still remove words, each with the interval of those runs.
 
-def probing_windows(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
-    """The `windows` of the promising `runs` that could still remove words beyond the passages found.
+    A run that can spare n of the shingles known from earlier documents shares one of its n + 1 rarest
+    with any match. A shingle with at most `tried` holders has brought all of them and counts no more.
+    So a run stops once its rare shingles are used up, without meeting all holders of the common ones.
 
-    A source that agrees with a run in k hashes is still met without the k - 1 most common ones.
+    Shingles with `few` holders cost little, so they probe even for a run that just misses a match:
+    the matching runs on either side of its edit may touch, and so make one passage.
     """
-    runs, firsts, lasts = (_on_one_line(rows[name]) for name in ("runs", "firsts", "lasts"))
-    numbers, runs = _runs_by_window(rows, runs[_exceeds_found(rows, firsts, lasts)])
-    min_hash, n_holders = (rows["windows"].flatten().field(name).to_numpy() for name in ("min_hash", "n_holders"))
-    order = np.lexsort((min_hash[numbers], -n_holders[numbers], runs))
-    ranks = np.arange(len(order)) - np.searchsorted(runs[order], runs[order])
-    rare = np.sort(order[ranks >= rule.min_agreements - 1])
-    return _narrowed(rows, numbers[rare], runs[rare])
+    width, (place, *fields) = rule.run_shingles, _fields(rows["places"])
+    places = owners_of(pc.list_value_length(rows["places"]).to_numpy()) << 32 | place
+    order = np.argsort(places)
+    places, shingles, n_holders, fewest = (column[order] for column in (places, *fields))
+    is_known, is_untried = n_holders > 0, n_holders > tried
+
+    members = _whole_runs(places, width)[:, None] + np.arange(width)
+    is_distinct = _after_previous(shingles)[members] <= members[:, :1]
+    least, needed = _needed_in_common(is_distinct.sum(axis=1), np.where(is_distinct, fewest[members], width), rule)
+
+    # Shingles within found passages may never have probed, and still add to the length of a new passage.
+    adds_length = is_untried | is_known & ~_exceeds_found(rows, places, places + rule.shingle_words)
+    n_untried, n_adding = ((is_distinct & usable[members]).sum(axis=1) for usable in (is_untried, adds_length))
+    runs = places[members[:, 0]]
+
+    def cut_back(usable: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        line = places[usable]
+        return line[np.searchsorted(line, starts)], line[np.searchsorted(line, ends) - 1] + rule.shingle_words
+
+    def promising(in_common: np.ndarray) -> np.ndarray:
+        chosen = np.flatnonzero(n_adding >= in_common)
+        starts, ends = covered(runs[chosen], runs[chosen] + width)
+        firsts, lasts = cut_back(adds_length, starts, ends)
+        long_enough = (lasts - firsts >= rule.min_words)[np.searchsorted(starts, runs[chosen], "right") - 1]
+        chosen = chosen[long_enough & (n_untried >= in_common)[chosen]]
+        return chosen[_exceeds_found(rows, *cut_back(is_untried, runs[chosen], runs[chosen] + width))]
+
+    rarity, live = np.where(is_distinct & is_untried[members], n_holders[members], np.inf), promising(needed)
+    most_holders = np.zeros(len(runs))
+    most_holders[promising(least)] = few
+    last_needed = np.sort(rarity[live], axis=1)[np.arange(len(live)), (n_untried - needed)[live]]
+    most_holders[live] = np.maximum(last_needed, few)
+    numbers, offsets = np.nonzero(rarity <= most_holders[:, None])
+    probes, owners = np.unique(_leaders(places, shingles, width)[members[numbers, offsets]], return_inverse=True)
+    starts, ends, runs = np.full(len(probes), _PLACE), np.zeros(len(probes), np.int64), runs[numbers] & _PLACE
+    np.minimum.at(starts, owners, runs)
+    np.maximum.at(ends, owners, runs + 1)
+    centres = places[probes]
+    return rows["doc_id"].take(centres >> 32), shingles[probes], starts, ends, centres & _PLACE, n_holders[probes]
 
 
 def cut_passages(rows: pa.RecordBatch) -> Columns:
@@ -237,35 +283,46 @@ def _exceeds_found(rows: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -
     return np.append(0, found_ends)[np.searchsorted(found_starts, starts, "right")] < ends
 
 
-def _window_intervals(rows: pa.RecordBatch) -> list[np.ndarray]:
-    owners, windows = owners_of(pc.list_value_length(rows["windows"]).to_numpy()), rows["windows"].flatten()
-    return [owners << 32 | windows.field(name).to_numpy() for name in ("start", "end")]
+def _fields(lists: pa.ListArray) -> list[np.ndarray]:
+    return [column.to_numpy(zero_copy_only=False) for column in lists.flatten().flatten()]
 
 
-def _runs_in_enough_windows(rows: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
-    starts, ends = covered(*_window_intervals(rows), rule.min_agreements)
-    return ranges(starts, ends - starts)
+def _whole_runs(places: np.ndarray, width: int) -> np.ndarray:
+    """The positions at which `width` of the ascending places follow without a gap."""
+    lasts = places[width - 1 :]
+    return np.flatnonzero(lasts - places[: len(lasts)] == width - 1)
 
 
-def _runs_by_window(rows: pa.RecordBatch, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every pair of a window's number and one of the ascending `runs` in it, in ascending order."""
-    firsts, ends = (np.searchsorted(runs, places) for places in _window_intervals(rows))
-    return owners_of(ends - firsts), runs[ranges(firsts, ends - firsts)]
+def _leaders(places: np.ndarray, shingles: np.ndarray, width: int) -> np.ndarray:
+    """For each shingle, the position of the first in its chain of repeats that lie less than `width` apart."""
+    order, leaders = np.argsort(shingles, kind="stable"), np.empty(len(places), np.int64)
+    leads = np.ones(len(places), bool)
+    leads[1:] = (np.diff(shingles[order]) != 0) | (np.diff(places[order]) >= width)
+    leaders[order] = order[leads][np.cumsum(leads) - 1]
+    return leaders
 
 
-def _narrowed(rows: pa.RecordBatch, numbers: np.ndarray, runs: np.ndarray) -> Columns:
-    """The windows in such pairs, each with its document and cut to reach from its first run to its last."""
-    numbers, firsts, counts = np.unique(numbers, return_index=True, return_counts=True)
-    min_hash, _, _, *others = rows["windows"].flatten().take(numbers).flatten()
-    starts, ends = runs[firsts], runs[firsts + counts - 1] + 1
-    return rows["doc_id"].take(starts >> 32), min_hash, starts & _PLACE, ends & _PLACE, *others
+def _needed_in_common(sizes: np.ndarray, fewest: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    """Two lower bounds on how many of its `sizes` distinct shingles each run shares with any match.
 
+    The second also uses that the other run is no smaller than the `fewest` of each shingle that they share.
+    """
+    least = np.clip(-(-rule.percent * sizes // 100), 1, sizes)
+    other_sizes = np.maximum(np.sort(fewest, axis=1)[np.arange(len(sizes)), least - 1], least)
+    return least, np.maximum(-(-rule.percent * (sizes + other_sizes) // (100 + rule.percent)), least)
 
-def _distinct_in_windows(values: np.ndarray, width: int) -> np.ndarray:
-    """For each place, the number of distinct values among the `width` that start there."""
-    order, places = np.argsort(values, kind="stable"), np.arange(len(values))
+
+def _after_previous(values: np.ndarray) -> np.ndarray:
+    """For each value, the place that follows its previous occurrence, or 0."""
+    order = np.argsort(values, kind="stable")
     repeats = values[order[1:]] == values[order[:-1]]
     after_previous = np.zeros(len(values), np.int64)
     after_previous[order[1:][repeats]] = order[:-1][repeats] + 1
-    counts_from = np.maximum(after_previous, places - width + 1)
+    return after_previous
+
+
+def _distinct_in_windows(values: np.ndarray, width: int) -> np.ndarray:
+    """For each place, the number of distinct values among the `width` that start there."""
+    places = np.arange(len(values))
+    counts_from = np.maximum(_after_previous(values), places - width + 1)
     return np.cumsum(np.bincount(counts_from, minlength=len(values))) - places
