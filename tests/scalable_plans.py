@@ -26,3 +26,16 @@ def checking_every_write() -> Iterator[None]:
 
     with mock.patch.object(DataFrameWriter, "__init__", checked):
         yield
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the plan, with its sorts and shuffles, of each table that is about to be written."""
+    original, plans = DataFrameWriter.__init__, []
+
+    def noted(writer: DataFrameWriter, table: DataFrame) -> None:
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        original(writer, table)
+
+    with mock.patch.object(DataFrameWriter, "__init__", noted):
+        yield plans

@@ -18,6 +18,7 @@ from tillscope.runtime.skew import attach, use_all_cores
 from tillscope.schemas import SCALED_METRICS
 
 _AXES = len(SCALED_METRICS)
+_START = ["group", "start"]
 
 
 def fit_per_group(points: DataFrame, k: int, settings: KMeansSettings) -> DataFrame:
@@ -39,27 +40,48 @@ def fit_per_group(points: DataFrame, k: int, settings: KMeansSettings) -> DataFr
 
 
 def _seeded(points: DataFrame, k: int, settings: KMeansSettings) -> DataFrame:
-    """Greedy k-means++: each pass keeps the best `option` of a start, and draws the options that extend it."""
-
-    def winner(step: int, candidate: int, rate: str) -> str:
-        draw = f"xxhash64(ticket, {settings.seed}, start, {step}, {candidate})"
-        uniform = f"(shiftrightunsigned({draw}, 12) + 0.5D) / {2**52}"
-        return f"min_by({array(SCALED_METRICS)}, try_divide(-ln({uniform}), {rate}))"
-
-    starts = points.selectExpr("*", f"explode(sequence(1, {settings.starts})) AS start")
-    options = starts.groupBy("group", "start").agg(*named(option="0", centres=winner(0, 0, "weight")))
-    for step in range(1, k + 1):
-        draws = array(winner(step, candidate, "rate") for candidate in range(candidate_count(k)))
-        weighed = (
-            _measured(points, materialize(options, "seeds"), step)
-            .selectExpr("*", "weight * array_min(distances) AS rate")
-            .groupBy("group", "start", "option")
-            .agg(*named(inertia="sum(rate)", centres="first(centres)", drawn=draws))
+    """Greedy k-means++: each start draws a few options for its next centre, and keeps the best."""
+    starts = f"explode(sequence(1, {settings.starts})) AS start"
+    empty = points.select("group").distinct().selectExpr("group", starts, "CAST(array() AS ARRAY<DOUBLE>) AS centres")
+    seeds = _options(points, materialize(empty, "seeds"), 0, 1, settings.seed).drop("option")
+    for step in range(1, k):
+        options = _options(points, seeds, step, candidate_count(k), settings.seed)
+        best = (
+            _measured(points, options, step + 1)
+            .groupBy(*_START, "option")
+            .agg(*named(inertia="sum(weight * array_min(distances))"))
+            .join(options, [*_START, "option"])
+            .groupBy(*_START)
+            .agg(*named(centres="min_by(centres, struct(inertia, option))"))
         )
-        best = weighed.groupBy("group", "start").agg(*named(best="min(struct(inertia, option, centres, drawn))"))
-        extended = "transform(best.drawn, point -> concat(best.centres, coalesce(point, array())))"
-        options = best.selectExpr("group", "start", f"posexplode(array_distinct({extended})) AS (option, centres)")
-    return materialize(best.select("group", "start", "best.centres"), "seeds")
+        seeds = materialize(best, "seeds")
+    return seeds
+
+
+def _options(points: DataFrame, seeds: DataFrame, step: int, candidates: int, seed: int) -> DataFrame:
+    """The `centres` of each start, extended by the winner of each race, or as they are if no point is left.
+
+    One pass finds the winning times and a second one the points that have them. An aggregate that
+    carried the coordinates along would make Spark sort every point for every start.
+    """
+
+    def time_in(race: int) -> str:
+        uniform = f"(shiftrightunsigned(xxhash64(ticket, {seed}, start, {step}, {race}), 12) + 0.5D) / {2**52}"
+        return f"try_divide(-ln({uniform}), {'weight * array_min(distances)' if step else 'weight'})"
+
+    times = [time_in(race) for race in range(candidates)]
+    earliest = _measured(points, seeds, step).groupBy(*_START)
+    earliest = earliest.agg(*named(earliest=array(f"min({time})" for time in times)))
+    winners = (
+        _measured(points, materialize(seeds.join(earliest, _START), "races"), step)
+        .where(" OR ".join(f"{time} <= earliest[{race}]" for race, time in enumerate(times)))
+        .groupBy(*_START)
+        .agg(*named(drawn=array(f"min_by({array(SCALED_METRICS)}, {time})" for time in times)))
+    )
+    extended = "coalesce(transform(drawn, point -> concat(centres, point)), array(centres))"
+    options = seeds.join(winners, _START, "left")
+    options = options.selectExpr(*_START, f"posexplode(array_distinct({extended})) AS (option, centres)")
+    return materialize(options, "options")
 
 
 def _settled(points: DataFrame, moving: DataFrame, k: int, settings: KMeansSettings) -> DataFrame:
