@@ -145,3 +145,11 @@ def test_without_forgetting_the_centres_keep_the_customers_centre_of_mass(spark,
     centres = stream_kmeans_update(spark, small_dir, half_life=np.inf).toArrow().to_pandas()
     assert centres["customers_seen"].sum() == len(points)
     assert list(centres["weight"] @ centres[list(SCALED_METRICS)]) == pytest.approx(points.sum(axis=0))
+
+
+def test_the_folders_of_the_baskets_do_not_multiply_with_the_invoices(spark, tmp_path):
+    numbers = [str(1000 * number) for number in range(100, 300)]
+    wave = feed(spark, *(message(InvoiceNo=number) for number in numbers))
+    replay([wave], lambda stream: baskets.track_baskets(stream, str(tmp_path)))
+    assert rows(baskets.read_baskets(spark, str(tmp_path)), "InvoiceNo", "line_count") == [(no, 1) for no in numbers]
+    assert 1 < len(list(tmp_path.glob("basket_lines/version=0/part=*"))) <= 32

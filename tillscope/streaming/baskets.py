@@ -10,8 +10,9 @@ from tillscope.streaming.once import identified_lines
 from tillscope.streaming.queries import UNTIL_CAUGHT_UP, Trigger, start
 
 # Invoices that differ only in their last three characters are stored together. Numbers are given out in
-# sequence, so a micro-batch touches few of the parts, and those of earlier invoices stay closed.
-_INVOICE_PART = "pmod(xxhash64(left(InvoiceNo, length(InvoiceNo) - 3)), 65536)"
+# sequence, so a small micro-batch touches few of the parts, and the others stay closed. Each part that it
+# touches costs a folder to write, list and read, so their number must not follow the number of invoices.
+_INVOICE_PART = "pmod(xxhash64(left(InvoiceNo, length(InvoiceNo) - 3)), 32)"
 
 
 def track_baskets(feed: DataFrame, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
