@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import feed, line, message, raw_lines, rows
 from tests.faults import stopping_at
+from tests.scalable_plans import written_plans
 from tillscope.jobs import weekly_loads
 from tillscope.jobs.weekly_loads import CUSTOMER_FEATURES, MONTHLY_SALES, InvoiceStore
 from tillscope.runtime.frames import small_table
@@ -117,3 +118,13 @@ def test_a_batch_that_was_written_but_not_recorded_is_not_counted_twice(spark, t
         (2024, 3, 5, 5.0, 2, 2, 2),
         (2024, 5, 1, 1.0, 1, 1, None),
     ]
+
+
+def test_the_tallies_of_the_history_are_shuffled_once_and_never_sorted_by_customer(spark, tmp_path):
+    store = InvoiceStore(spark, str(tmp_path), [CUSTOMER_FEATURES])
+    with written_plans() as plans:
+        store.load_history(raw_lines(spark, line(), line(StockCode="B"), line(Country="Abra")))
+    _, tallies, customers = plans
+    assert tallies.count("Exchange") == 1
+    assert customers.rfind("HashAggregate") > customers.rfind("SortAggregate")
+    assert rows(store.table(CUSTOMER_FEATURES), "Total_Items", "Unique_Products", "Country") == [(3, 2, "LORSK")]

@@ -24,6 +24,7 @@ from tillscope.runtime.concurrency import concurrently
 from tillscope.runtime.filesystem import read_document, write_document
 from tillscope.runtime.frames import small_table
 from tillscope.runtime.scratch import materialize, scratch_scope
+from tillscope.runtime.session import temporary_settings
 from tillscope.runtime.skew import matching
 from tillscope.sources.keyed_table import KeyedTable, by_customer, touched_parts
 
@@ -31,6 +32,8 @@ log = logging.getLogger(__name__)
 
 # The month of a raw line as yyyyMM, or 0 if its date is unreadable.
 _LINE_PART = f"coalesce(int(replace(left(string({parse_invoice_date('InvoiceDate')}), 7), '-')), 0)"
+# Stored lines take about 12 bytes and their tallies hundreds, so those of a split of the usual size would spill.
+_TALLY_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "256k"}
 
 
 class DerivedTable(NamedTuple):
@@ -114,8 +117,9 @@ class InvoiceStore:
         lines = self._write(cleaning.drop_duplicates(history), "lines", 0, _LINE_PART)
         for table in self.derived:
             tallies = table.rollup.tally(cleaning.valid_lines(lines))
-            rows = table.rollup.first_rows(self._write(tallies, f"{table.name}_tallies", 0, table.part))
-            self._upsert(table, rows, 0, None)
+            with temporary_settings(self.spark, _TALLY_SETTINGS):
+                tallies = self._write(tallies, f"{table.name}_tallies", 0, table.part, gather=False)
+            self._upsert(table, table.rollup.first_rows(tallies), 0, None)
         received, stored = concurrently(self.spark, history.count, lines.count)
         self._record([LedgerEntry(None, received, stored, stored)])
 
@@ -217,10 +221,13 @@ class InvoiceStore:
         folders = [f"{self.folder}/{name}/step={step}" for step in range(first, before)]
         return reader.option("basePath", f"{self.folder}/{name}").parquet(*folders)
 
-    def _write(self, rows: DataFrame, name: str, step: int, part: str) -> DataFrame:
-        """Replace the rows of a step, and return them as stored."""
-        parted = rows.drop("step").selectExpr("*", f"int({part}) AS part").hint("rebalance", "part")
-        writer = parted.write.option("partitionOverwriteMode", "static")
+    def _write(self, rows: DataFrame, name: str, step: int, part: str, gather: bool = True) -> DataFrame:
+        """Replace the rows of a step, and return them as stored.
+
+        To `gather` each part into few files takes a shuffle, which pays for a load but not for the whole history.
+        """
+        parted = rows.drop("step").selectExpr("*", f"int({part}) AS part")
+        writer = (parted.hint("rebalance", "part") if gather else parted).write.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.folder}/{name}/step={step}", mode="overwrite", partitionBy="part")
         return self._read(name, dict(rows.dtypes), before=step + 1, first=step).drop("part")
 

@@ -82,10 +82,15 @@ class Rollup:
 
         A most common value is kept as struct(rank, value). Line counts only grow, so the leader
         after a step is either the leader before it or a value that the step touched.
+        Spark sorts the rows to find the least struct, so all other tallies are added up before that.
         """
         newcomers = {name: f"count_if(measure = {string(name)} AND lines = lines_so_far)" for name in self.distinct}
-        leaders = {
-            name: f"min(IF(measure = {string(name)}, struct(-lines_so_far AS rank, member AS value), NULL))"
+        contenders = {
+            name: f"IF(measure = {string(name)}, struct(-lines_so_far AS rank, member AS value), NULL)"
             for name in self.most_common
         }
-        return tallies.groupBy(*self.keys, "step").agg(*named(**self.merged_totals, **newcomers, **leaders))
+        sums = tallies.groupBy(*self.keys, "step", *named(**contenders)).agg(*named(**self.merged_totals, **newcomers))
+        if not contenders:
+            return sums
+        counts, leaders = {name: f"sum({name})" for name in newcomers}, {name: f"min({name})" for name in contenders}
+        return sums.groupBy(*self.keys, "step").agg(*named(**self.merged_totals, **counts, **leaders))
