@@ -11,6 +11,7 @@ from tillscope.operators.clustering.model import ClusterModel
 from tillscope.operators.outliers import Fence
 from tillscope.plans.streams import stream_kmeans_update
 from tillscope.schemas import FEED_MESSAGE, SCALED_METRICS
+from tillscope.sources.invoice_csv import watch_files
 from tillscope.streaming import baskets, clusters, lines, sales
 from tillscope.streaming.queries import run_to_end, watch_parquet
 from tillscope.streaming.replay import in_waves, replay
@@ -153,3 +154,18 @@ def test_the_folders_of_the_baskets_do_not_multiply_with_the_invoices(spark, tmp
     replay([wave], lambda stream: baskets.track_baskets(stream, str(tmp_path)))
     assert rows(baskets.read_baskets(spark, str(tmp_path)), "InvoiceNo", "line_count") == [(no, 1) for no in numbers]
     assert 1 < len(list(tmp_path.glob("basket_lines/version=0/part=*"))) <= 32
+
+
+def test_arriving_files_are_not_looked_up_in_a_task_each(spark, tmp_path_factory):
+    folder, count, seen = tmp_path_factory.mktemp("watched"), 40 * spark.sparkContext.defaultParallelism, []
+    for number in range(count):
+        (folder / f"{number}.csv").write_text(HEADER)
+    writer = watch_files(spark, str(folder)).writeStream.foreachBatch(lambda files, _: seen.append(files.count()))
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path_factory.mktemp("checkpoint")))
+    run_to_end([query])
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert sum(seen) == count
+    assert 0 < sum(stage.numTasks for stage in stages if stage) < count / 4

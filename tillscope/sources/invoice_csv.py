@@ -34,6 +34,7 @@ _BYTES_PER_TASK = 512 << 20
 _BLOCK_STRIDE = 7919
 _FIELDS: Schema = dict.fromkeys((*REJECT_COLUMNS, *INVOICE_LINE), "string")
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NUMBER_PATTERNS = {
     "Quantity": r"[+-]?\d+",
     "UnitPrice": r"(?i)[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|inf|infinity)",
@@ -63,7 +64,13 @@ def scan_exports(
 
 
 def watch_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 10_000) -> DataFrame:
-    """The `path` of each file that lands in a folder. A file without bytes starts a micro-batch but has no row."""
+    """The `path` of each file that lands in a folder. A file without bytes starts a micro-batch but has no row.
+
+    Spark looks up the files of a micro-batch in a task each, and every task reports to the application.
+    Unless the session has chosen otherwise, a few tasks share them from now on: streams read that setting as they run.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     files = spark.readStream.format("binaryFile").schema(_LISTING).option("maxFilesPerTrigger", max_files_per_trigger)
     return files.load(folder).select("path")
 
