@@ -11,6 +11,7 @@ from tests.faults import stopping_at
 from tests.scalable_plans import written_plans
 from tillscope.jobs import weekly_loads
 from tillscope.jobs.weekly_loads import CUSTOMER_FEATURES, MONTHLY_SALES, InvoiceStore
+from tillscope.runtime import skew
 from tillscope.runtime.frames import small_table
 from tillscope.sources.keyed_table import KeyedTable
 
@@ -128,3 +129,15 @@ def test_the_tallies_of_the_history_are_shuffled_once_and_never_sorted_by_custom
     assert tallies.count("Exchange") == 1
     assert customers.rfind("HashAggregate") > customers.rfind("SortAggregate")
     assert rows(store.table(CUSTOMER_FEATURES), "Total_Items", "Unique_Products", "Country") == [(3, 2, "LORSK")]
+
+
+def test_a_load_too_large_to_broadcast_meets_the_history_by_hashes(spark, tmp_path, monkeypatch, session_settings):
+    store = InvoiceStore(spark, str(tmp_path))
+    prices = [1.0, None, math.nan, 0.0]
+    store.load_history(raw_lines(spark, *(line(UnitPrice=price) for price in prices)))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 200)
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with written_plans() as plans:
+        store.merge_feed(feed(spark, *(message(UnitPrice=price) for price in [*prices[:3], -0.0, *range(2, 22)])))
+    assert rows(store.batch_counts()) == [(1, 24, 20, 4, 24)]
+    assert not any("SortMergeJoin" in plan for plan in plans)

@@ -25,7 +25,7 @@ from tillscope.runtime.filesystem import read_document, write_document
 from tillscope.runtime.frames import small_table
 from tillscope.runtime.scratch import materialize, scratch_scope
 from tillscope.runtime.session import temporary_settings
-from tillscope.runtime.skew import matching
+from tillscope.runtime.skew import matching, matching_by_hash
 from tillscope.sources.keyed_table import KeyedTable, by_customer, touched_parts
 
 log = logging.getLogger(__name__)
@@ -182,7 +182,8 @@ class InvoiceStore:
 
         Grouping compares exactly what is wanted here: null equals null and NaN equals NaN.
         """
-        known = self._matching("lines", offered, list(schemas.INVOICE_LINE), _LINE_PART, before)
+        stored = self._touched("lines", offered, _LINE_PART, before)
+        known = matching_by_hash(stored, offered, list(schemas.INVOICE_LINE))
         first_seen = offered.unionByName(known).groupBy(*schemas.INVOICE_LINE).agg(*named(step="min(step)"))
         return first_seen.where(f"step >= {before}").sortWithinPartitions("step")
 
@@ -190,7 +191,8 @@ class InvoiceStore:
         """The tallies and the changed rows of a derived table, for all steps of the fresh lines."""
         rollup = table.rollup
         tallies = materialize(rollup.tally(cleaning.valid_lines(fresh)), "tallies")
-        known_tallies = self._matching(f"{table.name}_tallies", tallies, rollup.identity, table.part, before)
+        stored = self._touched(f"{table.name}_tallies", tallies, table.part, before)
+        known_tallies = matching(stored, tallies, rollup.identity)
         known_rows = self._rows(table).lookup(tallies, list(rollup.keys), before)
         return tallies, materialize(rollup.later_rows(tallies, known_tallies, known_rows), "changed-rows")
 
@@ -211,10 +213,10 @@ class InvoiceStore:
         last_batch = f"int({'NULL' if batch_no is None else batch_no}) AS last_batch"
         self._rows(table).upsert(rows.drop("step").selectExpr("*", last_batch), version=step)
 
-    def _matching(self, name: str, probe: DataFrame, columns: Sequence[str], part: str, before: int) -> DataFrame:
-        """The stored rows that equal one of `probe` in the columns. Only the parts that it touches are opened."""
+    def _touched(self, name: str, probe: DataFrame, part: str, before: int) -> DataFrame:
+        """The stored rows of the parts that `probe` touches. No other part is opened."""
         stored = self._read(name, dict(probe.dtypes), before)
-        return matching(stored.where(stored["part"].isin(touched_parts(probe, part))), probe, columns).drop("part")
+        return stored.where(stored["part"].isin(touched_parts(probe, part))).drop("part")
 
     def _read(self, name: str, schema: schemas.Schema, before: int, first: int = 0) -> DataFrame:
         reader = self.spark.read.schema(schemas.ddl({**schema, "step": "int", "part": "int"}))

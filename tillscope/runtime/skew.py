@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.sql import all_of, named, quoted
+from tillscope.runtime.scratch import materialize
 
 # A lookup is broadcast only after it was measured and found to be within this.
 MAX_BROADCAST_BYTES = 48 << 20
@@ -126,6 +127,21 @@ def matching(stored: DataFrame, probe: DataFrame, columns: Sequence[str]) -> Dat
     return stored.alias("stored").join(wanted.alias("wanted"), F.expr(is_equal), "left_semi")
 
 
+def matching_by_hash(stored: DataFrame, probe: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of `matching`, and any that only share their hash: for wide rows, of which few are in `probe`.
+
+    Even a large probe then costs only a shuffle of hashes, and a second scan for those that both sides have.
+    """
+    row_hash = f"{_hash_of(columns)} AS row_hash"
+    wanted = probe.selectExpr(row_hash)
+    if _measured_bytes(wanted) <= MAX_BROADCAST_BYTES:
+        wanted = F.broadcast(wanted)
+    else:
+        common = stored.selectExpr(row_hash).join(wanted.distinct().hint("shuffle_hash"), "row_hash", "left_semi")
+        wanted = broadcast_if_small(materialize(common, "common-hashes"))
+    return stored.selectExpr("*", row_hash).join(wanted, "row_hash", "left_semi").drop("row_hash")
+
+
 def _measured_bytes(table: DataFrame) -> int:
     """The size in memory of a table of numbers, text and arrays of numbers, with a word per field and two per row."""
     parts = [f"{8 * len(table.columns) + 16}L"]
