@@ -10,7 +10,9 @@ import pytest
 from tests.builders import UNSCALED, line, raw_lines, rows, sold, table
 from tests.comparison import run_sql
 from tests.faults import stopping_at
+from tests.scalable_plans import written_plans
 from tillscope.jobs import cluster_history
+from tillscope.operators import cancellations
 from tillscope.operators.cancellations import net_cancellations
 from tillscope.operators.clustering.model import ClusterModel
 from tillscope.operators.cohorts import cohort_retention
@@ -114,3 +116,25 @@ def test_late_and_corrected_records_restate_the_cluster_history_across_a_stop(sp
         for (before, _), (cluster, own), (_, after) in zip([(None, None), *runs], runs, [*runs[1:], (None, [None])]):
             expected.append((customer, own[0], after[0], cluster, before, len(own)))
     assert rows(history.read().drop("Cluster_Type")) == expected
+
+
+def test_ordinary_customers_take_one_shuffle_and_huge_ones_get_the_same_figures(spark, monkeypatch):
+    generator = random.Random(8)
+    movements = [
+        line(
+            InvoiceNo=generator.choice(["1", "2", "3", "C4"]),
+            StockCode=generator.choice("AB"),
+            Quantity=generator.randint(1, 6),
+            InvoiceDate=f"3/{generator.randint(1, 4)}/2024 9:0{generator.randint(0, 1)}",
+            UnitPrice=generator.choice([0.5, 2.0]),
+            CustomerID=f"{generator.randint(1, 12)}{generator.choice(['', '.0'])}",
+        )
+        for _ in range(200)
+    ]
+    raw = raw_lines(spark, *movements, *movements[:20])
+    with written_plans() as written:
+        ordinary = net_cancellations(raw)
+    assert not written and ordinary._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+    monkeypatch.setattr(cancellations, "hot_key_condition", lambda *_: "customer != '1'")
+    assert rows(net_cancellations(raw)) == rows(ordinary)

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from tillscope import schemas
 from tillscope.functions.numbers import is_finite
 from tillscope.functions.sql import named
+from tillscope.functions.text import normalize_customer_id
 from tillscope.operators import cleaning
 from tillscope.runtime.scratch import materialize
+from tillscope.runtime.skew import hot_key_condition, partitions_for
 
-_DAY = ["CustomerID", "StockCode", "day"]
+_PILE = ["CustomerID", "StockCode"]
+_DAY = [*_PILE, "day"]
 _IN_TURN = ("InvoiceDate", "is_cancellation", "InvoiceNo", "UnitPrice", "units")
 
 
@@ -23,8 +26,26 @@ def net_cancellations(raw: DataFrame) -> DataFrame:
 
     A cancellation takes the latest sale that isn't after it first, then the highest InvoiceNo, then
     the highest price. Outliers count, and units are valued at the price of their sale.
+
+    An ordinary customer's lines are shuffled once, and every step runs where they land. Only
+    customers large enough to unbalance that shuffle are spread over the tasks, day by day.
     """
-    invoices = _settled(_movements(raw)).groupBy("CustomerID", "InvoiceNo")
+    complete = cleaning.drop_missing(schemas.conform(raw, schemas.INVOICE_LINE))
+    wanted = complete.where(f"{cleaning.IS_CANCELLED} OR {cleaning.IS_POSITIVE} AND {is_finite('UnitPrice')}")
+    lines = wanted.selectExpr("*", f"{normalize_customer_id('CustomerID')} AS customer")
+    hot = hot_key_condition(lines, ["customer"])
+
+    ordinary = lines.where(f"NOT {hot or 'false'}").repartition(partitions_for(raw), "customer").distinct()
+    figures = _figures(_balanced(_movements(ordinary), _PILE))
+    if hot is None:
+        return figures
+    return figures.union(_figures(_balanced_by_day(_movements(cleaning.drop_duplicates(lines.where(hot))))))
+
+
+def _figures(balanced: DataFrame) -> DataFrame:
+    """Add up the units `sold` and, of those, `kept`; both are 0 for a cancellation."""
+    settled = balanced.selectExpr("*", "greatest(units, 0) AS sold", "greatest(low - (balance - units), 0) AS kept")
+    invoices = settled.groupBy("CustomerID", "InvoiceNo")
     figures = {
         "matched_units": "sold - kept",
         "unmatched_units": "kept - units",
@@ -37,12 +58,10 @@ def net_cancellations(raw: DataFrame) -> DataFrame:
     return sums.groupBy("CustomerID").agg(*named(**totals, net_invoices="count_if(stands)"))
 
 
-def _movements(raw: DataFrame) -> DataFrame:
-    """The distinct complete sales and cancellations, with the `units` that each adds to its pile."""
-    complete = cleaning.drop_missing(schemas.conform(raw, schemas.INVOICE_LINE))
-    wanted = complete.where(f"{cleaning.IS_CANCELLED} OR {cleaning.IS_POSITIVE} AND {is_finite('UnitPrice')}")
-    return cleaning.normalize_ids(cleaning.keep_dated(cleaning.drop_duplicates(wanted))).selectExpr(
-        "CustomerID",
+def _movements(lines: DataFrame) -> DataFrame:
+    """The dated ones of distinct sales and cancellations, with the `units` that each adds to its pile."""
+    return cleaning.keep_dated(lines).selectExpr(
+        "customer AS CustomerID",
         "StockCode",
         "InvoiceNo",
         "InvoiceDate",
@@ -53,16 +72,17 @@ def _movements(raw: DataFrame) -> DataFrame:
     )
 
 
-def _settled(movements: DataFrame) -> DataFrame:
-    """Add the units `sold` and, of those, `kept`; both are 0 for a cancellation.
-
-    Balances are taken within each day and then across the days, so no task follows a whole pile line by line.
-    """
-    of_day = f"PARTITION BY {', '.join(_DAY)}"
-    so_far = f"OVER ({of_day} ORDER BY {', '.join(_IN_TURN)} ROWS UNBOUNDED PRECEDING)"
+def _balanced(movements: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the running `balance` among the movements with the same keys, and its `low` from then on."""
+    together = f"PARTITION BY {', '.join(keys)}"
+    so_far = f"OVER ({together} ORDER BY {', '.join(_IN_TURN)} ROWS UNBOUNDED PRECEDING)"
     balanced = movements.selectExpr("*", f"sum(units) {so_far} AS balance", f"row_number() {so_far} AS turn")
-    lowest_ahead = f"min(balance) OVER ({of_day} ORDER BY turn DESC)"
-    balanced = materialize(balanced.selectExpr("*", f"{lowest_ahead} AS low"), "balances")
+    return balanced.selectExpr("*", f"min(balance) OVER ({together} ORDER BY turn DESC) AS low")
+
+
+def _balanced_by_day(movements: DataFrame) -> DataFrame:
+    """As `_balanced` by pile, but within each day and then across the days, so no task follows a whole pile."""
+    balanced = materialize(_balanced(movements, _DAY), "balances")
 
     # Counted back from the final balance: where each day opens, and the lowest point from then on.
     from_then_on = "OVER (PARTITION BY CustomerID, StockCode ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
@@ -73,6 +93,4 @@ def _settled(movements: DataFrame) -> DataFrame:
         .selectExpr("*", f"min(opening + low) {from_then_on.format('1 PRECEDING')} - opening AS later_low")
     )
     reached = days.where("later_low < change").select(*_DAY, "later_low")
-    return balanced.join(reached, _DAY, "left").selectExpr(
-        "*", "greatest(units, 0) AS sold", "greatest(least(low, later_low) - (balance - units), 0) AS kept"
-    )
+    return balanced.join(reached, _DAY, "left").selectExpr("* EXCEPT (low)", "least(low, later_low) AS low")

@@ -16,6 +16,9 @@ MIN_PROBED_BYTES = 8 << 20
 PROBE_FRACTION = 0.01
 
 _MIN_PROBE_HITS = 100
+_FILE_BYTES_PER_TASK = 4 << 20
+# Estimates of joined tables can be wildly high.
+_MAX_PARTITIONS = 10_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -31,6 +34,12 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def partitions_for(table: DataFrame) -> int:
+    """Enough partitions to group and sort a table in memory, even if its files are compressed fortyfold."""
+    files_bytes = estimated_bytes(table) if table.inputFiles() else 0
+    return max(task_count(table.sparkSession), min(files_bytes // _FILE_BYTES_PER_TASK, _MAX_PARTITIONS))
+
+
 def use_all_cores(table: DataFrame) -> DataFrame:
     """Spread a table with fewer partitions than there are cores, ahead of costly work per row."""
     cores = table.sparkSession.sparkContext.defaultParallelism
