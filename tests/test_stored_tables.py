@@ -141,3 +141,12 @@ def test_a_load_too_large_to_broadcast_meets_the_history_by_hashes(spark, tmp_pa
         store.merge_feed(feed(spark, *(message(UnitPrice=price) for price in [*prices[:3], -0.0, *range(2, 22)])))
     assert rows(store.batch_counts()) == [(1, 24, 20, 4, 24)]
     assert not any("SortMergeJoin" in plan for plan in plans)
+
+
+def test_the_history_is_stored_by_month_with_one_shuffle(spark, tmp_path):
+    store = InvoiceStore(spark, str(tmp_path))
+    with written_plans() as plans:
+        store.load_history(raw_lines(spark, line(), line(), line(InvoiceDate="5/1/2024 9:00")))
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert sorted(path.name for path in tmp_path.glob("lines/*/part=*")) == ["part=202403", "part=202405"]
+    assert store.lines().count() == 2

@@ -25,7 +25,7 @@ from tillscope.runtime.filesystem import read_document, write_document
 from tillscope.runtime.frames import small_table
 from tillscope.runtime.scratch import materialize, scratch_scope
 from tillscope.runtime.session import temporary_settings
-from tillscope.runtime.skew import matching, matching_by_hash
+from tillscope.runtime.skew import matching, matching_by_hash, partitions_for
 from tillscope.sources.keyed_table import KeyedTable, by_customer, touched_parts
 
 log = logging.getLogger(__name__)
@@ -114,7 +114,8 @@ class InvoiceStore:
         if self.ledger():
             return
         history = schemas.conform(history, schemas.INVOICE_LINE)
-        lines = self._write(cleaning.drop_duplicates(history), "lines", 0, _LINE_PART)
+        with temporary_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions_for(history))}):
+            lines = self._write(cleaning.drop_duplicates(history), "lines", 0, _LINE_PART, gather=False)
         for table in self.derived:
             tallies = table.rollup.tally(cleaning.valid_lines(lines))
             with temporary_settings(self.spark, _TALLY_SETTINGS):
