@@ -1,7 +1,9 @@
 """Compact windows and passage deduplication on made-up texts."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from tillscope.llm import passage_dedup
 from tillscope.llm.compact_windows import WALL, compact_windows
 from tillscope.llm.passage_dedup import find_repeated_passages, remove_repeated_passages
 from tillscope.llm.passage_matching import PassageRule
+from tillscope.runtime.frames import small_table
 
 
 @settings(deadline=None)
@@ -146,3 +149,33 @@ def test_matching_runs_that_touch_across_two_added_words_make_one_passage(spark)
         texts += [words, [*words[:100], "added", *words[100:102], "too", *words[102:]]]
     found = by_id(remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts)))))
     assert [found[doc_id].removed for doc_id in range(24)] == [[], [(0, 202)]] * 12
+
+
+def test_short_passages_in_long_documents_need_little_scratch_space(spark, monkeypatch):
+    materialize, sizes = passage_dedup.materialize, []
+
+    def measuring(table, label):
+        stored = materialize(table, label)
+        sizes.append(sum(Path(urlparse(file).path).stat().st_size for file in stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(passage_dedup, "materialize", measuring)
+    generator = random.Random(9)
+    passage = fresh_words(generator, 60)
+    texts = [" ".join(fresh_words(generator, 1000 + at) + passage + fresh_words(generator, 2000)) for at in range(30)]
+    passages = find_repeated_passages(documents(spark, enumerate(texts))).collect()
+
+    assert sorted(map(tuple, passages)) == [(at, 1000 + at, 1060 + at, 0, -at) for at in range(1, 30)]
+    assert max(sizes) < 0.1 * sum(map(len, texts))
+
+
+def test_windows_of_any_width_survive_packing_and_keep_their_order(spark):
+    rows = [
+        (-7, 1, start, start + length, start + before, length > before + 1)
+        for start, before, length in product([0, 300, 2**31 - 80_000], [0, 45, 255, 256, 70_000], [1, 255, 256, 70_000])
+    ]
+    windows = small_table(spark, rows, passage_dedup._WINDOWS)
+    restored = passage_dedup._unpacked(passage_dedup._packed(windows).sort("packed")).select(windows.columns).collect()
+
+    assert sorted(map(tuple, restored)) == sorted(rows)
+    assert [row.centre for row in restored] == sorted(row.centre for row in restored)

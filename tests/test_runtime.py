@@ -41,6 +41,12 @@ def test_counting_copies_spreads_a_hot_key(skewed):
     assert largest_share(counted) < 0.15
 
 
+def test_totals_per_key_reach_every_row_and_spread_hot_keys(skewed):
+    totalled = skew.with_key_totals(skewed, "key", count="count(*)")
+    assert_same_rows(totalled, skewed.join(skewed.groupBy("key").count(), "key"))
+    assert largest_share(totalled.where("count > 0")) < 0.15
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 1_000_000])
 def test_attaching_a_lookup_keeps_every_row_and_spreads_hot_keys(skewed, monkeypatch, broadcast_limit):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_limit)

@@ -10,6 +10,9 @@ The earliest holder of a min-hash may be an unrelated document, which would hide
 each other. The few runs where that can have happened are matched by a hash of all their words.
 So no run survives whole in two documents. Runs that could then still lose words to a near match
 meet the holders of their rarest shingles in growing waves, until they match or no other holder could.
+
+Windows and shingle hashes each take more space than their text. So windows are shuffled packed, only
+the stretches in question are kept as hashes, and the large tables go once they have been used.
 """
 
 from functools import partial
@@ -25,6 +28,7 @@ from tillscope.llm.passage_matching import (
     join_intervals,
     list_shingles,
     list_windows,
+    merge_spans,
     pack_shingles,
     pair_windows,
     probing_shingles,
@@ -39,13 +43,15 @@ from tillscope.runtime.skew import (
     matching,
     task_count,
     use_all_cores,
+    with_key_totals,
 )
 
 _WINDOWS = "min_hash long, doc_id long, start int, end int, centre int, is_tied boolean"
 _PAIRS = "doc_id long, pair long, start int, end int, is_open boolean"
+_SPANS = "doc_id long, starts array<int>, ends array<int>, open_starts array<int>, open_ends array<int>"
 _PLACES = "doc_id long, place int, shingle long, fewest int, leads boolean, is_open boolean"
 _PROBES = "doc_id long, shingle long, start int, end int, centre int, n_holders long"
-_SHINGLES = "doc_id long, shingles binary"
+_SHINGLES = "doc_id long, is_source boolean, origin int, shingles binary"
 _RUNS = "doc_id long, start int, run_hash long, is_open boolean"
 _ALIGNED = "doc_id long, start int, end int, source_id long, shift int"
 _CUT = """doc_id long, is_source boolean, n_words long, n_removed_words long,
@@ -90,14 +96,21 @@ def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
         windows = windows.agg(*named(windows="collect_list(struct(start, end, source_id, shift, leads))"))
         intervals = materialize(map_chunks(windows, partial(join_intervals, rule=rule), _ALIGNED), "intervals")
 
-        shingles = materialize(_shingles_of(_involved(intervals), texts, rule), "shingles")
+        shingles = _stored_shingles(intervals, texts, rule)
         verified = materialize(_verified(intervals.where("source_id IS NOT NULL"), shingles, rule), "verified")
         return verified.union(_equal_runs(intervals.where("source_id IS NULL"), verified, shingles, rule))
 
-    def build() -> DataFrame:
+    def from_windows() -> DataFrame:
+        """The first passages and, without a source, the spans left for the waves, which need no windows."""
         shared = _shared_windows(texts, rule)
         found = materialize_outcome(texts.sparkSession, partial(from_earliest_holders, shared), "first-passages")
-        return _match_in_waves(shared, found, texts, rule)
+        return found.unionByName(_unsettled_spans(shared, found, rule), allowMissingColumns=True)
+
+    def build() -> DataFrame:
+        both = materialize_outcome(texts.sparkSession, from_windows, "passages-and-spans")
+        found = both.where("source_id IS NOT NULL").select("doc_id", "start", "end", "source_id", "shift")
+        spans = both.where("source_id IS NULL").drop("start", "end", "source_id", "shift")
+        return _match_in_waves(spans, found, texts, rule)
 
     return stored_result(texts.sparkSession, build, "passages")
 
@@ -114,19 +127,21 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
     hot = hot_keys_in(windows_of(texts.sample(PROBE_FRACTION, seed=0)), ["min_hash"])
     all_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    together = f"OVER (PARTITION BY min_hash, salt ORDER BY doc_id, centre {all_rows})"
+    together = f"OVER (PARTITION BY min_hash, salt ORDER BY doc_id, packed {all_rows})"
     met = (
         windows_of(use_all_cores(texts))
+        .transform(_packed)
         .selectExpr("*", f"IF({hot or 'false'}, doc_id, NULL) AS salt")
         .selectExpr(
             "*",
             f"first(doc_id) {together} AS source_id",
-            f"first(centre) {together} AS source_centre",
+            f"int(first(packed) {together} DIV 65536) AS source_centre",
             f"max(is_tied) {together} AS has_ties",
             f"max(doc_id) {together} AS last_id",
         )
         .where("salt IS NOT NULL OR source_id != last_id")
         .selectExpr("* EXCEPT (salt, is_tied, last_id)", "IF(salt IS NULL, NULL, min_hash) AS hot_hash")
+        .transform(_unpacked)
     )
     shared = materialize(met, "shared-windows")
     if hot:
@@ -148,29 +163,54 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _involved(intervals: DataFrame) -> DataFrame:
-    return intervals.selectExpr("explode(array_compact(array(doc_id, source_id))) AS doc_id").distinct()
+def _packed(windows: DataFrame) -> DataFrame:
+    """The windows with their three places in one number, which sorts by `centre`. Wide ones keep `start` and `end`.
 
+    The few bytes that vary then follow the min-hash without a gap, so a shuffle compresses the rest away.
+    """
+    fits = "greatest(centre, end) - start < 256"
+    return windows.selectExpr(
+        "min_hash",
+        f"65536L * centre + IF({fits}, 256 * (centre - start) + (end - start), 0) AS packed",
+        f"IF({fits}, NULL, start) AS wide_start",
+        f"IF({fits}, NULL, end) AS wide_end",
+        "* EXCEPT (min_hash, start, end, centre)",
+    )
 
-def _shingles_of(wanted: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    return map_chunks(keep_documents(texts, wanted), partial(pack_shingles, rule=rule), _SHINGLES)
+
+def _unpacked(windows: DataFrame) -> DataFrame:
+    return (
+        windows.selectExpr("*", "int(packed DIV 65536) AS centre")
+        .selectExpr("*", "coalesce(wide_start, centre - int(packed DIV 256 % 256)) AS start")
+        .selectExpr("* EXCEPT (packed, wide_start, wide_end)", "coalesce(wide_end, start + int(packed % 256)) AS end")
+    )
+
+
+def _stored_shingles(intervals: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document, the shingles from its first to its last run in `intervals`; in a row apart, those as a source."""
+    sides = intervals.selectExpr("doc_id", "false AS is_source", "start", "end").union(
+        intervals.where("source_id IS NOT NULL").selectExpr("source_id", "true", "start + shift", "end + shift")
+    )
+    limits = named(origin="greatest(min(start), 0)", stop=f"greatest(max(end) + {rule.run_shingles - 1}, 0)")
+    stretches = texts.join(broadcast_if_small(sides.groupBy("doc_id", "is_source").agg(*limits)), "doc_id")
+    return materialize(map_chunks(stretches, partial(pack_shingles, rule=rule), _SHINGLES), "shingles")
 
 
 def _verified(candidates: DataFrame, shingles: DataFrame, rule: PassageRule) -> DataFrame:
     """Check candidates on their own shingles and the source's, of which only the slices in question travel on."""
 
     def slice_from(start: str) -> str:
-        return f"substring(shingles, 8 * ({start}) + 1, 8 * (end - start + {rule.run_shingles - 1}))"
+        return f"substring(shingles, 8 * ({start} - origin) + 1, 8 * (end - start + {rule.run_shingles - 1}))"
 
-    own = broadcast_if_small(keep_documents(shingles, candidates.select("doc_id").distinct()))
+    sources = shingles.where("is_source").selectExpr("doc_id AS source_id", "origin", "shingles")
     sides = (
         candidates.selectExpr("* EXCEPT (start)", "greatest(start, -shift) AS start")
         .where("start < end")
         .repartition(task_count(candidates.sparkSession), "source_id", "doc_id")
-        .transform(attach, shingles.toDF("source_id", "shingles"), ["source_id"])
-        .selectExpr("* EXCEPT (shingles)", f"{slice_from('start + shift')} AS other")
-        .join(own, "doc_id")
-        .selectExpr("* EXCEPT (shingles)", f"{slice_from('start')} AS own")
+        .transform(attach, sources, ["source_id"])
+        .selectExpr("* EXCEPT (origin, shingles)", f"{slice_from('start + shift')} AS other")
+        .join(shingles.where("NOT is_source"), "doc_id")
+        .selectExpr("* EXCEPT (is_source, origin, shingles)", f"{slice_from('start')} AS own")
     )
     return map_chunks(sides, partial(verify, rule=rule), _ALIGNED)
 
@@ -184,7 +224,7 @@ def _equal_runs(doubtful: DataFrame, found: DataFrame, shingles: DataFrame, rule
         _per_document(doubtful)
         .toDF("doc_id", "doubtful_starts", "doubtful_ends")
         .join(_per_document(found), "doc_id", "left")
-        .join(shingles, "doc_id")
+        .join(shingles.where("NOT is_source"), "doc_id")
     )
     runs = materialize(map_chunks(documents, partial(hash_doubtful_runs, rule=rule), _RUNS), "doubtful-runs")
     open_runs = runs.where("is_open")
@@ -202,24 +242,24 @@ def _equal_runs(doubtful: DataFrame, found: DataFrame, shingles: DataFrame, rule
     )
 
 
-def _match_in_waves(shared: DataFrame, found: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+def _match_in_waves(spans: DataFrame, found: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Add to the passages `found` those whose source isn't the earliest holder of enough min-hashes.
 
     A holder's turn follows from a hash of its id. So no task has to rank all holders of a shingle,
     and the shingles of one passage bring the same documents in the same wave.
     """
     spark = texts.sparkSession
-    spans = materialize_outcome(spark, partial(_unsettled_spans, shared, found, rule), "spans")
     if spans.isEmpty():
         return found
-    documents = keep_documents(texts, spans).join(broadcast_if_small(spans), "doc_id")
-    places = materialize(map_chunks(documents, partial(list_shingles, rule=rule), _PLACES), "places")
-    seekers = materialize_outcome(spark, partial(_seekers, places, rule), "seekers")
+    places = materialize_outcome(spark, partial(_counted_places, spans, texts, rule), "counted-places")
+    entries = places.where("is_open").selectExpr("doc_id", "struct(place, shingle, n_holders, fewest) AS entry")
+    seekers = materialize(_listed(entries, "places"), "seekers")
 
     tried, reach = 0, _FIRST_WAVE
     probes = _probes(seekers, found, rule, tried)
     # Later waves probe with fewer shingles, never with others.
-    holders = attach(places.where("leads"), probes.select("shingle", "n_holders").distinct(), ["shingle"])
+    leaders = places.where("leads").select("shingle", "doc_id", "place")
+    holders = attach(leaders, probes.select("shingle", "n_holders").distinct(), ["shingle"])
     turns = holders.where("n_holders IS NOT NULL").selectExpr(
         "shingle",
         "doc_id AS source_id",
@@ -252,26 +292,33 @@ def _unsettled_spans(shared: DataFrame, found: DataFrame, rule: PassageRule) ->
         open_ends="collect_list(end) FILTER (WHERE is_open AND first_id < doc_id)",
     )
     repeated = materialize(holders.where("first_id < last_id"), "repeated-pairs")
-    return attach(pairs, repeated, ["pair"]).where("doc_id <= last_id").groupBy("doc_id").agg(*lists)
+    spans = attach(pairs, repeated, ["pair"]).where("doc_id <= last_id").groupBy("doc_id").agg(*lists)
+    return map_chunks(spans, merge_spans, _SPANS)
 
 
-def _seekers(places: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document, the shingles of its open runs. `n_holders` is 0 for those that no earlier document has."""
-    holders = places.groupBy("shingle").agg(
-        *named(
-            first_id="min(doc_id)",
-            last_id="max(IF(is_open, doc_id, NULL))",
-            n_holders="count_if(leads)",
-            fewest="min(fewest)",
-        )
+def _counted_places(spans: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The shingles of open runs, and those that could bring one a source: only these still count as `leads`.
+
+    `n_holders` is 0 for those that no earlier document has.
+    """
+    documents = keep_documents(texts, spans).join(broadcast_if_small(spans), "doc_id")
+    counted = with_key_totals(
+        materialize(map_chunks(documents, partial(list_shingles, rule=rule), _PLACES), "places"),
+        "shingle",
+        first_id="min(doc_id)",
+        last_id="max(IF(is_open, doc_id, NULL))",
+        n_holders="count_if(leads)",
+        fewest_of_all="min(fewest)",
     )
-    repeated = materialize(holders.where("first_id < last_id").drop("last_id"), "repeated-shingles")
-    entries = attach(places.where("is_open").drop("fewest"), repeated, ["shingle"]).selectExpr(
+    return counted.selectExpr(
         "doc_id",
-        f"""struct(place, shingle, IF(first_id < doc_id, n_holders, 0) AS n_holders,
-            IF(first_id < doc_id, fewest, {rule.run_shingles}) AS fewest) AS entry""",
-    )
-    return _listed(entries, "places")
+        "place",
+        "shingle",
+        "is_open",
+        "leads AND doc_id < last_id AS leads",
+        "IF(first_id < doc_id, n_holders, 0) AS n_holders",
+        f"IF(first_id < doc_id, fewest_of_all, {rule.run_shingles}) AS fewest",
+    ).where("is_open OR leads")
 
 
 def _probes(seekers: DataFrame, found: DataFrame, rule: PassageRule, tried: int) -> DataFrame:
@@ -290,7 +337,7 @@ def _wave(probes: DataFrame, holders: DataFrame, texts: DataFrame, rule: Passage
         .agg(*named(start=f"greatest(min(start) - {rule.run_shingles}, 0)", end=f"max(end) + {rule.run_shingles}"))
     )
     candidates = materialize(candidates, "candidates")
-    return _verified(candidates, materialize(_shingles_of(_involved(candidates), texts, rule), "shingles"), rule)
+    return _verified(candidates, _stored_shingles(candidates, texts, rule), rule)
 
 
 def _listed(entries: DataFrame, name: str) -> DataFrame:

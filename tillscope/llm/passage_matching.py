@@ -60,9 +60,11 @@ def list_windows(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
 
 
 def pack_shingles(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
-    """The shingle hashes of each `text` as 8 bytes each, from which Spark can cut any passage cheaply."""
+    """The shingle hashes of each `text` from `origin` up to `stop`, 8 bytes each, which Spark can cut cheaply."""
     shingles, counts = split_words(pc.ascii_lower(rows["text"])).shingle_hashes(rule.shingle_words)
-    return rows["doc_id"], [row.astype("<u8").tobytes() for row in np.split(shingles, np.cumsum(counts)[:-1])]
+    texts = zip(np.split(shingles, np.cumsum(counts)[:-1]), rows["origin"].to_numpy(), rows["stop"].to_numpy())
+    packed = [row[origin:stop].astype("<u8").tobytes() for row, origin, stop in texts]
+    return rows["doc_id"], rows["is_source"], rows["origin"], packed
 
 
 def join_intervals(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
@@ -141,7 +143,8 @@ def hash_doubtful_runs(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
 
     data, bounds = byte_rows(rows["shingles"])
     hashes = window_hashes(np.frombuffer(data.tobytes(), "<u8"), rule.run_shingles).view(np.int64)
-    return rows["doc_id"].take(runs >> 32), runs & _PLACE, hashes[bounds[runs >> 32] // 8 + (runs & _PLACE)], is_open
+    offsets = bounds[:-1] // 8 - rows["origin"].to_numpy()
+    return rows["doc_id"].take(runs >> 32), runs & _PLACE, hashes[offsets[runs >> 32] + (runs & _PLACE)], is_open
 
 
 def pair_windows(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
@@ -173,6 +176,16 @@ def pair_windows(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
     return [column[in_enough] for column in (ids, pairs, starts & _PLACE, ends & _PLACE, is_open)]
 
 
+def merge_spans(rows: pa.RecordBatch) -> Columns:
+    """Each document's intervals of runs, and those of its open runs, joined where they overlap or touch."""
+    columns = [rows["doc_id"]]
+    for starts, ends in (("starts", "ends"), ("open_starts", "open_ends")):
+        for places in covered(_on_one_line(rows[starts]), _on_one_line(rows[ends])):
+            bounds = np.searchsorted(places >> 32, np.arange(rows.num_rows + 1))
+            columns.append(pa.ListArray.from_arrays(bounds, (places & _PLACE).astype(np.int32)))
+    return columns
+
+
 def list_shingles(rows: pa.RecordBatch, rule: PassageRule) -> Columns:
     """The place and hash of each shingle in the runs from `starts` to `ends`.
 
